@@ -6,8 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.catalog.relations import FULL_NAME
+from lakeshift.catalog.sizes import StorageCatalog
 from lakeshift.operators.joins import union_all
 from lakeshift.sources.database import SourceDatabase
+from lakeshift.sources.jdbc import JdbcDatabase
+
+# SQL Server's storage views, each with the columns that it is read into.
+_STORAGE_VIEWS = {
+    "tables": (
+        """SELECT t.object_id AS relation_id, s.name AS table_schema, t.name AS table_name,
+                  t.object_id AS object_no, t.is_ms_shipped AS is_shipped
+           FROM {database}sys.tables t LEFT JOIN {database}sys.schemas s ON s.schema_id = t.schema_id""",
+        "relation_id bigint, table_schema string, table_name string, object_no int, is_shipped boolean",
+    ),
+    "indexes": (
+        "SELECT object_id AS relation_id, index_id AS index_no FROM {database}sys.indexes",
+        "relation_id bigint, index_no int",
+    ),
+    "partitions": (
+        """SELECT p.partition_id, p.object_id AS relation_id, p.index_id AS index_no, p.rows AS num_rows
+           FROM {database}sys.partitions p""",
+        "partition_id bigint, relation_id bigint, index_no int, num_rows bigint",
+    ),
+    "allocations": (
+        "SELECT container_id, total_pages, used_pages FROM {database}sys.allocation_units",
+        "container_id bigint, total_pages bigint, used_pages bigint",
+    ),
+}
 
 
 def gather_relations(servers: Mapping[int, SourceDatabase]) -> DataFrame:
@@ -24,5 +49,25 @@ def gather_columns(servers: Mapping[int, SourceDatabase]) -> DataFrame:
     return union_all(_of_server(database.columns(), server_id) for server_id, database in servers.items())
 
 
+def gather_storage(servers: Mapping[int, JdbcDatabase]) -> tuple[DataFrame, StorageCatalog]:
+    """The tables and the storage catalog of all databases on SQL Servers, as ``table_sizes`` takes them."""
+
+    def gather(view: str, *ids: str) -> DataFrame:
+        query, schema = _STORAGE_VIEWS[view]
+        rows = union_all(
+            _of_server(database.read_catalog(query, f"table_catalog string, {schema}"), server_id)
+            for server_id, database in servers.items()
+        )
+        # The server's ids are unique only within one database.
+        return rows.withColumns({name: F.xxhash64("server_id", "table_catalog", name) for name in ids})
+
+    kind = {"db_system": F.lit("sqlserver"), "table_type": F.lit("BASE TABLE")}
+    return gather("tables", "relation_id").withColumns(kind), StorageCatalog(
+        indexes=gather("indexes", "relation_id"),
+        partitions=gather("partitions", "relation_id", "partition_id"),
+        allocations=gather("allocations", "container_id"),
+    )
+
+
 def _of_server(rows: DataFrame, server_id: int) -> DataFrame:
     return rows.select(F.lit(server_id).cast("bigint").alias("server_id"), "*")

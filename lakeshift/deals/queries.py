@@ -11,7 +11,9 @@ from lakeshift.deals.model import CHANGE_ORDER, DEAL_COLUMNS, DEAL_KEY, deal_cha
 from lakeshift.functions.dates import parse_short_date
 from lakeshift.functions.numbers import parse_dollars
 from lakeshift.lake.lakehouse import Lake
+from lakeshift.lake.layout import file_statistics
 from lakeshift.lake.sql import store_query
+from lakeshift.lake.table import LakeTable
 from lakeshift.lake.upsert import upsert
 from lakeshift.operators.dedupe import first_per_key, row_of
 from lakeshift.operators.joins import union_all
@@ -45,10 +47,12 @@ def first_deal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals with the parts of their date, stored in one partition per calendar month."""
-    deals = with_date_parts(read_dataset(spark, data_dir, "funding_deals"), "day", "month", "year")
-    table = _new_lake(spark).table("deals")
-    table.create(deals, partition_by=["month"])
-    return table.read()
+    return _monthly_table(spark, data_dir, "day", "month", "year").read()
+
+
+def monthly_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls and bounds of each file of the deals, once they are partitioned by month."""
+    return file_statistics(_monthly_table(spark, data_dir, "month"))
 
 
 def typed_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +82,7 @@ def upsert_by_company_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge changes into deals that are partitioned by month; a changed date moves its deal."""
-    table = _new_lake(spark).table("deals")
-    table.create(with_date_parts(read_dataset(spark, data_dir, "funding_deals"), "month"), ["month"])
+    table = _monthly_table(spark, data_dir, "month")
     upsert(table, with_date_parts(_changes(spark, data_dir), "month"), DEAL_KEY, CHANGE_ORDER)
     return table.read()
 
@@ -141,5 +144,11 @@ def _lake_with_deals(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _monthly_table(spark: SparkSession, data_dir: str, *date_parts: str) -> LakeTable:
+    table = _new_lake(spark).table("deals")
+    table.create(with_date_parts(read_dataset(spark, data_dir, "funding_deals"), *date_parts), ["month"])
+    return table
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal_changes(read_dataset(spark, data_dir, "deal_updates"))

@@ -14,12 +14,20 @@ from lakeshift.functions.text import contains_any, starts_with_any
 from lakeshift.lake.table import Clock, LakeTable, utc_now
 from lakeshift.sources.logged_table import LoggedTable
 
+# The percent-encoded forms of / \ : and the control characters, and of a % that stands before one of them.
+_ESCAPE = "(?:25)*(?:2F|5C|3A|[01][0-9A-F])"
+
 
 def folder_name(table_name: str) -> str:
     """A table's name as one path segment. Characters that a path would misread are percent-encoded."""
     if table_name in ("", ".", ".."):
         raise ValueError(f"{table_name!r} is not a table name")
-    return re.sub(r"[%/\\:\x00-\x1f]", lambda match: f"%{ord(match[0]):02X}", table_name)
+    return re.sub(rf"[/\\:\x00-\x1f]|%(?={_ESCAPE})", lambda match: f"%{ord(match[0]):02X}", table_name)
+
+
+def table_name_of(folder: str) -> str:
+    """The reverse of ``folder_name``. Any other ``%`` in a folder that someone else named stays."""
+    return re.sub(f"%{_ESCAPE}", lambda match: unquote(match[0]), folder)
 
 
 def name_filter(names: Sequence[str] = (), contains: Sequence[str] = (), starts_with: Sequence[str] = ()) -> Column:
@@ -58,7 +66,7 @@ class TableFolder:
         """Sorted names of all tables, or of those that pass a filter over the columns of ``tables``."""
         if where is not None:
             return sorted(row.table_name for row in self.tables().where(where).collect())
-        names = (unquote(folder) for folder in storage.child_names(self.tables_path))
+        names = map(table_name_of, storage.child_names(self.tables_path))
         return sorted(name for name in names if self.source(name).exists())
 
 

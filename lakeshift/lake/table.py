@@ -16,6 +16,7 @@ from lakeshift.functions.dates import epoch_ms, from_epoch_ms
 from lakeshift.functions.names import column
 from lakeshift.lake.file_set import FileSet
 from lakeshift.lake.ledger import Commit, Ledger
+from lakeshift.logs.actions import LOG_FOLDER
 from lakeshift.operators.columns import align_to
 from lakeshift.operators.ordering import limit_rows
 
@@ -149,6 +150,8 @@ class LakeTable:
 
     def write_load(self, rows: DataFrame, partition_by: Sequence[str]) -> FileSet:
         """Store rows without committing them."""
+        if storage.exists(f"{self.path}/{LOG_FOLDER}"):
+            raise TableExistsError(f"{self.path} holds a log-based table, which is read-only; copy it first")
         if partition_by:
             # Small partitions get one file each, while a hot one is split over many tasks.
             rows = rows.hint("rebalance", *[column(name) for name in partition_by])

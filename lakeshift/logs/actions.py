@@ -12,6 +12,7 @@ VERSION = [*TABLE, "commit_version"]
 FILE = [*TABLE, "file_path"]
 LOG_ORDER = ["commit_version", "line_no"]
 
+LOG_FOLDER = "_delta_log"
 SUPPORTED_READER_VERSION = 1
 
 # The declared schema of a log line: each column with its place in the JSON object and its type.
@@ -34,6 +35,12 @@ _FIELDS = {
 }
 
 
+def split_lines(log_files: DataFrame, text: Column) -> DataFrame:
+    """The log lines of whole log files, each of which is one version of a table."""
+    lines = log_files.select(*VERSION, F.posexplode(F.split(text, "\r?\n")).alias("line_no", "action_json"))
+    return lines.where(F.col("action_json") != "").withColumn("line_no", F.col("line_no") + 1)
+
+
 def parse_object(text: Column) -> Column:
     """Text as a variant if it is exactly one JSON object, else null.
 

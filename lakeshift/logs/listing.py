@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import paths
 from lakeshift.functions.text import contains_any, starts_with_any
-from lakeshift.logs.actions import TABLE
+from lakeshift.logs.actions import LOG_FOLDER, TABLE, VERSION
 
 ITEM = ["lake_id", "item_path"]
 
-_LOG_FILE = r"\ATables/([^/]+)/_delta_log/([0-9]{20})\.json\z"
+_LOG_FILE = rf"\ATables/([^/]+)/{LOG_FOLDER}/([0-9]{{20}})\.json\z"
 
 
 def listed_files(listing: DataFrame, area: str) -> DataFrame:
@@ -38,21 +38,22 @@ def table_files(listing: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def find_tables(listing: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The folders that have a commit log, and whether each kind of keyword filter would select them."""
+def log_files(listing: DataFrame) -> DataFrame:
+    """The listed commit log files, each with its ``table_name`` and ``commit_version``."""
+    name, number = (F.regexp_extract("item_path", _LOG_FILE, group) for group in (1, 2))
+    return (
+        listing.where(~F.col("is_directory") & F.col("item_path").contains(LOG_FOLDER))
+        .select(*ITEM, name.alias("table_name"), number.try_cast("bigint").alias("commit_version"))
+        .where(F.col("commit_version").isNotNull())
+    )
 
-    def part(number: int) -> Column:
-        return F.regexp_extract("item_path", _LOG_FILE, number)
 
-    log_files = (
-        listing.where(~F.col("is_directory") & F.col("item_path").contains("/_delta_log/"))
-        .select("lake_id", part(1).alias("table_name"), part(2).try_cast("bigint").alias("version"))
-        .where(F.col("version").isNotNull())
-        .distinct()
-    )
-    return log_files.groupBy(*TABLE).agg(
+def find_tables(listing: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """The folders that have a commit log, and whether each kind of keyword filter would select them."""
+    versions = log_files(listing).select(*VERSION).distinct()
+    return versions.groupBy(*TABLE).agg(
         F.count("*").alias("log_files"),
-        F.max("version").alias("latest_version"),
+        F.max("commit_version").alias("latest_version"),
         contains_any(F.col("table_name"), keywords).alias("contains_keyword"),
         starts_with_any(F.col("table_name"), keywords).alias("starts_with_keyword"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions import paths
 from lakeshift.functions.dates import epoch_ms, from_epoch_ms
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed, megabytes
-from lakeshift.logs.actions import FILE, TABLE, last_file_actions, live_files
+from lakeshift.logs.actions import FILE, LOG_FOLDER, TABLE, last_file_actions, live_files
 from lakeshift.logs.listing import table_files
 from lakeshift.logs.snapshots import Findings, accepted, current_versions
 
@@ -17,7 +17,7 @@ def table_sizes(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Live files, logged rows, and the stored MB that the current version does and does not use."""
     tables = lines.select(*TABLE).distinct()
     live = live_files(lines, "num_records").withColumn("is_live", F.lit(True))
-    stored = table_files(listing, tables).where(~F.col("file_path").startswith("_delta_log/"))
+    stored = table_files(listing, tables).where(~F.col("file_path").startswith(f"{LOG_FOLDER}/"))
     files = live.join(stored, FILE, "full").unionByName(tables, allowMissingColumns=True)
     is_live = F.col("is_live").isNotNull()
 

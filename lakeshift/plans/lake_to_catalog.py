@@ -36,7 +36,7 @@ def publish_to_catalog(lake: Lake, schema: str, where: Column | None = None, loc
         rows.write.parquet(folder)
         catalog_table = f"{quote(schema)}.{quote(targets[name])}"
         spark.sql(f"DROP TABLE IF EXISTS {catalog_table}")
-        spark.catalog.createTable(catalog_table, folder, "parquet", rows.schema)
+        spark.catalog.createTable(catalog_table, storage.escape_glob(folder), "parquet", rows.schema)
         return folder
 
     def recreate_and_report(name: str) -> tuple:

@@ -19,6 +19,8 @@ _REPORT_SCHEMA = """
     table_name string, step string, status string,
     num_rows bigint, oldest_version bigint, live_files bigint, error string
 """
+_EXPIRED_SCHEMA = "table_name string, path string, size_bytes bigint, deleted boolean"
+_HISTORY_SCHEMA = "table_name string, commit_version bigint, committed_at timestamp_ntz, operation string"
 
 
 class Maintenance(NamedTuple):
@@ -66,12 +68,16 @@ def maintain_tables(
             rows.append((name, step, outcome.status("ok"), *(outcome.result or TableState()), outcome.error))
         return rows
 
-    def per_table(frames: dict[str, DataFrame]) -> DataFrame:
+    def per_table(frames: dict[str, DataFrame], schema: str) -> DataFrame:
         labelled = [rows.withColumn("table_name", F.lit(name)) for name, rows in frames.items()]
-        return union_all([local_frame(lake.spark, [], "table_name string"), *labelled])
+        return union_all([local_frame(lake.spark, [], schema), *labelled])
 
     report = [row for rows in side_by_side(lake.spark, maintain, names) for row in rows]
-    return Maintenance(local_frame(lake.spark, report, _REPORT_SCHEMA), per_table(expired), per_table(histories))
+    return Maintenance(
+        local_frame(lake.spark, report, _REPORT_SCHEMA),
+        per_table(expired, _EXPIRED_SCHEMA),
+        per_table(histories, _HISTORY_SCHEMA),
+    )
 
 
 def table_state(table: LakeTable) -> TableState:

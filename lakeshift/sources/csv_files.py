@@ -20,6 +20,7 @@ _LOSSLESS_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -44,7 +45,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Spark's CSV reader is not strict enough for this: it closes an unclosed quote and pads numbers.
     """
     line, header = F.col("raw_line"), ",".join(schema.names)
-    records = lines.where((F.trim(line) != "") & ~line.isin(header, "﻿" + header))
+    records = lines.where((F.trim(line) != "") & ~line.isin(header, "\ufeff" + header))
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     # As a generator's output, the fields are not extracted again for each later filter.
     split = records.withColumn("_fields", F.explode(F.array(F.when(line.rlike(_WELL_QUOTED), fields))))
@@ -61,13 +62,21 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of UTF-8 files with headers. Empty text is written as ``""`` and null as nothing."""
-    convert_to_text(rows).write.options(**_LOSSLESS_OPTIONS).csv(folder)
+    """Write a new folder of UTF-8 files with headers. Empty text is written as ``""`` and null as nothing.
+
+    A table of one column gets an unnamed, empty second one. Its nulls would otherwise be blank lines,
+    which readers skip.
+    """
+    texts = convert_to_text(rows)
+    if len(texts.columns) == 1:
+        texts = texts.withColumn("", F.lit(None).cast("string"))
+    texts.write.options(**_LOSSLESS_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, with every value as it was."""
-    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    names = schema.names if len(schema) > 1 else [*schema.names, ""]
+    texts = StructType([StructField(name, StringType()) for name in names])
     # The parser fills unquoted empty fields with the null marker. One that no value can equal keeps
     # them apart from quoted empty ones.
     reader = spark.read.options(**_LOSSLESS_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)

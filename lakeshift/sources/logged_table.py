@@ -17,8 +17,8 @@ from lakeshift import storage
 from lakeshift.errors import TableNotFoundError, UnknownVersionError, UnreadableLogError, VersionUnavailableError
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column
-from lakeshift.functions.paths import percent_decode, relative_to
-from lakeshift.logs.actions import TABLE, last_metadata, live_files, validate_logs
+from lakeshift.functions.paths import scanned_path
+from lakeshift.logs.actions import LOG_FOLDER, TABLE, last_metadata, live_files, split_lines, validate_logs
 from lakeshift.logs.history import commit_history
 from lakeshift.operators.ordering import limit_rows
 
@@ -33,7 +33,7 @@ class LoggedTable:
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
         self.path = storage.qualify(spark, path)
-        self.log_folder = f"{self.path}/_delta_log"
+        self.log_folder = f"{self.path}/{LOG_FOLDER}"
 
     def exists(self) -> bool:
         return any(_LOG_FILE_NAME.fullmatch(name) for name in storage.child_names(self.log_folder))
@@ -42,20 +42,17 @@ class LoggedTable:
     def partition_by(self) -> list[str]:
         return self._metadata(self.log_lines()).partition_columns or []
 
-    def log_lines(self, lake_id: int = 0) -> DataFrame:
+    def log_lines(self) -> DataFrame:
         """The log in the shape that the ``lakeshift.logs`` jobs take."""
         if not self.exists():
             raise TableNotFoundError(f"There is no commit log at {self.path}")
         files = self.spark.read.text(
             storage.escape_glob(self.log_folder), wholetext=True, pathGlobFilter="[0-9]" * 20 + ".json"
         )
-        lines = files.select(
-            F.lit(lake_id).cast("bigint").alias("lake_id"),
-            F.lit(self.path.rpartition("/")[2]).alias("table_name"),
-            F.substring("_metadata.file_name", 1, 20).cast("bigint").alias("commit_version"),
-            F.posexplode(F.split("value", "\r?\n")).alias("line_no", "action_json"),
-        )
-        return lines.where(F.col("action_json") != "").withColumn("line_no", F.col("line_no") + 1)
+        parent, _, name = self.path.rpartition("/")
+        version = F.substring("_metadata.file_name", 1, 20).cast("bigint")
+        named = files.withColumns({"lake_id": F.lit(parent), "table_name": F.lit(name), "commit_version": version})
+        return split_lines(named, F.col("value"))
 
     def history(self, newest: int | None = None) -> DataFrame:
         """One row per version, or only the ``newest`` few."""
@@ -96,9 +93,7 @@ class LoggedTable:
             raise self._unavailable() from error
 
     def _read_by_join(self, files: DataFrame, schema: StructType) -> DataFrame:
-        folder = storage.escape_glob(self.path)
-        without_store = F.regexp_replace(percent_decode(F.col("_metadata.file_path")), r"\A[^/]*(//[^/]*)?", "")
-        file = relative_to(without_store, F.lit(re.sub(r"\A[^/]*(//[^/]*)?", "", self.path))).alias("_file")
+        folder, file = storage.escape_glob(self.path), scanned_path(self.path).alias("_file")
         live = files.toDF("_file")
         stored = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(file)
         if not live.join(stored, "_file", "left_anti").isEmpty():

@@ -1,13 +1,19 @@
-"""Compare results as bags of rows, with each other or with DuckDB's."""
+"""Compare results as bags of rows, with each other or with DuckDB's, and look at plans and stops."""
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from lakeshift.lake.ledger import Commit, Ledger
+from lakeshift.lake.table import LakeTable
+
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -47,6 +53,46 @@ def assert_estimates_match_sql(actual: DataFrame, data_dir: str, sql: str) -> No
     assert all(abs(row[-1] - truths[row[:-1]]) <= max(2, 0.05 * truths[row[:-1]]) for row in estimates)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def files_in(folder: str | Path) -> dict[str, bytes]:
+    """The content of every file below a local folder, by relative path."""
+    root = Path(str(folder).removeprefix("file://"))
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def write_tree(folder: str | Path, files: Mapping[str, bytes]) -> str:
+    root = Path(str(folder).removeprefix("file://"))
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
+class Stop(Exception):
+    """Stands for the end of a job's process."""
+
+
+@contextmanager
+def stop_at_commit(table: LakeTable, version: int, after_recording: bool = False) -> Iterator[None]:
+    """Within the block, a job stops when it commits a version of the table."""
+    record = Ledger.add
+
+    def add(ledger: Ledger, commit: Commit) -> None:
+        stops = ledger.table_path == table.path and commit.version == version
+        if after_recording or not stops:
+            record(ledger, commit)
+        if stops:
+            raise Stop
+
+    with patch.object(Ledger, "add", add):
+        yield
+
+
 def _hashable(value: object) -> object:
     if isinstance(value, dict):
         return tuple(sorted((key, _hashable(item)) for key, item in value.items()))
