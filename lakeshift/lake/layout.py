@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.lake.file_set import relative_file
 from lakeshift.lake.table import LakeTable
-from lakeshift.operators.profile import column_bounds
+from lakeshift.operators.column_stats import column_bounds
 
 
 def file_statistics(table: LakeTable, columns: Sequence[str] = (), version: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from lakeshift.functions.text import any_of
 from lakeshift.logs.actions import FILE, live_files, parse_actions, with_parsed
 from lakeshift.logs.listing import with_storage
 from lakeshift.logs.snapshots import data_columns
-from lakeshift.operators.profile import column_bounds
+from lakeshift.operators.column_stats import column_bounds
 
 
 def missing_statistics(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:

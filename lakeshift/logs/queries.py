@@ -14,7 +14,7 @@ from lakeshift.lake.vacuum import DEFAULT_RETENTION
 from lakeshift.logs import audit, history, listing, schemas, snapshots, storage_use
 from lakeshift.logs.actions import TABLE, VERSION, live_files, validate_logs
 from lakeshift.operators.ordering import top_per_group
-from lakeshift.operators.profile import estimate_unique, sketch_text_columns
+from lakeshift.operators.column_stats import estimate_unique, sketch_text_columns
 from lakeshift.plans.import_tables import import_tables
 from lakeshift.sources.parquet import read_dataset, read_datasets
 

@@ -1,39 +1,29 @@
-"""Column profiles: whole-table summaries, and mergeable per-group statistics."""
+"""Whole-table profiles with one row per column.
 
-from collections.abc import Callable, Sequence
+Apart from the counts of rows and nulls, all measures leave out null, NaN and infinite values. Numbers get
+``min_number`` to ``q75``, and other types ``min_text`` and ``max_text``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    AtomicType,
-    BinaryType,
-    DataType,
-    DoubleType,
-    FloatType,
-    NumericType,
-    StructField,
-    TimestampNTZType,
-    TimestampType,
-    VariantType,
-)
+from pyspark.sql.types import DataType, NumericType, StructField
 
 from lakeshift import workspace
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column
-from lakeshift.functions.text import as_text
+from lakeshift.operators.column_stats import per_column, shown, sketch, usable
+from lakeshift.operators.joins import union_all
 from lakeshift.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB, and near-exact small counts.
-_SKETCH_BITS = 14
-# An approximate quartile is off by at most one part in this many, in rank.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size places a quantile within about 0.15% of its true rank.
+_QUANTILE_SKETCH_SIZE = 2000
 
-_SUMMARY_COLUMNS = [
-    *("column_name", "column_type", "num_rows", "null_count", "null_percentage", "distinct_values"),
-    *("min_text", "max_text", "min_number", "max_number", "mean", "std", *QUARTILES),
-]
+_MEASURES_SCHEMA = """
+    distinct_values bigint, min_text string, max_text string, min_number double, max_number double,
+    mean double, std double, q25 double, q50 double, q75 double
+"""
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -44,157 +34,115 @@ def describe(rows: DataFrame) -> DataFrame:
 
 
 def summarize(rows: DataFrame) -> DataFrame:
-    """Profile every column in one scan, estimating only its distinct values and its quartiles.
-
-    Apart from the counts of rows and nulls, all measures leave out null, NaN and infinite values.
-    """
-    summary = _per_column(rows, rows.columns, (), lambda field: _moments(field) | _estimates(field))
-    return summary.select(_SUMMARY_COLUMNS)
+    """Profile every column in one scan, estimating only its distinct values and its quartiles."""
+    nothing = F.lit(None)
+    blank = dict.fromkeys(["min_text", "max_text", "min_number", "max_number", "mean", "std", "ranks"], nothing)
+
+    def measure(value: Column, kind: DataType) -> dict[str, Column]:
+        if isinstance(kind, NumericType):
+            number = value.cast("double")
+            measures = {
+                "min_number": F.min(number),
+                "max_number": F.max(number),
+                "mean": F.avg(number),
+                "std": F.stddev_samp(number),
+                "ranks": F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE),
+            }
+        else:
+            measures = {"min_text": shown(F.min(value), kind), "max_text": shown(F.max(value), kind)}
+        return blank | measures | {"sketch": sketch(value)}
+
+    has_numbers, ranks = F.col("mean").isNotNull(), F.col("ranks").cast("binary")
+    estimates = {
+        name: F.when(has_numbers, F.kll_sketch_get_quantile_double(ranks, F.lit(share)))
+        for name, share in QUARTILES.items()
+    }
+    estimates["distinct_values"] = F.hll_sketch_estimate("sketch")
+    return _summary(rows, [per_column(rows, rows.columns, (), measure).withColumns(estimates)])
 
 
 def summarize_exactly(rows: DataFrame) -> DataFrame:
     """Like ``summarize``, with exact distinct counts and linearly interpolated quartiles.
 
-    Both come from one table of value frequencies, which costs a shuffle of each task's distinct values.
+    Everything comes from the frequency of each value. So each column is read once, and the shuffle holds
+    only each task's distinct values.
     """
-    frequencies = workspace.materialize(_value_frequencies(rows))
-    distinct = frequencies.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
-    quartiles = exact_quantiles(frequencies, "column_name", "number", "copies", QUARTILES)
-    # Each side has one row per column.
+    numbers = [field for field in rows.schema if isinstance(field.dataType, NumericType)]
+    others = [field for field in rows.schema if field not in numbers]
+    kinds = [(_measure_numbers, numbers), (_measure_others, others)]
+    return _summary(rows, [measure(_frequencies(rows, fields)) for measure, fields in kinds if fields])
+
+
+def _frequencies(rows: DataFrame, fields: list[StructField]) -> DataFrame:
+    """The ``copies`` of each distinct cell. Its ``value`` has a slot per type, so nothing is converted."""
+    values = [usable(field) for field in fields]
+    kinds = [field.dataType for field in rows.select(values).schema]
+    empty_slots = {kind: F.lit(None).cast(kind) for kind in kinds}
+    slot_names = [f"slot_{number}" for number in range(len(empty_slots))]
+
+    def cell(position: int) -> Column:
+        slots = (empty_slots | {kinds[position]: values[position]}).values()
+        labels = F.lit(position).alias("position"), column(fields[position].name).isNull().alias("is_null")
+        return F.struct(*labels, *[slot.alias(name) for slot, name in zip(slots, slot_names)])
+
+    cells = rows.select(F.inline_outer(F.array([cell(position) for position in range(len(fields))])))
+    names = F.lit([field.name for field in fields])
     return (
-        _per_column(rows, rows.columns, (), _moments)
-        .join(F.broadcast(distinct), "column_name", "left")
-        .join(F.broadcast(quartiles), "column_name", "left")
-        .fillna({"distinct_values": 0})
-        .select(_SUMMARY_COLUMNS)
+        cells.groupBy(cells.columns)
+        .agg(F.count("*").alias("copies"))
+        .select(names[F.col("position")].alias("column_name"), "is_null", "copies", F.struct(slot_names).alias("value"))
     )
 
 
-def column_bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column: ``num_rows``, ``null_count``, and ``min_value`` and ``max_value`` as text."""
-    return _per_column(rows, columns, by, _bounds)
+def _slots(frequencies: DataFrame) -> list[tuple[Column, DataType]]:
+    return [(F.col("value")[slot.name], slot.dataType) for slot in frequencies.schema["value"].dataType]
 
 
-def sketch_text_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``column_bounds`` with a ``sketch`` of the distinct values: a state that can be merged later."""
-    return _per_column(rows, columns, by, lambda field: _bounds(field) | {"sketch": _sketch(_usable(field))})
+def _row_counts() -> list[Column]:
+    nulls = F.when(F.col("is_null"), F.col("copies")).otherwise(0)
+    return [F.sum("copies").alias("num_rows"), F.sum(nulls).alias("null_count")]
 
 
-def merge_sketches(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine states of ``sketch_text_columns`` into the state of all their rows together."""
-    return states.groupBy(*by, "column_name").agg(
-        F.sum("num_rows").alias("num_rows"),
-        F.sum("null_count").alias("null_count"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.hll_union_agg("sketch").alias("sketch"),
+def _measure_others(frequencies: DataFrame) -> DataFrame:
+    slots = _slots(frequencies)
+    return frequencies.groupBy("column_name").agg(
+        *_row_counts(),
+        sum(F.count(slot) for slot, _ in slots).alias("distinct_values"),
+        F.coalesce(*[shown(F.min(slot), kind) for slot, kind in slots]).alias("min_text"),
+        F.coalesce(*[shown(F.max(slot), kind) for slot, kind in slots]).alias("max_text"),
     )
 
 
-def estimate_unique(states: DataFrame) -> DataFrame:
-    """Replace each ``sketch`` by its estimate, ``approx_unique``."""
-    return states.withColumn("approx_unique", F.hll_sketch_estimate("sketch")).drop("sketch")
-
-
-def _per_column(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], measure: Callable[[StructField], dict[str, Column]]
-) -> DataFrame:
-    """Aggregate all columns side by side, and only then turn them into rows, so the input never grows."""
-    measured = [
-        F.struct(F.lit(name).alias("column_name"), *[v.alias(k) for k, v in measure(rows.schema[name]).items()])
-        for name in columns
-    ]
-    return rows.groupBy(*by).agg(F.array(measured).alias("_columns")).select(*by, F.inline_outer("_columns"))
-
-
-def _is_comparable(data_type: DataType) -> bool:
-    return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)
-
-
-def _usable(field: StructField) -> Column:
-    """The values that count in a profile: finite, with one zero, and nested ones in their text form."""
-    value = column(field.name)
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return F.when(F.abs(value) < float("inf"), value + 0.0)
-    return value if _is_comparable(field.dataType) else as_text(value, field.dataType)
-
-
-def _shown(extreme: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType | TimestampNTZType):
-        text = extreme.cast("string")
-        fraction = F.split_part(text, F.lit("."), F.lit(2))
-        return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
-    return as_text(extreme, data_type) if isinstance(data_type, BinaryType) else extreme.cast("string")
-
-
-def _sketch(value: Column) -> Column:
-    # Hashing first admits every type, and empty text, which the sketch itself would skip.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-
-
-def _bounds(field: StructField) -> dict[str, Column]:
-    return {
-        "num_rows": F.count("*"),
-        "null_count": F.count_if(column(field.name).isNull()),
-        "min_value": _shown(F.min(_usable(field)), field.dataType),
-        "max_value": _shown(F.max(_usable(field)), field.dataType),
-    }
-
-
-def _moments(field: StructField) -> dict[str, Column]:
-    bounds, value, is_number = _bounds(field), _usable(field), isinstance(field.dataType, NumericType)
-    null_share = F.try_divide(bounds["null_count"].cast("decimal(19,0)") * 100, bounds["num_rows"])
-    numeric = {"min_number": F.min, "max_number": F.max, "mean": F.avg, "std": F.stddev_samp}
-    return {
-        "column_type": F.lit(field.dataType.simpleString()),
-        "num_rows": bounds["num_rows"],
-        "null_count": bounds["null_count"],
-        "null_percentage": F.round(null_share, 2).cast("decimal(5,2)"),
-        "min_text": F.lit(None).cast("string") if is_number else bounds["min_value"],
-        "max_text": F.lit(None).cast("string") if is_number else bounds["max_value"],
-        **{
-            name: aggregate(value.cast("double")) if is_number else F.lit(None).cast("double")
-            for name, aggregate in numeric.items()
-        },
-    }
-
-
-def _estimates(field: StructField) -> dict[str, Column]:
-    value, quartiles = _usable(field), F.lit(None).cast("array<double>")
-    if isinstance(field.dataType, NumericType):
-        quartiles = F.percentile_approx(value.cast("double"), list(QUARTILES.values()), _QUANTILE_ACCURACY)
-    return {
-        "distinct_values": F.hll_sketch_estimate(_sketch(value)),
-        **{name: quartiles[position] for position, name in enumerate(QUARTILES)},
-    }
-
-
-def _value_frequencies(rows: DataFrame) -> DataFrame:
-    """Each column's distinct values with their ``copies``; only numbers are kept, as ``number``."""
-    cells = [_cell(position, field) for position, field in enumerate(rows.schema)]
+def _measure_numbers(frequencies: DataFrame) -> DataFrame:
+    number = F.coalesce(*[slot.cast("double") for slot, _ in _slots(frequencies)])
+    numbers = workspace.materialize(frequencies.withColumn("value", number))
+    quartiles = exact_quantiles(numbers, "column_name", "value", "copies", QUARTILES)
+    # The median lies within one deviation of the mean, so squares of offsets from it cancel no precision.
+    offset, copies = F.col("value") - F.col("q50"), F.col("copies")
+    count = F.sum(F.when(offset.isNotNull(), copies))
+    total, squares = F.sum(copies * offset), F.sum(copies * offset * offset)
     return (
-        rows.select(F.inline(F.array(cells)))
-        .where(F.col("number").isNotNull() | F.col("whole").isNotNull() | F.col("text").isNotNull())
-        .groupBy("position", "number", "whole", "text")
-        .agg(F.count("*").alias("copies"))
-        .select(F.lit(rows.columns)[F.col("position")].alias("column_name"), "number", "copies")
+        numbers.join(F.broadcast(quartiles), "column_name", "left")
+        .groupBy("column_name", *QUARTILES)
+        .agg(
+            *_row_counts(),
+            F.count("value").alias("distinct_values"),
+            F.min("value").alias("min_number"),
+            F.max("value").alias("max_number"),
+            (F.col("q50") + total / count).alias("mean"),
+            F.sqrt(F.try_divide(squares - total * total / count, count - 1)).alias("std"),
+        )
     )
 
 
-def _cell(position: int, field: StructField) -> Column:
-    """A value in types that all columns share. A double alone would merge large integers and decimals."""
-    value, kind = _usable(field), field.dataType.typeName()
-    number = value if isinstance(field.dataType, NumericType) else F.lit(None)
-    whole = text = F.lit(None)
-    if kind == "long":
-        whole = value
-    elif kind == "timestamp":
-        whole = F.unix_micros(value)
-    elif kind not in ("byte", "short", "integer", "float", "double"):
-        text = _shown(value, field.dataType) if kind == "binary" else value
-    return F.struct(
-        F.lit(position).alias("position"),
-        number.cast("double").alias("number"),
-        whole.cast("bigint").alias("whole"),
-        text.cast("string").alias("text"),
+def _summary(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """Put the measures of all columns in their final shape, also for a table without rows."""
+    shape = local_frame(rows.sparkSession, [], _MEASURES_SCHEMA)
+    # There is one row per column.
+    measured = describe(rows).join(F.broadcast(union_all([shape, *parts])), "column_name", "left")
+    null_share = F.try_divide(F.col("null_count").cast("decimal(19,0)") * 100, "num_rows")
+    percentage = F.round(null_share, 2).cast("decimal(5,2)").alias("null_percentage")
+    counts = ["num_rows", "null_count"]
+    return measured.fillna(0, [*counts, "distinct_values"]).select(
+        "column_name", "column_type", *counts, percentage, *shape.columns
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift.lake.ledger import Commit
 from lakeshift.lake.table import Batch, LakeTable
 from lakeshift.lake.upsert import upsert
-from lakeshift.operators.profile import estimate_unique, merge_sketches, sketch_text_columns
+from lakeshift.operators.column_stats import estimate_unique, merge_sketches, sketch_text_columns
 
 UPSERT_JOB = "upsert_deliveries"
 APPEND_JOB = "append_deliveries"

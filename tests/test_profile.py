@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import duckdb_sql, profile, queries
+from lakeshift.operators.column_stats import estimate_unique, merge_sketches, sketch_text_columns
 from lakeshift.operators.quantiles import exact_quantiles
 from tests.helpers import assert_matches_sql, assert_rows, run_duckdb
 
@@ -87,8 +88,8 @@ def test_approximate_summaries_stay_within_their_bounds(spark, data_dir):
 def test_merged_sketches_equal_one_sketch_of_all_rows(spark):
     text = F.when(F.col("id") >= 100, (F.col("id") % 150).cast("string"))
     rows = spark.range(400).select(F.floor(F.col("id") / 100).alias("part"), text.alias("text"))
-    merged = profile.merge_sketches(profile.sketch_text_columns(rows, ["text"], by=["part"]))
-    assert_rows(profile.estimate_unique(merged), [("text", 400, 100, "0", "99", 150)])
+    merged = merge_sketches(sketch_text_columns(rows, ["text"], by=["part"]))
+    assert_rows(estimate_unique(merged), [("text", 400, 100, "0", "99", 150)])
 
 
 def test_describe_lists_columns(frame):
