@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.catalog.relations import FULL_NAME, NAME_PARTS, is_user_object, normalized_type
 from lakeshift.functions.names import NameClaims, clean_name, proper_case
-from lakeshift.operators.joins import null_safe_join
+from lakeshift.operators.joins import lookup_side, null_safe_join
 
 _FAMILY = ["db_system", "table_name"]
 _COLUMN_ORDER = ["ordinal_position", "column_name"]
@@ -30,23 +30,19 @@ def user_columns(columns: DataFrame, relations: DataFrame) -> DataFrame:
 
 def schema_drift(columns: DataFrame, relations: DataFrame) -> DataFrame:
     """Columns that same-named tables of one system do not all have, or have with several types."""
-    systems = relations.select(*FULL_NAME, "db_system").distinct()
-    per_source = columns.groupBy(*FULL_NAME, "column_name").agg(F.collect_set("data_type").alias("types"))
-    families = (
-        null_safe_join(systems, columns.select(*FULL_NAME).distinct(), FULL_NAME, "left_semi")
-        .groupBy(*_FAMILY)
-        .agg(F.count("*").alias("sources"))
-        .where(F.col("sources") > 1)
-    )
-    all_types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
+    sources = relations.groupBy(*FULL_NAME, "db_system").agg(F.min("relation_id").alias("source"))
+    paired = null_safe_join(columns, lookup_side(sources), FULL_NAME)
+    family_column = [*_FAMILY, "column_name"]
+
+    families = paired.groupBy(*_FAMILY).agg(F.count_distinct("source").alias("sources"))
+    presence = paired.groupBy(*family_column).agg(F.count_distinct("source").alias("sources_with_column"))
+    distinct_types = paired.select(*family_column, "data_type").distinct()
+    types = distinct_types.groupBy(*family_column).agg(F.sort_array(F.collect_list("data_type")).alias("types"))
     return (
-        null_safe_join(per_source, systems, FULL_NAME)
-        .groupBy(*_FAMILY, "column_name")
-        .agg(F.count("*").alias("sources_with_column"), all_types.alias("types"))
-        .join(families, _FAMILY)
+        presence.join(types, family_column)
+        .join(families.where(F.col("sources") > 1), _FAMILY)
         .where((F.col("sources_with_column") < F.col("sources")) | (F.size("types") > 1))
-        .withColumn("data_types", F.array_join("types", "|"))
-        .select(*_FAMILY, "column_name", "sources", "sources_with_column", "data_types")
+        .select(*family_column, "sources", "sources_with_column", F.array_join("types", "|").alias("data_types"))
     )
 
 
@@ -75,8 +71,9 @@ def _clean_names(names: pa.Array) -> pa.Array:
 def _claim_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, claims = None, NameClaims()
     for batch in batches:
+        *keys, names = (batch[key].to_numpy(zero_copy_only=False).tolist() for key in [*_CONTEST, "lower_name"])
         granted = []
-        for *contest, name in zip(*(batch[key].to_pylist() for key in [*_CONTEST, "lower_name"])):
+        for contest, name in zip(zip(*keys), names):
             if contest != current:
                 current, claims = contest, NameClaims()
             granted.append(claims.claim(name))

@@ -21,7 +21,7 @@ from lakeshift.lake.lakehouse import Lake, TableFolder, name_filter
 from lakeshift.lake.sql import TableChoice, query_tables, store_query
 from lakeshift.lake.upsert import upsert
 from lakeshift.operators.profile import summarize, summarize_exactly
-from lakeshift.plans.checked_load import ingest_csv
+from lakeshift.plans.checked_load import ingest_csv, lines_per_file
 from lakeshift.plans.copy_tables import copy_tables, export_tables
 from lakeshift.plans.database_to_lake import load_database
 from lakeshift.plans.lake_to_database import publish_lake
@@ -92,10 +92,10 @@ def _export_files(lake: Lake, options: Options) -> DataFrame:
 
 
 def _ingest_csv(lake: Lake, options: Options) -> DataFrame:
-    """Replace a table with the records of CSV files, and count the lines set aside in TABLE_quarantine."""
-    quarantine = lake.table(f"{options.table}_quarantine")
-    ingest_csv(options.source, StructType.fromDDL(options.schema), lake.table(options.table), quarantine)
-    return quarantine.read().groupBy("problem").agg(F.count("*").alias("rejected_lines"))
+    """Replace a table with the records of CSV files, setting bad lines aside in TABLE_quarantine."""
+    tables = lake.table(options.table), lake.table(f"{options.table}_quarantine")
+    ingest_csv(options.source, StructType.fromDDL(options.schema), *tables)
+    return lines_per_file(*tables).orderBy(F.desc("rejected_lines"))
 
 
 def _upsert(lake: Lake, options: Options) -> DataFrame:

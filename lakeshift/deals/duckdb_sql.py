@@ -5,11 +5,11 @@ from lakeshift.operators.duckdb_sql import stripped
 DEAL_TEXTS = "company, amount, lead_investors, valuation, industry, date_reported"
 DEAL_ROW = f"deal_id, {DEAL_TEXTS}"
 NEWEST_FIRST = "changed_at DESC NULLS LAST, update_id DESC"
-DOLLARS_PATTERN = r"\$[0-9]{1,3}(,[0-9]{3}){0,4}"
+_DOLLARS = r"\$[0-9]{1,3}(,[0-9]{3}){0,4}"
 
 
 def _dollars(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{DOLLARS_PATTERN}') THEN translate({text}, '$,', '')::BIGINT END"
+    return f"CASE WHEN regexp_full_match({text}, '{_DOLLARS}') THEN translate({text}, '$,', '')::BIGINT END"
 
 
 def _date(text: str) -> str:
@@ -22,6 +22,13 @@ def _newest_change(key: str) -> str:
     return f"SELECT * FROM deal_updates QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {NEWEST_FIRST}) = 1"
 
 
+def _industry_totals(deals: str) -> str:
+    return f"""
+        SELECT industry, count(*) AS deal_rows, count(DISTINCT company) AS companies,
+               sum({_dollars("amount")})::DECIMAL(38, 0) AS total_amount
+        FROM ({deals}) GROUP BY industry"""
+
+
 ALL_DEALS = "SELECT * FROM funding_deals"
 
 NEWEST_CHANGE_PER_DEAL = _newest_change("deal_id")
@@ -72,9 +79,11 @@ DEALS_UPSERTED_BY_COMPANY_AND_DATE = f"""
 
 DEALS_UPSERTED_WITH_MONTH = f"SELECT *, month({_date('date_reported')})::TINYINT AS month FROM ({DEALS_UPSERTED_BY_ID})"
 
+INDUSTRY_TOTALS = _industry_totals(ALL_DEALS)
+
 INDUSTRIES_BY_VERSION = f"""
-    SELECT 0 AS commit_version, industry, count(*) AS deal_rows FROM funding_deals GROUP BY industry
-    UNION ALL SELECT 1, industry, count(*) FROM ({DEALS_UPSERTED_BY_ID}) GROUP BY industry
+    SELECT 0::BIGINT AS commit_version, * FROM ({INDUSTRY_TOTALS})
+    UNION ALL SELECT 1, * FROM ({_industry_totals(DEALS_UPSERTED_BY_ID)})
 """
 
 # With exact distinct counts, which the job only estimates.

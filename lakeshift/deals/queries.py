@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift import workspace
+from lakeshift.deals.industries import track_industry_totals
 from lakeshift.deals.model import CHANGE_ORDER, DEAL_COLUMNS, DEAL_KEY, deal_changes, with_date_parts
 from lakeshift.functions.dates import parse_short_date
 from lakeshift.functions.numbers import parse_dollars
 from lakeshift.lake.lakehouse import Lake
-from lakeshift.lake.layout import file_statistics
+from lakeshift.lake.layout import file_statistics, measure_versions
 from lakeshift.lake.sql import store_query
 from lakeshift.lake.table import LakeTable
 from lakeshift.lake.upsert import upsert
@@ -33,10 +34,6 @@ CONVERSIONS = {
 # How the landed files say that a value is unknown.
 MISSING_TEXTS = ["", "n/a", "na"]
 
-DEALS_PER_INDUSTRY = """
-    SELECT {version} AS commit_version, industry, count(*) AS deal_rows FROM deals GROUP BY industry
-"""
-
 
 def first_deal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal once, although it was appended or reported again, with its number of ``copies``."""
@@ -101,13 +98,10 @@ def deals_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industries_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals per industry before and after the changes, from one SQL text run over two versions."""
+    """The totals per industry before and after the changes, from one SQL text run over two versions."""
     lake = _lake_with_deals(spark, data_dir)
     upsert(lake.table("deals"), _changes(spark, data_dir), DEAL_KEY, CHANGE_ORDER)
-    for version, mode in [(0, "overwrite"), (1, "append")]:
-        query = DEALS_PER_INDUSTRY.format(version=version)
-        store_query(lake, "industries", query, {"deals": ("deals", version)}, mode)
-    return lake.table("industries").read()
+    return track_industry_totals(lake, lake.table("deals").ledger.versions()).read()
 
 
 def explore_and_append(spark: SparkSession, data_dir: str, working_rows: int = 20, commits: int = 5) -> DataFrame:
@@ -122,16 +116,10 @@ def explore_and_append(spark: SparkSession, data_dir: str, working_rows: int = 2
     store_query(lake, "working", f"SELECT * FROM deals LIMIT {working_rows}", {"deals": "deals"})
     deals.append(lake.table("working").read())
 
-    def sizes(version: int) -> DataFrame:
-        rows = deals.read(version)
-        return rows.agg(
-            F.lit(version).cast("bigint").alias("commit_version"),
-            F.count("*").alias("total_rows"),
-            F.count_distinct(row_of(rows.columns)).alias("distinct_rows"),
-        )
-
-    newest = deals.history(commits).select("commit_version", "write_mode", "committed_at", "added_rows")
-    return newest.join(union_all(map(sizes, deals.ledger.versions()[-commits:])), "commit_version")
+    distinct_rows = F.count_distinct(row_of(deals.read().columns)).alias("distinct_rows")
+    sizes = measure_versions(deals, [distinct_rows], commits)
+    newest = deals.history(commits).join(sizes.withColumnRenamed("num_rows", "total_rows"), "commit_version")
+    return newest.select("commit_version", "write_mode", "committed_at", "added_rows", "total_rows", "distinct_rows")
 
 
 def _new_lake(spark: SparkSession) -> Lake:

@@ -7,12 +7,12 @@ BYTES_PER_MB = 1024 * 1024
 PAGES_PER_MB = 128
 
 # Whole dollars with thousands separators, like $12,500,000.
-_DOLLARS = r"\A\$[0-9]{1,3}(,[0-9]{3}){0,4}\z"
+DOLLARS_PATTERN = r"\A\$[0-9]{1,3}(,[0-9]{3}){0,4}\z"
 
 
 def parse_dollars(text: Column) -> Column:
     """The whole dollars that text like ``$12,500,000`` names; null for any other form."""
-    return F.when(text.rlike(_DOLLARS), F.translate(text, "$,", "").try_cast("bigint"))
+    return F.when(text.rlike(DOLLARS_PATTERN), F.translate(text, "$,", "").try_cast("bigint"))
 
 
 def megabytes(units: Column, units_per_mb: int) -> Column:

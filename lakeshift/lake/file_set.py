@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lakeshift import storage, workspace
 from lakeshift.errors import VersionUnavailableError
 from lakeshift.frames import local_frame
-from lakeshift.functions.names import column
+from lakeshift.functions.names import column, quote
 from lakeshift.functions.paths import percent_decode
 
 LOAD_COLUMN = "_load"
@@ -26,6 +26,12 @@ MAX_TRACKED_FILES = 50_000
 _MAX_DIRECT_FOOTERS = 32
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What a scan can tell about where a row lies, each with its field in Spark's file metadata.
+_FILE_DETAILS = {
+    "_file": StructField("file_path", StringType()),
+    "_size": StructField("file_size", LongType()),
+    "_row_index": StructField("row_index", LongType()),
+}
 
 
 def relative_file(file_uri: Column) -> Column:
@@ -51,8 +57,8 @@ class FileSet:
     @classmethod
     def write(cls, rows: DataFrame, folder: str, partition_by: Sequence[str], rows_per_file: int | None = None) -> Self:
         """Store rows, without shuffling them, as a new load that no version uses yet."""
-        if LOAD_COLUMN in [name.lower() for name in rows.columns]:
-            raise ValueError(f"The column name {LOAD_COLUMN} is reserved")
+        if reserved := {LOAD_COLUMN, "_metadata", *_FILE_DETAILS}.intersection(map(str.lower, rows.columns)):
+            raise ValueError(f"A table cannot have a column named {' or '.join(sorted(reserved))}")
         load = workspace.new_folder(folder, LOAD_PREFIX)
         writer = _refuse_empty_text(rows, partition_by).write.partitionBy(*partition_by)
         (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(load)
@@ -65,30 +71,15 @@ class FileSet:
 
     def rows(self) -> DataFrame:
         """The rows, with the stored names, types and column order."""
-        return self.located_rows().drop("_file", "_row_index")
+        return self._read("parquet", self.schema.fields, [])
 
     def located_rows(self) -> DataFrame:
         """The rows, each with its ``_file`` and its ``_row_index`` there."""
-        place = [StructField("_file", StringType()), StructField("_row_index", LongType())]
-        if not self.num_files:
-            return local_frame(self.spark, [], StructType([*self.schema, *place]))
-        return self._scan("parquet", self.schema.fields).select(
-            *[column(name) for name in self.schema.names],
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row_index"),
-        )
+        return self._read("parquet", self.schema.fields, ["_file", "_row_index"])
 
     def files(self) -> DataFrame:
         """The partition values, ``_file`` and ``_size`` of each file, without opening any."""
-        partitions = [self.schema[name] for name in self.partition_by]
-        place = [StructField("_file", StringType()), StructField("_size", LongType())]
-        if not self.num_files:
-            return local_frame(self.spark, [], StructType([*partitions, *place]))
-        return self._scan("binaryFile", [*StructType.fromDDL(_BINARY_FILE_SCHEMA), *partitions]).select(
-            *[column(name) for name in self.partition_by],
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_size").alias("_size"),
-        )
+        return self._read("binaryFile", [self.schema[name] for name in self.partition_by], ["_file", "_size"])
 
     def file_paths(self) -> list[str]:
         files = self._expand(self.paths)
@@ -129,8 +120,12 @@ class FileSet:
             files += [f"{load}/{file}" for file in storage.parquet_files(f"{self.folder}/{load}")]
         return files
 
-    def _scan(self, file_format: str, fields: list[StructField]) -> DataFrame:
-        schema = StructType([*fields, StructField(LOAD_COLUMN, StringType())])
+    def _read(self, file_format: str, fields: list[StructField], details: list[str]) -> DataFrame:
+        if not self.num_files:
+            detail_fields = [StructField(name, _FILE_DETAILS[name].dataType) for name in details]
+            return local_frame(self.spark, [], StructType(fields + detail_fields))
+        required = StructType.fromDDL(_BINARY_FILE_SCHEMA).fields if file_format == "binaryFile" else []
+        schema = StructType([*required, *fields, StructField(LOAD_COLUMN, StringType())])
         paths = [storage.escape_glob(f"{self.folder}/{path}") for path in self.paths]
         try:
             scan = self.spark.read.load(paths, file_format, schema, basePath=self.folder)
@@ -139,7 +134,8 @@ class FileSet:
                 raise
             raise self._unavailable() from error
         self._check_all_found(len(scan.inputFiles()))
-        return scan
+        detail_terms = [f"_metadata.{_FILE_DETAILS[name].name} AS {name}" for name in details]
+        return scan.selectExpr(*[quote(field.name) for field in fields], *detail_terms)
 
     def _check_all_found(self, found: int) -> None:
         if found != self.num_files:
@@ -151,12 +147,10 @@ class FileSet:
 
 def _refuse_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """A folder name cannot tell empty text from null, so fail rather than change the value silently."""
+
+    def checked(name: str) -> Column:
+        failure = F.raise_error(f"Partition column {name} holds empty text")
+        return F.when(column(name) == "", failure).otherwise(column(name))
+
     texts = [name for name in partition_by if isinstance(rows.schema[name].dataType, StringType)]
-    return rows.withColumns(
-        {
-            name: F.when(column(name) == "", F.raise_error(f"Partition column {name} holds empty text")).otherwise(
-                column(name)
-            )
-            for name in texts
-        }
-    )
+    return rows.withColumns({name: checked(name) for name in texts})

@@ -1,13 +1,41 @@
-"""How a table's rows are spread over its files."""
+"""Reports on what a table stores: per version, per partition and per file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.errors import VersionUnavailableError
+from lakeshift.frames import local_frame
+from lakeshift.functions.names import quote
 from lakeshift.lake.file_set import relative_file
 from lakeshift.lake.table import LakeTable
 from lakeshift.operators.column_stats import column_bounds
+from lakeshift.operators.joins import union_all
+
+
+def measure_versions(table: LakeTable, aggregates: Sequence[Column] = (), newest: int | None = None) -> DataFrame:
+    """Read each version, or only the ``newest`` few, for its ``num_rows`` and any further aggregates.
+
+    A version whose data is gone has ``readable`` false and nothing else.
+    """
+
+    def measure(version: int) -> DataFrame:
+        try:
+            rows = table.read(version)
+        except VersionUnavailableError:
+            return local_frame(table.spark, [(version, False)], "commit_version bigint, readable boolean")
+        labels = [F.lit(version).cast("bigint").alias("commit_version"), F.lit(True).alias("readable")]
+        return rows.agg(*labels, F.count("*").alias("num_rows"), *aggregates)
+
+    return union_all(map(measure, table.ledger.versions()[::-1][:newest]))
+
+
+def partition_sizes(table: LakeTable, version: int | None = None) -> DataFrame:
+    """The ``num_files`` and ``size_bytes`` of each partition. No file is opened."""
+    files = table.files_of(table.ledger.get(version))
+    partitions = files.files().groupBy([quote(name) for name in files.partition_by])
+    return partitions.agg(F.count("*").alias("num_files"), F.sum("_size").alias("size_bytes"))
 
 
 def file_statistics(table: LakeTable, columns: Sequence[str] = (), version: int | None = None) -> DataFrame:

@@ -58,6 +58,7 @@ class Ledger:
     def __init__(self, table_path: str) -> None:
         self.table_path = table_path
         self.folder = f"{table_path}/ledger"
+        self.data_folder = f"{table_path}/data"
 
     def versions(self) -> list[int]:
         return [int(name[:20]) for name in storage.child_names(self.folder) if _RECORD_NAME.fullmatch(name)]

@@ -40,8 +40,8 @@ class LakeTable:
     def __init__(self, spark: SparkSession, path: str | os.PathLike, clock: Clock = utc_now) -> None:
         self.spark = spark
         self.path = storage.qualify(spark, path)
-        self.data_folder = f"{self.path}/data"
         self.ledger = Ledger(self.path)
+        self.data_folder = self.ledger.data_folder
         self.clock = clock
 
     def exists(self) -> bool:

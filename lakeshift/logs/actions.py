@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift import workspace
 from lakeshift.functions.paths import percent_decode
 from lakeshift.functions.text import contains_any
 from lakeshift.operators.dedupe import latest_per_key
+from lakeshift.operators.json_objects import has_json_object, json_field, with_json_object
 
 TABLE = ["lake_id", "table_name"]
 VERSION = [*TABLE, "commit_version"]
@@ -21,7 +23,6 @@ _FIELDS = {
     "schema_string": ("metaData.schemaString", "string"),
     "partition_columns": ("metaData.partitionColumns", "array<string>"),
     "added_path": ("add.path", "string"),
-    "partition_values": ("add.partitionValues", "map<string, string>"),
     "size_bytes": ("add.size", "bigint"),
     "modified_ms": ("add.modificationTime", "bigint"),
     "stats": ("add.stats", "string"),
@@ -41,22 +42,6 @@ def split_lines(log_files: DataFrame, text: Column) -> DataFrame:
     return lines.where(F.col("action_json") != "").withColumn("line_no", F.col("line_no") + 1)
 
 
-def parse_object(text: Column) -> Column:
-    """Text as a variant if it is exactly one JSON object, else null.
-
-    Spark's parser stops after the first value. Parsing the text as the head of a list whose last item is
-    known exposes whatever trails it.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
-    is_whole = F.try_variant_get(listed, "$[1]", "string") == "end of text"
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(listed, "$[0]", "variant"))
-
-
-def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``parse_object(text)``. As a generator's output it is not parsed again for each later filter."""
-    return rows.withColumn(name, parse_object(text)).withColumn(name, F.explode_outer(F.array(name)))
-
-
 def parse_actions(lines: DataFrame, *members: str) -> DataFrame:
     """One typed row per log line. A line that is no JSON object has ``is_valid`` false and only nulls.
 
@@ -66,64 +51,70 @@ def parse_actions(lines: DataFrame, *members: str) -> DataFrame:
     if members:
         spellings = [f'"{member}"' for member in members] + ["\\u00"]
         lines = lines.where(contains_any(F.col("action_json"), spellings))
-
-    def member(path: str, data_type: str) -> Column:
-        return F.try_variant_get("action", f"$.{path}", data_type)
-
-    def has_object(name: str) -> Column:
-        return member(name, "map<string, variant>").isNotNull()
-
-    typed = with_parsed(lines, "action", F.col("action_json")).select(
+    typed = with_json_object(lines, "action", F.col("action_json")).select(
         *VERSION,
         "line_no",
+        "action",
         F.col("action").isNotNull().alias("is_valid"),
-        has_object("metaData").alias("is_metadata"),
-        has_object("commitInfo").alias("is_commit_info"),
-        *[member(path, data_type).alias(name) for name, (path, data_type) in _FIELDS.items()],
+        has_json_object("action", "metaData").alias("is_metadata"),
+        has_json_object("action", "commitInfo").alias("is_commit_info"),
+        *[json_field("action", path, data_type).alias(name) for name, (path, data_type) in _FIELDS.items()],
     )
     return typed.withColumns(
         {
             "file_path": percent_decode(F.coalesce("added_path", "removed_path")),
             "is_add": F.col("added_path").isNotNull(),
-            "num_records": F.try_variant_get(F.try_parse_json("stats"), "$.numRecords", "bigint"),
         }
     )
 
 
-def last_file_actions(lines: DataFrame, *columns: str | Column) -> DataFrame:
+def store_actions(lines: DataFrame, *columns: str | Column) -> DataFrame:
+    """Parse a log once, for a job that both validates and replays it, keeping the given columns too."""
+    needed = [*VERSION, "line_no", "is_valid", "reader_version", "file_path", "is_add"]
+    return workspace.materialize(parse_actions(lines).select(*needed, *columns))
+
+
+def partition_value(name: str) -> Column:
+    """The text that a parsed add gives for one partition column."""
+    return json_field("action", f'add.partitionValues["{name}"]', "string")
+
+
+def logged_row_count() -> Column:
+    """The number of rows that an add's ``stats`` claim for its file."""
+    return F.try_variant_get(F.try_parse_json("stats"), "$.numRecords", "bigint")
+
+
+def last_file_actions(actions: DataFrame, *columns: str) -> DataFrame:
     """The last add or remove of each file, with its place in the log, ``is_add`` and the given columns."""
-    actions = parse_actions(lines, "add", "remove").where(F.col("file_path").isNotNull())
-    return latest_per_key(actions.select(*FILE, *LOG_ORDER, "is_add", *columns), FILE, LOG_ORDER)
+    on_files = actions.where(F.col("file_path").isNotNull()).select(*FILE, *LOG_ORDER, "is_add", *columns)
+    return latest_per_key(on_files, FILE, LOG_ORDER)
 
 
-def live_files(lines: DataFrame, *columns: str | Column) -> DataFrame:
+def live_files(actions: DataFrame, *columns: str) -> DataFrame:
     """The files whose last action is an add, with that add's ``added_version`` and the given columns."""
-    live = last_file_actions(lines, *columns).where("is_add")
+    live = last_file_actions(actions, *columns).where("is_add")
     return live.drop("line_no", "is_add").withColumnRenamed("commit_version", "added_version")
 
 
-def last_metadata(lines: DataFrame, per: list[str] = TABLE) -> DataFrame:
-    """The ``schema_string`` and ``partition_columns`` of the last metadata of each table or version."""
-    metadata = parse_actions(lines, "metaData").where("is_metadata")
-    latest = latest_per_key(metadata.select(*VERSION, "line_no", "schema_string", "partition_columns"), per, LOG_ORDER)
-    return latest.select(*per, "schema_string", "partition_columns")
+def last_metadata(actions: DataFrame, *columns: str, per: list[str] = TABLE) -> DataFrame:
+    """The given columns of the last metadata of each table, or of each version."""
+    metadata = actions.where("is_metadata").select(*VERSION, "line_no", *columns)
+    return latest_per_key(metadata, per, LOG_ORDER).select(*per, *columns)
 
 
-def validate_logs(lines: DataFrame) -> DataFrame:
+def validate_logs(actions: DataFrame) -> DataFrame:
     """Check each table's log. ``refusal`` says why it cannot be replayed, and is null if it can.
 
     A sound log has every version from 0, only whole JSON objects, and needs no newer reader.
     """
-    versions = (
-        parse_actions(lines)
-        .groupBy(*VERSION)
-        .agg(F.count_if(~F.col("is_valid")).alias("bad_lines"), F.max("reader_version").alias("reader_version"))
+    versions = actions.groupBy(*VERSION).agg(
+        F.count_if(~F.col("is_valid")).alias("bad_lines"), F.max("reader_version").alias("reader_version")
     )
-    expected_versions = F.greatest(F.max("commit_version"), F.lit(-1))
+    highest = F.greatest(F.max("commit_version"), F.lit(-1))
     tables = versions.groupBy(*TABLE).agg(
         F.min("commit_version").alias("first_version"),
         F.max("commit_version").alias("last_version"),
-        (expected_versions - F.count_if(F.col("commit_version") >= 0) + 1).alias("missing_versions"),
+        (highest - F.count_if(F.col("commit_version") >= 0) + 1).alias("missing_versions"),
         F.sum("bad_lines").alias("bad_lines"),
         F.max("reader_version").alias("reader_version"),
     )

@@ -1,24 +1,27 @@
 """Compare what the logs say about data files with what the files hold."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions.names import column
 from lakeshift.functions.text import any_of
-from lakeshift.logs.actions import FILE, live_files, parse_actions, with_parsed
+from lakeshift.logs.actions import FILE, live_files, parse_actions
 from lakeshift.logs.listing import with_storage
 from lakeshift.logs.snapshots import data_columns
 from lakeshift.operators.column_stats import column_bounds
+from lakeshift.operators.joins import lookup_side
+from lakeshift.operators.json_objects import json_field, with_json_object
 
 
 def missing_statistics(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:
     """Row counts, null counts and bounds for each stored file that was never logged with statistics."""
-    described = parse_actions(lines, "add").where(F.col("stats").isNotNull()).select(*FILE).distinct()
-    # Reducing rows to one per file and column first keeps the rows themselves out of the shuffle.
-    statistics = column_bounds(stored_rows, data_columns(stored_rows), by=FILE)
-    return statistics.join(described, FILE, "left_anti").withColumnRenamed("num_rows", "num_records")
+    described = parse_actions(lines).where(F.col("stats").isNotNull()).select(*FILE)
+    undescribed = stored_rows.select(*FILE).distinct().join(described, FILE, "left_anti")
+    rows = stored_rows.join(lookup_side(undescribed), FILE, "left_semi")
+    return column_bounds(rows, data_columns(rows), by=FILE).withColumnRenamed("num_rows", "num_records")
 
 
 def audit_live_files(
@@ -40,11 +43,10 @@ def audit_live_files(
     measured = stored_rows.groupBy(*FILE).agg(
         F.count("*").alias("num_rows"), *[measure.alias(name) for name, measure in measures.items()]
     )
-    files = with_storage(live_files(lines, "size_bytes", "stats").join(measured, FILE, "left"), listing)
-
-    def logged(path: str, data_type: str) -> Column:
-        return F.try_variant_get("logged", f"$.{path}", data_type)
+    live = live_files(parse_actions(lines), "size_bytes", "stats")
+    files = with_json_object(with_storage(live.join(measured, FILE, "left"), listing), "logged", F.col("stats"))
 
+    logged = partial(json_field, "logged")
     columns = [(F.col(found), f'["{name}"]') for found, name in zip(measures, logged_names.values())]
     checks = {
         "size": F.col("size_bytes") != F.col("stored_bytes"),
@@ -60,5 +62,4 @@ def audit_live_files(
     }
     mismatches = F.array([F.when(failed, problem) for problem, failed in checks.items()])
     problems = F.when(F.col("is_stored"), mismatches).otherwise(F.array(F.lit("missing")))
-    checked = with_parsed(files, "logged", F.col("stats")).select(*FILE, F.explode(problems).alias("problem"))
-    return checked.where(F.col("problem").isNotNull())
+    return files.select(*FILE, F.explode(problems).alias("problem")).where(F.col("problem").isNotNull())

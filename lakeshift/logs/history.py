@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshift import workspace
 from lakeshift.functions.dates import from_epoch_ms
-from lakeshift.logs.actions import FILE, TABLE, VERSION, parse_actions, validate_logs
+from lakeshift.logs.actions import FILE, TABLE, VERSION, parse_actions, store_actions, validate_logs
 from lakeshift.logs.listing import with_storage
 from lakeshift.operators.ordering import running_totals, top_per_group
 
@@ -45,15 +45,16 @@ def latest_commits(lines: DataFrame, count: int) -> DataFrame:
 def version_growth(lines: DataFrame) -> DataFrame:
     """The live files and bytes at every logged version, and the change in bytes that it brought."""
     amounts = {"live_files": F.lit(1), "live_bytes": F.zeroifnull("size_bytes")}
-    totals = _sum_over_live_files(lines, _file_states(lines), amounts)
+    totals = _sum_over_live_files(lines, _file_states(parse_actions(lines), "size_bytes"), amounts)
     return totals.select(*VERSION, *amounts, F.col("live_bytes_change").alias("bytes_change"))
 
 
 def restorable_versions(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """For every version of each sound table: how many files it needs, and how many of them are gone."""
     amounts = {"needed_files": F.lit(1), "missing_files": F.when(F.col("is_stored"), 0).otherwise(1)}
-    totals = _sum_over_live_files(lines, with_storage(_file_states(lines), listing), amounts)
-    sound = validate_logs(lines).where(F.col("refusal").isNull())
+    actions = store_actions(lines)
+    totals = _sum_over_live_files(actions, with_storage(_file_states(actions), listing), amounts)
+    sound = validate_logs(actions).where(F.col("refusal").isNull())
     return totals.join(sound, TABLE, "left_semi").select(
         *VERSION, *amounts, (F.col("missing_files") == 0).alias("restorable")
     )
@@ -63,7 +64,7 @@ def growth_forecast(lines: DataFrame, forecast_day: date, min_points: int = 3) -
     """Fit a least-squares line to each table's cumulative written bytes per UTC day, and extend it."""
     day = F.datediff(from_epoch_ms(F.col("modified_ms")).cast("date"), F.lit(forecast_day))
     daily = (
-        parse_actions(lines, "add")
+        parse_actions(lines)
         .select(*TABLE, day.alias("day"), "size_bytes")
         .where((F.col("size_bytes") > 0) & F.col("day").isNotNull())
         .groupBy(*TABLE, "day")
@@ -79,14 +80,10 @@ def growth_forecast(lines: DataFrame, forecast_day: date, min_points: int = 3) -
     return fitted.where(F.col("points") >= min_points)
 
 
-def _file_states(lines: DataFrame) -> DataFrame:
+def _file_states(actions: DataFrame, *columns: str) -> DataFrame:
     """How each version that touches a file leaves it."""
-    return (
-        parse_actions(lines, "add", "remove")
-        .where(F.col("file_path").isNotNull())
-        .groupBy(*FILE, "commit_version")
-        .agg(F.max_by("is_add", "line_no").alias("is_add"), F.max_by("size_bytes", "line_no").alias("size_bytes"))
-    )
+    last = [F.max_by(name, "line_no").alias(name) for name in ("is_add", *columns)]
+    return actions.where(F.col("file_path").isNotNull()).groupBy(*FILE, "commit_version").agg(*last)
 
 
 def _sum_over_live_files(lines: DataFrame, states: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:

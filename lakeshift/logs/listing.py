@@ -32,7 +32,8 @@ def table_files(listing: DataFrame, tables: DataFrame) -> DataFrame:
     """Every file stored below one of the tables, with its ``file_path`` in that table's folder."""
     below_area = paths.relative_to(F.col("item_path"), F.lit("Tables"))
     # A table in a schema has a name like dbo/orders, so each enclosing folder is a candidate.
-    candidates = listed_files(listing, "Tables").withColumn("table_name", F.explode(paths.enclosing_folders(below_area)))
+    folder = F.explode(paths.enclosing_folders(below_area))
+    candidates = listed_files(listing, "Tables").withColumn("table_name", folder)
     return candidates.join(tables, TABLE, "left_semi").select(
         *TABLE, paths.relative_to(below_area, F.col("table_name")).alias("file_path"), "size_bytes", "modified_at"
     )

@@ -12,8 +12,7 @@ from lakeshift.functions.dates import from_epoch_ms
 from lakeshift.lake.compaction import TARGET_FILE_BYTES
 from lakeshift.lake.vacuum import DEFAULT_RETENTION
 from lakeshift.logs import audit, history, listing, schemas, snapshots, storage_use
-from lakeshift.logs.actions import TABLE, VERSION, live_files, validate_logs
-from lakeshift.operators.ordering import top_per_group
+from lakeshift.logs.actions import TABLE, VERSION, live_files, logged_row_count, parse_actions, validate_logs
 from lakeshift.operators.column_stats import estimate_unique, sketch_text_columns
 from lakeshift.plans.import_tables import import_tables
 from lakeshift.sources.parquet import read_dataset, read_datasets
@@ -23,20 +22,20 @@ logger = logging.getLogger(__name__)
 
 def lake_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's log is complete, well-formed and within this reader's protocol."""
-    verdicts = validate_logs(read_dataset(spark, data_dir, "lake_log"))
+    verdicts = validate_logs(parse_actions(read_dataset(spark, data_dir, "lake_log")))
     return verdicts.withColumn("readable", F.col("refusal").isNull()).drop("refusal")
 
 
 def lake_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files of each table's current version, as their last add describes them."""
-    modified_at = from_epoch_ms(F.col("modified_ms")).alias("modified_at")
-    return live_files(read_dataset(spark, data_dir, "lake_log"), "size_bytes", modified_at, "num_records")
+    actions = parse_actions(read_dataset(spark, data_dir, "lake_log"))
+    details = {"modified_at": from_epoch_ms(F.col("modified_ms")), "num_records": logged_row_count()}
+    return live_files(actions, "size_bytes", "modified_ms", "stats").withColumns(details).drop("modified_ms", "stats")
 
 
 def lake_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of every sound table, each with the month partition of its file."""
-    month = F.col("partition_values")["Month"].alias("partition_month")
-    current = snapshots.read_current(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), month)
+    current = snapshots.read_current(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), partition_month="Month")
     return _reported(current).select(*VERSION, "partition_month", *DEAL_COLUMNS)
 
 
@@ -56,8 +55,8 @@ def lake_rows_at_time(
 
 def lake_table_previews(spark: SparkSession, data_dir: str, rows_per_table: int = 10) -> DataFrame:
     """A few current rows of every sound table, for a first look."""
-    current = snapshots.read_current(*read_datasets(spark, data_dir, "lake_log", "lake_rows")).rows
-    return top_per_group(current, TABLE, ["file_path"], rows_per_table, "row_no").select(*TABLE, "row_no", *DEAL_COLUMNS)
+    previews = snapshots.preview_current(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), rows_per_table)
+    return previews.rows.select(*TABLE, "row_no", *DEAL_COLUMNS)
 
 
 def lake_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:

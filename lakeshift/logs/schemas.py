@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshift.logs.actions import TABLE, VERSION, last_metadata, with_parsed
+from lakeshift.logs.actions import TABLE, VERSION, last_metadata, parse_actions
+from lakeshift.operators.json_objects import json_field, with_json_object
 
 
 def column_catalog(lines: DataFrame) -> DataFrame:
     """The current top-level columns of each table."""
-    fields = _with_fields(last_metadata(lines)).select(*TABLE, "partition_columns", F.posexplode("fields"))
+    fields = _schemas(lines, TABLE).select(*TABLE, "partition_columns", F.posexplode("fields"))
     return fields.select(
         *TABLE,
         (F.col("pos") + 1).alias("ordinal_position"),
@@ -19,7 +20,7 @@ def column_catalog(lines: DataFrame) -> DataFrame:
 
 def schema_changes(lines: DataFrame) -> DataFrame:
     """The columns that each version added, dropped or retyped, against the schema before it."""
-    schemas = _with_fields(last_metadata(lines, per=VERSION)).select(*VERSION, "fields")
+    schemas = _schemas(lines, VERSION).select(*VERSION, "fields")
     before = F.lag("fields").over(Window.partitionBy(*TABLE).orderBy("commit_version"))
     steps = schemas.withColumn("before", before).where(F.col("before") != F.col("fields"))
 
@@ -47,18 +48,19 @@ def schema_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(metadata: DataFrame) -> DataFrame:
-    """Keep the rows whose ``schema_string`` can be read, and add its ``fields``."""
+def _schemas(lines: DataFrame, per: list[str]) -> DataFrame:
+    """The ``fields`` and ``partition_columns`` of each table's or version's last metadata, if it is readable."""
 
     def describe(field: Column) -> Column:
         # A nested type is an object that names its kind, such as array, in a type of its own.
-        nested_kind, plain_type = (F.try_variant_get(field, path, "string") for path in ("$.type.type", "$.type"))
+        nested_kind = F.when(field["type"].startswith("{"), F.get_json_object(field["type"], "$.type"))
         return F.struct(
-            F.try_variant_get(field, "$.name", "string").alias("column_name"),
-            F.coalesce(nested_kind, plain_type).alias("data_type"),
-            F.try_variant_get(field, "$.nullable", "boolean").alias("is_nullable"),
+            field["name"].alias("column_name"),
+            nested_kind.otherwise(field["type"]).alias("data_type"),
+            field["nullable"].alias("is_nullable"),
         )
 
-    fields = F.try_variant_get("schema", "$.fields", "array<variant>")
-    readable = with_parsed(metadata, "schema", F.col("schema_string")).where(fields.isNotNull())
-    return readable.withColumn("fields", F.transform(fields, describe))
+    metadata = last_metadata(parse_actions(lines, "metaData"), "schema_string", "partition_columns", per=per)
+    fields = json_field("schema", "fields", "array<struct<name: string, type: string, nullable: boolean>>")
+    readable = with_json_object(metadata, "schema", F.col("schema_string")).where(fields.isNotNull())
+    return readable.select(*per, "partition_columns", F.transform(fields, describe).alias("fields"))

@@ -3,15 +3,25 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import workspace
-from lakeshift.functions.dates import epoch_ms, from_epoch_ms
-from lakeshift.logs.actions import FILE, LOG_ORDER, TABLE, VERSION, live_files, parse_actions, validate_logs
-from lakeshift.logs.history import commit_history
+from lakeshift.functions.dates import epoch_ms
+from lakeshift.logs.actions import (
+    FILE,
+    LOG_ORDER,
+    TABLE,
+    VERSION,
+    live_files,
+    partition_value,
+    store_actions,
+    validate_logs,
+)
 from lakeshift.operators.compare import differing_counts
 from lakeshift.operators.dedupe import row_of
+from lakeshift.operators.joins import lookup_side
+from lakeshift.operators.ordering import top_per_group
 
 
 @dataclass(frozen=True)
@@ -29,26 +39,37 @@ class Findings:
         return self.tables.where(F.col("refusal").isNotNull()).select(*TABLE, "refusal")
 
 
-def current_versions(lines: DataFrame) -> DataFrame:
-    """Each table's highest version and the verdict on its log, computed once."""
-    verdicts = validate_logs(lines).select(*TABLE, F.col("last_version").alias("commit_version"), "refusal")
-    return workspace.materialize(verdicts)
+def current_versions(actions: DataFrame) -> DataFrame:
+    """Each table's highest version, and the verdict on its log."""
+    return validate_logs(actions).select(*TABLE, F.col("last_version").alias("commit_version"), "refusal")
 
 
 def accepted(tables: DataFrame) -> DataFrame:
     return tables.where(F.col("refusal").isNull()).select(*VERSION)
 
 
-def read_current(lines: DataFrame, stored_rows: DataFrame, *file_columns: str | Column) -> Findings:
-    """The stored rows of each sound table's live files, with any wanted columns of the file's add."""
-    tables = current_versions(lines)
-    files = live_files(lines, *file_columns).drop("added_version").join(accepted(tables), TABLE)
-    return Findings(stored_rows.join(files, FILE), tables)
+def read_current(lines: DataFrame, stored_rows: DataFrame, **partitions: str) -> Findings:
+    """The stored rows of each sound table's live files.
+
+    Partition values stand only in the log. A keyword like ``month="Month"`` adds one as a text column.
+    """
+    actions = store_actions(lines, *[partition_value(logged).alias(name) for name, logged in partitions.items()])
+    tables = current_versions(actions)
+    files = live_files(actions, *partitions).drop("added_version").join(accepted(tables), TABLE)
+    return Findings(stored_rows.join(lookup_side(files), FILE), tables)
+
+
+def preview_current(lines: DataFrame, stored_rows: DataFrame, count: int) -> Findings:
+    """Any ``count`` current rows of each sound table, numbered by ``row_no``."""
+    # No file has to give more than that, so the others of its rows never reach the join.
+    candidates = top_per_group(stored_rows, FILE, ["file_path"], count, "row_no").drop("row_no")
+    current = read_current(lines, candidates)
+    return Findings(top_per_group(current.rows, TABLE, ["file_path"], count, "row_no"), current.tables)
 
 
 def read_at_version(lines: DataFrame, stored_rows: DataFrame, version: int) -> Findings:
     """Each table as it stood at one version. Later commits, sound or not, do not matter."""
-    early = lines.where(F.col("commit_version").between(0, version))
+    early = store_actions(lines.where(F.col("commit_version").between(0, version)))
     unknown = F.when(~F.col("last_version").eqNullSafe(version), "the version is unknown")
     tables = (
         lines.select(*TABLE)
@@ -64,19 +85,27 @@ def read_at_version(lines: DataFrame, stored_rows: DataFrame, version: int) -> F
 
 
 def read_at_time(lines: DataFrame, stored_rows: DataFrame, instant: datetime) -> Findings:
-    """Each sound table at its highest version that was committed by an instant."""
-    versions = (
-        commit_history(lines)
-        .where(F.col("committed_at") <= from_epoch_ms(F.lit(epoch_ms(instant))))
+    """Each sound table at its highest version whose first commit record is no later than an instant."""
+    actions = store_actions(lines, "is_commit_info", "committed_ms")
+    chosen = (
+        actions.where("is_commit_info")
+        .groupBy(*VERSION)
+        .agg(F.min_by("committed_ms", "line_no").alias("committed_ms"))
+        .where(F.col("committed_ms") <= epoch_ms(instant))
         .groupBy(*TABLE)
-        .agg(F.max("commit_version").alias("commit_version"))
+        .agg(F.max("commit_version").alias("chosen_version"))
     )
-    too_early = F.when(F.col("commit_version").isNull(), "no version is that old")
-    verdicts = validate_logs(lines).join(versions, TABLE, "left")
-    tables = workspace.materialize(verdicts.select(*VERSION, F.coalesce("refusal", too_early).alias("refusal")))
-
-    chosen = accepted(tables).withColumnRenamed("commit_version", "chosen_version")
-    early = lines.join(chosen, TABLE).where(F.col("commit_version") <= F.col("chosen_version"))
+    too_early = F.when(F.col("chosen_version").isNull(), "no version is that old")
+    tables = (
+        validate_logs(actions)
+        .join(chosen, TABLE, "left")
+        .select(
+            *TABLE,
+            F.col("chosen_version").alias("commit_version"),
+            F.coalesce("refusal", too_early).alias("refusal"),
+        )
+    )
+    early = actions.join(chosen, TABLE).where(F.col("commit_version") <= F.col("chosen_version"))
     return _read_whole(tables, live_files(early), stored_rows)
 
 
@@ -85,12 +114,11 @@ def latest_row_changes(lines: DataFrame, stored_rows: DataFrame) -> Findings:
 
     Rows that only moved between files, as in a compaction, do not show.
     """
-    tables = current_versions(lines)
-    latest = accepted(tables).withColumnRenamed("commit_version", "latest_version")
+    actions = store_actions(lines)
+    tables = current_versions(actions)
     is_earlier = F.col("commit_version") < F.col("latest_version")
     files = (
-        parse_actions(lines, "add", "remove")
-        .join(latest, TABLE)
+        actions.join(accepted(tables).withColumnRenamed("commit_version", "latest_version"), TABLE)
         .groupBy(*FILE, "latest_version")
         .agg(
             F.max_by("is_add", F.when(is_earlier, row_of(LOG_ORDER))).alias("copies_before"),
@@ -99,8 +127,8 @@ def latest_row_changes(lines: DataFrame, stored_rows: DataFrame) -> Findings:
         .where(F.col("copies_before") | F.col("copies_after"))
         .withColumnRenamed("latest_version", "commit_version")
     )
-    values = [*VERSION, *data_columns(stored_rows)]
-    return Findings(differing_counts(stored_rows.join(files, FILE), values, "copies_before", "copies_after"), tables)
+    rows, values = stored_rows.join(lookup_side(files), FILE), [*VERSION, *data_columns(stored_rows)]
+    return Findings(differing_counts(rows, values, "copies_before", "copies_after"), tables)
 
 
 def data_columns(stored_rows: DataFrame) -> list[str]:
@@ -109,9 +137,9 @@ def data_columns(stored_rows: DataFrame) -> list[str]:
 
 def _read_whole(tables: DataFrame, files: DataFrame, stored_rows: DataFrame) -> Findings:
     """Read the accepted tables from ``files``, but refuse a table that has lost any of them."""
-    files = workspace.materialize(files.select(*FILE))
     lost = files.join(stored_rows.select(*FILE).distinct(), FILE, "left_anti")
     damaged = lost.select(*TABLE, F.lit("data files are no longer stored").alias("loss")).distinct()
-    verdicts = tables.join(damaged, TABLE, "left").select(*VERSION, F.coalesce("refusal", "loss").alias("refusal"))
-    verdicts = workspace.materialize(verdicts)
-    return Findings(stored_rows.join(accepted(verdicts), TABLE).join(files, FILE), verdicts)
+    refusal = F.coalesce("refusal", "loss").alias("refusal")
+    verdicts = workspace.materialize(tables.join(damaged, TABLE, "left").select(*VERSION, refusal))
+    whole = files.select(*FILE).join(accepted(verdicts), TABLE)
+    return Findings(stored_rows.join(lookup_side(whole), FILE), verdicts)

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from lakeshift.functions import paths
 from lakeshift.functions.dates import epoch_ms, from_epoch_ms
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed, megabytes
-from lakeshift.logs.actions import FILE, LOG_FOLDER, TABLE, last_file_actions, live_files
+from lakeshift.logs.actions import (
+    FILE,
+    LOG_FOLDER,
+    TABLE,
+    last_file_actions,
+    live_files,
+    logged_row_count,
+    parse_actions,
+    store_actions,
+)
 from lakeshift.logs.listing import table_files
 from lakeshift.logs.snapshots import Findings, accepted, current_versions
 
@@ -16,7 +25,9 @@ from lakeshift.logs.snapshots import Findings, accepted, current_versions
 def table_sizes(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Live files, logged rows, and the stored MB that the current version does and does not use."""
     tables = lines.select(*TABLE).distinct()
-    live = live_files(lines, "num_records").withColumn("is_live", F.lit(True))
+    live = live_files(parse_actions(lines), "stats").select(
+        *FILE, logged_row_count().alias("num_records"), F.lit(True).alias("is_live")
+    )
     stored = table_files(listing, tables).where(~F.col("file_path").startswith(f"{LOG_FOLDER}/"))
     files = live.join(stored, FILE, "full").unionByName(tables, allowMissingColumns=True)
     is_live = F.col("is_live").isNotNull()
@@ -42,13 +53,14 @@ def vacuum_plan(lines: DataFrame, listing: DataFrame, now: datetime, retention:
     files, and files whose age is unknown.
     """
     cutoff = epoch_ms(now - retention)
-    tables = current_versions(lines)
+    actions = store_actions(lines, "deleted_ms")
+    tables = current_versions(actions)
     stored = table_files(listing, accepted(tables)).where(~paths.is_hidden(F.col("file_path")))
     was_removed = ~F.col("is_add") & (F.col("deleted_ms") < cutoff)
     was_abandoned = F.col("is_add").isNull() & (F.col("modified_at") < from_epoch_ms(F.lit(cutoff)))
     reason = F.when(was_removed, "removed").when(was_abandoned, "untracked")
     deletable = (
-        stored.join(last_file_actions(lines, "deleted_ms"), FILE, "left")
+        stored.join(last_file_actions(actions, "deleted_ms"), FILE, "left")
         .select(*FILE, reason.alias("reason"), "size_bytes")
         .where(F.col("reason").isNotNull())
     )
@@ -59,7 +71,7 @@ def compaction_plan(lines: DataFrame, target_bytes: int) -> DataFrame:
     """The partition folders in which merging the files below the target size leaves fewer files."""
     small_size = F.when(F.col("size_bytes") < target_bytes, F.col("size_bytes"))
     return (
-        live_files(lines, "size_bytes")
+        live_files(parse_actions(lines), "size_bytes")
         .groupBy(*TABLE, paths.parent_folder(F.col("file_path")).alias("folder"))
         .agg(
             F.count("*").alias("live_files"),

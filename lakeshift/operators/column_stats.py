@@ -20,6 +20,10 @@ from lakeshift.functions.text import as_text
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB, and near-exact small counts.
 _SKETCH_BITS = 14
+TASKS_PER_LANE = 512
+
+# Named aggregates over one column's values, given those values and their type.
+Measure = Callable[[Column, DataType], dict[str, Column]]
 
 
 def column_bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +33,8 @@ def column_bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def sketch_text_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``column_bounds`` with a ``sketch`` of the distinct values: a state that can be merged later."""
-    return per_column(rows, columns, by, lambda value, kind: _bounds(value, kind) | {"sketch": sketch(value)})
+    lanes = per_lane(rows, columns, by, lambda value, kind: _bounds(value, kind) | {"sketch": sketch(value)})
+    return merge_sketches(lanes, by)
 
 
 def merge_sketches(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,12 +53,16 @@ def estimate_unique(states: DataFrame) -> DataFrame:
     return states.withColumn("approx_unique", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
-def per_column(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str],
-    measure: Callable[[Column, DataType], dict[str, Column]],
-) -> DataFrame:
+def per_lane(rows: DataFrame, columns: Sequence[str], by: Sequence[str], measure: Measure) -> DataFrame:
+    """``per_column`` for each lane of neighbouring tasks, which the caller then merges.
+
+    Every task yields sketches of several KB per column. For a huge group, one task could not merge them all.
+    """
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_LANE)
+    return per_column(rows.withColumn("_lane", lane), columns, [*by, "_lane"], measure)
+
+
+def per_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], measure: Measure) -> DataFrame:
     """Per group and column: ``num_rows``, ``null_count``, and aggregates over its ``usable`` values.
 
     All columns are aggregated side by side and only then turned into rows, so the input never grows.

@@ -9,30 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.names import column
+from lakeshift.functions.names import quote
 
 
 def row_of(names: Sequence[str]) -> Column:
     """The named columns as one value, which orders by each in turn with nulls first."""
-    return F.struct([column(name) for name in names])
+    return F.struct([quote(name) for name in names])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The lowest row of each key by ``order_by``, with the key's number of rows as ``copies``."""
     first = F.min_by(_values(rows, keys), row_of(order_by))
-    grouped = rows.groupBy([column(key) for key in keys]).agg(first.alias("_row"), F.count("*").alias("copies"))
+    grouped = rows.groupBy([quote(key) for key in keys]).agg(first.alias("_row"), F.count("*").alias("copies"))
     return grouped.select(*_unpacked(rows, keys), "copies")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The highest row of each key by ``order_by``. Null is a key like any other, and orders lowest."""
     latest = F.max_by(_values(rows, keys), row_of(order_by))
-    return rows.groupBy([column(key) for key in keys]).agg(latest.alias("_row")).select(_unpacked(rows, keys))
+    return rows.groupBy([quote(key) for key in keys]).agg(latest.alias("_row")).select(_unpacked(rows, keys))
 
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     return row_of([name for name in rows.columns if name not in keys])
 
 
-def _unpacked(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [column(name) if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
+def _unpacked(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns]

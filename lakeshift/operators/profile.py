@@ -4,14 +4,14 @@ Apart from the counts of rows and nulls, all measures leave out null, NaN and in
 ``min_number`` to ``q75``, and other types ``min_text`` and ``max_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField
 
 from lakeshift import workspace
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column
-from lakeshift.operators.column_stats import per_column, shown, sketch, usable
+from lakeshift.operators.column_stats import per_lane, shown, sketch, usable
 from lakeshift.operators.joins import union_all
 from lakeshift.operators.quantiles import exact_quantiles
 
@@ -35,30 +35,29 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def summarize(rows: DataFrame) -> DataFrame:
     """Profile every column in one scan, estimating only its distinct values and its quartiles."""
-    nothing = F.lit(None)
-    blank = dict.fromkeys(["min_text", "max_text", "min_number", "max_number", "mean", "std", "ranks"], nothing)
-
-    def measure(value: Column, kind: DataType) -> dict[str, Column]:
-        if isinstance(kind, NumericType):
-            number = value.cast("double")
-            measures = {
-                "min_number": F.min(number),
-                "max_number": F.max(number),
-                "mean": F.avg(number),
-                "std": F.stddev_samp(number),
-                "ranks": F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE),
-            }
-        else:
-            measures = {"min_text": shown(F.min(value), kind), "max_text": shown(F.max(value), kind)}
-        return blank | measures | {"sketch": sketch(value)}
-
-    has_numbers, ranks = F.col("mean").isNotNull(), F.col("ranks").cast("binary")
-    estimates = {
-        name: F.when(has_numbers, F.kll_sketch_get_quantile_double(ranks, F.lit(share)))
+    lanes = per_lane(rows, rows.columns, (), _mergeable_measures)
+    count, mean, column_lanes = F.col("count"), F.col("mean"), Window.partitionBy("column_name")
+    overall_mean = F.try_divide(F.sum(count * mean).over(column_lanes), F.sum(count).over(column_lanes))
+    # Squared deviations add up once each lane's are moved from its own mean to the overall one.
+    squares = count * (F.col("variance") + (mean - overall_mean) ** 2)
+    merged = (
+        lanes.withColumn("squares", squares)
+        .groupBy("column_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("num_rows", "null_count")],
+            *[F.min(name).alias(name) for name in ("min_text", "min_number")],
+            *[F.max(name).alias(name) for name in ("max_text", "max_number")],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+            F.try_divide(F.sum(count * mean), F.sum(count)).alias("mean"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1)).alias("std"),
+            F.kll_merge_agg_double(F.col("ranks").cast("binary"), _QUANTILE_SKETCH_SIZE).alias("ranks"),
+        )
+    )
+    quartiles = {
+        name: F.when(mean.isNotNull(), F.kll_sketch_get_quantile_double("ranks", F.lit(share)))
         for name, share in QUARTILES.items()
     }
-    estimates["distinct_values"] = F.hll_sketch_estimate("sketch")
-    return _summary(rows, [per_column(rows, rows.columns, (), measure).withColumns(estimates)])
+    return _summary(rows, [merged.withColumns(quartiles)])
 
 
 def summarize_exactly(rows: DataFrame) -> DataFrame:
@@ -73,6 +72,22 @@ def summarize_exactly(rows: DataFrame) -> DataFrame:
     return _summary(rows, [measure(_frequencies(rows, fields)) for measure, fields in kinds if fields])
 
 
+def _mergeable_measures(value: Column, kind: DataType) -> dict[str, Column]:
+    names = ["min_text", "max_text", "count", "min_number", "max_number", "mean", "variance", "ranks"]
+    common = dict.fromkeys(names, F.lit(None)) | {"sketch": sketch(value)}
+    if not isinstance(kind, NumericType):
+        return common | {"min_text": shown(F.min(value), kind), "max_text": shown(F.max(value), kind)}
+    number = value.cast("double")
+    return common | {
+        "count": F.count(number),
+        "min_number": F.min(number),
+        "max_number": F.max(number),
+        "mean": F.avg(number),
+        "variance": F.var_pop(number),
+        "ranks": F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE),
+    }
+
+
 def _frequencies(rows: DataFrame, fields: list[StructField]) -> DataFrame:
     """The ``copies`` of each distinct cell. Its ``value`` has a slot per type, so nothing is converted."""
     values = [usable(field) for field in fields]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lakeshift.functions.names import column
 from lakeshift.functions.text import strip
 from lakeshift.lake.table import LakeTable
+from lakeshift.operators.joins import union_all
 from lakeshift.sources.csv_files import parse_lines, read_lines
 
 
@@ -46,6 +47,19 @@ def ingest_csv(source: str, schema: StructType, table: LakeTable, quarantine: La
     check_csv(read_lines(table.spark, source), schema).store(table, quarantine)
 
 
+def lines_per_file(table: LakeTable, quarantine: LakeTable, *summed: str) -> DataFrame:
+    """Each source file's loaded and rejected lines, with a ``total_<name>`` of each summed column as a control."""
+    return (
+        union_all([table.read(), quarantine.read()])
+        .groupBy("source_file")
+        .agg(
+            F.count_if(F.col("problem").isNull()).alias("loaded_lines"),
+            F.count("problem").alias("rejected_lines"),
+            *[F.zeroifnull(F.sum(column(name))).alias(f"total_{name}") for name in summed],
+        )
+    )
+
+
 def check_types(rows: DataFrame, conversions: Mapping[str, Conversion], missing_texts: Sequence[str]) -> Checked:
     """Convert text columns, ignoring outer white space and reading the ``missing_texts`` as null.
 

@@ -17,8 +17,10 @@ from lakeshift.lake.file_set import LOAD_PREFIX
 from lakeshift.lake.lakehouse import folder_name
 from lakeshift.lake.ledger import Commit, Ledger
 from lakeshift.lake.table import utc_now
-from lakeshift.logs.actions import FILE, TABLE, last_metadata, live_files, validate_logs
+from lakeshift.logs.actions import FILE, TABLE, last_metadata, live_files, store_actions, validate_logs
 from lakeshift.logs.listing import with_storage
+from lakeshift.operators.joins import lookup_side
+from lakeshift.sources.file_tree import spread
 
 
 def import_tables(
@@ -29,20 +31,19 @@ def import_tables(
     A table is ``refused`` if its log is unsound, and ``incomplete`` if a live file is not stored; nothing
     is written for either. Copies are unpartitioned, and the report keeps the source's partition columns.
     """
-    spark = lines.sparkSession
-    target_root = storage.qualify(spark, target_root)
-    files = workspace.materialize(with_storage(live_files(lines), listing).select(*FILE, "is_stored"))
-    tables = workspace.materialize(_verdicts(lines, files, name_prefix))
+    target_root = storage.qualify(lines.sparkSession, target_root)
+    actions = store_actions(lines, "is_metadata", "partition_columns")
+    files = live_files(actions).select(*FILE)
+    tables = workspace.materialize(_verdicts(actions, with_storage(files, listing), name_prefix))
     sound = tables.where(F.col("status") == "copied").select(*TABLE, "target_name", _table_id())
-    rows = stored_rows.join(sound.drop("target_name"), TABLE).join(files.select(*FILE), FILE).drop(*FILE)
-    tasks = spark.sparkContext.defaultParallelism
+    rows = stored_rows.join(lookup_side(files.join(sound.drop("target_name"), TABLE)), FILE).drop(*FILE)
 
     with workspace.staging_folder(target_root) as staging:
         rows.hint("rebalance", "_table_id").write.partitionBy("_table_id").parquet(staging)
         schema_json = rows.drop("_table_id").schema.toNullable().json()
         commit = partial(_commit_tables, staging, target_root, schema_json, epoch_ms(utc_now()))
-        spread = sound.repartition(tasks, "_table_id")
-        counts = workspace.materialize(spread.mapInArrow(commit, "_table_id string, num_rows bigint"))
+        committed = spread(sound, "_table_id").mapInArrow(commit, "_table_id string, num_rows bigint")
+        counts = workspace.materialize(committed)
 
     return (
         tables.select("*", _table_id())
@@ -56,13 +57,13 @@ def _table_id() -> Column:
     return F.sha2(F.concat_ws("/", *TABLE), 224).alias("_table_id")
 
 
-def _verdicts(lines: DataFrame, files: DataFrame, name_prefix: str) -> DataFrame:
+def _verdicts(actions: DataFrame, files: DataFrame, name_prefix: str) -> DataFrame:
     storage_state = files.groupBy(*TABLE).agg(F.bool_and("is_stored").alias("is_stored"))
     status = F.when(F.col("refusal").isNotNull(), "refused").when(~F.col("is_stored"), "incomplete").otherwise("copied")
     return (
-        validate_logs(lines)
+        validate_logs(actions)
         .join(storage_state, TABLE, "left")
-        .join(last_metadata(lines), TABLE, "left")
+        .join(last_metadata(actions, "partition_columns"), TABLE, "left")
         .select(
             *TABLE,
             F.concat(F.lit(name_prefix), "table_name").alias("target_name"),
@@ -82,7 +83,8 @@ def _commit_tables(
         counts = []
         for table in batch.to_pylist():
             ledger = Ledger(f"{target_root}/{table['lake_id']}/Tables/{folder_name(table['target_name'])}")
-            num_files, num_rows = _move_load(f"{staging}/_table_id={table['_table_id']}", f"{ledger.table_path}/data/{load}")
+            staged = f"{staging}/_table_id={table['_table_id']}"
+            num_files, num_rows = _move_load(staged, f"{ledger.data_folder}/{load}")
             base = ledger.latest()
             if base is None or base.paths != [load]:
                 contents = Commit(0, now_ms, "IMPORT", "Overwrite", schema_json, [], [load], num_files, num_rows)

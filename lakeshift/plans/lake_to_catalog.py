@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from lakeshift import storage, workspace
+from lakeshift.errors import TableExistsError
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import clean_name, quote
 from lakeshift.lake.lakehouse import Lake
@@ -22,7 +23,8 @@ def publish_to_catalog(lake: Lake, schema: str, where: Column | None = None, loc
     """Copy the current rows of the selected tables into a schema, replacing tables of the same name.
 
     Each copy is written to a new folder below ``location``, by default the lake's ``Catalog/<schema>``, and
-    the catalog switches to it only afterwards. So a copy that fails leaves the old table in place.
+    the catalog switches to it only afterwards. So a copy that fails leaves the old table in place. Only
+    external tables are replaced, and their files stay.
     """
     spark = lake.spark
     location = storage.qualify(spark, location or lake.path(f"Catalog/{schema}"))
@@ -31,10 +33,12 @@ def publish_to_catalog(lake: Lake, schema: str, where: Column | None = None, loc
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)} LOCATION :location", {"location": location})
 
     def recreate(name: str) -> str:
+        catalog_table = f"{quote(schema)}.{quote(targets[name])}"
+        if spark.catalog.tableExists(catalog_table) and spark.catalog.getTable(catalog_table).tableType != "EXTERNAL":
+            raise TableExistsError(f"{catalog_table} is no external table, so dropping it could delete data")
         rows = lake.source(name).read()
         folder = workspace.new_folder(location, f"{targets[name]}-")
         rows.write.parquet(folder)
-        catalog_table = f"{quote(schema)}.{quote(targets[name])}"
         spark.sql(f"DROP TABLE IF EXISTS {catalog_table}")
         spark.catalog.createTable(catalog_table, storage.escape_glob(folder), "parquet", rows.schema)
         return folder

@@ -8,12 +8,14 @@ import codecs
 import hashlib
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeshift import storage, workspace
@@ -23,9 +25,19 @@ from lakeshift.operators.joins import union_all
 # A task descends into this many folders on its own, and hands the rest back to be shared out again.
 FOLDERS_PER_TASK = 2000
 
+Batches = Iterator[pa.RecordBatch]
+
 _BLOCK_BYTES = 8 * 1024 * 1024
-_ENTRY_SCHEMA = "rel_path string, is_directory boolean, size_bytes bigint, modified_at timestamp_ntz, is_pending boolean"
-_ENTRY_TYPES = [pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us"), pa.bool_()]
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema(
+    {
+        "rel_path": pa.string(),
+        "is_directory": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+        "is_pending": pa.bool_(),
+    }
+)
 
 
 def list_tree(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
@@ -36,13 +48,15 @@ def list_tree(spark: SparkSession, root: str, subfolder: str | None = None) -> D
     root = storage.qualify(spark, root)
     if not storage.is_folder(root):
         raise FileNotFoundError(f"There is no folder at {root}")
-    pending, passes = local_frame(spark, [("",)], "rel_path string"), []
-    while not passes or not pending.isEmpty():
-        folders = spread(pending, "rel_path") if passes else pending
-        passes.append(workspace.materialize(folders.mapInArrow(partial(_walk, root, subfolder), _ENTRY_SCHEMA)))
-        pending = passes[-1].where("is_pending").select("rel_path")
-    entries = union_all(passes)
-    return entries.where(~F.col("is_pending")).drop("is_pending")
+
+    def list_below(folders: DataFrame) -> DataFrame:
+        schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
+        return workspace.materialize(folders.mapInArrow(partial(_list, root, subfolder), schema))
+
+    passes = [list_below(local_frame(spark, [("",)], "rel_path string"))]
+    while not (pending := passes[-1].where("is_pending")).isEmpty():
+        passes.append(list_below(spread(pending.select("rel_path"), "rel_path")))
+    return union_all(passes).where(~F.col("is_pending")).drop("is_pending")
 
 
 def list_files(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
@@ -54,8 +68,13 @@ def list_files(spark: SparkSession, root: str, subfolder: str | None = None) ->
 
 def with_contents(files: DataFrame) -> DataFrame:
     """Add the bytes of the file at each ``source`` as ``content``. Each file must fit in memory."""
-    schema = StructType([*files.schema, *StructType.fromDDL("content binary")])
-    return spread(files, "source").mapInArrow(_read, schema)
+    return _with_per_file(files, "content binary", _read)
+
+
+def digest_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``rel_path``, ``size_bytes`` and ``sha256`` of every file in a folder, to verify a copy against."""
+    files = list_files(spark, root).select("rel_path", "size_bytes", "source")
+    return _with_per_file(files, "sha256 string", _digest).drop("source")
 
 
 def copy_files(files: DataFrame, staging_parent: str, text_only: bool = False) -> DataFrame:
@@ -65,9 +84,8 @@ def copy_files(files: DataFrame, staging_parent: str, text_only: bool = False) -
     repeating the copy is harmless. ``staging_parent`` must be on the targets' file system. With
     ``text_only``, a file that is not valid UTF-8 is left out, and its digest is null.
     """
-    schema = StructType([*files.schema, *StructType.fromDDL("sha256 string")])
     with workspace.staging_folder(staging_parent) as staging:
-        return workspace.materialize(spread(files, "source").mapInArrow(partial(_copy, staging, text_only), schema))
+        return workspace.materialize(_with_per_file(files, "sha256 string", partial(_copy, staging, text_only)))
 
 
 def spread(paths: DataFrame, path_column: str) -> DataFrame:
@@ -75,32 +93,33 @@ def spread(paths: DataFrame, path_column: str) -> DataFrame:
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, path_column)
 
 
-def _walk(root: str, subfolder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_per_file(files: DataFrame, added_column: str, add: Callable[[Batches], Batches]) -> DataFrame:
+    return spread(files, "source").mapInArrow(add, StructType([*files.schema, *StructType.fromDDL(added_column)]))
+
+
+def _list(root: str, subfolder: str | None, batches: Batches) -> Batches:
+    folders = deque(folder for batch in batches for folder in batch["rel_path"].to_pylist())
+    for entries in batched(_walk(root, subfolder, folders), _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _walk(root: str, subfolder: str | None, folders: deque[str]) -> Iterator[dict]:
     """List the given folders and, within the budget, those below. Folders left over come back as pending."""
-    budget = FOLDERS_PER_TASK
-    for batch in batches:
-        folders, entries = deque(batch["rel_path"].to_pylist()), []
-        while folders:
-            folder = folders.popleft()
-            for child in storage.children(f"{root}/{folder}"):
-                path = f"{folder}/{child.base_name}" if folder else child.base_name
-                modified = child.mtime_ns and child.mtime_ns // 1000
-                if subfolder and not folder:
-                    path = f"{path}/{subfolder}"
-                else:
-                    entries.append((path, not child.is_file, child.size if child.is_file else None, modified, False))
-                if not child.is_file and budget > 0:
-                    budget -= 1
-                    folders.append(path)
-                elif not child.is_file:
-                    entries.append((path, True, None, None, True))
-            if len(entries) >= 10_000 or (entries and not folders):
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*entries), _ENTRY_TYPES)]
-                yield pa.record_batch(columns, [field.split()[0] for field in _ENTRY_SCHEMA.split(",")])
-                entries = []
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    budget = len(folders) + FOLDERS_PER_TASK
+    while folders and budget:
+        folder, budget = folders.popleft(), budget - 1
+        for child in storage.children(f"{root}/{folder}"):
+            path = f"{folder}/{child.base_name}" if folder else child.base_name
+            is_above_subfolder = subfolder and not folder
+            if not child.is_file:
+                folders.append(f"{path}/{subfolder}" if is_above_subfolder else path)
+            if not is_above_subfolder:
+                size = child.size if child.is_file else None
+                yield dict(zip(_ENTRY.names, (path, not child.is_file, size, child.mtime, False)))
+    yield from ({"rel_path": folder, "is_pending": True} for folder in folders)
+
+
+def _read(batches: Batches) -> Batches:
     for batch in batches:
         start, contents, held = 0, [], 0
         for end, source in enumerate(batch["source"].to_pylist(), 1):
@@ -111,7 +130,16 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, contents, held = end, [], 0
 
 
-def _copy(staging: str, text_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest(batches: Batches) -> Batches:
+    for batch in batches:
+        digests = []
+        for source in batch["source"].to_pylist():
+            with storage.open_input(source) as stream:
+                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
+        yield batch.append_column("sha256", pa.array(digests, pa.string()))
+
+
+def _copy(staging: str, text_only: bool, batches: Batches) -> Batches:
     for batch in batches:
         digests = []
         for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):

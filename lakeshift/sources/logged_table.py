@@ -18,7 +18,16 @@ from lakeshift.errors import TableNotFoundError, UnknownVersionError, Unreadable
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column
 from lakeshift.functions.paths import scanned_path
-from lakeshift.logs.actions import LOG_FOLDER, TABLE, last_metadata, live_files, split_lines, validate_logs
+from lakeshift.logs.actions import (
+    LOG_FOLDER,
+    TABLE,
+    last_metadata,
+    live_files,
+    parse_actions,
+    split_lines,
+    store_actions,
+    validate_logs,
+)
 from lakeshift.logs.history import commit_history
 from lakeshift.operators.ordering import limit_rows
 
@@ -27,6 +36,7 @@ from lakeshift.operators.ordering import limit_rows
 MAX_NAMED_FILES = 100_000
 
 _LOG_FILE_NAME = re.compile(r"[0-9]{20}\.json")
+_METADATA = ("schema_string", "partition_columns")
 
 
 class LoggedTable:
@@ -40,7 +50,7 @@ class LoggedTable:
 
     @property
     def partition_by(self) -> list[str]:
-        return self._metadata(self.log_lines()).partition_columns or []
+        return self._metadata(parse_actions(self.log_lines(), "metaData")).partition_columns or []
 
     def log_lines(self) -> DataFrame:
         """The log in the shape that the ``lakeshift.logs`` jobs take."""
@@ -63,17 +73,18 @@ class LoggedTable:
         lines = self.log_lines()
         if version is not None:
             lines = lines.where(F.col("commit_version") <= version)
-        verdict = validate_logs(lines).first()
+        actions = store_actions(lines, "is_metadata", *_METADATA)
+        verdict = validate_logs(actions).first()
         if verdict is None or version not in (None, verdict.last_version):
             raise UnknownVersionError(f"{self.path} has no version {version or 0}")
         if verdict.refusal:
             raise UnreadableLogError(f"{self.path} cannot be read: {verdict.refusal}")
-        schema = StructType.fromJson(json.loads(self._metadata(lines).schema_string))
-        rows = self._read_files(live_files(lines).select("file_path"), schema)
+        schema = StructType.fromJson(json.loads(self._metadata(actions).schema_string))
+        rows = self._read_files(live_files(actions).select("file_path"), schema)
         return limit_rows(rows.select([column(name) for name in schema.names]), row_limit)
 
-    def _metadata(self, lines: DataFrame) -> Row:
-        metadata = last_metadata(lines).first()
+    def _metadata(self, actions: DataFrame) -> Row:
+        metadata = last_metadata(actions, *_METADATA).first()
         if metadata is None or metadata.schema_string is None:
             raise UnreadableLogError(f"{self.path} cannot be read: its log holds no schema")
         return metadata

@@ -19,6 +19,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Object stores, whose folders are only the beginnings of names.
 _FLAT_STORES = ("s3", "gcs")
 _stores: dict[str, tuple[FileSystem, str]] = {}
+_default_stores: dict[str, str] = {}
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -26,7 +27,10 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     path = os.fspath(path)
     if _URI.fullmatch(path):
         return path.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    application = spark.sparkContext.applicationId
+    if application not in _default_stores:
+        _default_stores[application] = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _default_stores[application]
     if default.startswith("file:"):
         return "file://" + os.path.abspath(path)
     if not path.startswith("/"):

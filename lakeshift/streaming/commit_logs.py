@@ -24,7 +24,8 @@ def follow_logs(
 
     def write(piece: DataFrame, batch: Batch) -> None:
         if not files.has_applied(batch):
-            upsert(files, parse_actions(piece).select(*FILE, *LOG_ORDER, "is_add", "size_bytes"), FILE, LOG_ORDER, batch)
+            actions = parse_actions(piece).select(*FILE, *LOG_ORDER, "is_add", "size_bytes")
+            upsert(files, actions, FILE, LOG_ORDER, batch)
         if not status.has_applied(batch):
             changed = files.read().join(piece.select(*TABLE).distinct(), TABLE, "left_semi")
             totals = changed.groupBy(*TABLE).agg(

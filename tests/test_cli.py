@@ -21,7 +21,8 @@ def test_from_csv_files_to_a_database_and_back(run, lake, database, frame, tmp_p
     # The line without a count is made up for the test.
     source = write_tree(tmp_path / "in", {"a.csv": b"name,count\na,1\nb,2\nbroken\n"})
     assert "created" in run("land-files", source, "Files/in")
-    assert "wrong number" in run("ingest-csv", lake.path("Files/in"), "raw", "--schema", "name string, count int")
+    ingested = run("ingest-csv", lake.path("Files/in"), "raw", "--schema", "name string, count int")
+    assert "/a.csv|2|1|" in ingested.replace(" ", "")
     run("sql", "SELECT name, count FROM r", "--tables", "r=raw@0", "--into", "counts")
     frame("name string, count int", [("a", 5)]).write.parquet(str(tmp_path / "changes"))
     assert "updated -> 1" in run("upsert", "counts", tmp_path / "changes", "--keys", "name")

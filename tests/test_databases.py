@@ -19,11 +19,12 @@ from lakeshift.sources.dialects import DERBY
 from lakeshift.sources.duckdb_file import DuckDbFile
 from lakeshift.sources.jdbc import JdbcDatabase
 from lakeshift.sources.jdbc_sink import ROW_KEY, JdbcSink
-from tests.helpers import Stop, assert_rows, stop_at_commit
+from tests.helpers import Stop, assert_rows, session_settings, stop_at_commit
 
 TYPED = "id bigint, `Amount ($)` decimal(15, 2), `a.b` string, at timestamp_ntz, day date, body binary, ok boolean"
+LONG_TEXT = " é🌱\\\n" * 9000
 TYPED_ROWS = [
-    (2**62 + 1, Decimal("0.10"), " é🌱\\\n" * 9000, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 1, 2), b"\0\xff", True),
+    (2**62 + 1, Decimal("0.10"), LONG_TEXT, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 1, 2), b"\0\xff", True),
     (-1, None, "", None, None, b"", False),
     (None, None, None, None, None, None, None),
 ]
@@ -118,12 +119,9 @@ def test_parallel_readers_lose_and_repeat_nothing(spark, database, key_type):
 
 def test_values_survive_the_way_to_a_database_and_back(spark, database, lake, frame):
     lake.table("typed").create(frame(TYPED, TYPED_ROWS))
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         raise_on_failure(publish_lake(lake, "postgres", database.url))
         raise_on_failure(load_database(lake, "postgres", database.url))
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     returned = lake.table("postgres_APP_table_typed").read()
     assert returned.schema == frame(TYPED, []).schema
     assert_rows(returned, TYPED_ROWS)
@@ -182,7 +180,8 @@ class WatchedSink(JdbcSink):
 
 @pytest.mark.parametrize("chunk_size", [3, 10, 19, 20, 21])
 def test_no_transaction_exceeds_the_chunk_size(spark, database, chunk_size):
-    concurrent = JdbcDatabase(spark, "postgres", database.url, dialect=replace(DERBY, concurrent_inserts=True), connections=3)
+    dialect = replace(DERBY, concurrent_inserts=True)
+    concurrent = JdbcDatabase(spark, "postgres", database.url, dialect=dialect, connections=3)
     sink, rows = WatchedSink(concurrent, chunk_size), spark.range(0, 20, 1, 1)
     assert sink.replace("t", rows) == 20
     assert all(len(wave) <= 3 and max(wave) <= chunk_size for wave in sink.transactions)
@@ -284,3 +283,10 @@ def test_catalog_tables_are_replaced_only_by_whole_copies(spark, lake, frame):
     assert_rows(report, [("test_2024_07_02.fact_old", "published"), ("test_2024_07_02.fact_b", "failed")])
     assert_rows(spark.table(f"{schema}.fact_old"), [("new",)])
     assert_rows(spark.table(f"{schema}.fact_b"), [(1,)])
+
+
+def test_a_managed_catalog_table_is_not_dropped(spark, lake, frame):
+    lake.table("managed").create(frame("v int", [(1,)]))
+    frame("v int", [(0,)]).write.saveAsTable("default.managed")
+    assert publish_to_catalog(lake, "default").first().status == "failed"
+    assert_rows(spark.table("default.managed"), [(0,)])

@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.deals import duckdb_sql, queries
+from lakeshift.deals.industries import store_industry_totals
 from lakeshift.plans.checked_load import check_types
+from lakeshift.sources.parquet import read_dataset
 from tests.helpers import assert_estimates_match_sql, assert_matches_sql, assert_rows, run_duckdb
 
 JOBS = {
@@ -22,6 +24,11 @@ def test_job_matches_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
 
 
+def test_industry_totals_match_sql(spark, lake, data_dir):
+    lake.table("deals").create(read_dataset(spark, data_dir, "funding_deals"))
+    assert_matches_sql(store_industry_totals(lake).read(), data_dir, duckdb_sql.INDUSTRY_TOTALS)
+
+
 def test_the_profile_after_each_delivery_matches_sql(spark, data_dir):
     assert_estimates_match_sql(queries.profile_per_delivery(spark, data_dir), data_dir, duckdb_sql.PROFILE_PER_DELIVERY)
 

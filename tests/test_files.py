@@ -32,6 +32,7 @@ def test_a_tree_lands_with_every_path_and_byte(lake, tmp_path):
     landed = {f"Files/landing/{path}": content for path, content in TREE.items()}
     assert files_in(lake.path("Files/landing")) == TREE
     assert_rows(report, [(path, len(c), hashlib.sha256(c).hexdigest(), "created") for path, c in landed.items()])
+    assert_rows(file_tree.digest_tree(lake.spark, lake.root).where("rel_path LIKE 'Files/%'"), report.drop("outcome"))
 
 
 def test_a_single_file_lands_and_leaves_under_its_name(lake, tmp_path):

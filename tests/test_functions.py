@@ -13,6 +13,7 @@ from lakeshift.functions.dates import epoch_ms, from_epoch_ms, parse_short_date
 from lakeshift.functions.names import NAME_CASES, clean_names, proper_case
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed, megabytes, parse_dollars
 from lakeshift.functions.text import WHITE_SPACE, strip
+from tests.helpers import session_settings
 
 
 @pytest.fixture
@@ -52,11 +53,8 @@ def test_short_dates_must_exist(check):
 def test_epoch_milliseconds_ignore_the_session_zone(spark, check):
     in_skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123000)
     expected = {epoch_ms(in_skipped_hour): in_skipped_hour, -1: datetime(1969, 12, 31, 23, 59, 59, 999000)}
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         check(from_epoch_ms, expected | {2**62: None, None: None}, "bigint")
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_megabytes_are_rounded_once_and_half_up(check):

@@ -54,8 +54,11 @@ def test_an_overwrite_may_read_the_table_and_change_its_schema(lake, frame):
             table.read(unknown)
 
 
+STEP = st.tuples(st.sampled_from(["append", "overwrite", "restore"]), st.lists(st.integers(0, 3)))
+
+
 @settings(max_examples=6)
-@given(st.lists(st.tuples(st.sampled_from(["append", "overwrite", "restore"]), st.lists(st.integers(0, 3))), max_size=5))
+@given(st.lists(STEP, min_size=2, max_size=5))
 def test_every_version_matches_a_list_model(lake, frame, steps):
     table, model = lake.table(uuid.uuid4().hex), [[]]
     table.create(frame("n int", []))

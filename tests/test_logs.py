@@ -46,6 +46,7 @@ REPORTS = {
     queries.import_logged_tables: duckdb_sql.IMPORT_REPORT,
 }
 LINES = "lake_id bigint, table_name string, commit_version bigint, line_no int, action_json string"
+ROWS = "lake_id bigint, " + ", ".join(f"{name} string" for name in ["table_name", "file_path", *DEAL_COLUMNS])
 
 
 def add(path: str, size: int | None = 10, day: int = 1, **stats: object) -> dict:
@@ -101,7 +102,7 @@ def odd_estate(frame, tmp_path_factory) -> str:
     items += [(1, f"Tables/dim/_delta_log/{digit * 20}.json", False, 1, None) for digit in "09"]
     tables = {
         "lake_log": frame(LINES, lines[::-1]),
-        "lake_rows": frame("lake_id bigint, " + ", ".join(f"{c} string" for c in ["table_name", "file_path", *DEAL_COLUMNS]), rows),
+        "lake_rows": frame(ROWS, rows),
         "lake_listing": frame(
             "lake_id bigint, item_path string, is_directory boolean, size_bytes bigint, modified_at timestamp_ntz",
             items * 2,
@@ -129,7 +130,7 @@ def test_table_profiles_match_sql(spark, data_dir):
 
 
 def test_previews_are_up_to_ten_current_rows(spark, data_dir):
-    _, current = run_duckdb(data_dir, f"SELECT * EXCLUDE (commit_version, partition_month) FROM ({duckdb_sql.CURRENT_ROWS})")
+    current = [row[:2] + row[4:] for row in run_duckdb(data_dir, duckdb_sql.CURRENT_ROWS)[1]]
     previews = queries.lake_table_previews(spark, data_dir).collect()
     assert bag(row[:2] + row[3:] for row in previews) <= bag(current)
     sizes = Counter(row[:2] for row in current)
@@ -186,8 +187,9 @@ def logged(spark, tmp_path) -> LoggedTable:
         [add("Month=1/a%20b.parquet"), add("Month=__HIVE_DEFAULT_PARTITION__/c.parquet"), commit_info(2)],
         [remove("Month=1/a%20b.parquet"), add("Month=2/d.parquet"), commit_info(3, "MERGE")],
     ]
-    logs = {f"_delta_log/{n:020d}.json": "".join(json.dumps(a) + "\n" for a in v).encode() for n, v in enumerate(versions)}
-    write_tree(folder, logs)
+    for version, actions in enumerate(versions):
+        text = "".join(json.dumps(action) + "\n" for action in actions)
+        write_tree(folder, {f"_delta_log/{version:020d}.json": text.encode()})
     for path in ["Month=1/a b", "Month=__HIVE_DEFAULT_PARTITION__/c", "Month=2/d", "Month=2/uncommitted"]:
         (folder / path).parent.mkdir(exist_ok=True)
         pq.write_table(pa.table({"Lead investors": [Path(path).name]}), folder / f"{path}.parquet")
@@ -229,7 +231,8 @@ def test_a_logged_table_is_never_written_to(spark, logged, frame):
 
 def test_an_estate_is_scanned_from_storage(spark, logged, tmp_path):
     estate = Estate(spark, tmp_path / "lakes [1]")
-    current = snapshots.read_current(estate.log_lines(), estate.stored_rows(StructType.fromDDL("`Lead investors` string")))
+    stored_rows = estate.stored_rows(StructType.fromDDL("`Lead investors` string"))
+    current = snapshots.read_current(estate.log_lines(), stored_rows)
     expected = [("north", "deals (50%)", 2, name) for name in "cd"]
     assert_rows(current.rows.select("lake_id", "table_name", "commit_version", "Lead investors"), expected)
     assert estate.listing.where("NOT is_directory").count() == 7

@@ -8,6 +8,7 @@ from lakeshift import storage
 from lakeshift.errors import VersionUnavailableError
 from lakeshift.lake.compaction import compact
 from lakeshift.lake.lakehouse import Lake, name_filter
+from lakeshift.lake.layout import measure_versions, partition_sizes
 from lakeshift.lake.table import LakeTable, utc_now
 from lakeshift.lake.upsert import upsert
 from lakeshift.lake.vacuum import expired_files, vacuum
@@ -20,7 +21,7 @@ def on_day(table: LakeTable, day: int) -> LakeTable:
 
 
 def files_per_partition(table: LakeTable) -> dict:
-    return dict(table.files_of(table.ledger.get()).files().groupBy(*table.partition_by).count().collect())
+    return dict(partition_sizes(table).drop("size_bytes").collect())
 
 
 def test_compaction_merges_crowded_partitions_only(lake, frame):
@@ -56,7 +57,7 @@ def test_vacuum_keeps_what_was_current_during_the_period(lake, frame):
     assert expired_files(on_day(table, 30)).count() == 1
     assert table.is_stored(0)
     assert_rows(vacuum(on_day(table, 30)).select("deleted"), [(True,)])
-    assert [table.is_stored(version) for version in range(4)] == [False, True, True, True]
+    assert_rows(measure_versions(table), [(0, False, None), (1, True, 1), (2, True, 2), (3, True, 1)])
     assert_rows(table.read(2), [(5,), (10,)])
     assert table.history().count() == 4
     for needs_version_0 in (table.read, table.restore):

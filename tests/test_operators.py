@@ -7,18 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.errors import SchemaMismatchError
-from lakeshift.operators import duckdb_sql, queries
+from lakeshift.operators import duckdb_sql, joins, queries
 from lakeshift.operators.columns import align_to, clean_column_names, convert_from_text, convert_to_text, trim_strings
 from lakeshift.operators.compare import census, compare_bags
 from lakeshift.operators.dedupe import first_per_key, latest_per_key
 from lakeshift.operators.joins import null_safe_join, union_all
 from lakeshift.operators.ordering import limit_rows, running_totals, top_per_group
 from lakeshift.sources.parquet import read_dataset
-from tests.helpers import assert_matches_sql, assert_rows, bag, plan_of
+from tests.helpers import assert_matches_sql, assert_rows, bag, plan_of, session_settings
 
 
 def test_text_conversion_loses_nothing(frame):
-    schema = "`a.b` bigint, d double, t timestamp_ntz, day date, n decimal(38, 9), b binary, m map<string, array<timestamp_ntz>>"
+    schema = """`a.b` bigint, d double, t timestamp_ntz, day date, n decimal(38, 9), b binary,
+        m map<string, array<timestamp_ntz>>"""
     moment = datetime(2024, 1, 31, 23, 59, 7, 120)
     rows = [
         (-(2**63), 5e-324, moment, date(1, 1, 1), Decimal("0.000000001"), bytes(range(256)), {"k": [moment, None]}),
@@ -70,6 +71,15 @@ def test_null_safe_join_is_an_equi_join(frame):
     assert "NestedLoop" not in plan_of(null_safe_join(left, right, ["k.1"]))
 
 
+@pytest.mark.parametrize(("bound", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_side_is_broadcast_only_within_its_bound(spark, monkeypatch, bound, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bound)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(joins.lookup_side(spark.range(10)), "id")
+        assert strategy in plan_of(joined)
+        assert_rows(joined, spark.range(10))
+
+
 def test_union_fills_missing_columns(frame):
     frames = [frame("a int", [(1,)]), frame("b int, a int", [(2, 3)]), frame("b int", [(4,)])]
     assert_rows(union_all(frames), [(1, None), (3, 2), (None, 4)])

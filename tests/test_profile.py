@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.operators import duckdb_sql, profile, queries
+from lakeshift.operators import column_stats, duckdb_sql, profile, queries
 from lakeshift.operators.column_stats import estimate_unique, merge_sketches, sketch_text_columns
 from lakeshift.operators.quantiles import exact_quantiles
 from tests.helpers import assert_matches_sql, assert_rows, run_duckdb
@@ -85,6 +85,13 @@ def test_approximate_summaries_stay_within_their_bounds(spark, data_dir):
                 assert np.mean(numbers <= summary[quartile]) >= share - 0.01
 
 
+def test_a_summary_does_not_depend_on_the_lanes(spark, monkeypatch):
+    rows = spark.range(0, 300, 1, 7).select(F.when(F.col("id") > 100, F.col("id") ** 2 + 1e9).alias("n"), F.lit("a"))
+    in_one_lane = profile.summarize(rows).collect()
+    monkeypatch.setattr(column_stats, "TASKS_PER_LANE", 2)
+    assert_rows(profile.summarize(rows), in_one_lane)
+
+
 def test_merged_sketches_equal_one_sketch_of_all_rows(spark):
     text = F.when(F.col("id") >= 100, (F.col("id") % 150).cast("string"))
     rows = spark.range(400).select(F.floor(F.col("id") / 100).alias("part"), text.alias("text"))
