@@ -27,7 +27,7 @@ def _exact_summary(name: str, data_type: str) -> str:
     text = {"string": name, "timestamp_ntz": f"strftime({name}, '%Y-%m-%d %H:%M:%S.%f')"}.get(data_type)
     return f"""
         SELECT '{name}' AS column_name, '{data_type}' AS column_type, count(*) AS num_rows,
-               (((count(*) - count(raw)) * 20000 + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(5, 2)
+               (((count(*) - count(raw)) * 20000 + count(*)) // nullif(2 * count(*), 0) * 0.01)::DECIMAL(5, 2)
                    AS null_percentage,
                count(DISTINCT value) AS distinct_values, min(text) AS min_text, max(text) AS max_text,
                min(number) AS min_number, max(number) AS max_number, avg(number) AS mean,

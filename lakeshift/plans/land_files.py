@@ -24,8 +24,11 @@ def land_files(lake: Lake, source: str, lake_path: str) -> DataFrame:
     ``unchanged`` or ``replaced``, against the last landing that finished. So a stopped landing only needs
     to run again, and then reports as if it had never stopped.
     """
-    files = _source_files(lake.spark, storage.qualify(lake.spark, source))
-    target_path = F.concat_ws("/", F.lit(_files_path(lake_path)), "rel_path")
+    source, lake_path = storage.qualify(lake.spark, source), _files_path(lake_path)
+    files = _source_files(lake.spark, source)
+    target_path = F.concat_ws("/", F.lit(lake_path), "rel_path")
+    if storage.is_folder(source):
+        storage.make_folder(lake.path(lake_path))
     landed = _land(lake, files.withColumn("target_path", target_path)).select("target_path", "size_bytes", "sha256")
 
     manifest = landed_files(lake)
@@ -75,6 +78,7 @@ def export_files(lake: Lake, lake_path: str, destination: str, where: Column | N
             "target": F.concat(F.lit(f"{destination}/"), export_path),
         }
     )
+    storage.make_folder(destination)
     selected = files if where is None else files.where(where)
     return copy_files(selected, destination).select("export_path", "size_bytes", "sha256")
 

@@ -114,6 +114,11 @@ def parquet_row_count(uri: str) -> int:
     return read_metadata(path, filesystem=file_system).num_rows
 
 
+def make_folder(uri: str) -> None:
+    file_system, path = locate(uri)
+    file_system.create_dir(path, recursive=True)
+
+
 def open_input(uri: str) -> NativeFile:
     file_system, path = locate(uri)
     # Arrow would otherwise unpack and pack files by their extension.
