@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.catalog.relations import FULL_NAME, NAME_PARTS, is_user_object, normalized_type
 from lakeshift.functions.names import NameClaims, clean_name, proper_case
-from lakeshift.operators.joins import lookup_side, null_safe_join
+from lakeshift.operators.lookup import Lookup
 
 _FAMILY = ["db_system", "table_name"]
 _COLUMN_ORDER = ["ordinal_position", "column_name"]
@@ -23,7 +23,8 @@ def user_columns(columns: DataFrame, relations: DataFrame) -> DataFrame:
         *FULL_NAME, "db_system", normalized_type(F.col("table_type")).alias("relation_type")
     )
     # Both sides are made distinct first, so repeated names cannot multiply each other.
-    return null_safe_join(columns.distinct(), typed.distinct(), FULL_NAME).select(
+    paired = Lookup.of(typed.distinct(), FULL_NAME).join(columns.distinct())
+    return paired.select(
         "server_id", "db_system", *NAME_PARTS, "relation_type", "column_name", "ordinal_position", "data_type"
     )
 
@@ -31,7 +32,7 @@ def user_columns(columns: DataFrame, relations: DataFrame) -> DataFrame:
 def schema_drift(columns: DataFrame, relations: DataFrame) -> DataFrame:
     """Columns that same-named tables of one system do not all have, or have with several types."""
     sources = relations.groupBy(*FULL_NAME, "db_system").agg(F.min("relation_id").alias("source"))
-    paired = null_safe_join(columns, lookup_side(sources), FULL_NAME)
+    paired = Lookup.of(sources, FULL_NAME).join(columns)
     family_column = [*_FAMILY, "column_name"]
 
     families = paired.groupBy(*_FAMILY).agg(F.count_distinct("source").alias("sources"))

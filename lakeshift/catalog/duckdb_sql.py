@@ -102,6 +102,12 @@ TABLE_SIZES = f"""
     GROUP BY relation_id, server_id, table_catalog, table_schema, table_name, num_rows
 """
 
+TABLES_BY_SIZE = f"""
+    SELECT relation_id, server_id, table_catalog, table_schema, table_name, sum(total_mb)::DECIMAL(36, 2) AS total_mb
+    FROM ({TABLE_SIZES}) GROUP BY ALL
+    ORDER BY server_id, table_catalog NULLS FIRST, total_mb, table_name, relation_id
+"""
+
 SIZED_COLUMNS = f"""
     SELECT DISTINCT a.server_id, a.table_catalog, a.table_schema, a.table_name, column_name,
            'table' AS relation_type, num_rows, total_mb AS tot_mb,

@@ -57,6 +57,11 @@ def catalog_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.table_sizes(read_dataset(spark, data_dir, "db_relations"), _storage_catalog(spark, data_dir))
 
 
+def catalog_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL Server user tables of each database, sorted from the smallest to the largest."""
+    return sizes.smallest_first(catalog_table_sizes(spark, data_dir))
+
+
 def catalog_sized_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of non-empty SQL Server user tables, ranked by the size of their table."""
     named = read_datasets(spark, data_dir, "db_relations", "db_columns")

@@ -9,6 +9,7 @@ from lakeshift import workspace
 from lakeshift.catalog.relations import FULL_NAME, is_user_object
 from lakeshift.functions.numbers import PAGES_PER_MB, megabytes
 from lakeshift.operators.joins import null_safe_join
+from lakeshift.operators.lookup import Lookup
 from lakeshift.operators.ordering import running_totals
 
 # Objects up to this number, and tables with this prefix, belong to the server and its design tools.
@@ -59,6 +60,12 @@ def table_sizes(relations: DataFrame, catalog: StorageCatalog) -> DataFrame:
     )
 
 
+def smallest_first(sizes: DataFrame) -> DataFrame:
+    """One row per table of ``table_sizes``, sorted so that each database's quickest loads come first."""
+    tables = sizes.groupBy("relation_id", *FULL_NAME).agg(F.sum("total_mb").cast("decimal(36,2)").alias("total_mb"))
+    return tables.orderBy(*_DATABASE, "total_mb", "table_name", "relation_id")
+
+
 def sized_columns(relations: DataFrame, columns: DataFrame, catalog: StorageCatalog) -> DataFrame:
     """The columns of non-empty user tables, with their sizes ranked from the smallest of each database."""
     names = columns.select(*FULL_NAME, "column_name").distinct()
@@ -73,7 +80,8 @@ def sized_columns(relations: DataFrame, columns: DataFrame, catalog: StorageCata
     # Sizes are ranked before they are copied to every column of their table.
     distinct_sizes = sizes.select(*_DATABASE, "tot_mb").distinct()
     ranks = running_totals(distinct_sizes, _DATABASE, "tot_mb", {"size_rank": F.lit(1)}, _MB_PER_BLOCK)
-    return null_safe_join(names, null_safe_join(sizes, ranks, [*_DATABASE, "tot_mb"]), FULL_NAME).select(
+    ranked = Lookup.of(null_safe_join(sizes, ranks, [*_DATABASE, "tot_mb"]), FULL_NAME)
+    return ranked.join(names).select(
         *FULL_NAME,
         "column_name",
         F.lit("table").alias("relation_type"),

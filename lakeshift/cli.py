@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler: ``python -m lakeshift COMMAND LAKE ...``.
 
-Every command prints its report, and ends with status 1 if the report holds a failure.
+Every command prints its report, and ends with status 1 if the report holds a failure, or with 2 if
+it could not run at all.
 """
 
 import argparse
@@ -10,10 +11,12 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeshift import storage
 from lakeshift.catalog.relations import SYSTEMS
 from lakeshift.errors import LakeshiftError
 from lakeshift.functions.names import NAME_CASES
@@ -41,8 +44,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        report = options.run(Lake(spark or get_session(), options.lake), options)
-    except (LakeshiftError, ValueError, FileNotFoundError) as error:
+        lake = Lake(spark or get_session(), options.lake)
+        if options.run not in _MAY_START_A_LAKE and not storage.is_folder(lake.root):
+            raise FileNotFoundError(f"There is no lake at {lake.root}")
+        report = options.run(lake, options)
+    except (LakeshiftError, AnalysisException, ValueError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     report.show(options.show, truncate=False)
     return int(options.run in _REPORTS_FAILURES and not report.where(F.col("status") == "failed").isEmpty())
@@ -66,8 +72,16 @@ def _load(lake: Lake, options: Options) -> DataFrame:
 
 def _publish(lake: Lake, options: Options) -> DataFrame:
     """Write the lake's tables to a database."""
-    settings = {"as_text": options.as_text, "chunk_size": options.chunk_size, "where": _selection(options)}
-    return publish_lake(lake, options.system, options.connection, options.mode, **settings)
+    return publish_lake(
+        lake,
+        options.system,
+        options.connection,
+        options.mode,
+        as_text=options.as_text,
+        chunk_size=options.chunk_size,
+        schema=options.schema,
+        where=_selection(options),
+    )
 
 
 def _copy(lake: Lake, options: Options) -> DataFrame:
@@ -142,6 +156,7 @@ def _maintain(lake: Lake, options: Options) -> DataFrame:
     return maintenance.report
 
 
+_MAY_START_A_LAKE = (_load, _copy, _land_files, _ingest_csv, _upsert)
 _REPORTS_FAILURES = (_load, _publish, _copy, _export, _maintain)
 
 
@@ -197,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--mode", choices=["overwrite", "append"], default="overwrite")
     add("--as-text", action="store_true")
     add("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE)
+    add("--schema", help="by default the connection's own")
 
     command("copy", _copy, "source", selects=True)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions.dates import date_parts, parse_short_date
+from lakeshift.operators.columns import computed_once
 
 # Each text column, with the name that it has in landed files and in their commit logs.
 LANDED_NAMES = {
@@ -38,5 +39,6 @@ def with_change_columns(deals: DataFrame) -> DataFrame:
 
 def with_date_parts(deals: DataFrame, *parts: str) -> DataFrame:
     """Add the ``day``, ``month`` or ``year`` of the reported date; null where that is no valid date."""
-    available = date_parts(parse_short_date(F.col("date_reported")))
-    return deals.withColumns({part: available[part] for part in parts})
+    dated = computed_once(deals, {"_reported": parse_short_date(F.col("date_reported"))})
+    available = date_parts(F.col("_reported"))
+    return dated.withColumns({part: available[part] for part in parts}).drop("_reported")

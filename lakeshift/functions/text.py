@@ -23,7 +23,7 @@ _LOSSLESS_JSON = {
 
 def strip(text: Column) -> Column:
     """Text without its outer Unicode white space; Spark's plain ``trim`` only knows the space."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def as_text(value: Column, data_type: DataType) -> Column:

@@ -3,55 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.names import column
+from lakeshift.functions.names import quote
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed
 from lakeshift.lake.file_set import FileSet
 from lakeshift.lake.ledger import Commit
 from lakeshift.lake.table import LakeTable
+from lakeshift.operators.joins import null_safe_join
+from lakeshift.operators.lookup import Lookup
 
 TARGET_FILE_BYTES = 128 * BYTES_PER_MB
 
 # Neighbouring rows move together in runs of this length, so sorted data stays compressible.
 _ROWS_PER_RUN = 1024
-_MAX_BROADCAST_PARTITIONS = 500_000
 
 
 def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> Commit | None:
     """Commit an ``OPTIMIZE`` version, or nothing if no partition has two files under half the target.
 
-    Larger files are neither read nor written.
+    Larger files are left alone, within the limits of ``FileSet.split``.
     """
     base = table.ledger.get()
     stored = table.files_of(base)
-    small = _with_partition_id(stored.files(), stored).where(F.col("_size") * 2 < target_bytes)
-    crowded = small.groupBy("_partition").count().where(F.col("count") > 1)
-    merged, untouched = stored.split(small.join(crowded, "_partition", "left_semi"))
-    if not merged.num_files:
+    small = stored.files().where(F.col("_size") * 2 < target_bytes)
+    crowded = small.groupBy(*map(quote, base.partition_by)).agg(F.count("*").alias("_files")).where("_files > 1")
+    if crowded.isEmpty():
         return None
+    chosen = null_safe_join(small, crowded, base.partition_by, "left_semi") if base.partition_by else small
+    merged, untouched = stored.split(chosen)
     load = FileSet.write(_regroup(merged, target_bytes), table.data_folder, base.partition_by)
     metrics = {"files_removed": merged.num_files, "files_added": load.num_files}
     return table.commit(base, untouched + load, "OPTIMIZE", "Rewrite", 0, metrics=metrics)
 
 
-def _with_partition_id(frame: DataFrame, files: FileSet) -> DataFrame:
-    values = [part for name in files.partition_by for part in (column(name).isNull(), column(name))]
-    return frame.withColumn("_partition", F.xxhash64(F.col("_file").isNull(), *values))
-
-
 def _regroup(files: FileSet, target_bytes: int) -> DataFrame:
     """Deal each partition's rows to as many tasks as it needs files, so a hot partition is split."""
-    slots = (
-        _with_partition_id(files.files(), files)
-        .groupBy("_partition")
-        .agg(files_needed(F.sum("_size"), target_bytes).alias("_slots"))
-    )
+    partition = [quote(name) for name in files.partition_by]
+    slots = files.files().groupBy(partition).agg(files_needed(F.sum("_size"), target_bytes).alias("_slots"))
     partitions, tasks = slots.agg(F.count("*"), F.sum("_slots")).first()
-    rows = _with_partition_id(files.located_rows(), files)
     if partitions in (1, tasks):
-        rows = rows.withColumn("_slots", F.lit(tasks // partitions))
+        rows = files.located_rows().withColumn("_slots", F.lit(tasks // partitions))
     else:
-        rows = rows.join(F.broadcast(slots) if partitions <= _MAX_BROADCAST_PARTITIONS else slots, "_partition")
+        rows = Lookup.of(slots, files.partition_by).join(files.located_rows())
+    first_task = F.pmod(F.xxhash64(F.lit(0), *partition), F.lit(tasks))
     slot = F.pmod(F.xxhash64("_file", F.floor(F.col("_row_index") / _ROWS_PER_RUN)), "_slots")
-    task = F.pmod(F.pmod("_partition", F.lit(tasks)) + slot, F.lit(tasks)).cast("int")
-    placed = rows.select(*[column(name) for name in files.schema.names], task.alias("_task"))
+    placed = rows.select(*map(quote, files.schema.names), ((first_task + slot) % tasks).cast("int").alias("_task"))
     return placed.repartitionById(tasks, "_task").drop("_task")

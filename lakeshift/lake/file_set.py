@@ -13,14 +13,13 @@ from lakeshift import storage, workspace
 from lakeshift.errors import VersionUnavailableError
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column, quote
-from lakeshift.functions.paths import percent_decode
+from lakeshift.functions.paths import parent_folder, percent_decode
 
 LOAD_COLUMN = "_load"
 LOAD_PREFIX = f"{LOAD_COLUMN}="
 
-# A rewrite tracks at most this many single files. Beyond that it replaces the touched loads whole,
-# which keeps ledger records and the application's memory small.
-MAX_TRACKED_FILES = 50_000
+# A rewrite leaves at most this many paths, which keeps ledger records and the application's memory small.
+MAX_PATHS = 50_000
 
 # Up to this many files, reading their footers directly is quicker than starting a job.
 _MAX_DIRECT_FOOTERS = 32
@@ -45,7 +44,7 @@ def load_of(relative_path: Column) -> Column:
 
 @dataclass(frozen=True)
 class FileSet:
-    """``paths`` lie below ``folder``; each is a whole load or a single file of one."""
+    """``paths`` lie below ``folder``; each is a whole load, or a partition folder or a single file of one."""
 
     spark: SparkSession
     folder: str
@@ -92,32 +91,43 @@ class FileSet:
         return sum(map(storage.parquet_row_count, self.file_paths()))
 
     def split(self, chosen: DataFrame) -> tuple[Self, Self]:
-        """Part the set in two: one that holds at least the files in ``chosen._file``, and the rest."""
-        wanted = chosen.select("_file").distinct().select(relative_file(F.col("_file")).alias("path"))
-        taken = {row.path for row in wanted.take(MAX_TRACKED_FILES + 1)}
-        if len(taken) > MAX_TRACKED_FILES:
-            loads = {row[0] for row in wanted.select(load_of(F.col("path"))).distinct().take(len(self.paths))}
-        else:
-            loads = {path.partition("/")[0] for path in taken}
-
-        touched = [path for path in self.paths if path.partition("/")[0] in loads]
-        untouched = [path for path in self.paths if path.partition("/")[0] not in loads]
-        touched_files = self._expand(touched)
-        if len(touched_files) + len(untouched) > MAX_TRACKED_FILES:
-            return self._pair(touched, len(touched_files), untouched)
-        spared = [file for file in touched_files if file not in taken]
-        return self._pair(sorted(taken) if spared else touched, len(taken), untouched + spared)
-
-    def _pair(self, taken: list[str], num_taken: int, rest: list[str]) -> tuple[Self, Self]:
+        """Part the set in two: one that holds at least the files in ``chosen._file``, and the rest.
+
+        Files are taken singly if that keeps the lists of paths short. Otherwise their whole partition folders
+        are taken, and failing that their whole loads.
+        """
+        files, file = chosen.select(relative_file(F.col("_file")).alias("file")), F.col("file")
+        for unit in (file, parent_folder(file)):
+            wanted = {path for (path,) in files.select(unit).distinct().take(MAX_PATHS + 1)}
+            if len(wanted) <= MAX_PATHS:
+                taken, rest = self._divide(wanted)
+                if len(rest.paths) <= MAX_PATHS:
+                    return taken, rest
+        return self._divide({load for (load,) in files.select(load_of(file)).distinct().take(len(self.paths))})
+
+    def _divide(self, wanted: set[str]) -> tuple[Self, Self]:
+        """Separate the wanted files and folders, opening only the folders that lead to them."""
+        leading = {folder for path in wanted for folder in _enclosing(path)}
+        taken, rest, undecided = [], [], list(self.paths)
+        while undecided:
+            path = undecided.pop()
+            if not wanted.isdisjoint([path, *_enclosing(path)]):
+                taken.append(path)
+            elif path in leading:
+                names = storage.child_names(f"{self.folder}/{path}")
+                undecided += [f"{path}/{name}" for name in names if _is_folder(name) or name.endswith(".parquet")]
+            else:
+                rest.append(path)
+        num_taken = len(self._expand(taken))
         return (
-            replace(self, paths=taken, num_files=num_taken),
-            replace(self, paths=rest, num_files=self.num_files - num_taken),
+            replace(self, paths=sorted(taken), num_files=num_taken),
+            replace(self, paths=sorted(rest), num_files=self.num_files - num_taken),
         )
 
     def _expand(self, paths: Sequence[str]) -> list[str]:
-        files = [path for path in paths if "/" in path]
-        for load in (path for path in paths if "/" not in path):
-            files += [f"{load}/{file}" for file in storage.parquet_files(f"{self.folder}/{load}")]
+        files = [path for path in paths if not _is_folder(path)]
+        for folder in filter(_is_folder, paths):
+            files += [f"{folder}/{file}" for file in storage.parquet_files(f"{self.folder}/{folder}")]
         return files
 
     def _read(self, file_format: str, fields: list[StructField], details: list[str]) -> DataFrame:
@@ -145,6 +155,15 @@ class FileSet:
         return VersionUnavailableError(f"Data files of this version were vacuumed or lost from {self.folder}")
 
 
+def _is_folder(path: str) -> bool:
+    """Load and partition folders are all named ``column=value``, and data files never are."""
+    return "=" in path.rpartition("/")[2]
+
+
+def _enclosing(path: str) -> list[str]:
+    return [path[:position] for position, character in enumerate(path) if character == "/"]
+
+
 def _refuse_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """A folder name cannot tell empty text from null, so fail rather than change the value silently."""
 

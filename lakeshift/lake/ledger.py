@@ -6,6 +6,7 @@ clean-up. A table has one writer at a time.
 
 import json
 import re
+from bisect import bisect_right
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -26,7 +27,7 @@ _RECORD_SCHEMA = """
 class Commit:
     """Everything needed to read one version.
 
-    ``paths`` are the load folders, and the files kept from partly rewritten loads, that hold its rows.
+    ``paths`` are the load folders, and whatever is kept of partly rewritten loads, that hold its rows.
     ``progress`` is the last batch that each restartable job has applied; it commits together with the data.
     """
 
@@ -81,6 +82,12 @@ class Ledger:
         except (TypeError, ValueError) as error:
             raise UnreadableLogError(f"The record of version {version} of {self.table_path} is damaged") from error
 
+    def version_at(self, instant_ms: int) -> int | None:
+        """The version that was current at an instant, if any. Commit times never fall, so few records are read."""
+        versions = self.versions()
+        committed = bisect_right(versions, instant_ms, key=lambda version: self.get(version).committed_ms)
+        return versions[committed - 1] if committed else None
+
     def add(self, commit: Commit) -> None:
         try:
             storage.create_text(self.record_path(commit.version), json.dumps(asdict(commit)) + "\n")

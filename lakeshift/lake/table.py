@@ -69,8 +69,7 @@ class LakeTable:
 
     def version_at(self, instant: datetime) -> int:
         """The version that was current at an instant."""
-        earlier = self.ledger.records(self.spark).where(F.col("committed_ms") <= epoch_ms(instant))
-        version = earlier.agg(F.max("version")).first()[0]
+        version = self.ledger.version_at(epoch_ms(instant))
         if version is None:
             raise UnknownVersionError(f"{self.path} had no version at {instant}")
         return version

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeshift import storage, workspace
 from lakeshift.functions.dates import epoch_ms
+from lakeshift.functions.paths import enclosing_folders
 from lakeshift.lake.file_set import LOAD_PREFIX, load_of, relative_file
 from lakeshift.lake.table import LakeTable
+from lakeshift.sources.file_tree import spread
 
 DEFAULT_RETENTION = timedelta(hours=168)
 
@@ -23,18 +25,19 @@ def expired_files(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) ->
     """
     if retention < timedelta(0):
         raise ValueError("The retention period cannot be negative")
-    table.ledger.get()
     cutoff = epoch_ms(table.clock() - retention)
-    records = table.ledger.records(table.spark)
-    oldest_retained = records.where(F.col("committed_ms") <= cutoff).agg(F.max("version")).first()[0] or 0
+    oldest_retained = table.ledger.version_at(cutoff) or 0
 
-    named = records.select("version", F.explode("paths").alias("named"))
-    needed = named.where(F.col("version") >= oldest_retained).select("named").distinct()
+    named = table.ledger.records(table.spark).select("version", F.explode("paths").alias("named"))
+    retained = named.where(F.col("version") >= oldest_retained).select("named").distinct()
     committed = named.select(load_of(F.col("named")).alias("load"), F.lit(True).alias("is_committed")).distinct()
+
+    stored = _stored_files(table)
+    # A version names a file by itself or by any folder above it.
+    names = F.explode(F.array_append(enclosing_folders(F.col("file")), F.col("file")))
+    needed = stored.select("file", names.alias("named")).join(retained, "named", "left_semi")
     return (
-        _stored_files(table)
-        .join(needed.toDF("load"), "load", "left_anti")
-        .join(needed.toDF("file"), "file", "left_anti")
+        stored.join(needed, "file", "left_anti")
         .join(committed, "load", "left")
         .where(F.col("is_committed") | (F.unix_millis("modificationTime") < cutoff))
         .select("load", F.concat(F.lit(f"{table.data_folder}/"), "file").alias("path"), "size_bytes")
@@ -52,8 +55,7 @@ def vacuum(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) -> DataFr
     report = workspace.materialize(expired.select("path", "size_bytes", F.col("load").isin(own_loads).alias("deleted")))
     doomed = report.where("deleted").select("path")
     if own_loads and not doomed.isEmpty():
-        spread = doomed.repartition(table.spark.sparkContext.defaultParallelism, "path")
-        spread.mapInArrow(_delete_files, doomed.schema).write.format("noop").mode("append").save()
+        spread(doomed, "path").mapInArrow(_delete_files, doomed.schema).write.format("noop").mode("append").save()
     return report
 
 

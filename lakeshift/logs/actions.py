@@ -16,6 +16,8 @@ LOG_ORDER = ["commit_version", "line_no"]
 
 LOG_FOLDER = "_delta_log"
 SUPPORTED_READER_VERSION = 1
+# Steps along a table's history handle this many versions in one task.
+VERSIONS_PER_BLOCK = 4096
 
 # The declared schema of a log line: each column with its place in the JSON object and its type.
 _FIELDS = {

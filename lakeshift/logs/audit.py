@@ -12,15 +12,15 @@ from lakeshift.logs.actions import FILE, live_files, parse_actions
 from lakeshift.logs.listing import with_storage
 from lakeshift.logs.snapshots import data_columns
 from lakeshift.operators.column_stats import column_bounds
-from lakeshift.operators.joins import lookup_side
 from lakeshift.operators.json_objects import json_field, with_json_object
+from lakeshift.operators.lookup import Lookup
 
 
 def missing_statistics(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:
     """Row counts, null counts and bounds for each stored file that was never logged with statistics."""
-    described = parse_actions(lines).where(F.col("stats").isNotNull()).select(*FILE)
+    described = parse_actions(lines).where(F.col("stats").isNotNull()).select(*FILE).distinct()
     undescribed = stored_rows.select(*FILE).distinct().join(described, FILE, "left_anti")
-    rows = stored_rows.join(lookup_side(undescribed), FILE, "left_semi")
+    rows = Lookup.of(undescribed, FILE).join(stored_rows, "left_semi")
     return column_bounds(rows, data_columns(rows), by=FILE).withColumnRenamed("num_rows", "num_records")
 
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from lakeshift import workspace
 from lakeshift.functions.dates import from_epoch_ms
-from lakeshift.logs.actions import FILE, TABLE, VERSION, parse_actions, store_actions, validate_logs
+from lakeshift.logs.actions import FILE, TABLE, VERSION, VERSIONS_PER_BLOCK, parse_actions, store_actions, validate_logs
 from lakeshift.logs.listing import with_storage
 from lakeshift.operators.ordering import running_totals, top_per_group
 
-_VERSIONS_PER_BLOCK = 4096
-
 
 def commit_history(lines: DataFrame) -> DataFrame:
     """One row per logged version: what its first commit record says, and how many files it touched."""
@@ -90,7 +88,8 @@ def _sum_over_live_files(lines: DataFrame, states: DataFrame, amounts: Mapping[s
     """Sum per-file amounts over the files live at each version.
 
     Pairing versions with their live files would be quadratic. Instead each action contributes the
-    difference that it makes, as ``<amount>_change``, and those differences are accumulated.
+    difference that it makes, as ``<amount>_change``, and those differences are accumulated. The only
+    window is over one file, which has a row for each version that adds or removes it.
     """
     file_history = Window.partitionBy(*FILE).orderBy("commit_version")
     counted = states.withColumns({name: F.when(F.col("is_add"), v).otherwise(0) for name, v in amounts.items()})
@@ -103,4 +102,4 @@ def _sum_over_live_files(lines: DataFrame, states: DataFrame, amounts: Mapping[s
         .agg(*[F.zeroifnull(F.sum(name)).alias(f"{name}_change") for name in amounts])
     )
     totals = {name: F.col(f"{name}_change") for name in amounts}
-    return running_totals(workspace.materialize(changes), TABLE, "commit_version", totals, _VERSIONS_PER_BLOCK)
+    return running_totals(workspace.materialize(changes), TABLE, "commit_version", totals, VERSIONS_PER_BLOCK)

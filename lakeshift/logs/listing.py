@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions import paths
 from lakeshift.functions.text import contains_any, starts_with_any
 from lakeshift.logs.actions import LOG_FOLDER, TABLE, VERSION
+from lakeshift.operators.lookup import Lookup
 
 ITEM = ["lake_id", "item_path"]
 
@@ -28,13 +29,13 @@ def with_storage(files: DataFrame, listing: DataFrame) -> DataFrame:
     return placed.join(stored, ITEM, "left").drop("item_path").fillna({"is_stored": False})
 
 
-def table_files(listing: DataFrame, tables: DataFrame) -> DataFrame:
+def table_files(listing: DataFrame, tables: Lookup) -> DataFrame:
     """Every file stored below one of the tables, with its ``file_path`` in that table's folder."""
     below_area = paths.relative_to(F.col("item_path"), F.lit("Tables"))
     # A table in a schema has a name like dbo/orders, so each enclosing folder is a candidate.
     folder = F.explode(paths.enclosing_folders(below_area))
     candidates = listed_files(listing, "Tables").withColumn("table_name", folder)
-    return candidates.join(tables, TABLE, "left_semi").select(
+    return tables.join(candidates, "left_semi").select(
         *TABLE, paths.relative_to(below_area, F.col("table_name")).alias("file_path"), "size_bytes", "modified_at"
     )
 

@@ -1,10 +1,13 @@
 """The schemas that tables keep in their logs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.logs.actions import TABLE, VERSION, last_metadata, parse_actions
+from lakeshift import workspace
+from lakeshift.logs.actions import TABLE, VERSION, VERSIONS_PER_BLOCK, last_metadata, parse_actions
+from lakeshift.operators.columns import computed_once
 from lakeshift.operators.json_objects import json_field, with_json_object
+from lakeshift.operators.ordering import with_previous
 
 
 def column_catalog(lines: DataFrame) -> DataFrame:
@@ -20,9 +23,9 @@ def column_catalog(lines: DataFrame) -> DataFrame:
 
 def schema_changes(lines: DataFrame) -> DataFrame:
     """The columns that each version added, dropped or retyped, against the schema before it."""
-    schemas = _schemas(lines, VERSION).select(*VERSION, "fields")
-    before = F.lag("fields").over(Window.partitionBy(*TABLE).orderBy("commit_version"))
-    steps = schemas.withColumn("before", before).where(F.col("before") != F.col("fields"))
+    schemas = workspace.materialize(_schemas(lines, VERSION).select(*VERSION, "fields"))
+    pairs = with_previous(schemas, TABLE, "commit_version", "fields", "before", VERSIONS_PER_BLOCK)
+    steps = pairs.where(F.col("before") != F.col("fields"))
 
     def field_in(fields: str) -> Column:
         position = F.array_position(F.col(f"{fields}.column_name"), F.col("column_name"))
@@ -62,5 +65,6 @@ def _schemas(lines: DataFrame, per: list[str]) -> DataFrame:
 
     metadata = last_metadata(parse_actions(lines, "metaData"), "schema_string", "partition_columns", per=per)
     fields = json_field("schema", "fields", "array<struct<name: string, type: string, nullable: boolean>>")
-    readable = with_json_object(metadata, "schema", F.col("schema_string")).where(fields.isNotNull())
-    return readable.select(*per, "partition_columns", F.transform(fields, describe).alias("fields"))
+    parsed = computed_once(with_json_object(metadata, "schema", F.col("schema_string")), {"fields": fields})
+    readable = parsed.where(F.col("fields").isNotNull())
+    return readable.select(*per, "partition_columns", F.transform("fields", describe).alias("fields"))

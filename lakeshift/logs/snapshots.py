@@ -20,7 +20,7 @@ from lakeshift.logs.actions import (
 )
 from lakeshift.operators.compare import differing_counts
 from lakeshift.operators.dedupe import row_of
-from lakeshift.operators.joins import lookup_side
+from lakeshift.operators.lookup import Lookup
 from lakeshift.operators.ordering import top_per_group
 
 
@@ -44,8 +44,10 @@ def current_versions(actions: DataFrame) -> DataFrame:
     return validate_logs(actions).select(*TABLE, F.col("last_version").alias("commit_version"), "refusal")
 
 
-def accepted(tables: DataFrame) -> DataFrame:
-    return tables.where(F.col("refusal").isNull()).select(*VERSION)
+def accepted(tables: DataFrame, version_name: str = "commit_version") -> Lookup:
+    """The tables that are not refused, with their versions."""
+    versions = tables.where(F.col("refusal").isNull()).select(*TABLE, F.col("commit_version").alias(version_name))
+    return Lookup.of(versions, TABLE)
 
 
 def read_current(lines: DataFrame, stored_rows: DataFrame, **partitions: str) -> Findings:
@@ -55,8 +57,8 @@ def read_current(lines: DataFrame, stored_rows: DataFrame, **partitions: str) ->
     """
     actions = store_actions(lines, *[partition_value(logged).alias(name) for name, logged in partitions.items()])
     tables = current_versions(actions)
-    files = live_files(actions, *partitions).drop("added_version").join(accepted(tables), TABLE)
-    return Findings(stored_rows.join(lookup_side(files), FILE), tables)
+    files = accepted(tables).join(live_files(actions, *partitions).drop("added_version"))
+    return Findings(Lookup.of(files, FILE).join(stored_rows), tables)
 
 
 def preview_current(lines: DataFrame, stored_rows: DataFrame, count: int) -> Findings:
@@ -105,7 +107,7 @@ def read_at_time(lines: DataFrame, stored_rows: DataFrame, instant: datetime) ->
             F.coalesce("refusal", too_early).alias("refusal"),
         )
     )
-    early = actions.join(chosen, TABLE).where(F.col("commit_version") <= F.col("chosen_version"))
+    early = Lookup.of(chosen, TABLE).join(actions).where(F.col("commit_version") <= F.col("chosen_version"))
     return _read_whole(tables, live_files(early), stored_rows)
 
 
@@ -118,7 +120,8 @@ def latest_row_changes(lines: DataFrame, stored_rows: DataFrame) -> Findings:
     tables = current_versions(actions)
     is_earlier = F.col("commit_version") < F.col("latest_version")
     files = (
-        actions.join(accepted(tables).withColumnRenamed("commit_version", "latest_version"), TABLE)
+        accepted(tables, "latest_version")
+        .join(actions)
         .groupBy(*FILE, "latest_version")
         .agg(
             F.max_by("is_add", F.when(is_earlier, row_of(LOG_ORDER))).alias("copies_before"),
@@ -127,7 +130,7 @@ def latest_row_changes(lines: DataFrame, stored_rows: DataFrame) -> Findings:
         .where(F.col("copies_before") | F.col("copies_after"))
         .withColumnRenamed("latest_version", "commit_version")
     )
-    rows, values = stored_rows.join(lookup_side(files), FILE), [*VERSION, *data_columns(stored_rows)]
+    rows, values = Lookup.of(files, FILE).join(stored_rows), [*VERSION, *data_columns(stored_rows)]
     return Findings(differing_counts(rows, values, "copies_before", "copies_after"), tables)
 
 
@@ -137,9 +140,10 @@ def data_columns(stored_rows: DataFrame) -> list[str]:
 
 def _read_whole(tables: DataFrame, files: DataFrame, stored_rows: DataFrame) -> Findings:
     """Read the accepted tables from ``files``, but refuse a table that has lost any of them."""
+    files = workspace.materialize(files.select(*FILE))
     lost = files.join(stored_rows.select(*FILE).distinct(), FILE, "left_anti")
     damaged = lost.select(*TABLE, F.lit("data files are no longer stored").alias("loss")).distinct()
     refusal = F.coalesce("refusal", "loss").alias("refusal")
     verdicts = workspace.materialize(tables.join(damaged, TABLE, "left").select(*VERSION, refusal))
-    whole = files.select(*FILE).join(accepted(verdicts), TABLE)
-    return Findings(stored_rows.join(lookup_side(whole), FILE), verdicts)
+    whole = accepted(verdicts).join(files)
+    return Findings(Lookup.of(whole, FILE).join(stored_rows), verdicts)

@@ -20,16 +20,17 @@ from lakeshift.logs.actions import (
 )
 from lakeshift.logs.listing import table_files
 from lakeshift.logs.snapshots import Findings, accepted, current_versions
+from lakeshift.operators.lookup import Lookup
 
 
 def table_sizes(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Live files, logged rows, and the stored MB that the current version does and does not use."""
-    tables = lines.select(*TABLE).distinct()
+    tables = Lookup.of(lines.select(*TABLE).distinct(), TABLE)
     live = live_files(parse_actions(lines), "stats").select(
         *FILE, logged_row_count().alias("num_records"), F.lit(True).alias("is_live")
     )
     stored = table_files(listing, tables).where(~F.col("file_path").startswith(f"{LOG_FOLDER}/"))
-    files = live.join(stored, FILE, "full").unionByName(tables, allowMissingColumns=True)
+    files = live.join(stored, FILE, "full").unionByName(tables.rows, allowMissingColumns=True)
     is_live = F.col("is_live").isNotNull()
 
     def stored_mb(counts: Column) -> Column:

@@ -1,6 +1,9 @@
 """Whole-table rewrites of names and cells. Each is one projection, without a shuffle."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshift.errors import SchemaMismatchError
@@ -35,6 +38,14 @@ def trim_strings(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: strip(column(name)) for name in texts})
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new, costly columns that later filters and projections use several times.
+
+    The optimizer would copy a plain expression into every filter on it, but not a generator's output.
+    """
+    return rows.select("*", F.inline_outer(F.array(F.struct([value.alias(name) for name, value in columns.items()]))))
+
+
 def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put columns in the schema's order, refusing missing, extra and differently typed ones."""
     wanted = {field.name: field.dataType.simpleString() for field in schema}

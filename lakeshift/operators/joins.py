@@ -3,14 +3,9 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeshift import workspace
 from lakeshift.functions.names import column
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 64
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on same-named keys in which null equals null.
@@ -22,18 +17,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Store the narrow side of a join with a huge table, and mark it for broadcast if it measures small.
-
-    Adaptive execution would find that out only after it has shuffled the huge side. Beyond the bound the
-    join simply stays a shuffle join.
-    """
-    stored = workspace.materialize(rows)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
     frames = list(frames)

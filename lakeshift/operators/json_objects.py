@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.operators.columns import computed_once
+
 _END = "end of text"
 
 
@@ -10,13 +12,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a column for ``json_field``. It is null unless the text is exactly one JSON object.
 
     Spark's parsers stop after the first value. Parsing the text as the head of a list whose last item is
-    known exposes whatever trails it.
+    known exposes whatever trails it. An object that repeats a key is ambiguous, and is refused too.
     """
     opens_object = text.startswith("{") | text.rlike(r"\A\s+\{")
     listed = F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END
-    # The optimizer would copy a plain expression into each later filter, but not a generator's output.
-    return rows.withColumn(name, F.explode_outer(F.array(listed))).withColumn(name, F.when(is_whole, F.col(name)))
+    return computed_once(rows, {name: listed}).withColumn(name, F.when(is_whole, F.col(name)))
 
 
 def json_field(name: str, path: str, data_type: str) -> Column:

@@ -27,6 +27,20 @@ def top_per_group(
     return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= count)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_width: int
+) -> DataFrame:
+    """Add the non-null ``value`` of the row before, by ``position``, in blocks as for ``running_totals``."""
+    blocked, block = rows.withColumn("_block", F.floor(F.col(position) / block_width)), [*keys, "_block"]
+    within = blocked.withColumn(name, F.lag(value).over(Window.partitionBy(*block).orderBy(position)))
+    carried = (
+        blocked.groupBy(*block)
+        .agg(F.max_by(value, position).alias("_last"))
+        .select(*block, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
+    )
+    return null_safe_join(within, carried, block).select(*rows.columns, F.coalesce(name, "_carried").alias(name))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Column], block_width: int
 ) -> DataFrame:

@@ -129,6 +129,7 @@ def _measure_others(frequencies: DataFrame) -> DataFrame:
 
 
 def _measure_numbers(frequencies: DataFrame) -> DataFrame:
+    """Find the quartiles, which are one row per column, and then take the moments around the median."""
     number = F.coalesce(*[slot.cast("double") for slot, _ in _slots(frequencies)])
     numbers = workspace.materialize(frequencies.withColumn("value", number))
     quartiles = exact_quantiles(numbers, "column_name", "value", "copies", QUARTILES)

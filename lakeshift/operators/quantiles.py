@@ -62,7 +62,10 @@ def exact_quantiles(
 
 
 def _histograms(values: DataFrame, spans: list[_Range]) -> dict[_Range, list[_Range]]:
-    """Cut each range into its non-empty bins, in order. Its two ends never share a bin."""
+    """Cut each range into its non-empty bins, in order. Its two ends never share a bin.
+
+    There are at most two ranges per group and share, whatever the number of values.
+    """
     listed = [(number, span.group, span.low, span.high) for number, span in enumerate(spans)]
     ranges = local_frame(values.sparkSession, listed, "span int, group string, low double, high double")
     # Halving keeps the width of a range that spans nearly all doubles finite.

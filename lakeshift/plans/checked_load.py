@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lakeshift.functions.names import column
 from lakeshift.functions.text import strip
 from lakeshift.lake.table import LakeTable
+from lakeshift.operators.columns import computed_once
 from lakeshift.operators.joins import union_all
 from lakeshift.sources.csv_files import parse_lines, read_lines
 
@@ -66,11 +67,12 @@ def check_types(rows: DataFrame, conversions: Mapping[str, Conversion], missing_
     A row with a value that is neither missing nor valid is rejected. It keeps its original text, whatever
     could be converted, and the names of its ``bad_columns``.
     """
+    stripped = {f"_stripped_{position}": strip(column(source)) for position, source in enumerate(conversions)}
     typed, failures = {}, []
-    for source, conversion in conversions.items():
-        text = strip(column(source))
+    for text, (source, conversion) in zip(map(F.col, stripped), conversions.items()):
         typed[conversion.name] = conversion.parse(text)
         failures.append(F.when(~text.isin(list(missing_texts)) & column(conversion.name).isNull(), source))
-    checked = rows.withColumns(typed).withColumn("bad_columns", F.concat_ws(",", *failures))
+    converted = computed_once(computed_once(rows, stripped), typed)
+    checked = converted.withColumn("bad_columns", F.concat_ws(",", *failures)).drop(*stripped)
     is_sound = F.col("bad_columns") == ""
     return Checked(checked.where(is_sound).drop("bad_columns", *conversions), checked.where(~is_sound))

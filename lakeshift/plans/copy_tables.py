@@ -21,6 +21,8 @@ def copy_tables(source: TableFolder, lake: TableFolder, targets: Mapping[str, st
     A copy has its source's current rows, types and partitioning, in files of its own. Sources may be
     log-based tables too.
     """
+    if not storage.is_folder(source.tables_path):
+        raise FileNotFoundError(f"There is no folder at {source.tables_path}")
     if targets is None:
         targets = {name: name for name in source.table_names()}
     refuse_clashes(targets.items())

@@ -19,7 +19,8 @@ from lakeshift.lake.ledger import Commit, Ledger
 from lakeshift.lake.table import utc_now
 from lakeshift.logs.actions import FILE, TABLE, last_metadata, live_files, store_actions, validate_logs
 from lakeshift.logs.listing import with_storage
-from lakeshift.operators.joins import lookup_side
+from lakeshift.operators.lookup import Lookup
+from lakeshift.session import session_settings
 from lakeshift.sources.file_tree import spread
 
 
@@ -31,15 +32,19 @@ def import_tables(
     A table is ``refused`` if its log is unsound, and ``incomplete`` if a live file is not stored; nothing
     is written for either. Copies are unpartitioned, and the report keeps the source's partition columns.
     """
-    target_root = storage.qualify(lines.sparkSession, target_root)
+    spark = lines.sparkSession
+    target_root = storage.qualify(spark, target_root)
     actions = store_actions(lines, "is_metadata", "partition_columns")
     files = live_files(actions).select(*FILE)
     tables = workspace.materialize(_verdicts(actions, with_storage(files, listing), name_prefix))
     sound = tables.where(F.col("status") == "copied").select(*TABLE, "target_name", _table_id())
-    rows = stored_rows.join(lookup_side(files.join(sound.drop("target_name"), TABLE)), FILE).drop(*FILE)
+    wanted_files = Lookup.of_stored(sound.drop("target_name"), TABLE).join(files)
+    rows = Lookup.of(wanted_files, FILE).join(stored_rows).drop(*FILE)
 
     with workspace.staging_folder(target_root) as staging:
-        rows.hint("rebalance", "_table_id").write.partitionBy("_table_id").parquet(staging)
+        # Each table costs a file however few rows it has, so even a small import should use every core.
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            rows.hint("rebalance", "_table_id").write.partitionBy("_table_id").parquet(staging)
         schema_json = rows.drop("_table_id").schema.toNullable().json()
         commit = partial(_commit_tables, staging, target_root, schema_json, epoch_ms(utc_now()))
         committed = spread(sound, "_table_id").mapInArrow(commit, "_table_id string, num_rows bigint")

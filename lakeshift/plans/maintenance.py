@@ -45,15 +45,17 @@ def maintain_tables(
 ) -> Maintenance:
     """Maintain all tables, or those that pass ``where``; see ``name_filter``.
 
-    A step is ``ok`` or ``failed``. A failed vacuum does not stop the table's compaction, and a failed table
-    does not stop the others.
+    A step is ``ok``, ``failed``, or ``skipped`` for a read-only log-based table. A failed vacuum does not stop
+    the table's compaction, and a failed table does not stop the others.
     """
     names = lake.table_names(where)
     expired: dict[str, DataFrame] = {}
     histories: dict[str, DataFrame] = {}
 
-    def run_step(name: str, step: str) -> TableState:
-        table = lake.table(name)
+    def run_step(name: str, step: str) -> TableState | None:
+        table = lake.source(name)
+        if not isinstance(table, LakeTable):
+            return None
         if step == "vacuum":
             expired[name] = vacuum(table, retention)
         else:

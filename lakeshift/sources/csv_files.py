@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lakeshift import storage
 from lakeshift.functions.paths import percent_decode
-from lakeshift.operators.columns import convert_from_text, convert_to_text
+from lakeshift.operators.columns import computed_once, convert_from_text, convert_to_text
 
 # One field: quoted, with inner quotes doubled, or else running up to the next comma.
 _FIELD = r'"(?:[^"]++|"")*+"|(?:[^",][^,]*+)?+'
@@ -47,8 +47,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line, header = F.col("raw_line"), ",".join(schema.names)
     records = lines.where((F.trim(line) != "") & ~line.isin(header, "\ufeff" + header))
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    # As a generator's output, the fields are not extracted again for each later filter.
-    split = records.withColumn("_fields", F.explode(F.array(F.when(line.rlike(_WELL_QUOTED), fields))))
+    split = computed_once(records, {"_fields": F.when(line.rlike(_WELL_QUOTED), fields)})
 
     problem = F.when(F.col("_fields").isNull(), "bad quoting")
     problem = problem.when(F.size("_fields") != len(schema), "wrong number of fields")

@@ -1,7 +1,7 @@
 """Read one existing log-based (Delta) table from storage, without a connector.
 
-Only plain tables are accepted: a full JSON log from version 0, and reader protocol 1. Such a table is
-never written to.
+Only plain tables are accepted: a full JSON log from version 0, reader protocol 1, and a ``column=value``
+folder per partition. Such a table is never written to.
 """
 
 import json
@@ -79,8 +79,12 @@ class LoggedTable:
             raise UnknownVersionError(f"{self.path} has no version {version or 0}")
         if verdict.refusal:
             raise UnreadableLogError(f"{self.path} cannot be read: {verdict.refusal}")
-        schema = StructType.fromJson(json.loads(self._metadata(actions).schema_string))
-        rows = self._read_files(live_files(actions).select("file_path"), schema)
+        metadata, files = self._metadata(actions), live_files(actions).select("file_path")
+        folders_with_values = F.regexp_count("file_path", F.lit("=[^/]*/"))
+        if not files.where(folders_with_values < len(metadata.partition_columns or [])).isEmpty():
+            raise UnreadableLogError(f"{self.path} cannot be read: its files do not lie in partition folders")
+        schema = StructType.fromJson(json.loads(metadata.schema_string))
+        rows = self._read_files(files, schema)
         return limit_rows(rows.select([column(name) for name in schema.names]), row_limit)
 
     def _metadata(self, actions: DataFrame) -> Row:

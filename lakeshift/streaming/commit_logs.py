@@ -8,6 +8,7 @@ from lakeshift.functions.dates import from_epoch_ms
 from lakeshift.lake.table import Batch, LakeTable
 from lakeshift.lake.upsert import upsert
 from lakeshift.logs.actions import FILE, LOG_ORDER, TABLE, parse_actions
+from lakeshift.session import session_settings
 from lakeshift.streaming.pieces import for_each_piece
 
 _ACTIVITY = ["lake_id", "commit_day", "operation"]
@@ -27,25 +28,30 @@ def follow_logs(
             actions = parse_actions(piece).select(*FILE, *LOG_ORDER, "is_add", "size_bytes")
             upsert(files, actions, FILE, LOG_ORDER, batch)
         if not status.has_applied(batch):
-            changed = files.read().join(piece.select(*TABLE).distinct(), TABLE, "left_semi")
-            totals = changed.groupBy(*TABLE).agg(
+            totals = files.read().groupBy(*TABLE).agg(
                 F.max("commit_version").alias("latest_version"),
                 F.count_if("is_add").alias("live_files"),
                 F.zeroifnull(F.sum(F.when(F.col("is_add"), F.col("size_bytes")))).alias("live_bytes"),
             )
-            upsert(status, totals, TABLE, batch=batch)
+            changed = totals.join(piece.select(*TABLE).distinct(), TABLE, "left_semi")
+            upsert(status, changed, TABLE, ["latest_version"], batch)
 
     return for_each_piece(lines, write, checkpoint, interval)
 
 
 def count_commit_activity(
-    lines: DataFrame, activity: LakeTable, checkpoint: str, interval: str | None = None
+    lines: DataFrame,
+    activity: LakeTable,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the ``commits``, ``tables_touched`` and ``last_commit_at`` of each lake, UTC day and operation.
 
     A streaming aggregate cannot count distinct values, so a table is counted where it first shows in a
     group. State is one small entry per table, day and operation, and each piece writes only the groups
-    that it changed.
+    that it changed. Every state partition costs files in every piece, and Spark never merges them, so by
+    default there is one per core. The number is fixed when the checkpoint is first used.
     """
     committed_at = from_epoch_ms(F.col("committed_ms"))
     commits = (
@@ -74,4 +80,7 @@ def count_commit_activity(
         # A replayed piece must run in full so that Spark can rebuild its state. Its totals are absolute.
         upsert(activity, piece, _ACTIVITY, ["commits"], batch)
 
-    return for_each_piece(counts, write, checkpoint, interval, output_mode="update")
+    spark = lines.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return for_each_piece(counts, write, checkpoint, interval, output_mode="update")

@@ -46,6 +46,12 @@ def test_failures_show_in_the_exit_status(spark, lake, capsys):
     # A cut-off record, made up for the test.
     storage.create_text(lake.table("broken").ledger.record_path(0), "{")
     assert main(["maintain", lake.root], spark) == 1
-    with pytest.raises(SystemExit, match="2"):
-        main(["history", lake.root, "absent"], spark)
-    assert "There is no table" in capsys.readouterr().err
+    for arguments, complaint in [
+        (["history", lake.root, "absent"], "There is no table"),
+        (["maintain", f"{lake.root} mistyped"], "There is no lake"),
+        (["copy", lake.root, f"{lake.root} mistyped"], "There is no folder"),
+        (["sql", lake.root, "SELECT absent"], "UNRESOLVED_COLUMN"),
+    ]:
+        with pytest.raises(SystemExit, match="2"):
+            main(arguments, spark)
+        assert complaint in capsys.readouterr().err

@@ -14,12 +14,13 @@ from lakeshift.plans.database_to_lake import load_database
 from lakeshift.plans.lake_to_catalog import dated_schema, publish_to_catalog
 from lakeshift.plans.lake_to_database import publish_lake, publish_tables, reconcile
 from lakeshift.plans.per_table import NO_RETRY, Retry, raise_on_failure
+from lakeshift.session import session_settings
 from lakeshift.sources.database import Relation
 from lakeshift.sources.dialects import DERBY
 from lakeshift.sources.duckdb_file import DuckDbFile
 from lakeshift.sources.jdbc import JdbcDatabase
 from lakeshift.sources.jdbc_sink import ROW_KEY, JdbcSink
-from tests.helpers import Stop, assert_rows, session_settings, stop_at_commit
+from tests.helpers import Stop, assert_rows, stop_at_commit
 
 TYPED = "id bigint, `Amount ($)` decimal(15, 2), `a.b` string, at timestamp_ntz, day date, body binary, ok boolean"
 LONG_TEXT = " é🌱\\\n" * 9000

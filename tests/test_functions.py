@@ -13,7 +13,7 @@ from lakeshift.functions.dates import epoch_ms, from_epoch_ms, parse_short_date
 from lakeshift.functions.names import NAME_CASES, clean_names, proper_case
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed, megabytes, parse_dollars
 from lakeshift.functions.text import WHITE_SPACE, strip
-from tests.helpers import session_settings
+from lakeshift.session import session_settings
 
 
 @pytest.fixture

@@ -15,11 +15,20 @@ from lakeshift.lake.lakehouse import Lake, TableFolder
 from lakeshift.logs import duckdb_sql, queries, snapshots
 from lakeshift.logs.actions import parse_actions
 from lakeshift.plans.copy_tables import copy_tables
+from lakeshift.plans.maintenance import maintain_tables
 from lakeshift.sources import logged_table
 from lakeshift.sources.estate import Estate
 from lakeshift.sources.logged_table import LoggedTable
 from lakeshift.sources.parquet import read_datasets
-from tests.helpers import assert_estimates_match_sql, assert_matches_sql, assert_rows, bag, run_duckdb, write_tree
+from tests.helpers import (
+    assert_estimates_match_sql,
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    files_in,
+    run_duckdb,
+    write_tree,
+)
 
 REPORTS = {
     queries.lake_log_validation: duckdb_sql.LOG_VERDICTS,
@@ -212,7 +221,10 @@ def test_a_logged_table_refuses_what_it_cannot_read_whole(logged):
     assert_rows(logged.history(1).select("commit_version", "operation"), [(2, "MERGE")])
     with pytest.raises(errors.UnknownVersionError):
         logged.read(3)
-    write_tree(logged.log_folder, {f"{4:020d}.json": b"{}"})
+    write_tree(logged.log_folder, {f"{3:020d}.json": json.dumps(add("x7/e.parquet")).encode()})
+    with pytest.raises(errors.UnreadableLogError, match="partition folders"):
+        logged.read()
+    write_tree(logged.log_folder, {f"{5:020d}.json": b"{}"})
     with pytest.raises(errors.UnreadableLogError, match="missing"):
         logged.read()
 
@@ -225,8 +237,11 @@ def test_a_logged_table_is_copied_with_its_partitioning(spark, logged, lake):
 
 
 def test_a_logged_table_is_never_written_to(spark, logged, frame):
+    folder, before = TableFolder(spark, logged.path.rpartition("/")[0]), files_in(logged.path)
     with pytest.raises(errors.TableExistsError, match="log-based"):
-        TableFolder(spark, logged.path.rpartition("/")[0]).table("deals (50%)").append(frame("v int", [(1,)]))
+        folder.table("deals (50%)").append(frame("v int", [(1,)]))
+    assert_rows(maintain_tables(folder).report.select("status"), [("skipped",), ("skipped",)])
+    assert files_in(logged.path) == before
 
 
 def test_an_estate_is_scanned_from_storage(spark, logged, tmp_path):

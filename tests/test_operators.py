@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.errors import SchemaMismatchError
-from lakeshift.operators import duckdb_sql, joins, queries
+from lakeshift.operators import duckdb_sql, lookup, queries
 from lakeshift.operators.columns import align_to, clean_column_names, convert_from_text, convert_to_text, trim_strings
 from lakeshift.operators.compare import census, compare_bags
 from lakeshift.operators.dedupe import first_per_key, latest_per_key
 from lakeshift.operators.joins import null_safe_join, union_all
-from lakeshift.operators.ordering import limit_rows, running_totals, top_per_group
+from lakeshift.operators.ordering import limit_rows, running_totals, top_per_group, with_previous
+from lakeshift.session import session_settings
 from lakeshift.sources.parquet import read_dataset
-from tests.helpers import assert_matches_sql, assert_rows, bag, plan_of, session_settings
+from tests.helpers import assert_matches_sql, assert_rows, bag, plan_of
 
 
 def test_text_conversion_loses_nothing(frame):
@@ -71,13 +72,28 @@ def test_null_safe_join_is_an_equi_join(frame):
     assert "NestedLoop" not in plan_of(null_safe_join(left, right, ["k.1"]))
 
 
-@pytest.mark.parametrize(("bound", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_lookup_side_is_broadcast_only_within_its_bound(spark, monkeypatch, bound, strategy):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bound)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(joins.lookup_side(spark.range(10)), "id")
-        assert strategy in plan_of(joined)
-        assert_rows(joined, spark.range(10))
+@pytest.fixture
+def skewed(spark):
+    """Rows in eight partitions, a third of them with the null key."""
+    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, without_help | {"spark.sql.shuffle.partitions": "32"}):
+        yield spark.range(0, 3000, 1, 8).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("bound", "strategy"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_bound(skewed, frame, monkeypatch, how, bound, strategy):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", bound)
+    narrow = frame("k int, v string", [(None, "hot"), (1, "cold"), (3, "unmatched")])
+    joined = lookup.Lookup.of(narrow, ["k"]).join(skewed, how)
+    assert strategy in plan_of(joined)
+    assert_rows(joined, null_safe_join(skewed, narrow, ["k"], how))
+
+
+def test_a_large_lookup_splits_the_hot_key(skewed, frame):
+    joined = lookup.Lookup(frame("k bigint", [(None,)]), ["k"], is_small=False).join(skewed)
+    rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 1000 and max(rows_per_task) <= 250
 
 
 def test_union_fills_missing_columns(frame):
@@ -108,6 +124,13 @@ def test_running_totals_do_not_depend_on_the_blocks(frame, block_width):
     assert_rows(running_totals(rows, ["k"], "position", {"total": F.col("amount")}, block_width), expected)
 
 
+@pytest.mark.parametrize("block_width", [1, 4, 10_000])
+def test_previous_values_carry_across_blocks(frame, block_width):
+    expected = [(None, -3, "a", None), (None, 0, "b", "a"), (None, 1, "c", "b"), (None, 9, "d", "c"), (1, 2, "e", None)]
+    rows = frame("k int, position int, v string", [row[:3] for row in expected])
+    assert_rows(with_previous(rows, ["k"], "position", "v", "before", block_width), expected)
+
+
 def test_bags_differ_by_their_number_of_copies(frame):
     left = frame("v string", [("same",), ("more",), ("more",), (None,)])
     right = frame("v string", [("same",), ("more",), ("",)])

@@ -1,4 +1,5 @@
 import uuid
+from datetime import timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -9,13 +10,18 @@ from lakeshift.errors import DuplicateKeyError, SchemaMismatchError
 from lakeshift.lake import file_set
 from lakeshift.lake.compaction import compact
 from lakeshift.lake.upsert import upsert
+from lakeshift.lake.vacuum import vacuum
+from lakeshift.operators import lookup
 from lakeshift.plans.deliveries import append_and_profile, upsert_deliveries, upserted_deliveries
+from lakeshift.session import session_settings
 from tests.helpers import Stop, assert_rows, stop_at_commit
 
 ORDERED = "k string, v int, seq int"
 
 
-def test_a_winner_replaces_all_rows_of_its_key(lake, frame):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
+def test_a_winner_replaces_all_rows_of_its_key(lake, frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table = lake.table("t")
     table.create(frame("`k.1` string, v int", [("a", 1), ("a", 2), (None, 3), ("", 4), ("", 4)]))
     changes = frame("v int, `k.1` string, seq int", [(5, "a", 2), (6, "a", None), (None, None, 1), (7, "b", 1)])
@@ -49,7 +55,7 @@ def test_only_files_with_a_changed_key_are_rewritten(spark, lake, frame):
 
 @pytest.mark.parametrize("changed", [[3], [3, 13, 23]])
 def test_too_many_files_to_track_are_rewritten_by_load(spark, lake, frame, monkeypatch, changed):
-    monkeypatch.setattr(file_set, "MAX_TRACKED_FILES", 2)
+    monkeypatch.setattr(file_set, "MAX_PATHS", 2)
     table = lake.table("t")
     table.create(spark.range(0, 40, 1, 4).withColumn("v", F.lit(0)))
     untouched_load = table.append(frame("id bigint, v int", [(40, 0)])).paths[-1]
@@ -58,6 +64,18 @@ def test_too_many_files_to_track_are_rewritten_by_load(spark, lake, frame, monke
     assert_rows(table.read(), [(n, int(n in changed)) for n in range(41)])
 
 
+@pytest.mark.parametrize(("max_paths", "kept_files"), [(100, 11), (3, 8), (1, 0)], ids=["file", "folder", "load"])
+def test_a_rewrite_takes_the_smallest_unit_that_it_can_track(spark, lake, frame, monkeypatch, max_paths, kept_files):
+    monkeypatch.setattr(file_set, "MAX_PATHS", max_paths)
+    table, rows = lake.table("t"), [(n, f"{n % 3}.parquet") for n in range(12)]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        before = table.files_of(table.create(frame("id int, p string", rows), ["p"])).file_paths()
+    after = table.files_of(upsert(table, frame("id int, p string", [(0, None)]), ["id"])).file_paths()
+    assert len(set(before) & set(after)) == kept_files
+    assert vacuum(table, timedelta(0)).count() == 12 - kept_files
+    assert_rows(table.read(), [(0, None), *rows[1:]])
+
+
 def test_a_row_moves_between_partitions(lake, frame):
     table = lake.table("t")
     table.create(frame("k int, desk string", [(1, "50% [a]"), (2, "b/{c}"), (3, None)]), ["desk"])
