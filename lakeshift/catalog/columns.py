@@ -22,11 +22,10 @@ def user_columns(columns: DataFrame, relations: DataFrame) -> DataFrame:
     typed = relations.where(is_user_object()).select(
         *FULL_NAME, "db_system", normalized_type(F.col("table_type")).alias("relation_type")
     )
+    described = ["column_name", "ordinal_position", "data_type"]
     # Both sides are made distinct first, so repeated names cannot multiply each other.
-    paired = Lookup.of(typed.distinct(), FULL_NAME).join(columns.distinct())
-    return paired.select(
-        "server_id", "db_system", *NAME_PARTS, "relation_type", "column_name", "ordinal_position", "data_type"
-    )
+    paired = Lookup.of(typed.distinct(), FULL_NAME).join(columns.select(*FULL_NAME, *described).distinct())
+    return paired.select("server_id", "db_system", *NAME_PARTS, "relation_type", *described)
 
 
 def schema_drift(columns: DataFrame, relations: DataFrame) -> DataFrame:

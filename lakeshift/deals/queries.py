@@ -1,6 +1,6 @@
 """Jobs over a folder with ``funding_deals`` and ``deal_updates``.
 
-Each starts a lake of its own in the cluster's shared folder, and returns its result as read back from there.
+A job that writes starts a lake of its own in the cluster's shared folder, and returns what it reads back there.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -38,12 +38,6 @@ _FIELDS = {
 }
 
 
-def split_lines(log_files: DataFrame, text: Column) -> DataFrame:
-    """The log lines of whole log files, each of which is one version of a table."""
-    lines = log_files.select(*VERSION, F.posexplode(F.split(text, "\r?\n")).alias("line_no", "action_json"))
-    return lines.where(F.col("action_json") != "").withColumn("line_no", F.col("line_no") + 1)
-
-
 def parse_actions(lines: DataFrame, *members: str) -> DataFrame:
     """One typed row per log line. A line that is no JSON object has ``is_valid`` false and only nulls.
 

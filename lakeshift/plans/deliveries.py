@@ -13,15 +13,22 @@ from lakeshift.operators.column_stats import estimate_unique, merge_sketches, sk
 UPSERT_JOB = "upsert_deliveries"
 APPEND_JOB = "append_deliveries"
 
+# How many pending delivery numbers are fetched at a time.
+LOOK_AHEAD = 1000
+
 
 def pending(table: LakeTable, job: str, deliveries: DataFrame, batch_column: str) -> Iterator[tuple[Batch, DataFrame]]:
     """The deliveries that a job has not committed to the table yet, in ascending order."""
     number, last = F.col(batch_column), table.last_batch(job)
-    later = deliveries if last is None else deliveries.where(number.isNull() | (number > last))
-    for (value,) in later.select(number).distinct().orderBy(number).toLocalIterator():
-        if value is None:
-            raise ValueError(f"Some delivered rows have no {batch_column}")
-        yield Batch(job, value), deliveries.where(number == value)
+    while True:
+        later = deliveries if last is None else deliveries.where(number.isNull() | (number > last))
+        upcoming = later.select(number).distinct().orderBy(number).take(LOOK_AHEAD)
+        for (last,) in upcoming:
+            if last is None:
+                raise ValueError(f"Some delivered rows have no {batch_column}")
+            yield Batch(job, last), deliveries.where(number == last)
+        if len(upcoming) < LOOK_AHEAD:
+            return
 
 
 def append_deliveries(table: LakeTable, deliveries: DataFrame, batch_column: str) -> list[Commit]:
@@ -58,7 +65,6 @@ def append_and_profile(
     ``profiles`` keeps a mergeable state per delivery and column. The next state comes from the last one and
     the new rows alone, so the cost of a delivery does not grow with the table.
     """
-    no_state = sketch_text_columns(deliveries.limit(0), text_columns, by=[batch_column])
     for batch, rows in pending(profiles, APPEND_JOB, deliveries, batch_column):
         if not table.has_applied(batch):
             table.append(rows, batch)
@@ -68,4 +74,6 @@ def append_and_profile(
             states = merge_sketches(states.unionByName(last.drop(batch_column)))
         number = F.lit(batch.number).cast(deliveries.schema[batch_column].dataType)
         profiles.append(states.select(number.alias(batch_column), "*"), batch)
-    return estimate_unique(profiles.read() if profiles.exists() else no_state)
+    if not profiles.exists():
+        return estimate_unique(sketch_text_columns(deliveries, text_columns, by=[batch_column]))
+    return estimate_unique(profiles.read())

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from lakeshift import storage, workspace
 from lakeshift.functions.paths import relative_to, scanned_path
-from lakeshift.logs.actions import VERSION, split_lines
+from lakeshift.logs.actions import VERSION
 from lakeshift.logs.listing import log_files
-from lakeshift.sources.file_tree import list_tree, with_contents
+from lakeshift.sources.file_tree import list_tree, with_lines
 
 
 class Estate:
@@ -34,8 +34,8 @@ class Estate:
     def log_lines(self) -> DataFrame:
         """The lines of all commit logs. Tasks read the listed files, and the lines are stored once."""
         source = F.concat_ws("/", F.lit(self.root), "lake_id", "item_path")
-        files = with_contents(log_files(self.listing).select(*VERSION, source.alias("source")))
-        return workspace.materialize(split_lines(files, F.col("content").cast("string")))
+        lines = with_lines(log_files(self.listing).select(*VERSION, source.alias("source"))).where(F.col("line") != "")
+        return workspace.materialize(lines.select(*VERSION, "line_no", F.col("line").alias("action_json")))
 
     def stored_rows(self, schema: StructType) -> DataFrame:
         """The given columns of every table's Parquet files, live or not; null where a file lacks one."""

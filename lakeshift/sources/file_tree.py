@@ -6,6 +6,7 @@ copy needs those too, so these steps use the file system directly, each task for
 
 import codecs
 import hashlib
+import io
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -28,7 +29,7 @@ FOLDERS_PER_TASK = 2000
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_BYTES = 8 * 1024 * 1024
-_ENTRIES_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _ENTRY = pa.schema(
     {
         "rel_path": pa.string(),
@@ -71,6 +72,11 @@ def with_contents(files: DataFrame) -> DataFrame:
     return _with_per_file(files, "content binary", _read)
 
 
+def with_lines(files: DataFrame) -> DataFrame:
+    """One row per ``line`` of the UTF-8 file at each ``source``, with its ``line_no``. Files are streamed."""
+    return _with_per_file(files, "line_no bigint, line string", _read_lines)
+
+
 def digest_tree(spark: SparkSession, root: str) -> DataFrame:
     """The ``rel_path``, ``size_bytes`` and ``sha256`` of every file in a folder, to verify a copy against."""
     files = list_files(spark, root).select("rel_path", "size_bytes", "source")
@@ -93,13 +99,13 @@ def spread(paths: DataFrame, path_column: str) -> DataFrame:
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, path_column)
 
 
-def _with_per_file(files: DataFrame, added_column: str, add: Callable[[Batches], Batches]) -> DataFrame:
-    return spread(files, "source").mapInArrow(add, StructType([*files.schema, *StructType.fromDDL(added_column)]))
+def _with_per_file(files: DataFrame, added_columns: str, add: Callable[[Batches], Batches]) -> DataFrame:
+    return spread(files, "source").mapInArrow(add, StructType([*files.schema, *StructType.fromDDL(added_columns)]))
 
 
 def _list(root: str, subfolder: str | None, batches: Batches) -> Batches:
     folders = deque(folder for batch in batches for folder in batch["rel_path"].to_pylist())
-    for entries in batched(_walk(root, subfolder, folders), _ENTRIES_PER_BATCH):
+    for entries in batched(_walk(root, subfolder, folders), _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
@@ -130,6 +136,19 @@ def _read(batches: Batches) -> Batches:
                 start, contents, held = end, [], 0
 
 
+def _read_lines(batches: Batches) -> Batches:
+    for batch in batches:
+        for lines in batched(_numbered_lines(batch["source"].to_pylist()), _ROWS_PER_BATCH):
+            files, numbers, texts = map(pa.array, zip(*lines))
+            yield batch.take(files).append_column("line_no", numbers).append_column("line", texts)
+
+
+def _numbered_lines(sources: list[str]) -> Iterator[tuple[int, int, str]]:
+    for position, source in enumerate(sources):
+        with io.TextIOWrapper(storage.open_input(source), "utf-8", errors="replace") as text:
+            yield from ((position, number, line.rstrip("\n")) for number, line in enumerate(text, 1))
+
+
 def _digest(batches: Batches) -> Batches:
     for batch in batches:
         digests = []

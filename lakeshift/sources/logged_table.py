@@ -24,7 +24,6 @@ from lakeshift.logs.actions import (
     last_metadata,
     live_files,
     parse_actions,
-    split_lines,
     store_actions,
     validate_logs,
 )
@@ -36,6 +35,7 @@ from lakeshift.operators.ordering import limit_rows
 MAX_NAMED_FILES = 100_000
 
 _LOG_FILE_NAME = re.compile(r"[0-9]{20}\.json")
+_IDS_PER_TASK = 2**33
 _METADATA = ("schema_string", "partition_columns")
 
 
@@ -56,13 +56,17 @@ class LoggedTable:
         """The log in the shape that the ``lakeshift.logs`` jobs take."""
         if not self.exists():
             raise TableNotFoundError(f"There is no commit log at {self.path}")
-        files = self.spark.read.text(
-            storage.escape_glob(self.log_folder), wholetext=True, pathGlobFilter="[0-9]" * 20 + ".json"
-        )
+        lines = self.spark.read.text(storage.escape_glob(self.log_folder), pathGlobFilter="[0-9]" * 20 + ".json")
         parent, _, name = self.path.rpartition("/")
-        version = F.substring("_metadata.file_name", 1, 20).cast("bigint")
-        named = files.withColumns({"lake_id": F.lit(parent), "table_name": F.lit(name), "commit_version": version})
-        return split_lines(named, F.col("value"))
+        # A huge commit is read in blocks. A task has fewer lines than a block has bytes, so this keeps log order.
+        line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _IDS_PER_TASK
+        return lines.where(F.col("value") != "").select(
+            F.lit(parent).alias("lake_id"),
+            F.lit(name).alias("table_name"),
+            F.substring("_metadata.file_name", 1, 20).cast("bigint").alias("commit_version"),
+            line_no.alias("line_no"),
+            F.col("value").alias("action_json"),
+        )
 
     def history(self, newest: int | None = None) -> DataFrame:
         """One row per version, or only the ``newest`` few."""

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from lakeshift import errors
+from lakeshift import errors, workspace
 from lakeshift.deals.model import DEAL_COLUMNS
 from lakeshift.functions.dates import epoch_ms
 from lakeshift.lake.lakehouse import Lake, TableFolder
@@ -16,6 +16,7 @@ from lakeshift.logs import duckdb_sql, queries, snapshots
 from lakeshift.logs.actions import parse_actions
 from lakeshift.plans.copy_tables import copy_tables
 from lakeshift.plans.maintenance import maintain_tables
+from lakeshift.session import session_settings
 from lakeshift.sources import logged_table
 from lakeshift.sources.estate import Estate
 from lakeshift.sources.logged_table import LoggedTable
@@ -176,6 +177,14 @@ def test_every_table_that_is_left_out_is_reported(spark, odd_estate):
     assert refusals(at_time) == unsound | broken | lost | {"dbo/nested": "no version is that old"}
 
 
+def test_an_import_task_that_runs_twice_commits_once(spark, odd_estate, tmp_path, monkeypatch):
+    store = workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda rows: [store(rows), store(rows)][-1])
+    report = queries.import_logged_tables(spark, odd_estate, str(tmp_path))
+    assert_matches_sql(report, odd_estate, duckdb_sql.IMPORT_REPORT)
+    assert Lake(spark, tmp_path / "1").table("local_readded").version == 0
+
+
 def test_importing_again_replaces_the_copies(spark, odd_estate, tmp_path):
     for _ in range(2):
         queries.import_logged_tables(spark, odd_estate, str(tmp_path))
@@ -217,6 +226,14 @@ def test_a_logged_table_is_read_through_its_log(logged, monkeypatch, max_named_f
         logged.read()
 
 
+def test_a_commit_that_is_read_in_blocks_keeps_its_order(spark, logged):
+    actions = [json.dumps({"txn": {"version": number}}) for number in range(200)]
+    write_tree(logged.log_folder, {f"{3:020d}.json": "\n".join(actions).encode()})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        lines = logged.log_lines().where("commit_version = 3").select("line_no", "action_json").collect()
+    assert [text for _, text in sorted(lines)] == actions
+
+
 def test_a_logged_table_refuses_what_it_cannot_read_whole(logged):
     assert_rows(logged.history(1).select("commit_version", "operation"), [(2, "MERGE")])
     with pytest.raises(errors.UnknownVersionError):

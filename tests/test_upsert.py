@@ -12,7 +12,7 @@ from lakeshift.lake.compaction import compact
 from lakeshift.lake.upsert import upsert
 from lakeshift.lake.vacuum import vacuum
 from lakeshift.operators import lookup
-from lakeshift.plans.deliveries import append_and_profile, upsert_deliveries, upserted_deliveries
+from lakeshift.plans.deliveries import append_and_profile, append_deliveries, upsert_deliveries, upserted_deliveries
 from lakeshift.session import session_settings
 from tests.helpers import Stop, assert_rows, stop_at_commit
 
@@ -110,6 +110,12 @@ def test_deliveries_resume_at_the_first_uncommitted_one(lake, frame):
     assert_rows(upserted_deliveries(table), [(0, 1, 1, 1, 0), (7, 2, 0, 1, 1)])
 
 
+def test_deliveries_beyond_the_look_ahead_are_applied_in_order(lake, frame, monkeypatch):
+    monkeypatch.setattr("lakeshift.plans.deliveries.LOOK_AHEAD", 2)
+    commits = append_deliveries(lake.table("t"), frame("batch int", zip([7, -1, 3, 0, 3])), "batch")
+    assert [(*commit.progress.values(), commit.added_rows) for commit in commits] == [(-1, 1), (0, 1), (3, 2), (7, 1)]
+
+
 def test_a_delivery_without_a_number_is_refused(lake, frame):
     with pytest.raises(ValueError, match="no batch"):
         upsert_deliveries(lake.table("t"), frame("k int, seq int, batch int", [(1, 1, None)]), "batch", ["k"], ["seq"])
