@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from lakeshift.lake.ledger import Commit, Ledger
 from lakeshift.lake.table import LakeTable
+from lakeshift.session import session_settings
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -54,7 +55,8 @@ def assert_estimates_match_sql(actual: DataFrame, data_dir: str, sql: str) -> No
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with session_settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
 
