@@ -5,8 +5,8 @@ Here each such text is paired with copies that name another group or none, and a
 pair is penalised: the logit pairing of Garg et al., "Counterfactual Fairness in Text Classification through
 Robustness" (2019).
 
-The model is a sparse logistic regression on words and word stems. Terms are not averaged over the text, so one
-toxic passage is not lost in a long document. Scoring is one scan without a shuffle.
+The model is a sparse logistic regression on words and word stems. No weight is negative and nothing is averaged,
+so no amount of harmless text can hide a toxic passage. Scoring is one scan without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -62,7 +62,7 @@ def train_toxicity_model(
     """Fit a model to the ``text`` of the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     It learns from at most ``max_examples`` whole texts, drawn by a hash of their ids. Its terms are the identity
-    terms and the ``max_terms`` others that depend most clearly on the label. ``pairing_weight`` is the price of a
+    terms and the ``max_terms`` others that go most clearly with toxic texts. ``pairing_weight`` is the price of a
     changed logit between a text and its counterfactuals; 0 gives a plain classifier.
 
     Null ids and labels teach nothing. Equal ids or texts count once, as toxic if any label says so. Both classes
@@ -161,7 +161,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose presence in a text depends on its label, by a chi-squared test over all examples."""
+    """The terms that toxic texts hold more often than others, by a chi-squared test over all examples."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,34 +174,30 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     total, toxic = map(float, examples.agg(F.count("*"), F.count_if("toxic")).first())
     counted = examples.mapInArrow(count_texts, "term string, texts long, toxic long")
-    with_term, toxic_with_term = F.sum("texts"), F.sum("toxic")
-    chi_squared = F.try_divide(
-        total * (toxic_with_term * total - with_term * toxic) ** 2,
-        with_term * (total - with_term) * toxic * (total - toxic),
-    )
-    telling = counted.groupBy("term").agg(chi_squared.alias("evidence"), with_term.alias("texts"))
-    telling = telling.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("texts") > 1))
+    summed = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    texts = F.col("texts")
+    excess = F.col("toxic") * total - texts * toxic
+    chi_squared = F.try_divide(total * excess**2, texts * (total - texts) * toxic * (total - toxic))
+    telling = summed.withColumn("evidence", chi_squared).where((texts > 1) & (excess > 0) & (chi_squared >= _MIN_EVIDENCE))
     return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
 
 
 def _fit(features: _Matrix, toxic: np.ndarray, changes: _Matrix, width: int, pairing_weight: float) -> np.ndarray:
-    """The terms' weights followed by the bias, by Adam with a proximal step for the L1 penalty.
+    """The terms' weights followed by the bias, by Adam with weights cut off at zero.
 
-    They minimise the examples' log loss, plus that penalty, plus the squared change of the logit in every pair.
+    They minimise the examples' log loss, plus their own sum, plus the squared change of the logit in every pair.
     """
     class_sizes = np.bincount(toxic, minlength=2)
     importance = (len(toxic) / 2 / np.maximum(class_sizes, 1))[toxic.astype(int)]
-    penalty = np.append(np.full(width, _SPARSITY), 0.0)
     weights, momentum, spread = np.zeros((3, width + 1))
     for step in range(1, _STEPS + 1):
         errors = importance * (_sigmoid(features.times(weights) + weights[-1]) - toxic)
         pairing = pairing_weight * changes.transposed_times(changes.times(weights), width)
-        gradient = np.append(features.transposed_times(errors, width) + pairing, errors.sum())
+        gradient = np.append(features.transposed_times(errors, width) + _SPARSITY + pairing, errors.sum())
         momentum += 0.2 * (gradient - momentum)
         spread += max(0.05, 1 / step) * (gradient**2 - spread)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) / (np.sqrt(spread) + _SPARSITY)
-        moved = weights - rate * momentum
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+        weights -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(spread) + _SPARSITY)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
