@@ -149,7 +149,7 @@ def _profile(lake: Lake, options: Options) -> DataFrame:
 
 
 def _maintain(lake: Lake, options: Options) -> DataFrame:
-    """Compact tables, and list the files that no retained version needs."""
+    """Compact tables, and count and list the expired files. Those of earlier runs are not deleted."""
     maintenance = maintain_tables(lake, _selection(options), timedelta(hours=options.retention_hours))
     if options.expired_list:
         maintenance.expired.where(~F.col("deleted")).select("path").write.text(options.expired_list)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.names import quote
 from lakeshift.functions.numbers import BYTES_PER_MB, files_needed
-from lakeshift.lake.file_set import FileSet
+from lakeshift.lake.file_set import FileSet, Load, relative_file
 from lakeshift.lake.ledger import Commit
 from lakeshift.lake.table import LakeTable
-from lakeshift.operators.joins import null_safe_join
 from lakeshift.operators.lookup import Lookup
 
 TARGET_FILE_BYTES = 128 * BYTES_PER_MB
@@ -20,19 +19,21 @@ _ROWS_PER_RUN = 1024
 def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> Commit | None:
     """Commit an ``OPTIMIZE`` version, or nothing if no partition has two files under half the target.
 
-    Larger files are left alone, within the limits of ``FileSet.split``.
+    Larger files are left alone.
     """
     base = table.ledger.get()
     stored = table.files_of(base)
     small = stored.files().where(F.col("_size") * 2 < target_bytes)
-    crowded = small.groupBy(*map(quote, base.partition_by)).agg(F.count("*").alias("_files")).where("_files > 1")
-    if crowded.isEmpty():
+    small = small.select("_file", F.struct(F.lit(0), *map(quote, base.partition_by)).alias("partition"))
+    chosen = small.join(small.groupBy("partition").count().where("count > 1"), "partition", "left_semi")
+    merged, untouched = stored.split([file for (file,) in chosen.select(relative_file(F.col("_file"))).collect()])
+    if not merged.num_files:
         return None
-    chosen = null_safe_join(small, crowded, base.partition_by, "left_semi") if base.partition_by else small
-    merged, untouched = stored.split(chosen)
-    load = FileSet.write(_regroup(merged, target_bytes), table.data_folder, base.partition_by)
-    metrics = {"files_removed": merged.num_files, "files_added": load.num_files}
-    return table.commit(base, untouched + load, "OPTIMIZE", "Rewrite", 0, metrics=metrics)
+    load = Load.write(_regroup(merged, target_bytes), table.data_folder, base.partition_by)
+    metrics = {"files_removed": merged.num_files, "files_added": load.files.num_files}
+    return table.commit(
+        base, untouched + load.files, "OPTIMIZE", "Rewrite", 0, metrics=metrics, rewritten_rows=load.num_rows
+    )
 
 
 def _regroup(files: FileSet, target_bytes: int) -> DataFrame:

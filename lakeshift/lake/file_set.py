@@ -1,11 +1,12 @@
 """Some of a table's data files: a version, one load, or the part that a rewrite replaces."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -13,24 +14,20 @@ from lakeshift import storage, workspace
 from lakeshift.errors import VersionUnavailableError
 from lakeshift.frames import local_frame
 from lakeshift.functions.names import column, quote
-from lakeshift.functions.paths import parent_folder, percent_decode
+from lakeshift.functions.paths import percent_decode
 
 LOAD_COLUMN = "_load"
 LOAD_PREFIX = f"{LOAD_COLUMN}="
+# How a partition folder spells null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A rewrite leaves at most this many paths, which keeps ledger records and the application's memory small.
-MAX_PATHS = 50_000
-
-# Up to this many files, reading their footers directly is quicker than starting a job.
-_MAX_DIRECT_FOOTERS = 32
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # What a scan can tell about where a row lies, each with its field in Spark's file metadata.
 _FILE_DETAILS = {
     "_file": StructField("file_path", StringType()),
     "_size": StructField("file_size", LongType()),
     "_row_index": StructField("row_index", LongType()),
 }
+RESERVED_NAMES = frozenset([LOAD_COLUMN, "_metadata", *_FILE_DETAILS])
 
 
 def relative_file(file_uri: Column) -> Column:
@@ -44,124 +41,114 @@ def load_of(relative_path: Column) -> Column:
 
 @dataclass(frozen=True)
 class FileSet:
-    """``paths`` lie below ``folder``; each is a whole load, or a partition folder or a single file of one."""
+    """The files at some ``paths`` below ``folder``, without the ``superseded`` ones.
+
+    Each path is a whole load or a single file, and maps to its number of files in the set. Only files that were
+    rewritten are ever named one by one, so the description grows with the changes and not with the table.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     partition_by: Sequence[str]
-    paths: Sequence[str]
-    num_files: int
+    paths: Mapping[str, int]
+    superseded: Sequence[str] = ()
 
-    @classmethod
-    def write(cls, rows: DataFrame, folder: str, partition_by: Sequence[str], rows_per_file: int | None = None) -> Self:
-        """Store rows, without shuffling them, as a new load that no version uses yet."""
-        if reserved := {LOAD_COLUMN, "_metadata", *_FILE_DETAILS}.intersection(map(str.lower, rows.columns)):
-            raise ValueError(f"A table cannot have a column named {' or '.join(sorted(reserved))}")
-        load = workspace.new_folder(folder, LOAD_PREFIX)
-        writer = _refuse_empty_text(rows, partition_by).write.partitionBy(*partition_by)
-        (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(load)
-        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema]).toNullable()
-        name = load.rpartition("/")[2]
-        return cls(rows.sparkSession, folder, schema, partition_by, [name], len(storage.parquet_files(load)))
+    @property
+    def num_files(self) -> int:
+        return sum(self.paths.values())
 
     def __add__(self, other: Self) -> Self:
-        return replace(self, paths=[*self.paths, *other.paths], num_files=self.num_files + other.num_files)
+        return replace(self, paths={**self.paths, **other.paths}, superseded=[*self.superseded, *other.superseded])
 
     def rows(self) -> DataFrame:
         """The rows, with the stored names, types and column order."""
-        return self._read("parquet", self.schema.fields, [])
+        return self._read(self.schema, [])
 
     def located_rows(self) -> DataFrame:
-        """The rows, each with its ``_file`` and its ``_row_index`` there."""
-        return self._read("parquet", self.schema.fields, ["_file", "_row_index"])
+        """The rows, each with its ``_file``, that file's ``_size``, and its ``_row_index`` there."""
+        return self._read(self.schema, list(_FILE_DETAILS))
 
     def files(self) -> DataFrame:
         """The partition values, ``_file`` and ``_size`` of each file, without opening any."""
-        return self._read("binaryFile", [self.schema[name] for name in self.partition_by], ["_file", "_size"])
-
-    def file_paths(self) -> list[str]:
-        files = self._expand(self.paths)
-        self._check_all_found(len(files))
-        return [f"{self.folder}/{file}" for file in files]
-
-    def count(self) -> int:
-        if self.num_files > _MAX_DIRECT_FOOTERS:
-            return self.rows().count()
-        return sum(map(storage.parquet_row_count, self.file_paths()))
-
-    def split(self, chosen: DataFrame) -> tuple[Self, Self]:
-        """Part the set in two: one that holds at least the files in ``chosen._file``, and the rest.
-
-        Files are taken singly if that keeps the lists of paths short. Otherwise their whole partition folders
-        are taken, and failing that their whole loads.
-        """
-        files, file = chosen.select(relative_file(F.col("_file")).alias("file")), F.col("file")
-        for unit in (file, parent_folder(file)):
-            wanted = {path for (path,) in files.select(unit).distinct().take(MAX_PATHS + 1)}
-            if len(wanted) <= MAX_PATHS:
-                taken, rest = self._divide(wanted)
-                if len(rest.paths) <= MAX_PATHS:
-                    return taken, rest
-        return self._divide({load for (load,) in files.select(load_of(file)).distinct().take(len(self.paths))})
-
-    def _divide(self, wanted: set[str]) -> tuple[Self, Self]:
-        """Separate the wanted files and folders, opening only the folders that lead to them."""
-        leading = {folder for path in wanted for folder in _enclosing(path)}
-        taken, rest, undecided = [], [], list(self.paths)
-        while undecided:
-            path = undecided.pop()
-            if not wanted.isdisjoint([path, *_enclosing(path)]):
-                taken.append(path)
-            elif path in leading:
-                names = storage.child_names(f"{self.folder}/{path}")
-                undecided += [f"{path}/{name}" for name in names if _is_folder(name) or name.endswith(".parquet")]
-            else:
-                rest.append(path)
-        num_taken = len(self._expand(taken))
-        return (
-            replace(self, paths=sorted(taken), num_files=num_taken),
-            replace(self, paths=sorted(rest), num_files=self.num_files - num_taken),
-        )
-
-    def _expand(self, paths: Sequence[str]) -> list[str]:
-        files = [path for path in paths if not _is_folder(path)]
-        for folder in filter(_is_folder, paths):
-            files += [f"{folder}/{file}" for file in storage.parquet_files(f"{self.folder}/{folder}")]
-        return files
-
-    def _read(self, file_format: str, fields: list[StructField], details: list[str]) -> DataFrame:
+        folders = F.split(relative_file(F.col("_file")), "/")
+
+        def value(depth: int, name: str) -> Column:
+            text = F.nullif(F.substring_index(folders[depth], "=", -1), F.lit(NULL_PARTITION))
+            return percent_decode(text).cast(self.schema[name].dataType).alias(name)
+
+        values = [value(depth, name) for depth, name in enumerate(self.partition_by, 1)]
+        return self._read(StructType(), ["_file", "_size"]).select(*values, "_file", "_size")
+
+    def split(self, files: Collection[str]) -> tuple[Self, Self]:
+        """Part a set of loads in two: the given distinct files, named as by ``relative_file``, and the rest."""
+        counts = Counter(map(_load_name, files))
+        left = {load: count - counts[load] for load, count in self.paths.items() if count > counts[load]}
+        superseded = sorted(file for file in [*self.superseded, *files] if _load_name(file) in left)
+        whole = counts.keys() - left.keys() - set(map(_load_name, self.superseded))
+        taken = {load: counts[load] for load in whole} | {file: 1 for file in files if _load_name(file) not in whole}
+        return replace(self, paths=taken, superseded=()), replace(self, paths=left, superseded=superseded)
+
+    def _read(self, schema: StructType, details: list[str]) -> DataFrame:
         if not self.num_files:
             detail_fields = [StructField(name, _FILE_DETAILS[name].dataType) for name in details]
-            return local_frame(self.spark, [], StructType(fields + detail_fields))
-        required = StructType.fromDDL(_BINARY_FILE_SCHEMA).fields if file_format == "binaryFile" else []
-        schema = StructType([*required, *fields, StructField(LOAD_COLUMN, StringType())])
-        paths = [storage.escape_glob(f"{self.folder}/{path}") for path in self.paths]
+            return local_frame(self.spark, [], StructType([*schema, *detail_fields]))
         try:
-            scan = self.spark.read.load(paths, file_format, schema, basePath=self.folder)
+            scan = self._scan(schema)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise self._unavailable() from error
-        self._check_all_found(len(scan.inputFiles()))
+        if _listed_files(scan) - storage.count_files(self.folder, self.superseded) != self.num_files:
+            raise self._unavailable()
+        if self.superseded:
+            # Spark applies a filter on file metadata to its listing, so these files are never opened.
+            scan = scan.where(~relative_file(F.col("_metadata.file_path")).isin(list(self.superseded)))
         detail_terms = [f"_metadata.{_FILE_DETAILS[name].name} AS {name}" for name in details]
-        return scan.selectExpr(*[quote(field.name) for field in fields], *detail_terms)
+        return scan.selectExpr(*map(quote, schema.names), *detail_terms)
 
-    def _check_all_found(self, found: int) -> None:
-        if found != self.num_files:
-            raise self._unavailable()
+    def _scan(self, schema: StructType) -> DataFrame:
+        """The rows at the paths or, if no column is asked for, one row per file."""
+        paths = [storage.escape_glob(f"{self.folder}/{path}") for path in self.paths]
+        if not schema.names:
+            return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        with_load = StructType([*schema, StructField(LOAD_COLUMN, StringType())])
+        return self.spark.read.load(paths, "parquet", with_load, basePath=self.folder)
 
     def _unavailable(self) -> VersionUnavailableError:
         return VersionUnavailableError(f"Data files of this version were vacuumed or lost from {self.folder}")
 
 
-def _is_folder(path: str) -> bool:
-    """Load and partition folders are all named ``column=value``, and data files never are."""
-    return "=" in path.rpartition("/")[2]
+class Load(NamedTuple):
+    """Newly stored files that no version uses yet."""
+
+    files: FileSet
+    num_rows: int
+
+    @classmethod
+    def write(cls, rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> Self:
+        """Store rows without shuffling them, and count them on the way. ``sort_by`` orders each file."""
+        if reserved := RESERVED_NAMES.intersection(map(str.lower, rows.columns)):
+            raise ValueError(f"A table cannot have a column named {' or '.join(sorted(reserved))}")
+        load, written = workspace.new_folder(folder, LOAD_PREFIX), Observation()
+        checked = _refuse_empty_text(rows, partition_by).observe(written, F.count("*").alias("rows"))
+        if sort_by:
+            checked = checked.sortWithinPartitions([column(name) for name in [*partition_by, *sort_by]])
+        checked.write.partitionBy(*partition_by).parquet(load)
+
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema]).toNullable()
+        count = _listed_files(rows.sparkSession.read.load(storage.escape_glob(load), "binaryFile", recursiveFileLookup=True))
+        paths = {load.rpartition("/")[2]: count} if count else {}
+        return cls(FileSet(rows.sparkSession, folder, schema, partition_by, paths), written.get["rows"])
+
+
+def _listed_files(scan: DataFrame) -> int:
+    """The length of the listing that Spark made for a scan. ``inputFiles()`` would copy every name to Python."""
+    return len(scan._jdf.inputFiles())
 
 
-def _enclosing(path: str) -> list[str]:
-    return [path[:position] for position, character in enumerate(path) if character == "/"]
+def _load_name(file: str) -> str:
+    return file.partition("/")[0]
 
 
 def _refuse_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

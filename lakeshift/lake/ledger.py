@@ -18,7 +18,7 @@ from lakeshift.errors import ConcurrentWriteError, TableNotFoundError, UnknownVe
 _RECORD_NAME = re.compile(r"[0-9]{20}\.json")
 _RECORD_SCHEMA = """
     version bigint, committed_ms bigint, operation string, mode string, partition_by array<string>,
-    paths array<string>, num_files bigint, added_rows bigint,
+    loads map<string, bigint>, superseded array<string>, added_rows bigint, rewritten_rows bigint,
     progress map<string, bigint>, metrics map<string, bigint>
 """
 
@@ -27,7 +27,8 @@ _RECORD_SCHEMA = """
 class Commit:
     """Everything needed to read one version.
 
-    ``paths`` are the load folders, and whatever is kept of partly rewritten loads, that hold its rows.
+    Its rows lie in the folders of ``loads``, each with its number of files apart from the ``superseded`` ones.
+    Of the rows that the commit wrote, ``added_rows`` are new and ``rewritten_rows`` took the place of stored ones.
     ``progress`` is the last batch that each restartable job has applied; it commits together with the data.
     """
 
@@ -37,9 +38,10 @@ class Commit:
     mode: str
     schema_json: str
     partition_by: list[str]
-    paths: list[str]
-    num_files: int
-    added_rows: int
+    loads: dict[str, int]
+    superseded: list[str] = field(default_factory=list)
+    added_rows: int = 0
+    rewritten_rows: int = 0
     progress: dict[str, int] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
 
@@ -89,6 +91,7 @@ class Ledger:
         return versions[committed - 1] if committed else None
 
     def add(self, commit: Commit) -> None:
+        """Record a version, or raise if another writer has, as surely as ``storage.create_text`` can tell."""
         try:
             storage.create_text(self.record_path(commit.version), json.dumps(asdict(commit)) + "\n")
         except FileExistsError:

@@ -14,7 +14,7 @@ from lakeshift import storage
 from lakeshift.errors import TableExistsError, UnknownVersionError, VersionUnavailableError
 from lakeshift.functions.dates import epoch_ms, from_epoch_ms
 from lakeshift.functions.names import column
-from lakeshift.lake.file_set import FileSet
+from lakeshift.lake.file_set import FileSet, Load
 from lakeshift.lake.ledger import Commit, Ledger
 from lakeshift.logs.actions import LOG_FOLDER
 from lakeshift.operators.columns import align_to
@@ -82,8 +82,9 @@ class LakeTable:
             "operation",
             F.col("mode").alias("write_mode"),
             "partition_by",
-            "num_files",
+            F.aggregate(F.map_values("loads"), F.lit(0).cast("bigint"), lambda a, b: a + b).alias("num_files"),
             "added_rows",
+            "rewritten_rows",
             "progress",
             "metrics",
         )
@@ -98,12 +99,12 @@ class LakeTable:
         last = self.last_batch(batch.job)
         return last is not None and last >= batch.number
 
-    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
-        """Write version 0, and fail if the table exists."""
+    def create(self, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Commit:
+        """Write version 0, and fail if the table exists. Cluster a table by the keys that it will be upserted by."""
         if self.exists():
             raise TableExistsError(f"A table already exists at {self.path}")
-        load = self.write_load(rows, partition_by)
-        return self.commit(None, load, "WRITE", "ErrorIfExists", load.count())
+        load = self.write_load(rows, partition_by, cluster_by)
+        return self.commit(None, load.files, "WRITE", "ErrorIfExists", load.num_rows)
 
     def overwrite(
         self, rows: DataFrame, partition_by: Sequence[str] | None = None, batch: Batch | None = None
@@ -116,18 +117,17 @@ class LakeTable:
         if partition_by is None:
             partition_by = [name for name in base.partition_by if name in rows.columns] if base else []
         load = self.write_load(rows, partition_by)
-        return self.commit(base, load, "WRITE", "Overwrite", load.count(), batch)
+        return self.commit(base, load.files, "WRITE", "Overwrite", load.num_rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add rows, matching columns by name, and create the table if it is absent."""
         base = self.ledger.latest()
         if base is None:
-            files = load = self.write_load(rows, ())
-        else:
-            stored = self.files_of(base)
-            load = self.write_load(align_to(rows, stored.schema), base.partition_by)
-            files = stored + load
-        return self.commit(base, files, "WRITE", "Append", load.count(), batch)
+            load = self.write_load(rows, ())
+            return self.commit(None, load.files, "WRITE", "Append", load.num_rows, batch)
+        stored = self.files_of(base)
+        load = self.write_load(align_to(rows, stored.schema), base.partition_by)
+        return self.commit(base, stored + load.files, "WRITE", "Append", load.num_rows, batch)
 
     def write(self, rows: DataFrame, mode: str) -> Commit:
         """``create``, ``append`` or ``overwrite``, chosen by name."""
@@ -145,16 +145,25 @@ class LakeTable:
 
     def files_of(self, commit: Commit) -> FileSet:
         schema = StructType.fromJson(json.loads(commit.schema_json))
-        return FileSet(self.spark, self.data_folder, schema, commit.partition_by, commit.paths, commit.num_files)
+        return FileSet(self.spark, self.data_folder, schema, commit.partition_by, commit.loads, commit.superseded)
+
+    def write_load(
+        self, rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = (), ranges: int | None = None
+    ) -> Load:
+        """Store rows without committing them.
 
-    def write_load(self, rows: DataFrame, partition_by: Sequence[str]) -> FileSet:
-        """Store rows without committing them."""
+        With ``cluster_by``, each file holds one sorted range of those columns. Unless the number of ``ranges`` is
+        given, Spark chooses it by their size.
+        """
         if storage.exists(f"{self.path}/{LOG_FOLDER}"):
             raise TableExistsError(f"{self.path} holds a log-based table, which is read-only; copy it first")
-        if partition_by:
+        placing = [column(name) for name in [*partition_by, *cluster_by]]
+        if cluster_by:
+            rows = rows.repartitionByRange(ranges, *placing) if ranges else rows.repartitionByRange(*placing)
+        elif partition_by:
             # Small partitions get one file each, while a hot one is split over many tasks.
-            rows = rows.hint("rebalance", *[column(name) for name in partition_by])
-        return FileSet.write(rows, self.data_folder, partition_by)
+            rows = rows.hint("rebalance", *placing)
+        return Load.write(rows, self.data_folder, partition_by, cluster_by)
 
     def commit(
         self,
@@ -165,6 +174,7 @@ class LakeTable:
         added_rows: int,
         batch: Batch | None = None,
         metrics: Mapping[str, int] | None = None,
+        rewritten_rows: int = 0,
     ) -> Commit:
         """Make ``files`` the version after ``base``."""
         commit = Commit(
@@ -174,9 +184,10 @@ class LakeTable:
             mode=mode,
             schema_json=files.schema.json(),
             partition_by=list(files.partition_by),
-            paths=list(files.paths),
-            num_files=files.num_files,
+            loads=dict(files.paths),
+            superseded=list(files.superseded),
             added_rows=added_rows,
+            rewritten_rows=rewritten_rows,
             progress={batch.job: batch.number} if batch else {},
             metrics=dict(metrics or {}),
         ).following(base)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lakeshift import storage, workspace
 from lakeshift.functions.dates import epoch_ms
-from lakeshift.functions.paths import enclosing_folders
 from lakeshift.lake.file_set import LOAD_PREFIX, load_of, relative_file
 from lakeshift.lake.table import LakeTable
 from lakeshift.sources.file_tree import spread
@@ -17,6 +17,15 @@ from lakeshift.sources.file_tree import spread
 DEFAULT_RETENTION = timedelta(hours=168)
 
 
+class VacuumTotals(NamedTuple):
+    """The expired files that a vacuum deleted, and those that it left because another run stored them."""
+
+    deleted_files: int | None = None
+    deleted_bytes: int | None = None
+    left_files: int | None = None
+    left_bytes: int | None = None
+
+
 def expired_files(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
     """The ``load``, full ``path`` and ``size_bytes`` of each expired file. Nothing is deleted.
 
@@ -28,18 +37,19 @@ def expired_files(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) ->
     cutoff = epoch_ms(table.clock() - retention)
     oldest_retained = table.ledger.version_at(cutoff) or 0
 
-    named = table.ledger.records(table.spark).select("version", F.explode("paths").alias("named"))
-    retained = named.where(F.col("version") >= oldest_retained).select("named").distinct()
-    committed = named.select(load_of(F.col("named")).alias("load"), F.lit(True).alias("is_committed")).distinct()
+    records = table.ledger.records(table.spark)
+    is_retained = F.col("version") >= oldest_retained
+    loads = records.select("version", F.explode(F.map_keys("loads")).alias("load"))
+    users = loads.groupBy("load").agg(F.count_if(is_retained).alias("users"))
+    leavers = records.where(is_retained).select(F.explode("superseded").alias("file")).groupBy("file").count()
 
-    stored = _stored_files(table)
-    # A version names a file by itself or by any folder above it.
-    names = F.explode(F.array_append(enclosing_folders(F.col("file")), F.col("file")))
-    needed = stored.select("file", names.alias("named")).join(retained, "named", "left_semi")
+    # A file is not needed if every retained version that uses its load leaves it out.
+    is_unused = F.col("users") == F.zeroifnull("count")
     return (
-        stored.join(needed, "file", "left_anti")
-        .join(committed, "load", "left")
-        .where(F.col("is_committed") | (F.unix_millis("modificationTime") < cutoff))
+        _stored_files(table)
+        .join(users, "load", "left")
+        .join(leavers, "file", "left")
+        .where(F.coalesce(is_unused, F.unix_millis("modificationTime") < cutoff))
         .select("load", F.concat(F.lit(f"{table.data_folder}/"), "file").alias("path"), "size_bytes")
     )
 
@@ -59,6 +69,12 @@ def vacuum(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) -> DataFr
     return report
 
 
+def vacuum_totals(report: DataFrame) -> VacuumTotals:
+    """Sum up the report of a ``vacuum``."""
+    shares = [F.when(condition, F.col("size_bytes")) for condition in (F.col("deleted"), ~F.col("deleted"))]
+    return VacuumTotals(*report.agg(*[x for size in shares for x in (F.count(size), F.zeroifnull(F.sum(size)))]).first())
+
+
 def _stored_files(table: LakeTable) -> DataFrame:
     listing = table.spark.read.load(storage.escape_glob(table.path), "binaryFile", recursiveFileLookup=True)
     uri = F.col("_metadata.file_path")

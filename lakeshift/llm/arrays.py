@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm.documents import text_of
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 HISTORY_BYTES = 8
 
 # Kinds of characters. The last two are what words are made of.
@@ -18,12 +18,15 @@ OTHER, SPACE, NUMBER, LETTER, MARK = range(5)
 _UNICODE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """Apply a function of many texts to a column, in chunks. It never sees a null or an empty chunk."""
 
     @F.arrow_udf(return_type)
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, chunks(texts, chunk_bytes))
 
     # Spark would otherwise evaluate the function again for each filter or function that uses its result.
     return in_chunks.asNondeterministic()(text_of(text))
@@ -70,7 +73,7 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def histories(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def histories(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Walk over all bytes, ``size`` at a time, and yield their histories and how many belong to each text.
 
     A byte's history is a 64-bit number with that byte lowest and the seven before it above, so its lowest

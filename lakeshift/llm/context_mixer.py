@@ -12,10 +12,12 @@ The unit of work is a *gram*: a byte together with the bytes of its longest cont
 get equal predictions, so a stretch of text is reduced to its distinct grams first.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 
 from lakeshift.llm import arrays
 
@@ -31,6 +33,9 @@ _MAX_LOGIT = 12
 _KNOTS = np.arange(-_MAX_LOGIT, _MAX_LOGIT + 2)
 _MAP_MEMORY = 500
 _MIN_PROBABILITY = 1e-6
+_FIRST_STRETCH_GRAMS = 64
+_MAX_STRETCH_GRAMS = 1 << 20
+_CACHE_BITS = 21
 
 
 class _Prediction(NamedTuple):
@@ -72,13 +77,12 @@ class ContextMixer:
             costs[start : start + GRAMS_AT_A_TIME] = -np.log2(chance)
         return costs
 
-    def learn(self, history: np.ndarray) -> None:
-        """Learn from the next stretch of text.
+    def learn(self, grams: np.ndarray, repeats: np.ndarray) -> None:
+        """Learn from the next stretch of text, given as its distinct grams and how often each occurs.
 
         Weights and map learn from predictions made before the stretch is counted, so they come to trust each
         order as far as it predicts text that is new to it.
         """
-        grams, repeats = np.unique(history & GRAM, return_counts=True)
         repeats = repeats.astype(np.float32)
         stride = len(grams) // GRAMS_AT_A_TIME + 1
         batches = [(grams[first::stride], np.tile(repeats[first::stride], 8)) for first in range(stride)]
@@ -135,5 +139,47 @@ class ContextMixer:
         self.refinements.clip(0, 1, out=self.refinements)
 
 
+def stretches(histories: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut all of a text into stretches to learn from. They grow with what is known, up to a bound on memory."""
+    grams, repeats, wanted = np.empty(0, np.uint64), np.empty(0, np.int64), _FIRST_STRETCH_GRAMS
+    for history in histories:
+        while len(history):
+            piece, history = np.split(history, [max(wanted, repeats.sum())])
+            new_grams, new_repeats = np.unique(piece & GRAM, return_counts=True)
+            grams, repeats = np.append(grams, new_grams), np.append(repeats, new_repeats)
+            order = np.argsort(grams, kind="stable")
+            grams = grams[order]
+            firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            grams, repeats = grams[firsts], np.add.reduceat(repeats[order], firsts)
+            if len(grams) >= wanted:
+                yield grams, repeats
+                grams, repeats, wanted = grams[:0], repeats[:0], min(4 * wanted, _MAX_STRETCH_GRAMS)
+    if len(grams):
+        yield grams, repeats
+
+
+class CostCache:
+    """The costs of a model that no longer learns, remembered for the last gram that hashed to each place."""
+
+    def __init__(self, model: ContextMixer) -> None:
+        self._model = model
+        self._entries: np.ndarray | None = None
+
+    def cost(self, history: np.ndarray) -> np.ndarray:
+        if self._entries is None:
+            self._entries = np.full(1 << _CACHE_BITS, np.array((~GRAM, 0), [("gram", "u8"), ("cost", "f8")]))
+        grams = history & GRAM
+        found = self._entries.take(self._place(grams))
+        missed = np.flatnonzero(found["gram"] != grams)
+        codes, distinct = pd.factorize(grams[missed])
+        new = np.rec.fromarrays([distinct, self._model.cost(distinct)], self._entries.dtype)
+        self._entries[self._place(distinct)] = new
+        found["cost"][missed] = new["cost"][codes]
+        return found["cost"]
+
+    def _place(self, grams: np.ndarray) -> np.ndarray:
+        return arrays.bucket_of(grams, len(ORDERS), _CACHE_BITS)
+
+
 def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))

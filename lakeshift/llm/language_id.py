@@ -166,7 +166,7 @@ def _bags(passages: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The distinct buckets of each passage, and the share of its subwords in each."""
     bags = []
     for chunk in arrays.chunks(arrays.letters_only(passages)):
-        for history, lengths in arrays.histories(chunk, arrays.CHUNK_BYTES):
+        for history, lengths in arrays.histories(chunk):
             for subwords in np.split(_subwords(history), np.cumsum(lengths)[:-1], axis=1):
                 buckets, counts = np.unique(subwords, return_counts=True)
                 bags.append((buckets.astype(np.int32), (counts / max(subwords.size, 1)).astype(np.float32)))

@@ -11,20 +11,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm import arrays
-from lakeshift.llm.context_mixer import GRAM, ContextMixer
+from lakeshift.llm.context_mixer import ContextMixer, CostCache, stretches
 from lakeshift.llm.documents import text_of
 
 TABLE_BITS = 22
 
-_FIRST_STRETCH_BYTES = 64
 _STRIPE_VALUES = 2048
+_STRIPES_PER_BATCH = 128
 _STRIPES = "stripe int, values binary"
 
 
@@ -39,16 +39,12 @@ def train_context_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> Contex
 
     def train_on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, learned = ContextMixer.blank(table_bits), 0
-        for chunk in (chunk for batch in batches for chunk in arrays.chunks(batch["text"])):
-            for history, _ in arrays.histories(_as_read(chunk), arrays.CHUNK_BYTES + len(chunk)):
-                while len(history):
-                    # Stretches grow with what is known, since a byte more matters less and less.
-                    stretch, history = np.split(history, [max(_FIRST_STRETCH_BYTES, learned)])
-                    model.learn(stretch)
-                    learned += len(stretch)
+        chunks = (_as_read(chunk) for batch in batches for chunk in arrays.chunks(batch["text"]))
+        for grams, repeats in stretches(history for chunk in chunks for history, _ in arrays.histories(chunk)):
+            model.learn(grams, repeats)
+            learned += int(repeats.sum())
         if learned:
-            sums = [model.counts, learned * model.weights, learned * model.refinements, np.float32([learned])]
-            yield _as_stripes(sums)
+            yield from _as_stripes([model.counts, learned * model.weights, learned * model.refinements, [learned]])
 
     shards = docs.select(text_of().alias("text")).mapInArrow(train_on_shard, _STRIPES)
     merged = shards.repartition("stripe").mapInArrow(_add_stripes, _STRIPES).toArrow()
@@ -66,14 +62,11 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
 
     A null, empty or blank text is only its end mark, which counts as a byte. Repeated rows stay repeated.
     """
+    costs = CostCache(model)
 
     def score(texts: pa.Array) -> pa.Array:
         texts = _as_read(texts)
-        bits = np.zeros(len(texts))
-        for history, lengths in arrays.histories(texts, arrays.CHUNK_BYTES + len(texts)):
-            history &= GRAM
-            codes, grams = pd.factorize(history, size_hint=len(history) // 16)
-            bits += arrays.sum_runs(model.cost(grams)[codes], lengths)
+        bits = sum(arrays.sum_runs(costs.cost(history), lengths) for history, lengths in arrays.histories(texts))
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / pc.binary_length(texts).to_numpy())
 
     scored = docs.withColumn("score", arrays.map_texts(score, "score double, bits_per_byte double", "text"))
@@ -86,11 +79,13 @@ def _as_read(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(joined, "\n", "")
 
 
-def _as_stripes(parts: list[np.ndarray]) -> pa.RecordBatch:
+def _as_stripes(parts: list[ArrayLike]) -> Iterator[pa.RecordBatch]:
     """Arrays laid end to end and cut into numbered stripes, so that many tasks can share the adding."""
-    padding = np.zeros(-sum(part.size for part in parts) % _STRIPE_VALUES, np.float32)
+    padding = np.zeros(-sum(map(np.size, parts)) % _STRIPE_VALUES)
     values = np.concatenate([*parts, padding], axis=None, dtype=np.float32).reshape(-1, _STRIPE_VALUES)
-    return _stripe_batch(np.arange(len(values)), values)
+    for first in range(0, len(values), _STRIPES_PER_BATCH):
+        some = values[first : first + _STRIPES_PER_BATCH]
+        yield _stripe_batch(first + np.arange(len(some)), some)
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

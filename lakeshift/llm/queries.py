@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm import bpe
-from lakeshift.llm.documents import in_fold
+from lakeshift.llm.documents import in_fold, with_row_keys
 from lakeshift.llm.exact_dedup import find_copies
 from lakeshift.llm.html_extraction import extract_main_text
 from lakeshift.llm.language_id import identify_language, train_language_model
@@ -88,11 +88,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability by context mixing and by unigrams, learned from six sevenths of them."""
-    docs = read_dataset(spark, data_dir, "documents").select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    docs = read_dataset(spark, data_dir, "documents")
+    docs = with_row_keys(docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text"))
     training = docs.where(~F.col("held_out"))
     unigrams = count_unigrams(training)
-    return score_unigrams(score_texts(docs, train_context_mixer(training)), unigrams).select(
-        "doc_id",
+    # Each model scores in a scan of its own, so that a task never holds both.
+    mixed = score_texts(docs, train_context_mixer(training)).drop("held_out", "text").dropDuplicates(["doc_id"])
+    scored = score_unigrams(docs, unigrams).join(mixed.hint("merge"), "doc_id")
+    return scored.select(
+        F.col("doc_id.id").alias("doc_id"),
         "held_out",
         "n_tokens",
         "n_known",

@@ -24,7 +24,8 @@ from lakeshift.llm.documents import text_of
 FREQUENT_WORDS = 1 << 18
 
 _MAX_WORD_BYTES = 64
-_COUNTED_BYTES = 16 << 20
+# Larger chunks than usual, since the work is per distinct word.
+_CHUNK_BYTES = 4 << 20
 _ADDED = ("n_tokens", "n_known", "base_score")
 
 
@@ -45,7 +46,7 @@ def count_unigrams(docs: DataFrame) -> Unigrams:
     """Count the tokens in the whole ``text`` of every row."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches for chunk in arrays.chunks(batch["text"], _COUNTED_BYTES)):
+        for chunk in (chunk for batch in batches for chunk in arrays.chunks(batch["text"], _CHUNK_BYTES)):
             _, codes, words = _words(chunk)
             yield pa.record_batch({"word": words, "count": np.bincount(codes)})
 
@@ -84,7 +85,7 @@ def score_unigrams(docs: DataFrame, model: Unigrams, frequent_words: int = FREQU
             F.monotonically_increasing_id().alias("row_no"),
             # The placeholder keeps the struct from being empty, which Parquet cannot store.
             F.struct(*others, F.lit(0).alias("n_tokens")).alias("row"),
-            arrays.map_texts(look_up, fields, "text").alias("found"),
+            arrays.map_texts(look_up, fields, "text", _CHUNK_BYTES).alias("found"),
         ).select("row_no", "row", "found.*")
     )
     rare = scanned.select("row_no", F.inline("rare")).join(model.words, "word")

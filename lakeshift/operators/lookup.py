@@ -19,6 +19,11 @@ _HOT_SHARE = 0.005
 _SALTS = 1024
 
 
+def broadcast_size(*columns: Column | str) -> Column:
+    """An aggregate for about how many bytes the columns of all rows take once they are broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns))) + _ROW_OVERHEAD_BYTES))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The narrow side, and whether it is small enough to broadcast.
@@ -39,8 +44,11 @@ class Lookup:
     @classmethod
     def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Measure rows that are cheap to read again."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
+        return cls.of_size(rows, keys, rows.agg(broadcast_size("*")).first()[0])
+
+    @classmethod
+    def of_size(cls, rows: DataFrame, keys: Sequence[str], size: int) -> Self:
+        """Take rows whose ``broadcast_size`` is known already."""
         return cls(rows, keys, size <= MAX_BROADCAST_BYTES)
 
     def join(self, huge: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """Keep a whole lake in shape: vacuum and then compact each of its tables."""
 
+import logging
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
@@ -11,13 +12,16 @@ from lakeshift.frames import local_frame
 from lakeshift.lake.compaction import TARGET_FILE_BYTES, compact
 from lakeshift.lake.lakehouse import TableFolder
 from lakeshift.lake.table import LakeTable
-from lakeshift.lake.vacuum import DEFAULT_RETENTION, vacuum
+from lakeshift.lake.vacuum import DEFAULT_RETENTION, VacuumTotals, vacuum, vacuum_totals
 from lakeshift.operators.joins import union_all
 from lakeshift.plans.per_table import attempt, side_by_side
 
+logger = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = """
     table_name string, step string, status string,
-    num_rows bigint, oldest_version bigint, live_files bigint, error string
+    num_rows bigint, oldest_version bigint, live_files bigint,
+    deleted_files bigint, deleted_bytes bigint, left_files bigint, left_bytes bigint, error string
 """
 _EXPIRED_SCHEMA = "table_name string, path string, size_bytes bigint, deleted boolean"
 _HISTORY_SCHEMA = "table_name string, commit_version bigint, committed_at timestamp_ntz, operation string"
@@ -47,27 +51,34 @@ def maintain_tables(
 
     A step is ``ok``, ``failed``, or ``skipped`` for a read-only log-based table. A failed vacuum does not stop
     the table's compaction, and a failed table does not stop the others.
+
+    A vacuum deletes only what this same process wrote. Its row says how many expired files and bytes it deleted
+    and how many it left; ``expired`` names them.
     """
     names = lake.table_names(where)
     expired: dict[str, DataFrame] = {}
     histories: dict[str, DataFrame] = {}
 
-    def run_step(name: str, step: str) -> TableState | None:
+    def run_step(name: str, step: str) -> tuple | None:
         table = lake.source(name)
         if not isinstance(table, LakeTable):
             return None
+        totals = VacuumTotals()
         if step == "vacuum":
             expired[name] = vacuum(table, retention)
+            if (totals := vacuum_totals(expired[name])).left_files:
+                logger.warning("%s keeps %d expired files of %d bytes from earlier runs", name, *totals[2:])
         else:
             compact(table, target_bytes)
         histories[name] = table.history()
-        return table_state(table)
+        return *table_state(table), *totals
 
     def maintain(name: str) -> list[tuple]:
         rows = []
         for step in ("vacuum", "compact"):
             outcome = attempt(f"The {step} of {name}", partial(run_step, name, step))
-            rows.append((name, step, outcome.status("ok"), *(outcome.result or TableState()), outcome.error))
+            figures = outcome.result or (*TableState(), *VacuumTotals())
+            rows.append((name, step, outcome.status("ok"), *figures, outcome.error))
         return rows
 
     def per_table(frames: dict[str, DataFrame], schema: str) -> DataFrame:
@@ -85,5 +96,5 @@ def maintain_tables(
 def table_state(table: LakeTable) -> TableState:
     """The current rows and files, counted in storage, and the lowest version that can still be read."""
     current = table.files_of(table.ledger.get())
-    num_rows = current.count()
+    num_rows = current.rows().count()
     return TableState(num_rows, next(filter(table.is_stored, table.ledger.versions())), current.num_files)

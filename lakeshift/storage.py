@@ -8,6 +8,7 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
@@ -83,6 +84,12 @@ def is_folder(uri: str) -> bool:
     return info(uri).type == FileType.Directory
 
 
+def count_files(folder: str, relative_paths: Iterable[str]) -> int:
+    """How many of the named files exist."""
+    file_system, path = locate(folder)
+    return sum(entry.is_file for entry in file_system.get_file_info([f"{path}/{name}" for name in relative_paths]))
+
+
 def children(folder: str, recursive: bool = False) -> list[FileInfo]:
     """The files and folders in a folder; none if it is absent or no folder."""
     file_system, path = locate(folder)
@@ -125,6 +132,11 @@ def open_input(uri: str) -> NativeFile:
     return file_system.open_input_stream(path, compression=None)
 
 
+def open_seekable(uri: str) -> NativeFile:
+    file_system, path = locate(uri)
+    return file_system.open_input_file(path)
+
+
 def open_output(uri: str) -> NativeFile:
     file_system, path = _with_parent(uri)
     return file_system.open_output_stream(path, compression=None)
@@ -135,24 +147,37 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def renames_folders(uri: str) -> bool:
+    """Whether the store can move a whole folder in one step. An object store cannot."""
+    return locate(uri)[0].type_name not in _FLAT_STORES
+
+
 def move(source: str, target: str) -> None:
-    """Move a file or folder within one file system."""
+    """Move a file, or a folder if the store ``renames_folders``, within one file system."""
     file_system, target_path = _with_parent(target)
-    if file_system.type_name in _FLAT_STORES and is_folder(source):
-        for name in files_below(source):
-            move(f"{source}/{name}", f"{target}/{name}")
-    else:
-        file_system.move(locate(source)[1], target_path)
+    file_system.move(locate(source)[1], target_path)
 
 
 def create_text(uri: str, text: str) -> None:
-    """Write a new small file that readers see whole or not at all."""
+    """Write a new small file that readers see whole or not at all, or raise ``FileExistsError``.
+
+    On local and mounted disks, exactly one of several simultaneous calls succeeds. Other stores are only checked
+    beforehand, since Arrow has no conditional write.
+    """
     if exists(uri):
         raise FileExistsError(uri)
     draft = f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}.draft"
     with open_output(draft) as stream:
         stream.write(text.encode("utf-8"))
-    move(draft, uri)
+    file_system, draft_path = locate(draft)
+    if not isinstance(file_system, LocalFileSystem):
+        move(draft, uri)
+        return
+    try:
+        # Unlike a rename, a link fails if the name is taken.
+        os.link(draft_path, locate(uri)[1])
+    finally:
+        file_system.delete_file(draft_path)
 
 
 def _with_parent(uri: str) -> tuple[FileSystem, str]:
