@@ -38,8 +38,9 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Compute and store the rows once, and measure them."""
-        return cls.of_stored(workspace.materialize(rows), keys)
+        """Compute and store the rows once, and measure them on the way."""
+        stored, measured = workspace.materialize_measured(rows, broadcast_size(*map(quote, rows.columns)).alias("size"))
+        return cls.of_size(stored, keys, measured["size"])
 
     @classmethod
     def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> Self:

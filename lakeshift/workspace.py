@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakeshift import storage
 
@@ -83,3 +83,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
+
+
+def materialize_measured(rows: DataFrame, *measures: Column, folder: str | None = None) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and take named aggregates of the rows on their way, which saves a job."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures), folder), observation.get
