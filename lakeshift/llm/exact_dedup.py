@@ -1,31 +1,34 @@
 """Exact deduplication by Grace hashing: partition by content until each bucket fits a hash table.
 
-1. Each task merges the copies that it reads into one record, and the records are stored. So a text that makes
-   up a third of the corpus enters the shuffle about once per task, and its ids do not enter it at all.
+1. Each task merges the copies that it reads into one record. So a text that makes up a third of the corpus enters
+   the shuffle about once per task.
 2. Spark's shuffle is the first level of partitioning. A task whose share does not fit its table partitions it
    further, into spill files in the shared folder.
-3. Each group's verdict is joined back to its records by their unique numbers.
 
-Hashes only choose buckets and slots. Two texts are equal only if all their bytes are.
+Hashes only choose buckets and slots. Two texts are equal only if all their bytes are, and each is shuffled once.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeshift import workspace
 from lakeshift.llm import grace_hash
-from lakeshift.llm.documents import WHITE_SPACE, take_rows, text_of, with_row_keys
+from lakeshift.llm.documents import WHITE_SPACE, text_of
 
-TABLE_BYTES = 48 << 20
-_BATCH_BYTES = 4 << 20
+TABLE_BYTES = 32 << 20
 
 
 def without_white_space(text: Column | str = "text") -> Column:
-    return F.regexp_replace(text_of(text), WHITE_SPACE, "")
+    text = text_of(text)
+    # Replacing each character in the bytes as they are is several times faster than one regular expression.
+    for character in WHITE_SPACE:
+        text = F.replace(text, F.lit(character))
+    return text
 
 
 def find_copies(docs: DataFrame, content: Column | None = None, table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -37,11 +40,10 @@ def find_copies(docs: DataFrame, content: Column | None = None, table_bytes: int
     ``kept``, even if that row is repeated. ``table_bytes`` bounds a task's hash table, which always has room for
     one text, however long.
     """
-    content = without_white_space() if content is None else text_of(content)
-    preference = F.struct((-F.length(text_of())).alias("shortness"), "doc_id")
-    rows = docs.select(content.cast("binary").alias("content"), F.array(preference).alias("members"))
+    rows = docs.select(_content(content), F.array(_preference()).alias("members"))
+    # The ids of a record's rows stay behind in this table, so those of a huge group never meet in one task.
     records = workspace.materialize(
-        _combined(rows, table_bytes).select(
+        _combined(rows, _join_members, table_bytes, rows.columns).select(
             F.monotonically_increasing_id().alias("record"),
             "content",
             F.sha2("content", 256).alias("text_sha256"),
@@ -50,12 +52,13 @@ def find_copies(docs: DataFrame, content: Column | None = None, table_bytes: int
     )
 
     summary = F.struct(F.col("rows")[0].alias("best"), "record", F.size("rows").cast("long").alias("size"))
-    groups = _grouped(records.select("content", F.array(summary).alias("members")), table_bytes)
-    verdicts = groups.select(
+    summaries = records.select("content", F.array(summary).alias("members")).repartition("content")
+    verdicts = _grouped(summaries, _join_members, table_bytes, "members").select(
         "members",
         F.array_min("members").alias("winner"),
         F.aggregate("members.size", F.lit(0).cast("long"), lambda total, size: total + size).alias("group_size"),
-    ).select("winner", "group_size", F.explode("members.record").alias("record"))
+    )
+    verdicts = verdicts.select("winner", "group_size", F.explode("members.record").alias("record"))
 
     judged = records.drop("content").join(verdicts.hint("merge"), "record")
     return judged.select("*", F.posexplode("rows.doc_id").alias("rank", "doc_id")).select(
@@ -67,28 +70,58 @@ def find_copies(docs: DataFrame, content: Column | None = None, table_bytes: int
     )
 
 
-def drop_copies(docs: DataFrame, content: Column | None = None) -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns."""
-    return take_rows(docs, find_copies(with_row_keys(docs), content).where("kept"))
+def drop_copies(docs: DataFrame, content: Column | None = None, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """The rows that ``find_copies`` keeps, with all their columns.
+
+    Here the records are the rows themselves, so nothing is joined. A row crosses the shuffle without its content,
+    which is computed on both sides.
+    """
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return rows.select(_content(content), _preference().alias("preference"), F.struct("*").alias("row"))
+
+    candidates = _combined(as_records(docs), _keep_preferred, table_bytes, ["row"]).select("row.*")
+    dealt = as_records(candidates.repartition(_content(content)))
+    return _grouped(dealt, _keep_preferred, table_bytes, "row").select("row.*")
+
 
+def _content(content: Column | None) -> Column:
+    return (without_white_space() if content is None else text_of(content)).cast("binary").alias("content")
 
-def _combined(records: DataFrame, table_bytes: int) -> DataFrame:
-    schema = to_arrow_schema(records.schema)
 
+def _preference() -> Column:
+    return F.struct((-F.length(text_of())).alias("shortness"), "doc_id")
+
+
+def _combined(records: DataFrame, merge: grace_hash.Merge, table_bytes: int, columns: list[str]) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        combined = grace_hash.combine(grace_hash.from_batches(batches), table_bytes)
-        yield from grace_hash.to_batches(combined, schema, _BATCH_BYTES)
+        return (merged.select(columns) for merged in grace_hash.combine(batches, merge, table_bytes // 2))
 
-    return records.mapInArrow(combine, records.schema)
+    return records.mapInArrow(combine, records.select(columns).schema)
 
 
-def _grouped(records: DataFrame, table_bytes: int) -> DataFrame:
-    schema, shared_folder = to_arrow_schema(records.schema), workspace.shared_root(records.sparkSession)
+def _grouped(records: DataFrame, merge: grace_hash.Merge, table_bytes: int, column: str) -> DataFrame:
+    shared_folder = workspace.shared_root(records.sparkSession)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every attempt at a task has a folder of its own, so a repeated one never meets half-written files.
         with workspace.staging_folder(shared_folder) as folder:
-            groups = grace_hash.group(grace_hash.from_batches(batches), table_bytes, schema, f"{folder}/bucket")
-            yield from grace_hash.to_batches(groups, schema, _BATCH_BYTES)
+            for merged in grace_hash.group(batches, merge, table_bytes, f"{folder}/bucket"):
+                yield merged.select([column])
+
+    return records.mapInArrow(group, records.select(column).schema)
+
+
+def _join_members(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(groups, kind="stable")
+    firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    members = records["members"].take(order)
+    joined = pa.ListArray.from_arrays(members.offsets.take(np.append(firsts, len(order))), members.values, members.type)
+    return pa.record_batch([records["content"].take(order[firsts]), joined], schema=records.schema)
+
 
-    return records.repartition("content").mapInArrow(group, records.schema)
+def _keep_preferred(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+    shortness, doc_id = records["preference"].flatten()
+    ranks = pa.record_batch([groups, shortness, doc_id.is_valid(), doc_id], ["group", "shortness", "has_id", "id"])
+    order = pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names]).to_numpy()
+    return records.take(order[np.diff(groups[order], prepend=-1) != 0])

@@ -1,132 +1,106 @@
-"""Group a task's records by their complete content within a fixed amount of memory."""
+"""Group a task's records by their complete ``content`` within a fixed amount of memory.
 
-from collections.abc import Iterable, Iterator
+Records are the rows of Arrow tables. What becomes of equal ones is the caller's choice: its ``merge`` gets a table
+and a group number for each row, and returns one row per group.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
-from itertools import chain
-from typing import NamedTuple
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from lakeshift import storage
+from lakeshift.llm import arrays
 
 FAN_OUT = 16
 
-# What Python's objects take beside the content.
-_RECORD_BYTES = 200
-_MEMBER_BYTES = 300
-
-
-class Record(NamedTuple):
-    """A content, and whatever the caller wants to know about the rows that have it."""
-
-    content: bytes
-    members: list
-
-    @property
-    def size(self) -> int:
-        return len(self.content) + _RECORD_BYTES + _MEMBER_BYTES * len(self.members)
-
+Merge = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
-class ContentTable:
-    """An open-addressing hash table with linear probing. Only equal bytes make two records equal."""
+_FREE = -1
 
-    def __init__(self) -> None:
-        self.records: list[Record] = []
-        self.size = 0
-        self._slots: list[Record | None] = [None] * 64
 
-    def add(self, record: Record) -> None:
-        slot = self._find(record.content)
-        if known := self._slots[slot]:
-            known.members.extend(record.members)
-            self.size += _MEMBER_BYTES * len(record.members)
-            return
-        self._slots[slot] = record
-        self.records.append(record)
-        self.size += record.size
-        if 2 * len(self.records) > len(self._slots):
-            self._slots = [None] * (4 * len(self._slots))
-            for known in self.records:
-                self._slots[self._find(known.content)] = known
+def group_numbers(contents: pa.Array) -> np.ndarray:
+    """For each content, the position of the one that stands for all that equal it.
 
-    def _find(self, content: bytes) -> int:
-        slot = xxh3_64_intdigest(content) % len(self._slots)
-        while (known := self._slots[slot]) and known.content != content:
-            slot = (slot + 1) % len(self._slots)
-        return slot
-
-
-def combine(records: Iterable[Record], memory_bytes: int) -> Iterator[Record]:
+    This is an open-addressing hash table with linear probing, in which all contents probe side by side. Hashes
+    only choose slots and spare comparisons; two contents are equal only if all their bytes are.
+    """
+    hashes = _hashes(contents, seed=0)
+    slots, numbers = np.full(2 * len(contents) + 1, _FREE), np.empty(len(contents), np.int64)
+    waiting, places = np.arange(len(contents)), (hashes % len(slots)).astype(np.int64)
+    while len(waiting):
+        claiming = slots[places] == _FREE
+        slots[places[claiming]] = waiting[claiming]
+        holders = slots[places]
+        settled = holders == waiting
+        alike = ~settled & (hashes[holders] == hashes[waiting])
+        settled[alike] = pc.equal(contents.take(holders[alike]), contents.take(waiting[alike]))
+        numbers[waiting[settled]] = holders[settled]
+        waiting, places = waiting[~settled], (places[~settled] + 1) % len(slots)
+    return numbers
+
+
+def combine(batches: Iterable[pa.RecordBatch], merge: Merge, memory_bytes: int) -> Iterator[pa.RecordBatch]:
     """Merge the equal records that meet in memory. A content may come out once per full table."""
-    table = ContentTable()
-    for record in records:
-        table.add(record)
-        if table.size > memory_bytes:
-            yield from table.records
-            table = ContentTable()
-    yield from table.records
+    held, size = [], 0
+    for piece in (piece for batch in batches for piece in _pieces(batch, memory_bytes // 4)):
+        held.append(piece)
+        size += piece.nbytes
+        if size >= memory_bytes:
+            yield _merged(held, merge)
+            held, size = [], 0
+    if held:
+        yield _merged(held, merge)
 
 
 def group(
-    records: Iterable[Record], memory_bytes: int, schema: pa.Schema, spill_path: str, depth: int = 0
-) -> Iterator[Record]:
+    batches: Iterable[pa.RecordBatch], merge: Merge, memory_bytes: int, spill_path: str, depth: int = 1
+) -> Iterator[pa.RecordBatch]:
     """Merge all equal records.
 
     If they overflow the table, they are dealt out to spill files by a hash of their content, and each file is
     grouped in the same way with another hash. A single content always counts as fitting, so this ends.
     """
-    records, table = iter(records), ContentTable()
-    for record in records:
-        table.add(record)
-        if table.size > memory_bytes and len(table.records) > 1:
+    runs, held = combine(batches, merge, memory_bytes // 2), []
+    for run in runs:
+        held = [_merged([*held, run], merge) if held else run]
+        if held[0].nbytes > memory_bytes and held[0].num_rows > 1:
             break
     else:
-        yield from table.records
+        yield from held
         return
     paths = [f"{spill_path}-{bucket}" for bucket in range(FAN_OUT)]
-    _spill(chain(table.records, records), paths, schema, depth, memory_bytes // 4)
-    del table
+    _spill(chain(held, runs), run.schema, paths, seed=depth)
+    del held, run
     for path in paths:
         with storage.open_input(path) as file:
-            yield from group(from_batches(pa.ipc.open_stream(file)), memory_bytes, schema, path, depth + 1)
+            yield from group(pa.ipc.open_stream(file), merge, memory_bytes, path, depth + 1)
 
 
-def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
-    for batch in batches:
-        for content, members in zip(batch["content"], batch["members"].to_pylist()):
-            yield Record(content.as_py(), members)
+def _merged(batches: list[pa.RecordBatch], merge: Merge) -> pa.RecordBatch:
+    records = pa.concat_batches(batches)
+    return merge(records, group_numbers(records["content"]))
 
 
-def to_batches(records: Iterable[Record], schema: pa.Schema, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    return (_batch(run, schema) for run in _runs(records, batch_bytes))
+def _pieces(batch: pa.RecordBatch, content_bytes: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start:stop] for start, stop in arrays.spans(arrays.unpack(batch["content"])[1], content_bytes))
 
 
-def _spill(records: Iterable[Record], paths: list[str], schema: pa.Schema, seed: int, buffer_bytes: int) -> None:
+def _spill(runs: Iterable[pa.RecordBatch], schema: pa.Schema, paths: list[str], seed: int) -> None:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with ExitStack() as open_files:
         files = [open_files.enter_context(storage.open_output(path)) for path in paths]
         writers = [open_files.enter_context(pa.ipc.new_stream(file, schema, options=options)) for file in files]
-        for run in _runs(records, buffer_bytes):
-            buckets: list[list[Record]] = [[] for _ in paths]
-            for record in run:
-                buckets[xxh64_intdigest(record.content, seed) % len(paths)].append(record)
-            for writer, bucket in zip(writers, buckets):
-                writer.write_batch(_batch(bucket, schema))
-
-
-def _runs(records: Iterable[Record], run_bytes: int) -> Iterator[list[Record]]:
-    run, size = [], 0
-    for record in records:
-        run.append(record)
-        size += record.size
-        if size >= run_bytes:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
-def _batch(records: list[Record], schema: pa.Schema) -> pa.RecordBatch:
-    columns = {"content": [record.content for record in records], "members": [record.members for record in records]}
-    return pa.RecordBatch.from_pydict(columns, schema)
+        for run in runs:
+            buckets = _hashes(run["content"], seed) % len(paths)
+            for bucket in np.unique(buckets):
+                writers[bucket].write_batch(run.filter(buckets == bucket))
+
+
+def _hashes(contents: pa.Array, seed: int) -> np.ndarray:
+    data, offsets = arrays.unpack(contents)
+    return np.array([xxh3_64_intdigest(data[start:stop], seed) for start, stop in pairwise(offsets)], np.uint64)

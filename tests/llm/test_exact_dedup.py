@@ -1,6 +1,7 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -8,41 +9,50 @@ from pyspark.sql import functions as F
 from lakeshift import storage, workspace
 from lakeshift.llm import duckdb_sql, grace_hash, queries
 from lakeshift.llm.exact_dedup import drop_copies, find_copies
-from lakeshift.llm.grace_hash import Record
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, plan_of
 from tests.llm.samples import prose
 
-RECORDS = pa.schema({"content": pa.binary(), "members": pa.list_(pa.int64())})
-
 
 def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
-def test_buckets_are_split_again_until_they_fit(tmp_path, monkeypatch):
-    contents, expected, sizes = [prose(number % 700, 9).encode() for number in range(1500)], defaultdict(list), []
-    for number, content in enumerate(contents):
-        expected[content].append(number)
-    add = grace_hash.ContentTable.add
-    monkeypatch.setattr(grace_hash.ContentTable, "add", lambda table, record: (sizes.append(table.size), add(table, record)))
+def numbered(contents: list[bytes]) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"content": contents, "members": [[number] for number in range(len(contents))]})]
+
+
+def join_members(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+    members = defaultdict(list)
+    for group, some in zip(groups.tolist(), records["members"].to_pylist()):
+        members[group] += some
+    return pa.record_batch({"content": records["content"].take(list(members)), "members": list(members.values())})
+
+
+def members_of(batches) -> list[list[int]]:
+    return sorted(sorted(members) for batch in batches for members in batch["members"].to_pylist())
+
+
+def test_buckets_are_split_again_until_they_fit(tmp_path):
+    def watched(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+        sizes.append(records.nbytes)
+        return join_members(records, groups)
 
-    records = (Record(content, [number]) for number, content in enumerate(contents))
-    groups = list(grace_hash.group(records, 8000, RECORDS, f"file://{tmp_path}/bucket"))
-    assert sorted((content, sorted(members)) for content, members in groups) == sorted(expected.items())
-    assert max(sizes) <= 8000
+    sizes, records = [], numbered([prose(number % 700, 9).encode() for number in range(1500)])
+    groups = list(grace_hash.group(records, watched, 2000, f"file://{tmp_path}/bucket"))
+    assert members_of(groups) == [list(range(first, 1500, 700)) for first in range(700)]
+    assert max(batch.nbytes for batch in groups) <= 2000 and max(sizes) <= 4000
     assert any(path.name.count("-") >= 2 for path in tmp_path.iterdir())
 
 
 def test_one_content_fits_however_large_or_frequent(tmp_path):
-    records = [Record(b"x" * 5000, [number]) for number in range(100)] + [Record(b"y" * 5000, [100])]
-    groups = grace_hash.group(records, 10, RECORDS, f"file://{tmp_path}/bucket")
-    assert sorted(len(members) for _, members in groups) == [1, 100]
+    groups = grace_hash.group(numbered([b"x" * 5000] * 100 + [b"y" * 5000]), join_members, 10, f"file://{tmp_path}/b")
+    assert members_of(groups) == [list(range(100)), [100]]
 
 
 def test_equal_hashes_do_not_make_contents_equal(monkeypatch):
-    monkeypatch.setattr(grace_hash, "xxh3_64_intdigest", lambda content: 63)
-    records = [Record(b"the same start %d" % (number % 90), [number]) for number in range(180)]
-    assert [members for _, members in grace_hash.combine(records, 10**9)] == [[n, n + 90] for n in range(90)]
+    monkeypatch.setattr(grace_hash, "xxh3_64_intdigest", lambda content, seed: 360)
+    records = numbered([b"the same start %d" % (number % 90) for number in range(180)])
+    assert members_of(grace_hash.combine(records, join_members, 10**9)) == [[n, n + 90] for n in range(90)]
 
 
 @pytest.mark.parametrize("table_bytes", [1, 10**8])
@@ -54,7 +64,9 @@ def test_the_longest_and_then_the_first_copy_stays(spark, frame, table_bytes):
     expected += [(n, n, 1, True, digest(dict(rows)[n].replace(" ", ""))) for n in (2, 4, 9, 10)]
     expected += [(11, 11, 2, kept, digest("twice")) for kept in (True, False)]
     expected += [(n, None, 2, n is None, digest("noid")) for n in (None, 12)]
-    assert_rows(find_copies(frame("doc_id bigint, text string", rows), table_bytes=table_bytes), expected)
+    docs = frame("doc_id bigint, text string", rows)
+    assert_rows(find_copies(docs, table_bytes=table_bytes), expected)
+    assert_rows(drop_copies(docs, table_bytes=table_bytes), [(n, dict(rows)[n]) for n in (3, 8, 2, 4, 9, 10, 11, None)])
     assert not [name for name in storage.child_names(workspace.shared_root(spark)) if name.startswith("_staging")]
 
 
@@ -69,7 +81,7 @@ def test_dropping_keeps_all_columns_whatever_their_names(frame, no_documents):
     stays, shares_its_id = (1, "a b", False, 7, {"k": 1}, None), (1, "other", None, None, None, 2)
     docs = frame(schema, [stays, stays, (2, "A B", True, 8, None, 1), shares_its_id])
     kept = drop_copies(docs, F.lower("text"))
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 1
     assert_rows(kept, [stays, shares_its_id])
     assert_rows(drop_copies(no_documents), [])
 
