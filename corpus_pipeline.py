@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift import workspace
 from lakeshift.llm import bpe
-from lakeshift.llm.documents import take_rows, with_row_keys
+from lakeshift.llm.documents import with_row_keys
 from lakeshift.llm.exact_dedup import drop_copies
 from lakeshift.llm.language_id import drop_rejected, train_language_model
 from lakeshift.llm.queries import standard_mix, standard_vocabulary
@@ -35,11 +35,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the standard mix takes it: never, once or twice, and always whole.
+    """Return the documents in the order of the standard mix, which takes each never, once or twice, and whole.
 
     Null is a source like any other. Texts without words are never taken, and a repeated row counts once.
     """
-    return take_rows(docs, standard_mix(with_row_keys(docs)).whole_documents())
+    return standard_mix(with_row_keys(docs)).rows_of(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

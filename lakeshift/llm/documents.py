@@ -26,14 +26,19 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _row_key())
 
 
-def take_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each document, unchanged, as often as ``keys`` lists its row key in ``doc_id``.
+def join_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Replace the row key in the ``doc_id`` of ``keys`` by its whole document, as the struct ``row``.
 
-    Rows of ``docs`` with the same id and text are one document.
+    Rows of ``docs`` with the same id and text are one document. Texts are shuffled once, whatever the sizes.
     """
-    rows = docs.select(_row_key().alias("doc_id"), F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(keys.select("doc_id").hint("merge"), "doc_id").select("row.*")
+    # Joined on a struct whose fields differ in nullability, the documents would be shuffled a second time.
+    rows = docs.select(_flat(_row_key()).alias("doc_id"), F.struct("*").alias("row")).dropDuplicates(["doc_id"])
+    return rows.join(keys.withColumn("doc_id", _flat(F.col("doc_id"))).hint("merge"), "doc_id").drop("doc_id")
 
 
 def _row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
+def _flat(row_key: Column) -> Column:
+    return F.concat_ws(" ", row_key["text_hash"], row_key["id"].cast("string"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import workspace
-from lakeshift.llm.documents import word_count
+from lakeshift.llm.documents import join_rows, word_count
 from lakeshift.llm.source_schedule import laid_end_to_end, schedule, with_targets
 from lakeshift.operators.joins import null_safe_join
 from lakeshift.operators.lookup import Lookup
@@ -38,12 +38,24 @@ class Mix(NamedTuple):
         return null_safe_join(self.documents, taken, _DOCUMENT, "left").withColumn("taken", F.zeroifnull("taken"))
 
     def whole_documents(self) -> DataFrame:
-        """The mix for readers that cannot cut documents: ``doc_id``, ``epoch`` and first ``slot`` of each copy.
+        """The mix for readers that cannot cut documents: each copy's ``doc_id`` and ``epoch``, and where it starts.
 
         The one copy at which a source's target ends counts if at least half of it is taken.
         """
-        copies = self.pieces.groupBy(*_DOCUMENT, "epoch").agg(F.sum("tokens").alias("taken"), F.min("slot").alias("slot"))
-        return copies.where(2 * F.col("taken") >= F.col("size")).select("doc_id", "epoch", "slot")
+        totals = F.sum("tokens").alias("taken"), F.min(F.struct("slot", "slot_offset")).alias("first")
+        copies = self.pieces.groupBy(*_DOCUMENT, "epoch").agg(*totals)
+        return copies.where(2 * F.col("taken") >= F.col("size")).select("doc_id", "epoch", "first.*")
+
+    def rows_of(self, docs: DataFrame) -> DataFrame:
+        """The rows of the ``whole_documents``, if the mix was planned ``with_row_keys(docs)``.
+
+        Each partition is one stretch of the schedule, in order, so any run of rows holds the sources in proportion.
+        """
+        copies, seen = workspace.materialize_measured(self.whole_documents(), F.max("slot").alias("last"))
+        stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stretch = _quotient(F.col("slot") * stretches, F.lit((seen["last"] or 0) + 1)).cast("int")
+        dealt = join_rows(docs, copies).repartitionById(stretches, stretch)
+        return dealt.sortWithinPartitions("slot", "slot_offset").select("row.*")
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:

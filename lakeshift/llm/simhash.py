@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from lakeshift import workspace
 from lakeshift.llm import arrays
 from lakeshift.llm.components import connected_components, salt_of, with_group_minimum
-from lakeshift.llm.documents import take_rows, with_row_keys
+from lakeshift.llm.documents import join_rows, with_row_keys
 from lakeshift.llm.hamming import TILE_SIZE, near_links
 
 SHINGLE_WORDS = 3
@@ -75,7 +75,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The one document of each group with the smallest ``doc_id``, null first, with all its columns."""
     groups = find_near_copies(with_row_keys(docs), shingle_words, max_distance)
-    return take_rows(docs, groups.select(F.col("component_id").alias("doc_id")).distinct())
+    return join_rows(docs, groups.select(F.col("component_id").alias("doc_id")).distinct()).select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.llm import duckdb_sql, queries
+from lakeshift.llm.documents import with_row_keys
 from lakeshift.llm.mixing import measure, mix_sources
 from lakeshift.llm.source_schedule import repeating_weights, schedule, with_targets
 from lakeshift.session import session_settings
@@ -100,6 +101,14 @@ def test_null_empty_repeated_and_very_long_documents_are_measured(frame):
     assert_rows(mix.whole_documents().select("doc_id", "epoch"), [(None, 0), (None, 1), (3, 0)])
 
 
+def test_any_first_rows_of_a_mix_hold_the_sources_in_proportion(frame):
+    docs = frame("doc_id bigint, text string, source string", [(n, "two words", "ab"[n % 2]) for n in range(400)])
+    weights = frame(WEIGHTS, [("a", 3.0), ("b", 1.0)])
+    mix = mix_sources(measure(with_row_keys(docs)), weights, max_epochs=2, block_tokens=2)
+    sources = [row.source for row in mix.rows_of(docs).collect()]
+    assert len(sources) == 400 and all(abs(sources[:count].count("b") - count / 4) <= 3 for count in range(401))
+
+
 def test_an_empty_table_gives_an_empty_mix(no_documents):
     assert_rows(queries.standard_mix(no_documents).usage(), [])
 

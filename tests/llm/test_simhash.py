@@ -82,7 +82,9 @@ def test_texts_without_words_link_like_any_other(frame, no_documents):
 def test_one_document_of_each_group_stays(frame):
     text, other = prose(1, 3000), prose(2, 3000)
     rows = [(2, text, 9), (2, text, 9), (5, text.upper() + " added", 0), (3, other, None), (None, "no id", 1)]
-    assert_rows(drop_near_copies(frame("doc_id bigint, text string, component_id int", rows)), [rows[0], *rows[3:]])
+    kept = drop_near_copies(frame("doc_id bigint, text string, component_id int", rows))
+    assert_rows(kept.select("*"), [rows[0], *rows[3:]])
+    assert plan_of(kept).partition("LocalTableScan")[0].count("Exchange") == 1
 
 
 def test_groups_among_the_documents_equal_those_of_all_pairs(spark, data_dir):
