@@ -7,6 +7,7 @@ Part of the sample is kept back to calibrate two reasons for rejecting a text: n
 too few of its subwords were ever seen, as in a language that the model does not know.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -17,8 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift import workspace
 from lakeshift.llm import arrays
 from lakeshift.llm.documents import text_of
+from lakeshift.operators.lookup import Lookup
 from lakeshift.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -125,8 +128,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample_passages(docs: DataFrame, per_language: int, max_documents: int, seed: int) -> pa.Table:
     """Choose documents by id alone, so that no text is sorted or shuffled, and then cut passages from those."""
     labelled = docs.where(F.isnotnull("lang")).select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "lang", "text")
-    ranked = top_per_group(labelled.select("draw", "lang"), ["lang"], ["draw"], per_language, "rank")
-    chosen = ranked.orderBy("rank", "lang").limit(max_documents).groupBy("draw", "lang").agg(F.min("rank").alias("rank"))
+    chosen = _lowest_draws(labelled.drop("text"), per_language).orderBy("rank", "lang").limit(max_documents)
 
     def passage(length: int) -> Column:
         starts = F.greatest(F.length("text") - length + 1, F.lit(1))
@@ -141,6 +143,19 @@ def _sample_passages(docs: DataFrame, per_language: int, max_documents: int, see
     return passages.filter(pc.match_substring_regex(passages["passage"], r"\p{L}"))
 
 
+def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """Each language's lowest distinct draws, with their ``rank``.
+
+    Draws are uniform, so a language's number of them tells how low these must be. Only those below that bound, with
+    a wide margin, meet in the task that ranks them, however common the language is.
+    """
+    draws = workspace.materialize(draws.distinct())
+    counted = Lookup.of(draws.groupBy("lang").count(), ["lang"]).join(draws)
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    low = counted.where(expected_rank <= count + 10 * (math.sqrt(count) + 3)).drop("count")
+    return top_per_group(low, ["lang"], ["draw"], count, "rank")
+
+
 def _descend(passages: pa.Array, labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The embeddings and the output layer after one update per passage, with a rate that falls to zero."""
     random = np.random.default_rng(seed)
