@@ -36,6 +36,8 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``size`` bytes. A longer text is a slice of its own."""
     for start, stop in spans(unpack(texts)[1], size):
         yield texts[start:stop]
+    # Workers are reused, and Arrow would keep what the chunks needed through all later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -85,14 +85,14 @@ class ContextMixer:
         """
         repeats = repeats.astype(np.float32)
         stride = len(grams) // GRAMS_AT_A_TIME + 1
-        batches = [(grams[first::stride], np.tile(repeats[first::stride], 8)) for first in range(stride)]
+        batches = [(grams[first::stride], repeats[first::stride]) for first in range(stride)]
         for some, times in batches:
-            step = self._predict(some)
-            self._adapt_weights(step, times)
-            self._adapt_map(step, times)
+            step, per_bit = self._predict(some), np.tile(times, 8)
+            self._adapt_weights(step, per_bit)
+            self._adapt_map(step, per_bit)
         for some, times in batches:
             bits, _, slots = self._contexts(some)
-            np.add.at(self.counts.reshape(-1), (2 * slots + bits).reshape(-1), np.tile(times, len(ORDERS)))
+            np.add.at(self.counts.reshape(-1), (2 * slots + bits).reshape(-1), np.tile(times, 8 * len(ORDERS)))
 
     def _contexts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All first bits, then all second bits and so on; the partial byte before each; and its slot per order."""

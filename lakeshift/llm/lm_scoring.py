@@ -23,6 +23,7 @@ from lakeshift.llm.documents import text_of
 
 TABLE_BITS = 22
 
+_BYTES_AT_A_TIME = 1 << 17
 _STRIPE_VALUES = 2048
 _STRIPES_PER_BATCH = 128
 _STRIPES = "stripe int, values binary"
@@ -62,11 +63,13 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
 
     A null, empty or blank text is only its end mark, which counts as a byte. Repeated rows stay repeated.
     """
-    costs = CostCache(model)
+    # A worker keeps one copy of the model, whose size is fixed, and with it the costs that earlier tasks met.
+    shared = docs.sparkSession.sparkContext.broadcast(CostCache(model))
 
     def score(texts: pa.Array) -> pa.Array:
         texts = _as_read(texts)
-        bits = sum(arrays.sum_runs(costs.cost(history), lengths) for history, lengths in arrays.histories(texts))
+        histories = arrays.histories(texts, _BYTES_AT_A_TIME)
+        bits = sum(arrays.sum_runs(shared.value.cost(history), lengths) for history, lengths in histories)
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / pc.binary_length(texts).to_numpy())
 
     scored = docs.withColumn("score", arrays.map_texts(score, "score double, bits_per_byte double", "text"))
@@ -81,11 +84,13 @@ def _as_read(texts: pa.Array) -> pa.Array:
 
 def _as_stripes(parts: list[ArrayLike]) -> Iterator[pa.RecordBatch]:
     """Arrays laid end to end and cut into numbered stripes, so that many tasks can share the adding."""
-    padding = np.zeros(-sum(map(np.size, parts)) % _STRIPE_VALUES)
-    values = np.concatenate([*parts, padding], axis=None, dtype=np.float32).reshape(-1, _STRIPE_VALUES)
-    for first in range(0, len(values), _STRIPES_PER_BATCH):
-        some = values[first : first + _STRIPES_PER_BATCH]
-        yield _stripe_batch(first + np.arange(len(some)), some)
+    flat, step = [np.ravel(part) for part in parts], _STRIPES_PER_BATCH * _STRIPE_VALUES
+    flat.append(np.zeros(-sum(map(len, flat)) % _STRIPE_VALUES))
+    *starts, end = arrays.offsets_of(list(map(len, flat)))
+    for first in range(0, end, step):
+        pieces = [part[max(first - start, 0) : max(first + step - start, 0)] for part, start in zip(flat, starts)]
+        values = np.concatenate(pieces, dtype=np.float32).reshape(-1, _STRIPE_VALUES)
+        yield _stripe_batch(first // _STRIPE_VALUES + np.arange(len(values)), values)
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshift.llm import arrays, duckdb_sql, queries
 from lakeshift.llm.context_mixer import GRAM, ORDERS, ContextMixer
