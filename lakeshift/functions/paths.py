@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
-
 
 def forward_slashes(path: Column) -> Column:
     return F.translate(path, "\\", "/")
@@ -31,12 +29,6 @@ def relative_to(path: Column, folder: Column) -> Column:
     return F.substr(path, F.length(folder) + 2)
 
 
-def scanned_path(root: str) -> Column:
-    """In a scan of files below a qualified ``root``, the path of a row's file relative to that root."""
-    path = F.regexp_replace(percent_decode(F.col("_metadata.file_path")), _SCHEME_AND_HOST, "")
-    return relative_to(path, F.regexp_replace(F.lit(root), _SCHEME_AND_HOST, ""))
-
-
 def enclosing_folders(path: Column) -> Column:
     """Every beginning of a path that ends just before a ``/``: ``a/b/c`` gives ``a`` and ``a/b``."""
     segments = F.split(path, "/")

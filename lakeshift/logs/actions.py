@@ -1,7 +1,10 @@
 """Turn the JSON lines of commit logs into typed actions, and replay them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from lakeshift import workspace
 from lakeshift.functions.paths import percent_decode
@@ -25,6 +28,7 @@ _FIELDS = {
     "schema_string": ("metaData.schemaString", "string"),
     "partition_columns": ("metaData.partitionColumns", "array<string>"),
     "added_path": ("add.path", "string"),
+    "partition_values": ("add.partitionValues", "map<string, string>"),
     "size_bytes": ("add.size", "bigint"),
     "modified_ms": ("add.modificationTime", "bigint"),
     "stats": ("add.stats", "string"),
@@ -75,6 +79,19 @@ def partition_value(name: str) -> Column:
     return json_field("action", f'add.partitionValues["{name}"]', "string")
 
 
+def typed_partition_values(fields: Iterable[StructField]) -> dict[str, Column]:
+    """Each field's value among an add's ``partition_values``; null if it is absent, empty or not of that type."""
+    logged = F.col("partition_values")
+    return {field.name: F.nullif(logged[field.name], F.lit("")).try_cast(field.dataType) for field in fields}
+
+
+def data_file_path(table_folder: Column) -> Column:
+    """Where a ``file_path`` lies, as ``source``. It is relative to the table's folder, unless it is a full URI."""
+    path = F.col("file_path")
+    is_uri = path.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:/")
+    return F.when(is_uri, path).otherwise(F.concat_ws("/", table_folder, path)).alias("source")
+
+
 def logged_row_count() -> Column:
     """The number of rows that an add's ``stats`` claim for its file."""
     return F.try_variant_get(F.try_parse_json("stats"), "$.numRecords", "bigint")

@@ -12,7 +12,7 @@ from lakeshift.operators.lookup import Lookup
 
 ITEM = ["lake_id", "item_path"]
 
-_LOG_FILE = rf"\ATables/([^/]+)/{LOG_FOLDER}/([0-9]{{20}})\.json\z"
+_LOG_FILE = rf"(?s)\ATables/(.+)/{LOG_FOLDER}/([0-9]{{20}})\.json\z"
 
 
 def listed_files(listing: DataFrame, area: str) -> DataFrame:
@@ -41,18 +41,18 @@ def table_files(listing: DataFrame, tables: Lookup) -> DataFrame:
 
 
 def log_files(listing: DataFrame) -> DataFrame:
-    """The listed commit log files, each with its ``table_name`` and ``commit_version``."""
+    """The listed commit log files, each with its ``table_name``, ``commit_version`` and ``size_bytes``."""
     name, number = (F.regexp_extract("item_path", _LOG_FILE, group) for group in (1, 2))
     return (
         listing.where(~F.col("is_directory") & F.col("item_path").contains(LOG_FOLDER))
-        .select(*ITEM, name.alias("table_name"), number.try_cast("bigint").alias("commit_version"))
+        .select(*ITEM, "size_bytes", name.alias("table_name"), number.try_cast("bigint").alias("commit_version"))
         .where(F.col("commit_version").isNotNull())
     )
 
 
 def find_tables(listing: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The folders that have a commit log, and whether each kind of keyword filter would select them."""
-    versions = log_files(listing).select(*VERSION).distinct()
+    """The folders directly in ``Tables`` that have a commit log, and whether keyword filters would select them."""
+    versions = log_files(listing).where(~F.col("table_name").contains("/")).select(*VERSION).distinct()
     return versions.groupBy(*TABLE).agg(
         F.count("*").alias("log_files"),
         F.max("commit_version").alias("latest_version"),

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import workspace
 from lakeshift.functions.dates import epoch_ms
+from lakeshift.functions.names import quote
 from lakeshift.logs.actions import (
     FILE,
     LOG_ORDER,
@@ -20,6 +21,7 @@ from lakeshift.logs.actions import (
 )
 from lakeshift.operators.compare import differing_counts
 from lakeshift.operators.dedupe import row_of
+from lakeshift.operators.joins import null_safe_join
 from lakeshift.operators.lookup import Lookup
 from lakeshift.operators.ordering import top_per_group
 
@@ -50,6 +52,12 @@ def accepted(tables: DataFrame, version_name: str = "commit_version") -> Lookup:
     return Lookup.of(versions, TABLE)
 
 
+def with_refusals(tables: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Refuse the tables that have a ``reason`` too, and store the verdicts."""
+    refusal = F.coalesce("refusal", "reason").alias("refusal")
+    return workspace.materialize(tables.join(reasons, TABLE, "left").select(*VERSION, refusal))
+
+
 def read_current(lines: DataFrame, stored_rows: DataFrame, **partitions: str) -> Findings:
     """The stored rows of each sound table's live files.
 
@@ -63,9 +71,7 @@ def read_current(lines: DataFrame, stored_rows: DataFrame, **partitions: str) ->
 
 def preview_current(lines: DataFrame, stored_rows: DataFrame, count: int) -> Findings:
     """Any ``count`` current rows of each sound table, numbered by ``row_no``."""
-    # No file has to give more than that, so the others of its rows never reach the join.
-    candidates = top_per_group(stored_rows, FILE, ["file_path"], count, "row_no").drop("row_no")
-    current = read_current(lines, candidates)
+    current = read_current(lines, stored_rows)
     return Findings(top_per_group(current.rows, TABLE, ["file_path"], count, "row_no"), current.tables)
 
 
@@ -114,24 +120,33 @@ def read_at_time(lines: DataFrame, stored_rows: DataFrame, instant: datetime) ->
 def latest_row_changes(lines: DataFrame, stored_rows: DataFrame) -> Findings:
     """The rows of which each sound table's latest commit changed the number of copies.
 
-    Rows that only moved between files, as in a compaction, do not show.
+    Rows that only moved between files, as in a compaction, do not show. Only the files that the commit added or
+    removed are compared; the others are merely searched for more copies of the rows that differ.
     """
     actions = store_actions(lines)
     tables = current_versions(actions)
     is_earlier = F.col("commit_version") < F.col("latest_version")
-    files = (
+    files = workspace.materialize(
         accepted(tables, "latest_version")
         .join(actions)
         .groupBy(*FILE, "latest_version")
         .agg(
-            F.max_by("is_add", F.when(is_earlier, row_of(LOG_ORDER))).alias("copies_before"),
+            F.max_by("is_add", F.when(is_earlier, row_of(LOG_ORDER))).eqNullSafe(True).alias("copies_before"),
             F.max_by("is_add", row_of(LOG_ORDER)).alias("copies_after"),
         )
-        .where(F.col("copies_before") | F.col("copies_after"))
         .withColumnRenamed("latest_version", "commit_version")
     )
-    rows, values = Lookup.of(files, FILE).join(stored_rows), [*VERSION, *data_columns(stored_rows)]
-    return Findings(differing_counts(rows, values, "copies_before", "copies_after"), tables)
+
+    def rows_in(chosen: Column) -> DataFrame:
+        return Lookup.of_stored(files.where(chosen), FILE).join(stored_rows)
+
+    values, counts = [*VERSION, *data_columns(stored_rows)], ["copies_before", "copies_after"]
+    was_live, is_live = map(F.col, counts)
+    changes = Lookup.of(differing_counts(rows_in(was_live != is_live), values, *counts), values)
+    kept = changes.join(rows_in(was_live & is_live), "left_semi")
+    kept = kept.groupBy(*map(quote, values)).agg(F.count("*").alias("_kept"))
+    totals = {name: F.col(name) + F.zeroifnull("_kept") for name in counts}
+    return Findings(null_safe_join(changes.rows, kept, values, "left").withColumns(totals).drop("_kept"), tables)
 
 
 def data_columns(stored_rows: DataFrame) -> list[str]:
@@ -142,8 +157,7 @@ def _read_whole(tables: DataFrame, files: DataFrame, stored_rows: DataFrame) ->
     """Read the accepted tables from ``files``, but refuse a table that has lost any of them."""
     files = workspace.materialize(files.select(*FILE))
     lost = files.join(stored_rows.select(*FILE).distinct(), FILE, "left_anti")
-    damaged = lost.select(*TABLE, F.lit("data files are no longer stored").alias("loss")).distinct()
-    refusal = F.coalesce("refusal", "loss").alias("refusal")
-    verdicts = workspace.materialize(tables.join(damaged, TABLE, "left").select(*VERSION, refusal))
+    damaged = lost.select(*TABLE, F.lit("data files are no longer stored").alias("reason")).distinct()
+    verdicts = with_refusals(tables, damaged)
     whole = accepted(verdicts).join(files)
     return Findings(Lookup.of(whole, FILE).join(stored_rows), verdicts)

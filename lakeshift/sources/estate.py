@@ -6,19 +6,33 @@ However many lakes and tables there are, each frame is one distributed scan.
 import os
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift import storage, workspace
-from lakeshift.functions.paths import relative_to, scanned_path
-from lakeshift.logs.actions import VERSION
+from lakeshift.functions.paths import relative_to
+from lakeshift.logs.actions import (
+    FILE,
+    TABLE,
+    VERSION,
+    data_file_path,
+    live_files,
+    store_actions,
+    typed_partition_values,
+)
 from lakeshift.logs.listing import log_files
-from lakeshift.sources.file_tree import list_tree, with_lines
+from lakeshift.logs.snapshots import Findings, accepted, current_versions, with_refusals
+from lakeshift.sources.file_tree import list_tree
+from lakeshift.sources.parquet_files import read_rows, with_footers
+from lakeshift.sources.text_lines import with_lines
 
 
 class Estate:
-    """A folder of lakes. Each subfolder is one lake, and its name is the ``lake_id``."""
+    """A folder of lakes. Each subfolder is one lake, and its name is the ``lake_id``.
+
+    A table is any folder below a lake's ``Tables`` that has a commit log, so it may be named like ``dbo/orders``.
+    """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
         self.spark = spark
@@ -28,25 +42,50 @@ class Estate:
     def listing(self) -> DataFrame:
         """Every file and folder of every lake, listed once."""
         items = list_tree(self.spark, self.root).where(F.col("rel_path").contains("/"))
-        lake_id, item_path = _split_head(F.col("rel_path"))
+        lake_id = F.substring_index("rel_path", "/", 1)
+        item_path = relative_to(F.col("rel_path"), lake_id)
         return items.select(lake_id.alias("lake_id"), item_path.alias("item_path"), "*").drop("rel_path")
 
     def log_lines(self) -> DataFrame:
         """The lines of all commit logs. Tasks read the listed files, and the lines are stored once."""
-        source = F.concat_ws("/", F.lit(self.root), "lake_id", "item_path")
-        lines = with_lines(log_files(self.listing).select(*VERSION, source.alias("source"))).where(F.col("line") != "")
+        return self._log_lines
+
+    def current_rows(self, schema: StructType) -> Findings:
+        """The given columns of each table's current rows, with its ``commit_version``.
+
+        A table is read whole or not at all: it is refused if its log is unsound, or a live file is lost or damaged.
+        """
+        logs = current_versions(self._actions)
+        files = self._opened(accepted(logs).join(live_files(self._actions, "partition_values"), "left_semi"))
+        tables = with_refusals(logs, files.groupBy(*TABLE).agg(F.min("problem").alias("reason")))
+        return Findings(self._read(accepted(tables).join(files), VERSION, schema), tables)
+
+    def stored_rows(self, schema: StructType, superseded: bool = False) -> DataFrame:
+        """The given columns of each live file that is still stored, with its ``file_path``.
+
+        Jobs on earlier versions need the ``superseded`` files too. A damaged file fails the job.
+        """
+        actions = self._actions.where("is_add") if superseded else self._actions
+        files = self._opened(live_files(actions, "partition_values"))
+        return self._read(files.where(F.col("size_bytes").isNotNull()), FILE, schema)
+
+    @cached_property
+    def _log_lines(self) -> DataFrame:
+        source = F.concat_ws("/", F.lit(self.root), "lake_id", "item_path").alias("source")
+        lines = with_lines(log_files(self.listing).select(*VERSION, source, "size_bytes")).where(F.col("line") != "")
         return workspace.materialize(lines.select(*VERSION, "line_no", F.col("line").alias("action_json")))
 
-    def stored_rows(self, schema: StructType) -> DataFrame:
-        """The given columns of every table's Parquet files, live or not; null where a file lacks one."""
-        files = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        lake_id, item_path = _split_head(scanned_path(self.root))
-        table_name, file_path = _split_head(relative_to(item_path, F.lit("Tables")))
-        return files.parquet(f"{storage.escape_glob(self.root)}/*/Tables").select(
-            lake_id.alias("lake_id"), table_name.alias("table_name"), file_path.alias("file_path"), "*"
-        )
+    @cached_property
+    def _actions(self) -> DataFrame:
+        return store_actions(self._log_lines, "partition_values")
 
+    def _opened(self, files: DataFrame) -> DataFrame:
+        folder = F.concat_ws("/", F.lit(self.root), "lake_id", F.lit("Tables"), "table_name")
+        return with_footers(files.select(*FILE, "partition_values", data_file_path(folder)))
 
-def _split_head(path: Column) -> tuple[Column, Column]:
-    head = F.substring_index(path, "/", 1)
-    return head, relative_to(path, head)
+    def _read(self, files: DataFrame, labels: list[str], schema: StructType) -> DataFrame:
+        """Partition columns come from the log, and a column that neither log nor file has is null."""
+        keys = files.select(F.explode(F.map_keys("partition_values")).alias("name"))
+        partitioning = [schema[name] for (name,) in keys.where(F.col("name").isin(schema.names)).distinct().collect()]
+        constants = typed_partition_values(partitioning) | {name: F.col(name) for name in labels}
+        return read_rows(files, StructType([*files.select(labels).schema, *schema]), constants)

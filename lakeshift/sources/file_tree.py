@@ -6,15 +6,15 @@ copy needs those too, so these steps use the file system directly, each task for
 
 import codecs
 import hashlib
-import io
+import math
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 from lakeshift import storage, workspace
 from lakeshift.frames import local_frame
 from lakeshift.operators.joins import union_all
+from lakeshift.session import setting_in_bytes
 
 # A task descends into this many folders on its own, and hands the rest back to be shared out again.
 FOLDERS_PER_TASK = 2000
 
+PIECE = ["piece", "pieces"]
+
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_BYTES = 8 * 1024 * 1024
@@ -41,46 +44,57 @@ _ENTRY = pa.schema(
 )
 
 
-def list_tree(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+def list_tree(
+    spark: SparkSession, root: str, subfolder: str | None = None, folders: Iterable[str] = ("",)
+) -> DataFrame:
     """The ``rel_path``, ``is_directory``, ``size_bytes`` and UTC ``modified_at`` of all that lies in a folder.
 
-    With a ``subfolder``, only that folder of each directory directly in the root is listed.
+    The listing can be narrowed to some ``folders`` below the root, or to one ``subfolder`` of each directory that
+    lies directly in it.
     """
     root = storage.qualify(spark, root)
     if not storage.is_folder(root):
         raise FileNotFoundError(f"There is no folder at {root}")
-
-    def list_below(folders: DataFrame) -> DataFrame:
-        schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
-        return workspace.materialize(folders.mapInArrow(partial(_list, root, subfolder), schema))
-
-    passes = [list_below(local_frame(spark, [("",)], "rel_path string"))]
-    while not (pending := passes[-1].where("is_pending")).isEmpty():
-        passes.append(list_below(spread(pending.select("rel_path"), "rel_path")))
-    return union_all(passes).where(~F.col("is_pending")).drop("is_pending")
-
-
-def list_files(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+    schema, passes = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True), []
+    # The first pass ends as soon as it has found a few folders for every core.
+    waiting, enough = local_frame(spark, zip(folders), "rel_path string"), 4 * spark.sparkContext.defaultParallelism
+    while True:
+        entries = waiting.mapInArrow(partial(_list, root, subfolder, enough), schema)
+        listed, counts = workspace.materialize_measured(entries, F.count_if("is_pending").alias("pending"))
+        passes.append(listed)
+        if not counts["pending"]:
+            return union_all(passes).where(~F.col("is_pending")).drop("is_pending")
+        waiting, enough = spread(listed.where("is_pending").select("rel_path"), "rel_path"), math.inf
+
+
+def list_files(
+    spark: SparkSession, root: str, subfolder: str | None = None, folders: Iterable[str] = ("",)
+) -> DataFrame:
     """The files of ``list_tree``, each with its full path as ``source``."""
     root = storage.qualify(spark, root)
-    files = list_tree(spark, root, subfolder).where(~F.col("is_directory")).drop("is_directory")
+    files = list_tree(spark, root, subfolder, folders).where(~F.col("is_directory")).drop("is_directory")
     return files.withColumn("source", F.concat(F.lit(f"{root}/"), "rel_path"))
 
 
-def with_contents(files: DataFrame) -> DataFrame:
-    """Add the bytes of the file at each ``source`` as ``content``. Each file must fit in memory."""
-    return _with_per_file(files, "content binary", _read)
+def files_at(spark: SparkSession, path: str) -> DataFrame:
+    """The ``list_files`` of a folder, or the one file at the path, which has no ``rel_path``."""
+    path = storage.qualify(spark, path)
+    found = storage.info(path)
+    if not found.is_file:
+        return list_files(spark, path)
+    row = (None, found.size, found.mtime.replace(tzinfo=None), path)
+    return local_frame(spark, [row], "rel_path string, size_bytes bigint, modified_at timestamp_ntz, source string")
 
 
-def with_lines(files: DataFrame) -> DataFrame:
-    """One row per ``line`` of the UTF-8 file at each ``source``, with its ``line_no``. Files are streamed."""
-    return _with_per_file(files, "line_no bigint, line string", _read_lines)
+def with_contents(files: DataFrame) -> DataFrame:
+    """Add the bytes of the file at each ``source`` as ``content``. Each file must fit in memory."""
+    return with_per_file(files, "content binary", _read)
 
 
 def digest_tree(spark: SparkSession, root: str) -> DataFrame:
     """The ``rel_path``, ``size_bytes`` and ``sha256`` of every file in a folder, to verify a copy against."""
     files = list_files(spark, root).select("rel_path", "size_bytes", "source")
-    return _with_per_file(files, "sha256 string", _digest).drop("source")
+    return with_per_file(files, "sha256 string", _digest).drop("source")
 
 
 def copy_files(files: DataFrame, staging_parent: str, text_only: bool = False) -> DataFrame:
@@ -91,28 +105,52 @@ def copy_files(files: DataFrame, staging_parent: str, text_only: bool = False) -
     ``text_only``, a file that is not valid UTF-8 is left out, and its digest is null.
     """
     with workspace.staging_folder(staging_parent) as staging:
-        return workspace.materialize(_with_per_file(files, "sha256 string", partial(_copy, staging, text_only)))
+        return workspace.materialize(with_per_file(files, "sha256 string", partial(_copy, staging, text_only)))
 
 
-def spread(paths: DataFrame, path_column: str) -> DataFrame:
+def move_tree(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a new name: in one step where the store can, and otherwise file by file in tasks."""
+    if storage.renames_folders(source):
+        storage.move(source, target)
+        return
+    files = list_files(spark, source).select("source", F.concat(F.lit(f"{target}/"), "rel_path").alias("target"))
+    spread(files, "source").mapInArrow(_move, files.schema).write.format("noop").mode("append").save()
+
+
+def spread(paths: DataFrame, *path_columns: str) -> DataFrame:
     """Give every core a share of the paths. Left alone, Spark would merge such small rows into one task."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, path_column)
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, *path_columns)
+
 
+def in_pieces(files: DataFrame, splittable: Column | bool = True) -> DataFrame:
+    """One row for each ``piece`` of the ``pieces`` that a file's ``size_bytes`` call for, dealt out to tasks.
 
-def _with_per_file(files: DataFrame, added_columns: str, add: Callable[[Batches], Batches]) -> DataFrame:
+    As with Spark's own readers, a task gets about ``spark.sql.files.maxPartitionBytes``.
+    """
+    spark = files.sparkSession
+    piece_bytes = setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    pieces = F.greatest(F.when(F.lit(splittable), F.ceil(F.col("size_bytes") / piece_bytes)), F.lit(1))
+    count, total_bytes = files.agg(F.sum(pieces), F.sum("size_bytes")).first()
+    tasks = max(min(count or 1, spark.sparkContext.defaultParallelism), math.ceil((total_bytes or 0) / piece_bytes))
+    numbered = files.select("*", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), pieces.alias("pieces"))
+    return numbered.repartition(tasks)
+
+
+def with_per_file(files: DataFrame, added_columns: str, add: Callable[[Batches], Batches]) -> DataFrame:
+    """Let tasks share the files, and append columns to their rows."""
     return spread(files, "source").mapInArrow(add, StructType([*files.schema, *StructType.fromDDL(added_columns)]))
 
 
-def _list(root: str, subfolder: str | None, batches: Batches) -> Batches:
+def _list(root: str, subfolder: str | None, enough: float, batches: Batches) -> Batches:
     folders = deque(folder for batch in batches for folder in batch["rel_path"].to_pylist())
-    for entries in batched(_walk(root, subfolder, folders), _ROWS_PER_BATCH):
+    for entries in batched(_walk(root, subfolder, folders, enough), _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _walk(root: str, subfolder: str | None, folders: deque[str]) -> Iterator[dict]:
-    """List the given folders and, within the budget, those below. Folders left over come back as pending."""
+def _walk(root: str, subfolder: str | None, folders: deque[str], enough: float) -> Iterator[dict]:
+    """List the folders and those below, until the budget is spent or ``enough`` wait. Those come back as pending."""
     budget = len(folders) + FOLDERS_PER_TASK
-    while folders and budget:
+    while budget and 0 < len(folders) < enough:
         folder, budget = folders.popleft(), budget - 1
         for child in storage.children(f"{root}/{folder}"):
             path = f"{folder}/{child.base_name}" if folder else child.base_name
@@ -136,19 +174,6 @@ def _read(batches: Batches) -> Batches:
                 start, contents, held = end, [], 0
 
 
-def _read_lines(batches: Batches) -> Batches:
-    for batch in batches:
-        for lines in batched(_numbered_lines(batch["source"].to_pylist()), _ROWS_PER_BATCH):
-            files, numbers, texts = map(pa.array, zip(*lines))
-            yield batch.take(files).append_column("line_no", numbers).append_column("line", texts)
-
-
-def _numbered_lines(sources: list[str]) -> Iterator[tuple[int, int, str]]:
-    for position, source in enumerate(sources):
-        with io.TextIOWrapper(storage.open_input(source), "utf-8", errors="replace") as text:
-            yield from ((position, number, line.rstrip("\n")) for number, line in enumerate(text, 1))
-
-
 def _digest(batches: Batches) -> Batches:
     for batch in batches:
         digests = []
@@ -158,6 +183,15 @@ def _digest(batches: Batches) -> Batches:
         yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
 
+def _move(batches: Batches) -> Batches:
+    for batch in batches:
+        for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+            # A repeated task finds some of its files moved already.
+            if storage.exists(source) or not storage.exists(target):
+                storage.move(source, target)
+        yield batch
+
+
 def _copy(staging: str, text_only: bool, batches: Batches) -> Batches:
     for batch in batches:
         digests = []

@@ -1,38 +1,34 @@
 """Read one existing log-based (Delta) table from storage, without a connector.
 
-Only plain tables are accepted: a full JSON log from version 0, reader protocol 1, and a ``column=value``
-folder per partition. Such a table is never written to.
+Only plain tables are accepted: a full JSON log from version 0, and reader protocol 1. The log alone says which
+files are read and which partition each belongs to. Such a table is never written to.
 """
 
 import json
 import os
 import re
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift import storage
 from lakeshift.errors import TableNotFoundError, UnknownVersionError, UnreadableLogError, VersionUnavailableError
-from lakeshift.frames import local_frame
-from lakeshift.functions.names import column
-from lakeshift.functions.paths import scanned_path
 from lakeshift.logs.actions import (
     LOG_FOLDER,
     TABLE,
+    data_file_path,
     last_metadata,
     live_files,
     parse_actions,
     store_actions,
+    typed_partition_values,
     validate_logs,
 )
 from lakeshift.logs.history import commit_history
 from lakeshift.operators.ordering import limit_rows
-
-# Up to this many live files are handed to the scan by name, so that superseded ones are never opened.
-# A larger table is scanned whole and matched against its live files by a join.
-MAX_NAMED_FILES = 100_000
+from lakeshift.sources.parquet_files import read_rows, with_footers
 
 _LOG_FILE_NAME = re.compile(r"[0-9]{20}\.json")
 _IDS_PER_TASK = 2**33
@@ -72,53 +68,46 @@ class LoggedTable:
         """One row per version, or only the ``newest`` few."""
         return limit_rows(commit_history(self.log_lines()).drop(*TABLE), newest, [F.desc("commit_version")])
 
-    def read(self, version: int | None = None, row_limit: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one, with the schema logged for it."""
+    def read(
+        self,
+        version: int | None = None,
+        row_limit: int | None = None,
+        columns: Sequence[str] = (),
+        partitions: Column | None = None,
+    ) -> DataFrame:
+        """The rows of a version, by default the current one, with the schema logged for it.
+
+        To read less, name the ``columns``, or choose ``partitions`` by a condition on the partition columns. A
+        filter on the result does not reach the files. If a needed file is lost or damaged, nothing is returned.
+        """
+        actions = self._sound_actions(version)
+        metadata = self._metadata(actions)
+        schema = StructType.fromJson(json.loads(metadata.schema_string))
+        values = typed_partition_values(field for field in schema if field.name in (metadata.partition_columns or []))
+        files = live_files(actions, "partition_values").select(data_file_path(F.lit(self.path)), "partition_values")
+        if partitions is not None:
+            typed = files.select(F.struct("*").alias("_file"), *[value.alias(name) for name, value in values.items()])
+            files = typed.where(partitions).select("_file.*")
+        files = with_footers(files)
+        if unsound := files.where(F.col("problem").isNotNull()).first():
+            raise VersionUnavailableError(f"{self.path} cannot be read: {unsound.problem} ({unsound.source})")
+        wanted = StructType([schema[name] for name in columns]) if columns else schema
+        return limit_rows(read_rows(files, wanted, values), row_limit)
+
+    def _sound_actions(self, version: int | None) -> DataFrame:
         lines = self.log_lines()
         if version is not None:
             lines = lines.where(F.col("commit_version") <= version)
-        actions = store_actions(lines, "is_metadata", *_METADATA)
+        actions = store_actions(lines, "is_metadata", "partition_values", *_METADATA)
         verdict = validate_logs(actions).first()
         if verdict is None or version not in (None, verdict.last_version):
             raise UnknownVersionError(f"{self.path} has no version {version or 0}")
         if verdict.refusal:
             raise UnreadableLogError(f"{self.path} cannot be read: {verdict.refusal}")
-        metadata, files = self._metadata(actions), live_files(actions).select("file_path")
-        folders_with_values = F.regexp_count("file_path", F.lit("=[^/]*/"))
-        if not files.where(folders_with_values < len(metadata.partition_columns or [])).isEmpty():
-            raise UnreadableLogError(f"{self.path} cannot be read: its files do not lie in partition folders")
-        schema = StructType.fromJson(json.loads(metadata.schema_string))
-        rows = self._read_files(files, schema)
-        return limit_rows(rows.select([column(name) for name in schema.names]), row_limit)
+        return actions
 
     def _metadata(self, actions: DataFrame) -> Row:
         metadata = last_metadata(actions, *_METADATA).first()
         if metadata is None or metadata.schema_string is None:
             raise UnreadableLogError(f"{self.path} cannot be read: its log holds no schema")
         return metadata
-
-    def _read_files(self, files: DataFrame, schema: StructType) -> DataFrame:
-        names = [row.file_path for row in files.take(MAX_NAMED_FILES + 1)]
-        if not names:
-            return local_frame(self.spark, [], schema)
-        if len(names) > MAX_NAMED_FILES:
-            return self._read_by_join(files, schema)
-        try:
-            paths = [storage.escape_glob(f"{self.path}/{name}") for name in names]
-            return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise self._unavailable() from error
-
-    def _read_by_join(self, files: DataFrame, schema: StructType) -> DataFrame:
-        folder, file = storage.escape_glob(self.path), scanned_path(self.path).alias("_file")
-        live = files.toDF("_file")
-        stored = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(file)
-        if not live.join(stored, "_file", "left_anti").isEmpty():
-            raise self._unavailable()
-        scan = self.spark.read.load(folder, "parquet", schema, pathGlobFilter="*.parquet")
-        return scan.select("*", file).join(live, "_file", "left_semi")
-
-    def _unavailable(self) -> VersionUnavailableError:
-        return VersionUnavailableError(f"Data files of this version were vacuumed or lost from {self.path}")
