@@ -1,19 +1,25 @@
 """Strict parsing of JSON objects, with one parse per row however many fields are read."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.operators.columns import computed_once
 
-_END = "end of text"
+# No text can spell this out, so where it is the second item of a list, it is also the last.
+_END = uuid.uuid4().hex
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a column for ``json_field``. It is null unless the text is exactly one JSON object.
 
     Spark's parsers stop after the first value. Parsing the text as the head of a list whose last item is
-    known exposes whatever trails it. An object that repeats a key is ambiguous, and is refused too.
+    known exposes whatever trails it.
+
+    Of a repeated key, the last value counts. Spark offers that only for a whole session, so it is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_object = text.startswith("{") | text.rlike(r"\A\s+\{")
     listed = F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END
