@@ -1,7 +1,8 @@
 """Some of a table's data files: a version, one load, or the part that a rewrite replaces."""
 
+import re
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -20,6 +21,8 @@ LOAD_COLUMN = "_load"
 LOAD_PREFIX = f"{LOAD_COLUMN}="
 # How a partition folder spells null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What such a folder spells as %XX: characters with a meaning in paths, and a start that would hide it.
+_NOT_IN_FOLDER_NAMES = re.compile(r"""\A[._]|[\x00-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 # What a scan can tell about where a row lies, each with its field in Spark's file metadata.
 _FILE_DETAILS = {
@@ -39,6 +42,15 @@ def load_of(relative_path: Column) -> Column:
     return F.substring_index(relative_path, "/", 1)
 
 
+def partition_folders(values: Iterable[tuple[str, str | None]]) -> list[str]:
+    """The ``column=value`` folders from which Spark reads these names and texts back."""
+
+    def escaped(text: str) -> str:
+        return _NOT_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", text)
+
+    return [f"{escaped(name)}={escaped(value) if value else NULL_PARTITION}" for name, value in values]
+
+
 @dataclass(frozen=True)
 class FileSet:
     """The files at some ``paths`` below ``folder``, without the ``superseded`` ones.
@@ -109,7 +121,7 @@ class FileSet:
 
     def _scan(self, schema: StructType) -> DataFrame:
         """The rows at the paths or, if no column is asked for, one row per file."""
-        paths = [storage.escape_glob(f"{self.folder}/{path}") for path in self.paths]
+        paths = [storage.escape_glob(f"{self.folder}/{path}") for path, count in self.paths.items() if count]
         if not schema.names:
             return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         with_load = StructType([*schema, StructField(LOAD_COLUMN, StringType())])
@@ -137,7 +149,8 @@ class Load(NamedTuple):
         checked.write.partitionBy(*partition_by).parquet(load)
 
         schema = StructType([StructField(field.name, field.dataType) for field in rows.schema]).toNullable()
-        count = _listed_files(rows.sparkSession.read.load(storage.escape_glob(load), "binaryFile", recursiveFileLookup=True))
+        listing = rows.sparkSession.read.load(storage.escape_glob(load), "binaryFile", recursiveFileLookup=True)
+        count = _listed_files(listing)
         paths = {load.rpartition("/")[2]: count} if count else {}
         return cls(FileSet(rows.sparkSession, folder, schema, partition_by, paths), written.get["rows"])
 

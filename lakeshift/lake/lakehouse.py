@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshift import storage
 from lakeshift.frames import local_frame
+from lakeshift.functions.paths import percent_decode
 from lakeshift.functions.text import contains_any, starts_with_any
 from lakeshift.lake.table import Clock, LakeTable, utc_now
 from lakeshift.sources.logged_table import LoggedTable
@@ -30,6 +31,11 @@ def table_name_of(folder: str) -> str:
     return re.sub(f"%{_ESCAPE}", lambda match: unquote(match[0]), folder)
 
 
+def table_name_in(folder: Column) -> Column:
+    """``table_name_of`` for a column of folder names."""
+    return percent_decode(F.regexp_replace(folder, f"%(?!{_ESCAPE})", "%25"))
+
+
 def name_filter(names: Sequence[str] = (), contains: Sequence[str] = (), starts_with: Sequence[str] = ()) -> Column:
     """Select tables by exact name or by case-sensitive keywords. Without any, all are selected."""
     if not (names or contains or starts_with):

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshift import storage
 from lakeshift.errors import ConcurrentWriteError, TableNotFoundError, UnknownVersionError, UnreadableLogError
 
-_RECORD_NAME = re.compile(r"[0-9]{20}\.json")
-_RECORD_SCHEMA = """
+LEDGER_FOLDER = "ledger"
+RECORD_SCHEMA = """
     version bigint, committed_ms bigint, operation string, mode string, partition_by array<string>,
     loads map<string, bigint>, superseded array<string>, added_rows bigint, rewritten_rows bigint,
     progress map<string, bigint>, metrics map<string, bigint>
 """
 
+_RECORD_NAME = re.compile(r"[0-9]{20}\.json")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -60,7 +62,7 @@ class Commit:
 class Ledger:
     def __init__(self, table_path: str) -> None:
         self.table_path = table_path
-        self.folder = f"{table_path}/ledger"
+        self.folder = f"{table_path}/{LEDGER_FOLDER}"
         self.data_folder = f"{table_path}/data"
 
     def versions(self) -> list[int]:
@@ -105,4 +107,4 @@ class Ledger:
         """All records, one row per version."""
         if not self.versions():
             raise TableNotFoundError(f"There is no table at {self.table_path}")
-        return spark.read.json(storage.escape_glob(self.folder), _RECORD_SCHEMA, mode="FAILFAST")
+        return spark.read.json(storage.escape_glob(self.folder), RECORD_SCHEMA, mode="FAILFAST")

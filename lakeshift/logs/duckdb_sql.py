@@ -278,3 +278,16 @@ IMPORT_REPORT = f"""{REPLAYED_LOG},
     FROM verdicts LEFT JOIN lost USING ({_TABLE}) LEFT JOIN counted USING ({_TABLE})
     LEFT JOIN last_metadata USING ({_TABLE})
 """
+
+_PARTITION_VALUES = ", ".join(
+    f"""IF(list_contains(last_metadata.partition_columns, '{name}'),
+           try_cast(nullif(line ->> '$.add.partitionValues.{name}', '') AS {data_type}), NULL) AS {name.lower()}"""
+    for name, data_type in [("Year", "INT"), ("Month", "TINYINT"), ("Desk", "VARCHAR")]
+)
+IMPORTED_ROWS = f"""{REPLAYED_LOG},
+    whole AS (FROM sound ANTI JOIN (FROM live ANTI JOIN stored USING ({_FILE})) USING ({_TABLE}))
+    SELECT lake_id, 'local_' || table_name AS target_name,
+           coalesce(array_to_string(last_metadata.partition_columns, ','), '') AS partition_columns,
+           {_PARTITION_VALUES}, {DEAL_TEXTS}
+    FROM lake_rows JOIN live USING ({_FILE}) JOIN whole USING ({_TABLE}) LEFT JOIN last_metadata USING ({_TABLE})
+"""

@@ -5,17 +5,28 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift import workspace
 from lakeshift.deals.model import DEAL_COLUMNS, LANDED_NAMES
 from lakeshift.functions.dates import from_epoch_ms
+from lakeshift.lake.bulk_scan import current_files
 from lakeshift.lake.compaction import TARGET_FILE_BYTES
 from lakeshift.lake.vacuum import DEFAULT_RETENTION
 from lakeshift.logs import audit, history, listing, schemas, snapshots, storage_use
-from lakeshift.logs.actions import TABLE, VERSION, live_files, logged_row_count, parse_actions, validate_logs
+from lakeshift.logs.actions import (
+    TABLE,
+    VERSION,
+    live_files,
+    logged_row_count,
+    parse_actions,
+    typed_partition_values,
+    validate_logs,
+)
 from lakeshift.operators.column_stats import estimate_unique, sketch_text_columns
 from lakeshift.plans.import_tables import import_tables
 from lakeshift.sources.parquet import read_dataset, read_datasets
+from lakeshift.sources.parquet_files import read_rows
 
 logger = logging.getLogger(__name__)
 
@@ -152,7 +163,28 @@ def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_logged_tables(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
     """Copy every table that can be read whole into new lakes, as ``local_<name>``, and report on each."""
     inputs = read_datasets(spark, data_dir, "lake_log", "lake_listing", "lake_rows")
-    return import_tables(*inputs, target_root or workspace.output_folder(spark, "imported-lakes"), "local_")
+    report = import_tables(*inputs, target_root or workspace.output_folder(spark, "imported-lakes"), "local_")
+    return _reported(snapshots.Findings(report.drop("reason"), report.withColumnRenamed("reason", "refusal")))
+
+
+def imported_rows(
+    spark: SparkSession, data_dir: str, partitions: str = "Year int, Month tinyint, Desk string"
+) -> DataFrame:
+    """Import all sound tables with their partitioning, and read the copies back in one scan.
+
+    Each row comes with its values for the ``partitions``, which are null where a copy has no such partition column.
+    """
+    root, partitioning = workspace.output_folder(spark, "imported-lakes"), StructType.fromDDL(partitions)
+    import_logged_tables(spark, data_dir, root)
+    files, source = current_files(spark, root), read_dataset(spark, data_dir, "lake_rows")
+    labels = {
+        "lake_id": F.col("lake_id").cast(source.schema["lake_id"].dataType),
+        "target_name": F.col("table_name"),
+        "partition_columns": F.concat_ws(",", "partition_by"),
+        **{name.lower(): value for name, value in typed_partition_values(partitioning).items()},
+    }
+    schema = StructType([*files.withColumns(labels).select(*labels).schema, *source.select(DEAL_COLUMNS).schema])
+    return read_rows(files, schema, labels)
 
 
 def _reported(findings: snapshots.Findings) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Bring a whole estate of log-based tables into new lakes.
+"""Bring a whole estate of log-based tables into new lakes, each partitioned as its source is.
 
-The number of Spark jobs does not depend on the number of tables: one partitioned write stages the rows
-of all of them, and tasks then commit the tables side by side.
+The number of Spark jobs does not depend on the number of tables. One write stages the rows of all their
+partitions, tasks move the partitions into place, and tasks then commit the tables side by side.
 """
 
 from collections.abc import Iterator
@@ -10,10 +10,11 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakeshift import storage, workspace
 from lakeshift.functions.dates import epoch_ms
-from lakeshift.lake.file_set import LOAD_PREFIX
+from lakeshift.lake.file_set import LOAD_PREFIX, partition_folders
 from lakeshift.lake.lakehouse import folder_name
 from lakeshift.lake.ledger import Commit, Ledger
 from lakeshift.lake.table import utc_now
@@ -23,84 +24,137 @@ from lakeshift.operators.lookup import Lookup
 from lakeshift.session import session_settings
 from lakeshift.sources.file_tree import spread
 
+# The types that a log may give a partition column. Any other counts as text.
+_PARTITION_TYPE = (
+    r"\A(string|binary|boolean|byte|short|integer|long|float|double|date|timestamp|timestamp_ntz"
+    r"|decimal\([0-9]{1,2}, ?[0-9]{1,2}\))\z"
+)
+_TARGET = [*TABLE, "target_name", "partition_fields"]
+
 
 def import_tables(
     lines: DataFrame, listing: DataFrame, stored_rows: DataFrame, target_root: str, name_prefix: str = ""
 ) -> DataFrame:
     """Copy the current rows of each table to the lake ``<target_root>/<lake_id>``, as its next version.
 
-    A table is ``refused`` if its log is unsound, and ``incomplete`` if a live file is not stored; nothing
-    is written for either. Copies are unpartitioned, and the report keeps the source's partition columns.
+    A copy has its source's partition columns, with their logged types. A partition value that is absent, empty or
+    not of that type is null. A table is ``refused`` if its log is unsound, and ``incomplete`` if a live file is not
+    stored; nothing is written for either, and the report gives the ``reason``.
     """
     spark = lines.sparkSession
     target_root = storage.qualify(spark, target_root)
-    actions = store_actions(lines, "is_metadata", "partition_columns")
-    files = live_files(actions).select(*FILE)
-    tables = workspace.materialize(_verdicts(actions, with_storage(files, listing), name_prefix))
-    sound = tables.where(F.col("status") == "copied").select(*TABLE, "target_name", _table_id())
-    wanted_files = Lookup.of_stored(sound.drop("target_name"), TABLE).join(files)
-    rows = Lookup.of(wanted_files, FILE).join(stored_rows).drop(*FILE)
+    storage.make_folder(target_root)
+    actions = store_actions(lines, "is_metadata", "schema_string", "partition_columns", "partition_values")
+    files = workspace.materialize(live_files(actions, "partition_values").drop("added_version"))
+    tables, seen = workspace.materialize_measured(
+        _verdicts(actions, with_storage(files, listing), name_prefix),
+        F.array_distinct(F.flatten(F.collect_set(F.array_distinct("partition_fields.type")))).alias("types"),
+    )
+    sound = tables.where(F.col("status") == "copied").select(*_TARGET)
+    placed = Lookup.of_stored(sound, TABLE).join(files).withColumn("values", _partition_texts(seen["types"]))
+    placed = workspace.materialize(placed.withColumn("_place", F.sha2(F.to_json(F.struct(*TABLE, "values")), 224)))
+    rows = Lookup.of_stored(placed.select(*FILE, "_place"), FILE).join(stored_rows).drop(*FILE)
 
     with workspace.staging_folder(target_root) as staging:
-        # Each table costs a file however few rows it has, so even a small import should use every core.
+        # Each partition costs a file however few rows it has, so even a small import should use every core.
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            rows.hint("rebalance", "_table_id").write.partitionBy("_table_id").parquet(staging)
-        schema_json = rows.drop("_table_id").schema.toNullable().json()
-        commit = partial(_commit_tables, staging, target_root, schema_json, epoch_ms(utc_now()))
-        committed = spread(sound, "_table_id").mapInArrow(commit, "_table_id string, num_rows bigint")
-        counts = workspace.materialize(committed)
-
-    return (
-        tables.select("*", _table_id())
-        .join(counts, "_table_id", "left")
-        .select(*TABLE, "target_name", "source_version", "status", "num_rows", "partition_columns")
+            rows.hint("rebalance", "_place").write.partitionBy("_place").parquet(staging)
+        load = LOAD_PREFIX + staging.rpartition("-")[2]
+        partitions = spread(placed.select(*_TARGET, "values", "_place"), "_place").distinct()
+        counted = StructType([*sound.select(TABLE).schema, *StructType.fromDDL("num_files bigint, num_rows bigint")])
+        moved = partitions.mapInArrow(partial(_move_partitions, staging, target_root, load), counted)
+        totals = [F.sum(name).alias(name) for name in ("num_files", "num_rows")]
+        loads = workspace.materialize(sound.join(moved.groupBy(*TABLE).agg(*totals), TABLE, "left").fillna(0))
+        commit = partial(_commit_tables, target_root, load, rows.drop("_place").schema, epoch_ms(utc_now()))
+        spread(loads, *TABLE).mapInArrow(commit, "tables bigint").write.format("noop").mode("append").save()
+
+    partition_columns = F.when(F.col("status") == "copied", F.concat_ws(",", "partition_fields.name"))
+    return tables.join(loads.select(*TABLE, "num_rows"), TABLE, "left").select(
+        *TABLE,
+        *("target_name", "source_version", "status", "num_rows"),
+        partition_columns.alias("partition_columns"),
+        "reason",
     )
 
 
-def _table_id() -> Column:
-    """A name for the table that is safe as a folder."""
-    return F.sha2(F.concat_ws("/", *TABLE), 224).alias("_table_id")
-
-
 def _verdicts(actions: DataFrame, files: DataFrame, name_prefix: str) -> DataFrame:
     storage_state = files.groupBy(*TABLE).agg(F.bool_and("is_stored").alias("is_stored"))
     status = F.when(F.col("refusal").isNotNull(), "refused").when(~F.col("is_stored"), "incomplete").otherwise("copied")
     return (
         validate_logs(actions)
         .join(storage_state, TABLE, "left")
-        .join(last_metadata(actions, "partition_columns"), TABLE, "left")
+        .join(last_metadata(actions, "schema_string", "partition_columns"), TABLE, "left")
         .select(
             *TABLE,
             F.concat(F.lit(name_prefix), "table_name").alias("target_name"),
             F.col("last_version").alias("source_version"),
             status.alias("status"),
-            F.when(status == "copied", F.concat_ws(",", "partition_columns")).alias("partition_columns"),
+            F.coalesce("refusal", F.when(~F.col("is_stored"), "data files are no longer stored")).alias("reason"),
+            _partition_fields().alias("partition_fields"),
         )
     )
 
 
+def _partition_fields() -> Column:
+    """The ``name`` and ``type`` of each partition column, in order."""
+    fields = F.from_json("schema_string", "fields array<struct<name string, type string>>")["fields"]
+
+    def typed(name: Column) -> Column:
+        logged = F.get(F.filter(fields, lambda field: field["name"] == name), 0)["type"]
+        usable = F.when(logged.rlike(_PARTITION_TYPE), logged).otherwise("string")
+        return F.struct(name.alias("name"), usable.alias("type"))
+
+    return F.transform(F.array_distinct(F.array_compact(F.coalesce("partition_columns", F.array()))), typed)
+
+
+def _partition_texts(types: list[str]) -> Column:
+    """A file's value for each partition field, spelled as Spark spells a value of that type."""
+
+    def spelled(field: Column) -> Column:
+        logged = F.nullif(F.try_element_at("partition_values", field["name"]), F.lit(""))
+        casts = [F.when(field["type"] == name, logged.try_cast(name).cast("string")) for name in {"string", *types}]
+        return F.coalesce(*casts)
+
+    return F.transform("partition_fields", spelled)
+
+
+def _ledger(target_root: str, table: dict) -> Ledger:
+    return Ledger(f"{target_root}/{table['lake_id']}/Tables/{folder_name(table['target_name'])}")
+
+
+def _move_partitions(
+    staging: str, target_root: str, load: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Move whatever is still staged, and count what the target then holds. Safe to repeat after a lost task."""
+    for batch in batches:
+        files, rows = [], []
+        for partition in batch.to_pylist():
+            names = [field["name"] for field in partition["partition_fields"]]
+            folders = partition_folders(zip(names, partition["values"]))
+            source = f"{staging}/_place={partition['_place']}"
+            target = "/".join([_ledger(target_root, partition).data_folder, load, *folders])
+            for name in storage.parquet_files(source):
+                storage.move(f"{source}/{name}", f"{target}/{name}")
+            counts = [storage.parquet_row_count(f"{target}/{name}") for name in storage.parquet_files(target)]
+            files.append(len(counts))
+            rows.append(sum(counts))
+        counted = batch.select(TABLE).append_column("num_files", pa.array(files, pa.int64()))
+        yield counted.append_column("num_rows", pa.array(rows, pa.int64()))
+
+
 def _commit_tables(
-    staging: str, target_root: str, schema_json: str, now_ms: int, batches: Iterator[pa.RecordBatch]
+    target_root: str, load: str, stored: StructType, now_ms: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Move each table's staged files into it and record the version. Safe to repeat after a lost task."""
-    load = LOAD_PREFIX + staging.rpartition("-")[2]
+    """Record each table's new version, unless an earlier attempt at the task has."""
     for batch in batches:
-        counts = []
         for table in batch.to_pylist():
-            ledger = Ledger(f"{target_root}/{table['lake_id']}/Tables/{folder_name(table['target_name'])}")
-            staged = f"{staging}/_table_id={table['_table_id']}"
-            num_files, num_rows = _move_load(staged, f"{ledger.data_folder}/{load}")
+            partitioning = StructType([StructField.fromJson(field) for field in table["partition_fields"]])
+            taken = {name.lower() for name in partitioning.names}
+            schema = StructType([*(field for field in stored if field.name.lower() not in taken), *partitioning])
+            ledger = _ledger(target_root, table)
             base = ledger.latest()
-            if base is None or base.paths != [load]:
-                contents = Commit(0, now_ms, "IMPORT", "Overwrite", schema_json, [], [load], num_files, num_rows)
-                ledger.add(contents.following(base))
-            counts.append(num_rows)
-        yield pa.record_batch({"_table_id": batch["_table_id"], "num_rows": pa.array(counts, pa.int64())})
-
-
-def _move_load(source: str, target: str) -> tuple[int, int]:
-    """Move whatever is still staged, and count the files and rows that the target then holds."""
-    for name in storage.parquet_files(source):
-        storage.move(f"{source}/{name}", f"{target}/{name}")
-    counts = [storage.parquet_row_count(f"{target}/{name}") for name in storage.parquet_files(target)]
-    return len(counts), sum(counts)
+            if base is None or load not in base.loads:
+                contents = schema.toNullable().json(), partitioning.names, {load: table["num_files"]}
+                commit = Commit(0, now_ms, "IMPORT", "Overwrite", *contents, added_rows=table["num_rows"])
+                ledger.add(commit.following(base))
+        yield pa.record_batch({"tables": [batch.num_rows]})

@@ -3,21 +3,19 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from lakeshift import errors, workspace
+from lakeshift import errors
 from lakeshift.deals.model import DEAL_COLUMNS
-from lakeshift.functions.dates import epoch_ms
 from lakeshift.lake.lakehouse import Lake, TableFolder
 from lakeshift.logs import duckdb_sql, queries, snapshots
 from lakeshift.logs.actions import parse_actions
+from lakeshift.plans import import_tables
 from lakeshift.plans.copy_tables import copy_tables
 from lakeshift.plans.maintenance import maintain_tables
 from lakeshift.session import session_settings
-from lakeshift.sources import logged_table
 from lakeshift.sources.estate import Estate
 from lakeshift.sources.logged_table import LoggedTable
 from lakeshift.sources.parquet import read_datasets
@@ -30,6 +28,7 @@ from tests.helpers import (
     run_duckdb,
     write_tree,
 )
+from tests.logged_tables import add, commit_info, metadata, remove, write_table
 
 REPORTS = {
     queries.lake_log_validation: duckdb_sql.LOG_VERDICTS,
@@ -54,30 +53,11 @@ REPORTS = {
     queries.lake_file_statistics: duckdb_sql.MISSING_STATISTICS,
     queries.lake_file_audit: duckdb_sql.FILE_PROBLEMS,
     queries.import_logged_tables: duckdb_sql.IMPORT_REPORT,
+    queries.imported_rows: duckdb_sql.IMPORTED_ROWS,
 }
 LINES = "lake_id bigint, table_name string, commit_version bigint, line_no int, action_json string"
 ROWS = "lake_id bigint, " + ", ".join(f"{name} string" for name in ["table_name", "file_path", *DEAL_COLUMNS])
 
-
-def add(path: str, size: int | None = 10, day: int = 1, **stats: object) -> dict:
-    modified = epoch_ms(datetime(2024, 1, day))
-    return {"add": {"path": path, "size": size, "modificationTime": modified, "stats": json.dumps(stats)}}
-
-
-def remove(path: str, month: int | None = 1) -> dict:
-    return {"remove": {"path": path, "deletionTimestamp": month and epoch_ms(datetime(2024, month, 28))}}
-
-
-def commit_info(month: int, operation: str = "WRITE") -> dict:
-    return {"commitInfo": {"timestamp": epoch_ms(datetime(2024, month, 1)), "operation": operation}}
-
-
-def metadata(*fields: tuple[str, object], partitions: list[str] | None = None) -> dict:
-    described = [{"name": name, "type": kind, "nullable": True, "metadata": {}} for name, kind in fields]
-    schema = json.dumps({"type": "struct", "fields": described})
-    return {"metaData": {"schemaString": schema, "partitionColumns": partitions}}
-
-
 # Logs by table and version, with corruptions that are made up for the test.
 ODD_LOGS = {
     "readded": {
@@ -152,11 +132,17 @@ def test_only_one_whole_json_object_is_a_valid_line(frame):
     valid = ["{}", ' {"unknown": [1]} ', '{"add": 5}', '{"add": {"size": "many"}}', '{"a": 1e999}']
     # Corrupted lines, made up for the test.
     invalid = ["", "null", "5", '"text"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a":{}']
+    invalid += ['{"add":{"path":"a"}},"end of text"', '{},"end of text"]', '{},"end of text"] and more']
     lines = frame(LINES, [(1, "t", 0, number, text) for number, text in enumerate(valid + invalid)])
     verdicts = parse_actions(lines).select("line_no", "is_valid")
     assert_rows(verdicts, enumerate([True] * len(valid) + [False] * len(invalid)))
 
 
+def test_a_repeated_key_does_not_break_a_line(frame):
+    lines = frame(LINES, [(1, "t", 0, 1, '{"add": {"path": "a", "size": 1, "size": 2, "tags": {"k": "1", "k": "2"}}}')])
+    assert_rows(parse_actions(lines).select("is_valid", "file_path", "size_bytes"), [(True, "a", 2)])
+
+
 def test_skipping_lines_before_parsing_misses_no_spelling(frame):
     lines = frame(LINES, [(1, "t", 0, 1, r'{"\u0061dd": {"path": "a"}}'), (1, "t", 0, 2, '{"txn": {}}')])
     assert_rows(parse_actions(lines, "add").select("file_path"), [("a",)])
@@ -178,8 +164,17 @@ def test_every_table_that_is_left_out_is_reported(spark, odd_estate):
 
 
 def test_an_import_task_that_runs_twice_commits_once(spark, odd_estate, tmp_path, monkeypatch):
-    store = workspace.materialize
-    monkeypatch.setattr(workspace, "materialize", lambda rows: [store(rows), store(rows)][-1])
+    def twice(task):
+        def run(*arguments):
+            *settings, batches = arguments
+            batches = list(batches)
+            list(task(*settings, batches))
+            return task(*settings, batches)
+
+        return run
+
+    for name in ("_move_partitions", "_commit_tables"):
+        monkeypatch.setattr(import_tables, name, twice(getattr(import_tables, name)))
     report = queries.import_logged_tables(spark, odd_estate, str(tmp_path))
     assert_matches_sql(report, odd_estate, duckdb_sql.IMPORT_REPORT)
     assert Lake(spark, tmp_path / "1").table("local_readded").version == 0
@@ -200,23 +195,17 @@ def test_importing_again_replaces_the_copies(spark, odd_estate, tmp_path):
 def logged(spark, tmp_path) -> LoggedTable:
     """A partitioned table on storage, whose second version replaces one of its two files."""
     folder = tmp_path / "lakes [1]" / "north" / "Tables" / "deals (50%)"
+    paths = ["Month=1/a b", "Month=__HIVE_DEFAULT_PARTITION__/c", "Month=2/d", "Month=2/uncommitted"]
     versions = [
         [metadata(("Month", "byte"), ("Lead investors", "string"), partitions=["Month"]), commit_info(1)],
-        [add("Month=1/a%20b.parquet"), add("Month=__HIVE_DEFAULT_PARTITION__/c.parquet"), commit_info(2)],
-        [remove("Month=1/a%20b.parquet"), add("Month=2/d.parquet"), commit_info(3, "MERGE")],
+        [add("Month=1/a%20b.parquet", values={"Month": "1"}), add(f"{paths[1]}.parquet"), commit_info(2)],
+        [remove("Month=1/a%20b.parquet"), add("Month=2/d.parquet", values={"Month": "2"}), commit_info(3, "MERGE")],
     ]
-    for version, actions in enumerate(versions):
-        text = "".join(json.dumps(action) + "\n" for action in actions)
-        write_tree(folder, {f"_delta_log/{version:020d}.json": text.encode()})
-    for path in ["Month=1/a b", "Month=__HIVE_DEFAULT_PARTITION__/c", "Month=2/d", "Month=2/uncommitted"]:
-        (folder / path).parent.mkdir(exist_ok=True)
-        pq.write_table(pa.table({"Lead investors": [Path(path).name]}), folder / f"{path}.parquet")
-    return LoggedTable(spark, folder)
-
-
-@pytest.mark.parametrize("max_named_files", [100, 1])
-def test_a_logged_table_is_read_through_its_log(logged, monkeypatch, max_named_files):
-    monkeypatch.setattr(logged_table, "MAX_NAMED_FILES", max_named_files)
+    files = {f"{path}.parquet": {"Lead investors": [Path(path).name]} for path in paths}
+    return LoggedTable(spark, write_table(folder, versions, files))
+
+
+def test_a_logged_table_is_read_through_its_log(logged):
     assert logged.read().dtypes == [("Month", "tinyint"), ("Lead investors", "string")]
     assert_rows(logged.read(), [(None, "c"), (2, "d")])
     assert_rows(logged.read(1), [(1, "a b"), (None, "c")])
@@ -239,7 +228,7 @@ def test_a_logged_table_refuses_what_it_cannot_read_whole(logged):
     with pytest.raises(errors.UnknownVersionError):
         logged.read(3)
     write_tree(logged.log_folder, {f"{3:020d}.json": json.dumps(add("x7/e.parquet")).encode()})
-    with pytest.raises(errors.UnreadableLogError, match="partition folders"):
+    with pytest.raises(errors.VersionUnavailableError, match="no longer stored.*x7/e.parquet"):
         logged.read()
     write_tree(logged.log_folder, {f"{5:020d}.json": b"{}"})
     with pytest.raises(errors.UnreadableLogError, match="missing"):
