@@ -1,12 +1,14 @@
 """Load dirty input into a typed table, and keep what cannot be read in a quarantine table."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeshift import workspace
 from lakeshift.functions.names import column
 from lakeshift.functions.text import strip
 from lakeshift.lake.table import LakeTable
@@ -14,17 +16,38 @@ from lakeshift.operators.columns import computed_once
 from lakeshift.operators.joins import union_all
 from lakeshift.sources.csv_files import parse_lines, read_lines
 
+_IS_SOUND = "_is_sound"
+
 
 class Checked(NamedTuple):
-    """Every input row is in exactly one of the two."""
+    """Rows that are either ``loaded`` or ``rejected``, and the columns that only one of the two kinds keeps."""
+
+    rows: DataFrame
+    is_sound: Column
+    only_loaded: Sequence[str]
+    only_rejected: Sequence[str]
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.rows.where(self.is_sound).drop(_IS_SOUND, *self.only_rejected)
 
-    loaded: DataFrame
-    rejected: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where(~self.is_sound).drop(_IS_SOUND, *self.only_loaded)
+
+    @contextmanager
+    def parsed_once(self) -> Iterator[Self]:
+        """The same rows, read from the shared folder for the length of a block. Sound ones shed their raw text."""
+        shed = {name: F.when(~self.is_sound, column(name)) for name in self.only_rejected}
+        with workspace.staging_folder(workspace.shared_root(self.rows.sparkSession)) as staging:
+            stored = workspace.materialize(self.rows.withColumns({_IS_SOUND: self.is_sound, **shed}), staging)
+            yield self._replace(rows=stored, is_sound=F.col(_IS_SOUND))
 
     def store(self, table: LakeTable, quarantine: LakeTable) -> None:
         """Replace both tables. The quarantine goes first, so no load ever shows without its rejects."""
-        quarantine.overwrite(self.rejected)
-        table.overwrite(self.loaded)
+        with self.parsed_once() as checked:
+            quarantine.overwrite(checked.rejected)
+            table.overwrite(checked.loaded)
 
 
 class Conversion(NamedTuple):
@@ -36,11 +59,7 @@ class Conversion(NamedTuple):
 
 def check_csv(lines: DataFrame, schema: StructType) -> Checked:
     """Sound lines as typed rows, and the others unchanged with their ``problem``. Both keep their file."""
-    parsed, is_sound = parse_lines(lines, schema), F.col("problem").isNull()
-    return Checked(
-        parsed.where(is_sound).drop("raw_line", "problem"),
-        parsed.where(~is_sound).select(*lines.columns, "problem"),
-    )
+    return Checked(parse_lines(lines, schema), F.col("problem").isNull(), schema.names, ["raw_line", "problem"])
 
 
 def ingest_csv(source: str, schema: StructType, table: LakeTable, quarantine: LakeTable) -> None:
@@ -74,5 +93,4 @@ def check_types(rows: DataFrame, conversions: Mapping[str, Conversion], missing_
         failures.append(F.when(~text.isin(list(missing_texts)) & column(conversion.name).isNull(), source))
     converted = computed_once(computed_once(rows, stripped), typed)
     checked = converted.withColumn("bad_columns", F.concat_ws(",", *failures)).drop(*stripped)
-    is_sound = F.col("bad_columns") == ""
-    return Checked(checked.where(is_sound).drop("bad_columns", *conversions), checked.where(~is_sound))
+    return Checked(checked, F.col("bad_columns") == "", [], ["bad_columns", *conversions])

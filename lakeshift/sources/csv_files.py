@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lakeshift import storage
-from lakeshift.functions.paths import percent_decode
 from lakeshift.operators.columns import computed_once, convert_from_text, convert_to_text
+from lakeshift.sources.file_tree import files_at
+from lakeshift.sources.text_lines import with_lines
+
+LINES_SCHEMA = "source_file string, raw_line string"
 
 # One field: quoted, with inner quotes doubled, or else running up to the next comma.
 _FIELD = r'"(?:[^"]++|"")*+"|(?:[^",][^,]*+)?+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
-_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# What Spark's writers leave beside their output: checksums, and the files of jobs that have not finished.
+_CHECKSUM_FILE = r"/\.[^/]+\.crc\z"
+_UNFINISHED_FILE = r"(\A|/)_temporary/"
+
 _LOSSLESS_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -27,15 +33,26 @@ _LOSSLESS_OPTIONS = {
 }
 
 
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file at a path, or all files in a folder whatever their names, apart from checksums."""
+    return files_at(spark, path).where(~F.col("source").rlike(_CHECKSUM_FILE))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``source_file`` and ``raw_line`` of every line in a file or folder. Large files are split."""
-    return _located(spark.read.options(**_LINE_OPTIONS).text(storage.escape_glob(path)))
+    """The ``lines_of`` a file or folder. Files below a ``_temporary`` folder are ``skipped``."""
+    files, is_unfinished = landed_files(spark, path), F.col("rel_path").rlike(_UNFINISHED_FILE).eqNullSafe(True)
+    return lines_of(files.where(~is_unfinished)).unionByName(skipped(files.where(is_unfinished)))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_piece: int = 1000) -> DataFrame:
-    """Like ``read_lines``, for the files that keep landing in a folder."""
-    reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=files_per_piece)
-    return _located(reader.text(storage.escape_glob(folder)))
+def lines_of(files: DataFrame) -> DataFrame:
+    """The ``source_file`` and ``raw_line`` of every line in the files. Large files are split."""
+    lines = with_lines(files.select("source", "size_bytes"))
+    return lines.select(F.col("source").alias("source_file"), F.col("line").alias("raw_line"))
+
+
+def skipped(files: DataFrame) -> DataFrame:
+    """One null line for each file that is not read, so that it shows among the rejected lines."""
+    return files.select(F.col("source").alias("source_file"), F.lit(None).cast("string").alias("raw_line"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -45,11 +62,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Spark's CSV reader is not strict enough for this: it closes an unclosed quote and pads numbers.
     """
     line, header = F.col("raw_line"), ",".join(schema.names)
-    records = lines.where((F.trim(line) != "") & ~line.isin(header, "\ufeff" + header))
+    records = lines.where(line.isNull() | (F.trim(line) != "") & ~line.isin(header, "\ufeff" + header))
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     split = computed_once(records, {"_fields": F.when(line.rlike(_WELL_QUOTED), fields)})
 
-    problem = F.when(F.col("_fields").isNull(), "bad quoting")
+    problem = F.when(line.isNull(), "file skipped").when(F.col("_fields").isNull(), "bad quoting")
     problem = problem.when(F.size("_fields") != len(schema), "wrong number of fields")
     values = []
     for position, field in enumerate(schema):
@@ -82,14 +99,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return convert_from_text(reader.csv(storage.escape_glob(path), texts), schema)
 
 
-def _located(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    return text.select(
-        percent_decode(F.col("_metadata.file_path")).alias("source_file"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line"),
-    )
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -1,3 +1,4 @@
+import gzip
 import uuid
 from datetime import datetime
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.functions.paths import file_name
-from lakeshift.plans.checked_load import ingest_csv
-from lakeshift.sources.csv_files import read_csv, write_csv
-from tests.helpers import assert_rows, files_in, write_tree
+from lakeshift.plans.checked_load import check_csv, ingest_csv
+from lakeshift.session import session_settings
+from lakeshift.sources.csv_files import read_csv, read_lines, write_csv
+from tests.helpers import assert_rows, files_in, plan_of, write_tree
 
 SOUND_LINES = {
     "a,1": ("a", 1),
@@ -49,6 +51,31 @@ def test_every_line_is_loaded_rejected_or_blank(spark, lake, tmp_path):
     assert_rows(quarantine.read().withColumns(named), [("two.csv", *line) for line in BAD_LINES.items()])
 
 
+def test_no_file_is_passed_over_in_silence(lake, tmp_path):
+    files = {"_2.csv": b"a,2", ".3": b"a,3", "_old/4.csv": b"a,4", "5.csv.gz": gzip.compress(b"a,5\n"), "_SUCCESS": b""}
+    folder = write_tree(tmp_path / "_in", files | {"._2.csv.crc": b"crc", "_temporary/0/6.csv": b"a,6"})
+    table, quarantine = lake.table("t"), lake.table("rejects")
+    ingest_csv(folder, StructType.fromDDL("name string, count int"), table, quarantine)
+    assert_rows(table.read().select("count"), zip([2, 3, 4, 5]))
+    assert_rows(quarantine.read(), [(f"file://{folder}/_temporary/0/6.csv", None, "file skipped")])
+
+
+def test_a_first_data_line_keeps_its_byte_order_mark(spark, tmp_path):
+    # The line without a count is made up for the test.
+    folder = write_tree(tmp_path, {"sound.csv": "\ufeffa,1".encode(), "bad.csv": "\ufeffb".encode()})
+    with check_csv(read_lines(spark, folder), StructType.fromDDL("name string, count int")).parsed_once() as checked:
+        assert_rows(checked.loaded.select("name", "count"), [("\ufeffa", 1)])
+        assert_rows(checked.rejected.select("raw_line"), [("\ufeffb",)])
+        assert "regexp" not in plan_of(checked.loaded) + plan_of(checked.rejected)
+
+
+@pytest.mark.parametrize("piece_bytes", ["1", "4", "1k"])
+def test_each_line_is_read_once_wherever_a_file_is_split(spark, tmp_path, piece_bytes):
+    file = write_tree(tmp_path, {"a": "a\n\n\né🌱 is long\r\nb\nend".encode()}) + "/a"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
+        assert_rows(read_lines(spark, file).select("raw_line"), zip(["a", "", "", "é🌱 is long", "b", "end"]))
+
+
 TEXT = st.none() | st.text('",\\\n\r\t #\ufeff\0a🌱', max_size=4)
 
 
