@@ -9,6 +9,7 @@ from lakeshift.frames import local_frame
 from lakeshift.lake.lakehouse import TableFolder, folder_name
 from lakeshift.plans.per_table import attempt, refuse_clashes, side_by_side
 from lakeshift.sources.csv_files import write_csv
+from lakeshift.sources.file_tree import move_tree
 
 _COPY_REPORT = "table_name string, target_name string, status string, num_rows bigint, error string"
 _EXPORT_REPORT = "table_name string, folder string, status string, error string"
@@ -57,8 +58,8 @@ def export_tables(
         with workspace.staging_folder(destination) as staging:
             _WRITERS[file_format](lake.source(name).read(), staging)
             if storage.exists(folder):
-                storage.move(folder, workspace.new_folder(f"{destination}/_replaced", f"{folder_name(name)}-"))
-            storage.move(staging, folder)
+                move_tree(lake.spark, folder, workspace.new_folder(f"{destination}/_replaced", f"{folder_name(name)}-"))
+            move_tree(lake.spark, staging, folder)
         return folder
 
     def export_and_report(name: str) -> tuple:

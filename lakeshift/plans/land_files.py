@@ -1,15 +1,17 @@
 """Move raw files into a lake's files area and out of it, keeping every relative path and byte."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import storage
-from lakeshift.frames import local_frame
 from lakeshift.functions.paths import relative_to
+from lakeshift.functions.text import starts_with_any
 from lakeshift.lake.lakehouse import Lake
 from lakeshift.lake.table import LakeTable
 from lakeshift.lake.upsert import upsert
-from lakeshift.sources.file_tree import copy_files, list_files
+from lakeshift.sources.file_tree import copy_files, files_at, list_files
 
 
 def landed_files(lake: Lake) -> LakeTable:
@@ -25,7 +27,7 @@ def land_files(lake: Lake, source: str, lake_path: str) -> DataFrame:
     to run again, and then reports as if it had never stopped.
     """
     source, lake_path = storage.qualify(lake.spark, source), _files_path(lake_path)
-    files = _source_files(lake.spark, source)
+    files = files_at(lake.spark, source)
     target_path = F.concat_ws("/", F.lit(lake_path), "rel_path")
     if storage.is_folder(source):
         storage.make_folder(lake.path(lake_path))
@@ -43,18 +45,20 @@ def land_files(lake: Lake, source: str, lake_path: str) -> DataFrame:
     return compared.select(*landed.columns, outcome.alias("outcome"))
 
 
-def land_repositories(lake: Lake, checkouts: str, lake_path: str, folder: str | None = None) -> DataFrame:
-    """Land one ``folder``, or the whole work tree, of each repository that is checked out in ``checkouts``.
+def land_repositories(
+    lake: Lake, checkouts: str, lake_path: str, folder: str | None = None, without: Sequence[str] = ()
+) -> DataFrame:
+    """Land one ``folder``, or the whole tree, of each repository that is checked out in ``checkouts``.
 
     Files go to ``<lake_path>/<repository>/<path below the folder>``. Their ``status`` is ``loaded``, or
-    ``rejected`` if they are not UTF-8 text; those are not landed.
+    ``rejected`` if they are not UTF-8 text; those are not landed. ``without`` names subfolders to leave out,
+    such as ``.git``.
     """
     folder = storage.relative_path(folder or "")
     repository = F.substring_index("rel_path", "/", 1)
     inner_path = relative_to(F.col("rel_path"), F.concat_ws("/", repository, F.lit(folder or None)))
     files = list_files(lake.spark, checkouts, folder).where(F.col("rel_path").contains("/"))
-    if not folder:
-        files = files.where(~inner_path.startswith(".git/"))
+    files = files.where(~starts_with_any(inner_path, [f"{storage.relative_path(name)}/" for name in without]))
     target_path = F.concat_ws("/", F.lit(_files_path(lake_path)), repository, inner_path)
     landed = _land(lake, files.withColumns({"repository": repository, "target_path": target_path}), text_only=True)
     status = F.when(F.col("sha256").isNull(), "rejected").otherwise("loaded")
@@ -71,7 +75,7 @@ def export_files(lake: Lake, lake_path: str, destination: str, where: Column | N
         raise ValueError("An export must be written outside the lake")
     lake_path = storage.relative_path(lake_path)
     export_path = F.coalesce("rel_path", F.lit(lake_path.rpartition("/")[2]))
-    files = _source_files(lake.spark, lake.path(lake_path)).withColumns(
+    files = files_at(lake.spark, lake.path(lake_path)).withColumns(
         {
             "path": F.concat_ws("/", F.lit(lake_path or None), "rel_path"),
             "export_path": export_path,
@@ -90,14 +94,5 @@ def _files_path(lake_path: str) -> str:
     return path
 
 
-def _source_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of a folder, or the one file at ``source``, which has no ``rel_path``."""
-    found = storage.info(source)
-    if not found.is_file:
-        return list_files(spark, source)
-    row = (None, found.size, found.mtime.replace(tzinfo=None), source)
-    return local_frame(spark, [row], "rel_path string, size_bytes bigint, modified_at timestamp_ntz, source string")
-
-
 def _land(lake: Lake, files: DataFrame, text_only: bool = False) -> DataFrame:
     return copy_files(files.withColumn("target", F.concat(F.lit(f"{lake.root}/"), "target_path")), lake.root, text_only)

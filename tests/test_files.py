@@ -3,6 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshift import storage
 from lakeshift.plans.copy_tables import copy_tables, export_tables
 from lakeshift.plans.land_files import export_files, land_files, land_repositories, landed_files
 from lakeshift.sources import file_tree
@@ -81,9 +82,11 @@ def test_one_folder_of_each_repository_lands_as_text(lake, tmp_path):
     assert files_in(lake.root) == {"Files/repos/one/sub/.notes": "\ufeffé\r\n".encode(), "Files/repos/one/empty": b""}
 
 
-def test_without_a_folder_the_whole_work_tree_lands(lake, tmp_path):
-    land_repositories(lake, write_tree(tmp_path / "in", REPOSITORIES), "Files")
-    assert set(files_in(lake.path("Files"))) == {"one/data/sub/.notes", "one/data/empty", "one/data_old/a", "two/data"}
+@pytest.mark.parametrize(("without", "of_git"), [([], {"one/.git/HEAD"}), ([".git"], set())])
+def test_without_a_folder_the_whole_tree_lands(lake, tmp_path, without, of_git):
+    land_repositories(lake, write_tree(tmp_path / "in", REPOSITORIES), "Files", without=without)
+    work_tree = {"one/data/sub/.notes", "one/data/empty", "one/data_old/a", "two/data"}
+    assert set(files_in(lake.path("Files"))) == work_tree | of_git
 
 
 def test_files_that_pass_the_filter_are_exported(lake, tmp_path):
@@ -109,7 +112,9 @@ def test_copies_do_not_depend_on_their_source(lake, frame):
     assert files_in(source.tables_path) == before
 
 
-def test_an_export_replaces_the_earlier_one_and_keeps_it_aside(spark, lake, frame, tmp_path):
+@pytest.mark.parametrize("renames_folders", [True, False], ids=["by renaming", "file by file in tasks"])
+def test_an_export_replaces_the_earlier_one_and_keeps_it(spark, lake, frame, tmp_path, monkeypatch, renames_folders):
+    monkeypatch.setattr(storage, "renames_folders", lambda uri: renames_folders)
     for name in ("B", "a", "b"):
         lake.table(name).create(frame("v int", [(1,)]))
     from_b = F.col("table_path") >= "Tables/b"
