@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeshift import workspace
 from lakeshift.catalog.relations import FULL_NAME
-from lakeshift.operators.joins import null_safe_join
+from lakeshift.operators.lookup import Lookup
 
 # A quoted or bracketed name after FROM or JOIN.
 _READ_NAME = r'(?i)\b(?:from|join)\p{IsWhite_Space}+("[^"]+"|`[^`]+`|\[[^\]]+\])'
@@ -24,7 +24,8 @@ def direct_reads(relations: DataFrame) -> DataFrame:
         F.col("view_definition").isNotNull().alias("source_is_view"),
     )
     return (
-        null_safe_join(mentions.select(*FULL_NAME, F.col("relation_id").alias("view_id")), sources, FULL_NAME)
+        Lookup.of_stored(sources, FULL_NAME)
+        .join(mentions.select(*FULL_NAME, F.col("relation_id").alias("view_id")))
         .where(F.col("view_id") != F.col("source_id"))
         .select(*_PAIR, F.lit(1).alias("distance"), "source_is_view")
         .distinct()
@@ -40,8 +41,8 @@ def view_lineage(relations: DataFrame) -> DataFrame:
     known, reach = workspace.materialize(direct_reads(relations)), 1
     while not (frontier := known.where((F.col("distance") == reach) & F.col("source_is_view"))).isEmpty():
         further = (
-            frontier.select("view_id", F.col("source_id").alias("via"))
-            .join(known.withColumnRenamed("view_id", "via"), "via")
+            Lookup.of_stored(known.withColumnRenamed("view_id", "via"), ["via"])
+            .join(frontier.select("view_id", F.col("source_id").alias("via")))
             .where(F.col("view_id") != F.col("source_id"))
             .groupBy(*_PAIR, "source_is_view")
             .agg((F.min("distance") + reach).alias("distance"))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift import workspace
 from lakeshift.functions.names import column
 from lakeshift.functions.text import any_of
 from lakeshift.logs.actions import FILE, live_files, parse_actions
@@ -13,7 +14,7 @@ from lakeshift.logs.listing import with_storage
 from lakeshift.logs.snapshots import data_columns
 from lakeshift.operators.column_stats import column_bounds
 from lakeshift.operators.json_objects import json_field, with_json_object
-from lakeshift.operators.lookup import Lookup
+from lakeshift.operators.lookup import Lookup, broadcast_size
 
 
 def missing_statistics(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:
@@ -40,10 +41,13 @@ def audit_live_files(
         )
         for position, name in enumerate(logged_names)
     }
-    measured = stored_rows.groupBy(*FILE).agg(
+    live, sizes = workspace.materialize_measured(
+        live_files(parse_actions(lines), "size_bytes", "stats"), broadcast_size(*FILE).alias("names")
+    )
+    live_rows = Lookup.of_size(live.select(*FILE), FILE, sizes["names"]).join(stored_rows, "left_semi")
+    measured = live_rows.groupBy(*FILE).agg(
         F.count("*").alias("num_rows"), *[measure.alias(name) for name, measure in measures.items()]
     )
-    live = live_files(parse_actions(lines), "size_bytes", "stats")
     files = with_json_object(with_storage(live.join(measured, FILE, "left"), listing), "logged", F.col("stats"))
 
     logged = partial(json_field, "logged")

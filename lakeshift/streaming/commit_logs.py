@@ -6,12 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.functions.dates import from_epoch_ms
 from lakeshift.lake.table import Batch, LakeTable
-from lakeshift.lake.upsert import upsert
+from lakeshift.lake.upsert import rows_with_keys, upsert
 from lakeshift.logs.actions import FILE, LOG_ORDER, TABLE, parse_actions
 from lakeshift.session import session_settings
 from lakeshift.streaming.pieces import for_each_piece
 
 _ACTIVITY = ["lake_id", "commit_day", "operation"]
+# State that only ever grows belongs on disk, and a piece should store only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def follow_logs(
@@ -28,13 +35,12 @@ def follow_logs(
             actions = parse_actions(piece).select(*FILE, *LOG_ORDER, "is_add", "size_bytes")
             upsert(files, actions, FILE, LOG_ORDER, batch)
         if not status.has_applied(batch):
-            totals = files.read().groupBy(*TABLE).agg(
+            totals = rows_with_keys(files, piece, TABLE).groupBy(*TABLE).agg(
                 F.max("commit_version").alias("latest_version"),
                 F.count_if("is_add").alias("live_files"),
                 F.zeroifnull(F.sum(F.when(F.col("is_add"), F.col("size_bytes")))).alias("live_bytes"),
             )
-            changed = totals.join(piece.select(*TABLE).distinct(), TABLE, "left_semi")
-            upsert(status, changed, TABLE, ["latest_version"], batch)
+            upsert(status, totals, TABLE, ["latest_version"], batch)
 
     return for_each_piece(lines, write, checkpoint, interval)
 
@@ -82,5 +88,5 @@ def count_commit_activity(
 
     spark = lines.sparkSession
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **_STATE_ON_DISK}):
         return for_each_piece(counts, write, checkpoint, interval, output_mode="update")

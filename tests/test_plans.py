@@ -2,10 +2,19 @@
 
 import re
 
+import pytest
+
 from lakeshift.catalog.queries import catalog_table_sizes
 from lakeshift.deals.queries import first_deal_reports
-from lakeshift.logs.queries import lake_list_files, lake_log_validation
-from tests.helpers import plan_of
+from lakeshift.lake.upsert import rows_with_keys
+from lakeshift.logs.queries import (
+    lake_file_audit,
+    lake_list_files,
+    lake_log_validation,
+    lake_row_changes,
+    lake_table_previews,
+)
+from tests.helpers import assert_rows, plan_of
 
 
 def test_filters_and_projections_reach_a_lake_scan(lake, frame):
@@ -29,3 +38,17 @@ def test_a_log_line_is_parsed_once_and_only_for_the_fields_in_use(spark, data_di
 def test_copies_are_reduced_before_their_only_shuffle(spark, data_dir):
     above, below = plan_of(first_deal_reports(spark, data_dir)).split("Exchange")
     assert "partial_min_by" in below and "Window" not in above
+
+
+@pytest.mark.parametrize("report", [lake_table_previews, lake_row_changes, lake_file_audit])
+def test_stored_rows_are_narrowed_to_the_wanted_files_before_any_shuffle(spark, data_dir, report):
+    above_the_scan = plan_of(report(spark, data_dir)).partition("lake_rows.parquet")[0]
+    assert re.search(r"BroadcastHashJoin .*file_path", above_the_scan.rpartition("Exchange")[2])
+
+
+def test_wanted_keys_reach_the_scan_and_are_matched_before_any_shuffle(lake, frame):
+    lake.table("t").create(frame("k string, v int", [("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)]))
+    totals = rows_with_keys(lake.table("t"), frame("k string", zip("bd")), ["k"]).groupBy("k").sum()
+    below_the_shuffle = plan_of(totals).partition("Exchange")[2]
+    assert "LeftSemi" in below_the_shuffle and "GreaterThanOrEqual(k,b), LessThanOrEqual(k,d)" in below_the_shuffle
+    assert_rows(totals, [("b", 2), ("d", 4)])
