@@ -4,13 +4,16 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lakeshift import errors, storage
 from lakeshift.catalog.columns import user_columns
 from lakeshift.catalog.discovery import gather_columns, gather_relations
+from lakeshift.cli import main
 from lakeshift.lake.lakehouse import name_filter
 from lakeshift.plans.database_to_lake import load_database
+from lakeshift.plans.file_to_database import publish_file
 from lakeshift.plans.lake_to_catalog import dated_schema, publish_to_catalog
 from lakeshift.plans.lake_to_database import publish_lake, publish_tables, reconcile
 from lakeshift.plans.per_table import NO_RETRY, Retry, raise_on_failure
@@ -156,7 +159,7 @@ def test_a_bad_destination_is_refused_before_writing(lake, database):
         publish_lake(lake, "mysql", database.url, "merge")
 
 
-def test_an_append_arrives_whole_or_not_at_all(database, lake, frame):
+def test_appends_match_columns_by_name(database, lake, frame):
     lake.table("first").create(frame("a int, b string", [(1, "x")]))
     lake.table("reversed").create(frame("b string, a int", [("y", 2)]))
     lake.table("wider").create(frame("a int, c int", [(3, 3)]))
@@ -166,27 +169,72 @@ def test_an_append_arrives_whole_or_not_at_all(database, lake, frame):
 
 
 class WatchedSink(JdbcSink):
-    """Notes the rows of each transaction, and runs ``after_send`` once the first wave has committed."""
+    """Notes the rows of each task in each sending job, and runs ``after_send`` once the first job has ended."""
 
     def __init__(self, database, chunk_size, after_send=None):
         super().__init__(database, chunk_size)
-        self.transactions, self.after_send = [], after_send
+        self.jobs, self.after_send = [], after_send
+
+    def send(self, staged, lanes):
+        self.jobs.append([row["count"] for row in lanes.groupBy(F.spark_partition_id()).count().collect()])
+        super().send(staged, lanes)
+        if self.after_send and len(self.jobs) == 1:
+            self.after_send(staged, lanes)
+
+
+@pytest.mark.parametrize(("chunk_size", "tasks"), [(1, 3), (10, 2), (19, 2), (20, 1)])
+def test_one_job_sends_all_chunks_over_the_allowed_connections(spark, database, chunk_size, tasks):
+    sink = WatchedSink(JdbcDatabase(spark, "postgres", database.url, connections=3), chunk_size)
+    assert sink.replace("t", spark.range(0, 20, 1, 1)) == 20
+    assert list(map(len, sink.jobs)) == [tasks]
+    assert_rows(database.read(Relation("t")), spark.range(20))
+
+
+def test_a_task_commits_each_chunk_before_it_sends_the_next(spark, database):
+    database.execute('CREATE TABLE "t" ("id" BIGINT)')
+    failing = F.when(F.col("id") < 12, F.col("id")).otherwise(F.raise_error("The source is down")).alias("id")
+    with pytest.raises(Exception, match="source is down"):
+        JdbcSink(database, 5).send(Relation("t"), spark.range(0, 20, 1, 1).select(failing))
+    assert_rows(database.read(Relation("t")), spark.range(10))
+
+
+@pytest.mark.parametrize(("whole_appends", "growth"), [(False, [5, 5, 2]), (True, [12])])
+def test_an_append_reaches_the_table_in_chunks_or_whole(spark, database, monkeypatch, whole_appends, growth):
+    def execute_and_count(*statements):
+        before = database.count(Relation("t"))
+        JdbcDatabase.execute(database, *statements)
+        added.append(database.count(Relation("t")) - before)
+
+    database.execute('CREATE TABLE "t" ("id" BIGINT)')
+    added, database.connections = [], 1
+    monkeypatch.setattr(database, "execute", execute_and_count)
+    JdbcSink(database, 5, whole_appends=whole_appends).append("t", spark.range(12))
+    assert sorted(filter(None, added), reverse=True) == growth
+    assert_rows(database.read(Relation("t")), spark.range(12))
+    assert table_names(database) == ["t"]
+
 
-    def send(self, staged, chunks):
-        self.transactions.append([row["count"] for row in chunks.groupBy(F.spark_partition_id()).count().collect()])
-        super().send(staged, chunks)
-        if self.after_send and len(self.transactions) == 1:
-            self.after_send(staged, chunks)
+def test_a_failed_replacement_keeps_the_old_rows_where_tables_cannot_be_renamed(database, frame, monkeypatch):
+    def execute_but_not_the_copy(*statements):
+        if any(statement.startswith('INSERT INTO "t" ("new")') for statement in statements):
+            raise Stop
+        JdbcDatabase.execute(database, *statements)
 
+    database.dialect = replace(DERBY, rename=None)
+    JdbcSink(database).replace("t", frame("old int", [(0,)]))
+    monkeypatch.setattr(database, "execute", execute_but_not_the_copy)
+    with pytest.raises(Stop):
+        JdbcSink(database).replace("t", frame("new string", [("a",)]))
+    assert_rows(database.read(Relation("t")), [(0,)])
 
-@pytest.mark.parametrize("chunk_size", [3, 10, 19, 20, 21])
-def test_no_transaction_exceeds_the_chunk_size(spark, database, chunk_size):
-    dialect = replace(DERBY, concurrent_inserts=True)
-    concurrent = JdbcDatabase(spark, "postgres", database.url, dialect=dialect, connections=3)
-    sink, rows = WatchedSink(concurrent, chunk_size), spark.range(0, 20, 1, 1)
-    assert sink.replace("t", rows) == 20
-    assert all(len(wave) <= 3 and max(wave) <= chunk_size for wave in sink.transactions)
-    assert_rows(database.read(Relation("t")), rows)
+
+def test_a_locked_table_is_not_taken_for_a_missing_one(shop):
+    assert not shop.has_table(Relation("absent", "shop")) and not shop.has_table(Relation("orders", "absent"))
+    shop.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '0')")
+    with shop.transaction() as statement:
+        statement.execute('ALTER TABLE "shop"."orders" ADD COLUMN note INT')
+        with pytest.raises(Py4JJavaError, match="lock"):
+            shop.has_table(Relation("orders", "shop"))
 
 
 def test_a_stopped_publication_changes_nothing_and_can_run_again(spark, database, frame):
@@ -258,6 +306,24 @@ def test_readers_share_an_analytic_relation(spark, gold, name):
     assert DuckDbFile(spark, gold).read(Relation(name), row_limit=7).count() == 7
 
 
+def test_a_file_is_published_with_its_types(spark, database, tmp_path):
+    path = tmp_path / "typed.duckdb"
+    with duckdb.connect(path) as file:
+        file.execute("""
+            CREATE TABLE orders (price DECIMAL(15, 2), day DATE, is_open BOOLEAN);
+            INSERT INTO orders VALUES (1234567890123.45, '2024-03-10', true), (NULL, NULL, NULL);
+            CREATE TABLE no_rows (a INT); CREATE TABLE gone (a INT); CREATE VIEW broken AS FROM gone; DROP TABLE gone
+        """)
+    before, orders = path.read_bytes(), [(Decimal("1234567890123.45"), date(2024, 3, 10), True), (None, None, None)]
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        report = publish_file(spark, path, "postgres", database.url).select("table_name", "status", "num_rows")
+    assert_rows(report, [("broken", "failed", None), ("no_rows", "skipped", None), ("orders", "published", 2)])
+    assert_rows(database.read(Relation("orders")), orders)
+    assert main(["publish-file", str(path), "postgres", database.url, "--mode", "append"], spark) == 1
+    assert_rows(database.read(Relation("orders")), orders * 2)
+    assert path.read_bytes() == before
+
+
 def test_catalogs_of_unlike_systems_are_gathered_into_one(spark, shop, gold):
     servers = {1: shop, 2: DuckDbFile(spark, gold)}
     columns = user_columns(gather_columns(servers), gather_relations(servers))
