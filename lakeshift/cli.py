@@ -24,9 +24,11 @@ from lakeshift.lake.lakehouse import Lake, TableFolder, name_filter
 from lakeshift.lake.sql import TableChoice, query_tables, store_query
 from lakeshift.lake.upsert import upsert
 from lakeshift.operators.profile import summarize, summarize_exactly
+from lakeshift.plans.backup import back_up_tables, restore_tables
 from lakeshift.plans.checked_load import ingest_csv, lines_per_file
 from lakeshift.plans.copy_tables import copy_tables, export_tables
 from lakeshift.plans.database_to_lake import load_database
+from lakeshift.plans.file_to_database import publish_file
 from lakeshift.plans.lake_to_database import publish_lake
 from lakeshift.plans.land_files import export_files, land_files
 from lakeshift.plans.maintenance import maintain_tables
@@ -84,6 +86,22 @@ def _publish(lake: Lake, options: Options) -> DataFrame:
     )
 
 
+def _publish_file(lake: Lake, options: Options) -> DataFrame:
+    """Write the tables of a DuckDB file straight to a database."""
+    settings = {"as_text": options.as_text, "chunk_size": options.chunk_size, "schema": options.schema}
+    return publish_file(lake.spark, options.file, options.system, options.connection, options.mode, **settings)
+
+
+def _back_up(lake: Lake, options: Options) -> DataFrame:
+    """Copy tables out of the lake whole, with every version."""
+    return back_up_tables(lake, options.destination, _selection(options))
+
+
+def _restore_backup(lake: Lake, options: Options) -> DataFrame:
+    """Bring the tables of a backup into the lake, with their history."""
+    return restore_tables(options.backup, lake, _selection(options))
+
+
 def _copy(lake: Lake, options: Options) -> DataFrame:
     """Copy a folder of tables into the lake."""
     source = TableFolder(lake.spark, options.source)
@@ -156,8 +174,8 @@ def _maintain(lake: Lake, options: Options) -> DataFrame:
     return maintenance.report
 
 
-_MAY_START_A_LAKE = (_load, _copy, _land_files, _ingest_csv, _upsert)
-_REPORTS_FAILURES = (_load, _publish, _copy, _export, _maintain)
+_MAY_START_A_LAKE = (_load, _copy, _restore_backup, _land_files, _ingest_csv, _upsert)
+_REPORTS_FAILURES = (_load, _publish, _publish_file, _back_up, _restore_backup, _copy, _export, _maintain)
 
 
 def _selection(options: Options) -> Column:
@@ -183,7 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     ) -> Callable[..., argparse.Action]:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("lake", help="the lake's root folder")
+        if run is _publish_file:
+            options.set_defaults(lake=f"file://{Path.cwd()}")
+        else:
+            options.add_argument("lake", help="the lake's root folder")
         for positional in positionals:
             options.add_argument(positional)
         options.add_argument("--show", type=int, default=100, metavar="ROWS", help="report rows to print")
@@ -206,13 +227,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--name-case", choices=NAME_CASES, help="clean the column names into this case")
     add("--row-limit", type=int)
 
-    add = command("publish", _publish, selects=True)
-    add("system", choices=SERVER_DIALECTS)
-    add("connection", type=_connection, help=connection_help)
-    add("--mode", choices=["overwrite", "append"], default="overwrite")
-    add("--as-text", action="store_true")
-    add("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE)
-    add("--schema", help="by default the connection's own")
+    for add in (command("publish", _publish, selects=True), command("publish-file", _publish_file, "file")):
+        add("system", choices=SERVER_DIALECTS)
+        add("connection", type=_connection, help=connection_help)
+        add("--mode", choices=["overwrite", "append"], default="overwrite")
+        add("--as-text", action="store_true")
+        add("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE)
+        add("--schema", help="by default the connection's own")
+
+    command("back-up", _back_up, "destination", selects=True)
+
+    command("restore-backup", _restore_backup, "backup", selects=True)
 
     command("copy", _copy, "source", selects=True)
 

@@ -40,6 +40,8 @@ def test_from_csv_files_to_a_database_and_back(run, lake, database, frame, tmp_p
     assert b"name,count\na,1\nb,2\n" in files_in(tmp_path / "out").values()
     assert "a.csv" in run("export-files", "Files", tmp_path / "files", "--where", "path LIKE '%.csv'")
     assert "compact" in run("maintain", "--contains", "raw", "--expired-list", tmp_path / "expired")
+    assert "copied" in run("back-up", tmp_path / "backup", "--only", "counts")
+    assert "|counts|copied|0|0|" in run("restore-backup", tmp_path / "backup").replace(" ", "")
 
 
 def test_failures_show_in_the_exit_status(spark, lake, capsys):
