@@ -72,7 +72,8 @@ def vacuum(table: LakeTable, retention: timedelta = DEFAULT_RETENTION) -> DataFr
 def vacuum_totals(report: DataFrame) -> VacuumTotals:
     """Sum up the report of a ``vacuum``."""
     shares = [F.when(condition, F.col("size_bytes")) for condition in (F.col("deleted"), ~F.col("deleted"))]
-    return VacuumTotals(*report.agg(*[x for size in shares for x in (F.count(size), F.zeroifnull(F.sum(size)))]).first())
+    totals = [total for size in shares for total in (F.count(size), F.zeroifnull(F.sum(size)))]
+    return VacuumTotals(*report.agg(*totals).first())
 
 
 def _stored_files(table: LakeTable) -> DataFrame:

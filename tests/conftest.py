@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(params=["sf0.01", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """A folder of sample tables: the regular ones, and a copy with nulls and repeats where there is one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("There is no copy of the tables with odd rows")

@@ -67,6 +67,11 @@ def files_in(folder: str | Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
 
+def data_files(table: LakeTable, version: int | None = None) -> set[str]:
+    """The files that make up a version, by default the current one."""
+    return {file for (file,) in table.files_of(table.ledger.get(version)).files().select("_file").collect()}
+
+
 def write_tree(folder: str | Path, files: Mapping[str, bytes]) -> str:
     root = Path(str(folder).removeprefix("file://"))
     for name, content in files.items():

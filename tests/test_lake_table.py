@@ -1,5 +1,8 @@
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from threading import Barrier
 
 import pytest
 from hypothesis import given, settings
@@ -107,10 +110,26 @@ def test_an_overtaken_writer_fails(lake, frame):
         table.commit(base, table.files_of(base), "WRITE", "Overwrite", 0)
 
 
+def test_of_two_writers_that_both_find_a_version_free_one_fails(lake, frame, monkeypatch):
+    def exists_after_both_have_looked(uri: str) -> bool:
+        found = exists(uri)
+        both.wait(10)
+        return found
+
+    table, exists, both = lake.table("deals"), storage.exists, Barrier(2)
+    base = table.create(frame(SCHEMA, ROWS))
+    with monkeypatch.context() as patched, ThreadPoolExecutor(2) as writers:
+        patched.setattr(storage, "exists", exists_after_both_have_looked)
+        commits = {name: writers.submit(table.ledger.add, replace(base, version=1, operation=name)) for name in "AB"}
+    assert commits.pop(table.ledger.get().operation).exception() is None
+    assert [type(loser.exception()) for loser in commits.values()] == [errors.ConcurrentWriteError]
+
+
 def test_a_lost_file_fails_the_read_instead_of_shortening_it(spark, lake):
     table = lake.table("numbers")
-    first, _ = table.files_of(table.create(spark.range(0, 10, 1, 2))).file_paths()
-    storage.move(first, lake.path("Files/misplaced.parquet"))
+    table.create(spark.range(0, 10, 1, 2))
+    first, _ = storage.parquet_files(table.data_folder)
+    storage.move(f"{table.data_folder}/{first}", lake.path("Files/misplaced.parquet"))
     with pytest.raises(errors.VersionUnavailableError):
         table.read()
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from lakeshift import storage
 from lakeshift.errors import VersionUnavailableError
 from lakeshift.lake.compaction import compact
-from lakeshift.lake.lakehouse import Lake, name_filter
+from lakeshift.lake.lakehouse import Lake, TableFolder, name_filter
 from lakeshift.lake.layout import measure_versions, partition_sizes
 from lakeshift.lake.table import LakeTable, utc_now
 from lakeshift.lake.upsert import upsert
-from lakeshift.lake.vacuum import expired_files, vacuum
+from lakeshift.lake.vacuum import VacuumTotals, expired_files, vacuum
 from lakeshift.plans.maintenance import maintain_tables
-from tests.helpers import Stop, assert_rows, files_in, stop_at_commit
+from tests.helpers import Stop, assert_rows, data_files, files_in, stop_at_commit
 
 
 def on_day(table: LakeTable, day: int) -> LakeTable:
@@ -26,26 +26,35 @@ def files_per_partition(table: LakeTable) -> dict:
 
 def test_compaction_merges_crowded_partitions_only(lake, frame):
     table = lake.table("t")
-    created = table.create(frame("p string, v int", [("a b", 1), (None, 1), ("alone", 1)]), ["p"])
+    table.create(frame("p string, v int", [("a b", 1), (None, 1), ("alone", 1)]), ["p"])
     table.append(frame("p string, v int", [("a b", 1), (None, None)]))
     commit = compact(table)
     assert (commit.version, commit.operation, commit.metrics) == (2, "OPTIMIZE", {"files_removed": 4, "files_added": 2})
     assert files_per_partition(table) == {"a b": 1, None: 1, "alone": 1}
-    assert len(set(table.files_of(created).file_paths()) & set(table.files_of(commit).file_paths())) == 1
+    assert len(data_files(table, 0) & data_files(table)) == 1
     assert_rows(table.read(), table.read(1))
     assert compact(table) is None
 
 
+def test_partition_columns_may_be_named_like_the_properties_of_a_file(lake, frame):
+    table, rows = lake.table("t"), frame("v int, path string, length int, content string", [(1, "a/b", 2, None)])
+    table.create(rows, ["path", "length", "content"])
+    table.append(rows)
+    compact(table)
+    assert_rows(partition_sizes(table).drop("size_bytes"), [("a/b", 2, None, 1)])
+    assert_rows(table.read(), [(1, "a/b", 2, None)] * 2)
+
+
 def test_compaction_splits_a_hot_partition_and_spares_large_files(spark, lake):
     def rows(count: int, hot_share: float):
         partition = F.when(F.col("id") < count * hot_share, "hot").otherwise("cold")
         return spark.range(count).select(F.xxhash64("id", F.rand()).alias("v"), partition.alias("p"))
 
     table = lake.table("t")
-    large = table.create(rows(40_000, 1), ["p"]).paths[0]
+    (large,) = table.create(rows(40_000, 1), ["p"]).loads
     for _ in range(6):
         table.append(rows(8_000, 0.99))
-    assert large in compact(table, target_bytes=160_000).paths
+    assert large in compact(table, target_bytes=160_000).loads
     assert files_per_partition(table) == {"hot": 4, "cold": 1}
     assert_rows(table.read(), table.read(6))
 
@@ -92,6 +101,8 @@ def test_files_of_other_runs_are_listed_but_not_deleted(spark, lake, frame, tmp_
     before = files_in(tmp_path / "_inherited")
     (expired,) = vacuum(LakeTable(spark, tmp_path / "_inherited")).collect()
     assert not expired.deleted and storage.exists(expired.path)
+    report = maintain_tables(TableFolder(spark, tmp_path)).report.where("step = 'vacuum'")
+    assert_rows(report.select(*VacuumTotals._fields), [(0, 0, 1, expired.size_bytes)])
     assert files_in(tmp_path / "_inherited") == before
 
 
@@ -104,7 +115,7 @@ def test_maintenance_goes_on_after_a_broken_table(spark, lake, frame):
 
     maintenance = maintain_tables(Lake(spark, lake.root), name_filter(starts_with=["fact"]))
     assert_rows(
-        maintenance.report.withColumn("error", F.col("error").contains("damaged")),
+        maintenance.report.drop(*VacuumTotals._fields).withColumn("error", F.col("error").contains("damaged")),
         [
             ("fact_a", "vacuum", "ok", 2, 0, 2, None),
             ("fact_a", "compact", "ok", 2, 0, 1, None),
@@ -115,6 +126,7 @@ def test_maintenance_goes_on_after_a_broken_table(spark, lake, frame):
         ],
     )
     assert_rows(maintenance.expired.select("table_name"), [("fact_b",)])
+    assert_rows(maintenance.report.agg(F.sum("deleted_files"), F.sum("left_files")), [(1, 0)])
     assert_rows(maintenance.history.groupBy("table_name").count(), [("fact_a", 3), ("fact_b", 2)])
 
 

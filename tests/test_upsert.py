@@ -7,14 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeshift.errors import DuplicateKeyError, SchemaMismatchError
-from lakeshift.lake import file_set
 from lakeshift.lake.compaction import compact
 from lakeshift.lake.upsert import upsert
 from lakeshift.lake.vacuum import vacuum
 from lakeshift.operators import lookup
 from lakeshift.plans.deliveries import append_and_profile, append_deliveries, upsert_deliveries, upserted_deliveries
 from lakeshift.session import session_settings
-from tests.helpers import Stop, assert_rows, stop_at_commit
+from tests.helpers import Stop, assert_rows, data_files, stop_at_commit
 
 ORDERED = "k string, v int, seq int"
 
@@ -46,33 +45,33 @@ def test_unclear_changes_are_refused(lake, frame):
 
 def test_only_files_with_a_changed_key_are_rewritten(spark, lake, frame):
     table = lake.table("t")
-    before = table.files_of(table.create(spark.range(0, 40, 1, 4).withColumn("v", F.lit(0)))).file_paths()
-    after = table.files_of(upsert(table, frame("id bigint, v int", [(3, 1)]), ["id"])).file_paths()
-    assert set(before) & set(after) == set(before[1:])
+    table.create(spark.range(0, 40, 1, 4).withColumn("v", F.lit(0)))
+    upsert(table, frame("id bigint, v int", [(3, 1)]), ["id"])
+    assert data_files(table, 0) & data_files(table) == set(sorted(data_files(table, 0))[1:])
     upsert(table, frame("id bigint, v int", [(39, 1), (40, 1)]), ["id"])
     assert_rows(table.read(), [(n, int(n in (3, 39, 40))) for n in range(41)])
+    written = table.history().select("commit_version", "added_rows", "rewritten_rows")
+    assert_rows(written, [(0, 40, 0), (1, 0, 10), (2, 1, 10)])
 
 
-@pytest.mark.parametrize("changed", [[3], [3, 13, 23]])
-def test_too_many_files_to_track_are_rewritten_by_load(spark, lake, frame, monkeypatch, changed):
-    monkeypatch.setattr(file_set, "MAX_PATHS", 2)
+def test_a_rewrite_sorts_its_files_so_that_narrow_changes_leave_most_of_them_alone(spark, lake, frame):
     table = lake.table("t")
-    table.create(spark.range(0, 40, 1, 4).withColumn("v", F.lit(0)))
-    untouched_load = table.append(frame("id bigint, v int", [(40, 0)])).paths[-1]
-    commit = upsert(table, frame("id bigint, v int", [(n, 1) for n in changed]), ["id"])
-    assert len(commit.paths) == 2 and untouched_load in commit.paths
-    assert_rows(table.read(), [(n, int(n in changed)) for n in range(41)])
+    table.create(spark.range(1000).withColumn("v", F.lit(0)).repartitionById(20, (F.col("id") % 20).cast("int")))
+    changes = [range(0, 20), range(500, 520), range(510, 530)]
+    for keys in changes:
+        upsert(table, frame("id bigint, v int", [(key, 1) for key in keys]), ["id"])
+    rewritten = [len(data_files(table, version) - data_files(table, version + 1)) for version in range(3)]
+    assert rewritten[0] == 20 and max(rewritten[1:]) <= 2
+    assert_rows(table.read(), [(n, int(any(n in keys for keys in changes))) for n in range(1000)])
 
 
-@pytest.mark.parametrize(("max_paths", "kept_files"), [(100, 11), (3, 8), (1, 0)], ids=["file", "folder", "load"])
-def test_a_rewrite_takes_the_smallest_unit_that_it_can_track(spark, lake, frame, monkeypatch, max_paths, kept_files):
-    monkeypatch.setattr(file_set, "MAX_PATHS", max_paths)
+def test_one_changed_key_costs_one_file_of_a_partition(spark, lake, frame):
     table, rows = lake.table("t"), [(n, f"{n % 3}.parquet") for n in range(12)]
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
-        before = table.files_of(table.create(frame("id int, p string", rows), ["p"])).file_paths()
-    after = table.files_of(upsert(table, frame("id int, p string", [(0, None)]), ["id"])).file_paths()
-    assert len(set(before) & set(after)) == kept_files
-    assert vacuum(table, timedelta(0)).count() == 12 - kept_files
+        table.create(frame("id int, p string", rows), ["p"])
+    upsert(table, frame("id int, p string", [(0, None)]), ["id"])
+    assert len(data_files(table, 0) & data_files(table)) == 11
+    assert vacuum(table, timedelta(0)).count() == 1
     assert_rows(table.read(), [(0, None), *rows[1:]])
 
 
