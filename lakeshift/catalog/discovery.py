@@ -1,14 +1,15 @@
 """Gather the catalogs of live databases into the frames that the catalog jobs take."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.catalog.relations import FULL_NAME
 from lakeshift.catalog.sizes import StorageCatalog
+from lakeshift.frames import local_frame
 from lakeshift.operators.joins import union_all
-from lakeshift.sources.database import SourceDatabase
+from lakeshift.sources.database import COLUMNS_SCHEMA, RELATIONS_SCHEMA, SourceDatabase
 from lakeshift.sources.jdbc import JdbcDatabase
 
 # SQL Server's storage views, each with the columns that it is read into.
@@ -36,17 +37,29 @@ _STORAGE_VIEWS = {
 
 
 def gather_relations(servers: Mapping[int, SourceDatabase]) -> DataFrame:
-    """The tables and views of all servers, by ``server_id``. A relation's id is a hash of its full name."""
-    relations = union_all(
-        _of_server(database.relations(), server_id).withColumn("db_system", F.lit(database.system))
-        for server_id, database in servers.items()
-    )
-    return relations.select(F.xxhash64(F.to_json(F.struct(*FULL_NAME))).alias("relation_id"), "*")
+    """The tables and views of all servers, by ``server_id``."""
+    return unite_relations((each.system, _of_server(each.relations(), number)) for number, each in servers.items())
 
 
 def gather_columns(servers: Mapping[int, SourceDatabase]) -> DataFrame:
     """The columns of all servers, by ``server_id``."""
-    return union_all(_of_server(database.columns(), server_id) for server_id, database in servers.items())
+    return unite_columns(_of_server(each.columns(), number) for number, each in servers.items())
+
+
+def unite_relations(catalogs: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Bring the relation lists of unlike systems into one shape. Each names its ``server_id``.
+
+    Columns are matched by name in any case, and are null where a system has no such thing, as MySQL has no catalogs.
+    A relation's id is a hash of its full name.
+    """
+    labelled = [rows.withColumn("db_system", F.lit(system)) for system, rows in catalogs]
+    relations = _in_one_shape(labelled, f"{RELATIONS_SCHEMA}, db_system string")
+    return relations.select(F.xxhash64(F.to_json(F.struct(*FULL_NAME))).alias("relation_id"), "*")
+
+
+def unite_columns(catalogs: Iterable[DataFrame]) -> DataFrame:
+    """Like ``unite_relations``, for the lists of their columns."""
+    return _in_one_shape(list(catalogs), COLUMNS_SCHEMA)
 
 
 def gather_storage(servers: Mapping[int, JdbcDatabase]) -> tuple[DataFrame, StorageCatalog]:
@@ -69,5 +82,11 @@ def gather_storage(servers: Mapping[int, JdbcDatabase]) -> tuple[DataFrame, Stor
     )
 
 
+def _in_one_shape(catalogs: list[DataFrame], schema: str) -> DataFrame:
+    shape = local_frame(catalogs[0].sparkSession, [], f"server_id bigint, {schema}")
+    united = union_all([shape, *[rows.toDF(*map(str.lower, rows.columns)) for rows in catalogs]])
+    return united.select([F.col(field.name).cast(field.dataType) for field in shape.schema])
+
+
 def _of_server(rows: DataFrame, server_id: int) -> DataFrame:
     return rows.select(F.lit(server_id).cast("bigint").alias("server_id"), "*")
