@@ -6,11 +6,12 @@ is trainable. Each turn is escaped and marked once, and an example is a prefix o
 
 import re
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import groupby, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshift.functions.text import contains_any
 from lakeshift.llm.documents import text_of
 
 EXAMPLES_PER_TASK = 16
@@ -42,10 +43,13 @@ class ChatTemplate:
         return self.turn_start, self.text_start, self.turn_end, *self.reserved
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._first_characters(), r"$1\\")
+        # Looking for single characters is many times faster than the pattern, and most texts have none of them.
+        may_spell_one = contains_any(text, sorted({control[0] for control in self.control_strings}))
+        return F.when(may_spell_one, F.regexp_replace(text, self._first_characters(), r"$1\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._first_characters() + r"\\", "$1")
+        unescaped = F.regexp_replace(text, self._first_characters() + r"\\", "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def heading(self, role: Column) -> Column:
         return F.concat(F.lit(self.turn_start), self.escape(role), F.lit(self.text_start))
@@ -62,7 +66,10 @@ class ChatTemplate:
 
     def _first_characters(self) -> str:
         """A pattern for the first character of a control string, also of one that is escaped already."""
-        starts = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.control_strings)
+        starts = []
+        for first, controls in groupby(sorted(self.control_strings), key=lambda control: control[0]):
+            rests = "|".join(re.escape(control[1:]) for control in controls)
+            starts.append(rf"{re.escape(first)}(?=\\*+(?:{rests}))")
         return f"({'|'.join(starts)})"
 
 
