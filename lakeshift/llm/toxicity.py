@@ -78,8 +78,8 @@ def train_toxicity_model(
         return arrays.structs(features=features, changes=pa.array(changes, pa.list_(features.type)))
 
     described = arrays.map_texts(describe, f"features {_FEATURES}, changes array<{_FEATURES}>", "text")
-    rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", described.alias("x")).select("draw", "toxic", "x.*")
-    table = rows.orderBy("draw").limit(max_examples).toArrow()
+    rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", described.alias("described"))
+    table = rows.select("draw", "toxic", "described.*").orderBy("draw").limit(max_examples).toArrow()
     features, changes = table["features"].combine_chunks(), table["changes"].combine_chunks().flatten()
     toxic = np.asarray(table["toxic"], bool)
     fitted = _fit(_Matrix.of_lists(features), toxic, _Matrix.of_lists(changes), len(terms), pairing_weight)
@@ -154,7 +154,8 @@ def _changes(text: str, counterfactuals: list[str], terms: pa.Array) -> list[lis
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    is_toxic = F.max(F.col("toxic").cast("boolean"))
+    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(is_toxic.alias("toxic"))
     chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return workspace.materialize(examples.groupBy(text_of().alias("text")).agg(F.max("toxic").alias("toxic")))
@@ -169,8 +170,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
                 toxic = np.asarray(batch["toxic"][start:stop])
                 for rows, forms in _terms(batch["text"][start:stop]):
                     rows, codes, _ = arrays.count_pairs(rows, forms.indices.to_numpy())
-                    counts = [np.bincount(some, minlength=len(forms.dictionary)) for some in (codes, codes[toxic[rows]])]
-                    yield pa.record_batch([forms.dictionary, *counts], ["term", "texts", "toxic"]).filter(counts[0] > 0)
+                    terms = forms.dictionary
+                    counts = [np.bincount(some, minlength=len(terms)) for some in (codes, codes[toxic[rows]])]
+                    yield pa.record_batch([terms, *counts], ["term", "texts", "toxic"]).filter(counts[0] > 0)
 
     total, toxic = map(float, examples.agg(F.count("*"), F.count_if("toxic")).first())
     counted = examples.mapInArrow(count_texts, "term string, texts long, toxic long")
@@ -178,8 +180,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     texts = F.col("texts")
     excess = F.col("toxic") * total - texts * toxic
     chi_squared = F.try_divide(total * excess**2, texts * (total - texts) * toxic * (total - toxic))
-    telling = summed.withColumn("evidence", chi_squared).where((texts > 1) & (excess > 0) & (chi_squared >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    telling = summed.where((texts > 1) & (excess > 0) & (chi_squared >= _MIN_EVIDENCE))
+    return [row.term for row in telling.orderBy(chi_squared.desc(), "term").limit(max_terms).collect()]
 
 
 def _fit(features: _Matrix, toxic: np.ndarray, changes: _Matrix, width: int, pairing_weight: float) -> np.ndarray:

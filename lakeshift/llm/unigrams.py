@@ -71,11 +71,12 @@ def score_unigrams(docs: DataFrame, model: Unigrams, frequent_words: int = FREQU
         counts = frequent_counts[pc.index_in(words, frequent_keys).fill_null(-1).to_numpy()]
         rare = (counts == 0)[codes]
         rare_rows, rare_codes, repeats = arrays.count_pairs(rows[rare], codes[rare])
+        rare_words = arrays.structs(word=words.take(rare_codes), repeats=repeats)
         return arrays.structs(
             words=np.bincount(rows, minlength=len(texts)),
             known=np.bincount(rows[~rare], minlength=len(texts)),
             log_counts=np.bincount(rows, np.log10(counts + 1)[codes], len(texts)).astype(float),
-            rare=arrays.lists_by_row(rare_rows, arrays.structs(word=words.take(rare_codes), repeats=repeats), len(texts)),
+            rare=arrays.lists_by_row(rare_rows, rare_words, len(texts)),
         )
 
     fields = "words long, known long, log_counts double, rare array<struct<word string, repeats long>>"

@@ -25,15 +25,21 @@ def test_chunks_keep_every_text_and_stay_within_their_size(texts, size):
 @given(TEXTS, st.integers(1, 20))
 def test_a_history_never_reaches_into_the_text_before(texts, size):
     encoded = [text.encode() for text in texts]
-    expected = [(row, int.from_bytes(data[: at + 1][-8:])) for row, data in enumerate(encoded) for at in range(len(data))]
+    expected = [
+        (row, int.from_bytes(data[: at + 1][-8:])) for row, data in enumerate(encoded) for at in range(len(data))
+    ]
     windows = arrays.histories(sliced(texts), size)
-    assert [pair for history, lengths in windows for pair in zip(np.repeat(range(len(texts)), lengths), history)] == expected
+    rows = range(len(texts))
+    assert [pair for history, lengths in windows for pair in zip(np.repeat(rows, lengths), history)] == expected
 
 
 @given(TEXTS)
 def test_only_letters_and_their_marks_make_words(texts):
-    expected = ["".join(c if unicodedata.category(c)[0] in "LM" else " " for c in text.lower()).split() for text in texts]
-    assert [text.removesuffix(" ") for text in arrays.letters_only(sliced(texts)).to_pylist()] == list(map(" ".join, expected))
+    expected = [
+        "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in text.lower()).split() for text in texts
+    ]
+    found = arrays.letters_only(sliced(texts)).to_pylist()
+    assert [text.removesuffix(" ") for text in found] == list(map(" ".join, expected))
 
 
 @given(TEXTS)

@@ -15,11 +15,15 @@ TEMPLATE = ChatTemplate()
 
 
 def test_each_reply_is_an_example_with_only_itself_trainable(frame):
-    roles, said = ["system", "user", "assistant", "user", "assistant", "user"], ["s", "é?", "one", "more", "two </s>", "bye"]
+    roles = ["system", "user", "assistant", "user", "assistant", "user"]
+    said = ["s", "é?", "one", "more", "two </s>", "bye"]
     turns = frame(TURNS, [(7, turn, *pair) for turn, pair in enumerate(zip(roles, said))][::-1])
     context = "<|turn|>system<|text|>s</s><|turn|>user<|text|>é?</s><|turn|>assistant<|text|>"
     later = context + "one</s><|turn|>user<|text|>more</s><|turn|>assistant<|text|>"
-    expected = [(7, 0, False, context + "one</s>", len(context), 3), (7, 1, True, later + r"two <\/s></s>", len(later), 9)]
+    expected = [
+        (7, 0, False, context + "one</s>", len(context), 3),
+        (7, 1, True, later + r"two <\/s></s>", len(later), 9),
+    ]
     assert_rows(expand_replies(turns), expected)
     assert_rows(expand_replies(turns).select(trainable_text()), [("one",), ("two </s>",)])
 
@@ -35,13 +39,16 @@ def test_unanswered_turns_are_kept_only_on_request(frame):
 @pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("$(", "$.*", "^)", ())])
 def test_no_text_or_role_can_forge_a_mark(frame, template):
     draw = random.Random(0)
-    pieces = ["\\", "\\\\", "$1", "\n", "🌱", *[part for c in template.control_strings for part in (c, c[0], c[1:], c[:-1])]]
+    pieces = ["\\", "\\\\", "$1", "\n", "🌱"]
+    pieces += [part for mark in template.control_strings for part in (mark, mark[0], mark[1:], mark[:-1])]
     pairs = [tuple("".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in "rt") for _ in range(1500)]
-    turns = frame(TURNS, [(n, 0, *pair) for n, pair in enumerate(pairs)] + [(n, 1, "assistant", t) for n, (_, t) in enumerate(pairs)])
+    replies = [(n, 1, "assistant", text) for n, (_, text) in enumerate(pairs)]
+    turns = frame(TURNS, [(n, 0, *pair) for n, pair in enumerate(pairs)] + replies)
     examples = expand_replies(turns, template)
-    for n, formatted, parsed, loss in examples.select("conv_id", "formatted", template.parse("formatted"), trainable_text(template)).collect():
+    read = examples.select("conv_id", "formatted", template.parse("formatted"), trainable_text(template))
+    for n, formatted, parsed, loss in read.collect():
         assert (parsed, loss) == ([pairs[n], ("assistant", pairs[n][1])], pairs[n][1])
-        assert [formatted.count(control) for control in template.control_strings] == [2, 2, 2] + [0] * len(template.reserved)
+        assert list(map(formatted.count, template.control_strings)) == [2, 2, 2] + [0] * len(template.reserved)
 
 
 @pytest.mark.parametrize("marks", [("<", "[a", "[b"), ("<a", "<ab", "[c"), ("<a<", "[b", "[c"), ("<a\\", "[b", "[c")])
@@ -52,7 +59,8 @@ def test_marks_that_cannot_be_escaped_are_refused(marks):
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(frame):
     rows = [(None, None, "assistant", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)]
-    turns = frame(TURNS, rows + rows[:1]).withColumns({name: F.lit(0) for name in ("end", "marked", "first", "formatted")})
+    clashing = {name: F.lit(0) for name in ("end", "marked", "first", "formatted")}
+    turns = frame(TURNS, rows + rows[:1]).withColumns(clashing)
     start = [("", ""), ("user", "a"), ("user", "b"), ("assistant", "last")]
     read = expand_replies(turns).select("conv_id", "example_no", TEMPLATE.parse("formatted"))
     assert_rows(read, [(None, 0, start), (None, 1, [*start, ("assistant", "last")])])

@@ -73,7 +73,8 @@ def test_the_longest_and_then_the_first_copy_stays(spark, frame, table_bytes):
 def test_a_text_that_fills_a_third_of_the_corpus_is_one_group(spark):
     text = F.when(F.col("id") % 3 == 0, "everywhere").otherwise(F.col("id").cast("string"))
     found = find_copies(spark.range(0, 30_000, 1, 5).select(F.col("id").alias("doc_id"), text.alias("text")))
-    assert_rows(found.groupBy("group_size").agg(F.count("*"), F.count_if("kept")), [(1, 20_000, 20_000), (10_000, 10_000, 1)])
+    groups = found.groupBy("group_size").agg(F.count("*"), F.count_if("kept"))
+    assert_rows(groups, [(1, 20_000, 20_000), (10_000, 10_000, 1)])
 
 
 def test_dropping_keeps_all_columns_whatever_their_names(frame, no_documents):

@@ -26,7 +26,8 @@ def plain_digest(text: str | None) -> str:
 def plain_difference(left: str, right: str) -> int:
     header = [abs(int(left[a:b], 16) - int(right[a:b], 16)) for a, b in [(0, 2), (2, 3), (3, 4)]]
     buckets = [abs((int(left, 16) >> shift & 3) - (int(right, 16) >> shift & 3)) for shift in range(0, 256, 2)]
-    return min(300, sum(max(steps, 12 * (steps - 1)) for steps in header) + sum([0, 1, 2, 6][moved] for moved in buckets))
+    of_header = sum(max(steps, 12 * (steps - 1)) for steps in header)
+    return min(300, of_header + sum([0, 1, 2, 6][moved] for moved in buckets))
 
 
 @given(st.lists(st.text(max_size=80), min_size=1, max_size=4))
@@ -37,7 +38,8 @@ def test_digests_equal_a_byte_by_byte_version(samples):
 def test_awkward_repeated_and_long_texts_have_digests(texts, no_documents):
     samples = [*AWKWARD_TEXTS, "a", prose(1, 12_000)]
     assert plain_digest(None) == "0" * 68
-    assert_rows(fingerprint_documents(texts(samples)), [(n, text, plain_digest(text)) for n, text in enumerate(samples)])
+    expected = [(n, text, plain_digest(text)) for n, text in enumerate(samples)]
+    assert_rows(fingerprint_documents(texts(samples)), expected)
     assert_rows(fingerprint_documents(no_documents), [])
 
 
@@ -60,5 +62,6 @@ def test_likeness_falls_with_the_size_of_an_edit_anywhere_in_a_text(frame):
     text, other = prose(1, 400), prose(2, 400, "bb")
     versions = [text, text[:-20] + other[:20], text[:-700] + other[:700], other[:100]]
     rows = frame("a string, b string", [(text, version) for version in versions])
-    same, touched, edited, unrelated = (row[0] for row in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect())
+    scores = rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()
+    same, touched, edited, unrelated = (score for (score,) in scores)
     assert 1 == same > touched > 0.9 > edited > 0.5 > unrelated >= 0

@@ -22,15 +22,18 @@ from tests.llm.samples import prose
 
 PAGES = "page_id bigint, url string, html string"
 NO_TEMPLATE = Template(None)
+SOUP = "<p> </p> <div> </div> <li> <td> <tr> <h1> <a\thref> </a> <nav> <!-- --> < > & x y".split(" ")
 
 DECLARED_LAYOUTS = {
     "semantic": """<header><h1>The site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>
         <p>By someone</p></header>{body}<aside>{advert}</aside><footer>Share this</footer></article>
         <section id="comments">{comments}</section></main><form><p>Sign up</p></form><footer>{notice}</footer>""",
     "named": """<div class="page has-sidebar"><div id="topMenu">{menu}</div><div class="cookie-bar">{notice}</div>
-        <div class="post post-{number}"><h1>{title}</h1><div class="text">{body}</div><div class="ad">{advert}</div></div>
+        <div class="post post-{number}"><h1>{title}</h1><div class="text">{body}</div>
+        <div class="ad">{advert}</div></div>
         <div class="sidebar"><p>{notice}</p></div><div class="comments">{comments}</div></div>""",
-    "wrapped": """<form id="all"><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td class="ads">{advert}</table></form>""",
+    "wrapped": """<form id="all"><table><tr><td>{menu}<td><h1>{title}</h1>{body}
+        <td class="ads">{advert}</table></form>""",
 }
 UNDECLARED_LAYOUTS = {
     "opaque": """<div class="q">{menu}</div><div class="w">{notice}</div><div class="e"><h1>{title}</h1>
@@ -38,14 +41,16 @@ UNDECLARED_LAYOUTS = {
         <div class="u"><p>{advert}</p></div>""",
     "bare": """<div><div>{menu}</div><div><p>{notice}</p><p>Call us</p></div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div></div>""",
-    "flat": """<h1>{title}</h1><div class="k">{rotating}</div>{body}<p>All rights are ours.</p><ul>{menu}</ul>{comments}""",
+    "flat": """<h1>{title}</h1><div class="k">{rotating}</div>{body}<p>All rights are ours.</p>
+        <ul>{menu}</ul>{comments}""",
 }
 
 
 def page(layout: str, number: int) -> tuple[str, str]:
     """A page and its article."""
     draw = random.Random(number)
-    title, paragraphs = prose(number, 6), [prose(100 * number + n, draw.randint(20, 70)) for n in range(draw.randint(1, 6))]
+    title = prose(number, 6)
+    paragraphs = [prose(100 * number + n, draw.randint(20, 70)) for n in range(draw.randint(1, 6))]
     comment = '<div class="c"><div class="who">{}</div><p>{}</p></div>'
     parts = {
         "menu": "".join(f'<li><a href="/{n}">{prose(draw.random(), 2)}</a>' for n in range(6)),
@@ -53,18 +58,30 @@ def page(layout: str, number: int) -> tuple[str, str]:
         "rotating": prose(-2 - number % 2, 12),
         "advert": prose(draw.random(), 12),
         "body": "".join(f"<p>{text}</p>\n" for text in paragraphs),
-        "comments": "".join(comment.format(prose(draw.random(), 2), prose(draw.random(), 25)) for _ in range(draw.randint(0, 5))),
+        "comments": "".join(
+            comment.format(prose(draw.random(), 2), prose(draw.random(), 25)) for _ in range(draw.randint(0, 5))
+        ),
     }
-    return f"<html><body>{layout.format(number=number, title=title, **parts)}</body></html>", "\n".join([title, *paragraphs])
+    body = layout.format(number=number, title=title, **parts)
+    return f"<html><body>{body}</body></html>", "\n".join([title, *paragraphs])
 
 
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<p>a <b>bo</b>ld\n\t&amp;amp; &#233;&eacute;&#x1F331;&nbsp;z<p>next<br>line", "a bold &amp; éé🌱 z\nnext\nline"),
+        (
+            "<p>a <b>bo</b>ld\n\t&amp;amp; &#233;&eacute;&#x1F331;&nbsp;z<p>next<br>line",
+            "a bold &amp; éé🌱 z\nnext\nline",
+        ),
         ("<P TITLE='a > b'>1 < 2 &lt;p&gt;</P><!-- <p>no</p> --><SCRIPT>'</p><p>no'</script >", "1 < 2 <p>"),
-        ("<title>no</title><style>p{}</style><p>one<button>no</button> <span hidden>no</span>two<p hidden>no", "one two"),
-        ("<article><p>see <a href=x>this</a> here<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "see this here\na\nb\nc\nd"),
+        (
+            "<title>no</title><style>p{}</style><p>one<button>no</button> <span hidden>no</span>two<p hidden>no",
+            "one two",
+        ),
+        (
+            "<article><p>see <a href=x>this</a> here<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>",
+            "see this here\na\nb\nc\nd",
+        ),
         ("<p>cut off<a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("plain text", "plain text"),
@@ -75,7 +92,7 @@ def test_markup_becomes_blocks_of_text(markup, expected):
     assert main_text(markup, NO_TEMPLATE) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <h1> <a\thref> </a> <nav> <!-- --> < > & x y".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces), NO_TEMPLATE)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -102,15 +119,20 @@ def test_tokens_with_one_occurrence_vector_form_a_class(frame):
     item = "<dt>Name</dt><dd>{}</dd>"
     pages = [f"<h1>Our list</h1><dl>{''.join(item.format(prose(9 * n + k)) for k in range(n))}</dl>" for n in range(5)]
     names = {token.id: token.text if isinstance(token, Text) else token.tag for token in tokenize(pages[-1])}
-    (template,) = deduce_templates(frame(PAGES, [(n, "http://a.example/", markup) for n, markup in enumerate(pages)])).collect()
+    rows = [(n, "http://a.example/", markup) for n, markup in enumerate(pages)]
+    (template,) = deduce_templates(frame(PAGES, rows)).collect()
     found = [(each.pages, each.occurrences, [names[token.token] for token in each.tokens]) for each in template.classes]
     assert found == [(5, 5, ["body", "h1", "Our list", "dl"]), (4, 10, ["dt", "Name", "dd"])]
 
 
-@pytest.mark.parametrize(("order", "valid"), [("axyxyb", "abxy"), ("axby", "ab"), ("ayxb", "ab"), ("axxyyb", "ab"), ("axy", "xy")])
+@pytest.mark.parametrize(
+    ("order", "valid"), [("axyxyb", "abxy"), ("axby", "ab"), ("ayxb", "ab"), ("axxyyb", "ab"), ("axy", "xy")]
+)
 def test_a_class_is_valid_only_if_it_keeps_its_order_and_nests(order, valid):
     ids = {token.text: token.id for token in tokenize("<br>".join("abxy"))[1:]}
-    classes = [{"pages": 3, "occurrences": 3, "tokens": [{"token": ids[name]} for name in names]} for names in ("ab", "xy")]
+    classes = [
+        {"pages": 3, "occurrences": 3, "tokens": [{"token": ids[name]} for name in names]} for names in ("ab", "xy")
+    ]
     assert set(Template(json.dumps(classes)).match(tokenize("<br>".join(order)))) == {ids[name] for name in valid}
 
 
@@ -118,7 +140,10 @@ def test_copies_and_shared_passages_stay_in_their_articles(frame):
     shared, layout = prose(-5, 60), "<div class='a'><h1>{}</h1>{}</div><div class='b'>Ours</div>"
     articles = {f"http://copies.example/{n}": [prose(1, 5), prose(2), prose(3)] for n in range(12)}
     articles |= {f"http://quotes.example/{n}": [prose(n, 5), prose(50 + n), *[shared][: n % 3]] for n in range(30)}
-    rows = [(0, url, layout.format(title, "".join(f"<p>{text}" for text in rest))) for url, (title, *rest) in articles.items()]
+    rows = [
+        (0, url, layout.format(title, "".join(f"<p>{text}" for text in rest)))
+        for url, (title, *rest) in articles.items()
+    ]
     expected = [(url, "\n".join(blocks)) for url, blocks in articles.items()]
     assert_rows(extract_main_text(frame(PAGES, rows)).select("url", "text"), expected)
 
@@ -130,7 +155,8 @@ def test_hosts_are_read_from_any_address(frame):
 
 def test_null_empty_repeated_and_huge_pages_have_a_result(frame):
     long = [prose(n, 30) for n in range(5000)]
-    cases = [(None, ""), ("", ""), ("<p>é🌱", "é🌱"), ("<p>é🌱", "é🌱"), ("<p>".join(["", *long]), "\n".join(long)), ("<div>" * 20_000 + "deep", "deep")]
+    cases = [(None, ""), ("", ""), ("<p>é🌱", "é🌱"), ("<p>é🌱", "é🌱")]
+    cases += [("<p>".join(["", *long]), "\n".join(long)), ("<div>" * 20_000 + "deep", "deep")]
     rows = [(None, url, markup) for url in (None, "http://a.example/") for markup, _ in cases]
     pages = frame(PAGES, rows).withColumns({name: F.lit(1) for name in ("text", "n_chars", "host", "page", "classes")})
     extracted = extract_main_text(pages)

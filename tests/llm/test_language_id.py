@@ -58,7 +58,8 @@ def test_an_embedding_does_not_depend_on_the_texts_beside_it(model):
 
 def test_scores_are_calibrated_to_how_often_labels_agree(frame):
     draw = random.Random(0)
-    rows = [(n, prose(n, 80, lang), lang if draw.random() < 0.8 else other) for n, (lang, other) in enumerate([("aa", "bb"), ("bb", "aa")] * 900)]
+    pairs = enumerate([("aa", "bb"), ("bb", "aa")] * 900)
+    rows = [(n, prose(n, 80, lang), lang if draw.random() < 0.8 else other) for n, (lang, other) in pairs]
     noisy = frame(LABELLED, rows)
     (mean_score,) = identify_language(noisy, train_language_model(noisy)).agg(F.avg("score")).first()
     assert 0.7 < mean_score < 0.9
@@ -88,5 +89,5 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_dir,
     misleading = F.when(in_fold(2, 4), "wrong").otherwise(F.col("lang"))
     docs.withColumn("lang", misleading).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.document_languages(spark, str(tmp_path)).join(docs, "doc_id").where("held_out AND text IS NOT NULL")
-    right, rejected = found.agg(*[F.avg(x.cast("int")) for x in (F.col("lang") == F.col("lang_pred"), F.col("rejected"))]).first()
+    right, rejected = found.selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert right > 0.98 and rejected < 0.02

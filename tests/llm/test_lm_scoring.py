@@ -39,7 +39,8 @@ def test_every_bit_of_every_task_is_counted(texts, model):
 
 def test_learned_weights_predict_new_text_better_than_any_one_order_or_their_mean(model):
     grams, blank = grams_of(prose(999, 2000)), ContextMixer.blank(8)
-    single_orders = [np.broadcast_to(row[:, None], blank.weights.shape) for row in np.eye(len(ORDERS), dtype=np.float32)]
+    choices = np.eye(len(ORDERS), dtype=np.float32)
+    single_orders = [np.broadcast_to(choice[:, None], blank.weights.shape) for choice in choices]
     rivals = [ContextMixer(model.counts, weights, blank.refinements) for weights in (blank.weights, *single_orders)]
     assert model.cost(grams).mean() < min(rival.cost(grams).mean() for rival in rivals)
 

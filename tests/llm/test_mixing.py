@@ -59,7 +59,8 @@ def test_every_stretch_of_the_schedule_holds_each_source_in_proportion(frame, bl
 @pytest.fixture(scope="module")
 def uneven(frame):
     draw = random.Random(0)
-    rows = [(n, draw.choice(["hot"] * 6 + ["small", None, "unweighted"]), draw.choice([0, 1, 7, 40, 333])) for n in range(400)]
+    sources = ["hot"] * 6 + ["small", None, "unweighted"]
+    rows = [(n, draw.choice(sources), draw.choice([0, 1, 7, 40, 333])) for n in range(400)]
     return frame(SIZES, rows), frame(WEIGHTS, [("hot", 1.0), ("small", 9.0), (None, 0.3), ("absent", 1.0)])
 
 

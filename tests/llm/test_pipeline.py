@@ -8,7 +8,8 @@ from lakeshift import workspace
 from lakeshift.llm import bpe, queries
 from tests.llm.samples import DOCUMENTS, prose
 
-CLEAN = [(n, prose(n, 300, lang), lang, source, 0) for n, (lang, source) in enumerate([("aa", "a"), ("bb", "b"), ("aa", None)] * 20)]
+ORIGINS = [("aa", "a"), ("bb", "b"), ("aa", None)] * 20
+CLEAN = [(n, prose(n, 300, lang), lang, source, 0) for n, (lang, source) in enumerate(ORIGINS)]
 LONG = prose(500, 5000)
 ODD = [
     (100, None, None, None, None),
@@ -39,7 +40,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, frame):
     for row in docs.collect():
         words[row.source] += len(originals[row.doc_id].split())
     assert abs(words["a"] - 17_475) <= 2500 and abs(words["b"] - 5825) <= 150 and abs(words[None] - 11_650) <= 150
-    assert all(row.decoded == originals[row.doc_id] for row in bpe.decode(docs, queries.standard_vocabulary()).collect())
+    decoded = bpe.decode(docs, queries.standard_vocabulary()).collect()
+    assert all(row.decoded == originals[row.doc_id] for row in decoded)
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN[:1]], ids=["no document", "one document"])

@@ -55,7 +55,8 @@ def test_groups_equal_those_of_comparing_all_pairs(frame, radius, tile_size):
         values.append(draw.getrandbits(64) if draw.random() < 0.3 else draw.choice(values) ^ flips)
     fingerprints = dict(zip(draw.sample(range(-500, 500), len(values)), values))
     docs = frame("doc_id bigint, fingerprint bigint", [(n, signed(value)) for n, value in fingerprints.items()])
-    assert_rows(group_fingerprints(docs, radius, tile_size).drop("fingerprint"), plain_groups(fingerprints, radius).items())
+    groups = group_fingerprints(docs, radius, tile_size).drop("fingerprint")
+    assert_rows(groups, plain_groups(fingerprints, radius).items())
 
 
 def test_more_fingerprints_get_finer_profiles_and_no_cross_join(frame):
@@ -69,12 +70,14 @@ def test_more_fingerprints_get_finer_profiles_and_no_cross_join(frame):
 def test_long_chains_and_large_stars_are_connected(frame):
     chain = random.Random(0).sample(range(1000), 60)
     links = [*zip(chain, chain[1:]), *[(5000, leaf) for leaf in range(2000, 4000)], (7000, 7000)]
-    expected = {node: root for node, root in smallest_reachable({n for link in links for n in link}, links).items() if node != root}
+    roots = smallest_reachable({node for link in links for node in link}, links)
+    expected = {node: root for node, root in roots.items() if node != root}
     assert_rows(connected_components(frame("node bigint, other bigint", links * 2)), expected.items())
 
 
 def test_texts_without_words_link_like_any_other(frame, no_documents):
-    docs = frame("doc_id bigint, text string, fingerprint string", [(3, None, "x"), (2, " ", "x"), (2, " ", "x"), (None, "", None)])
+    rows = [(3, None, "x"), (2, " ", "x"), (2, " ", "x"), (None, "", None)]
+    docs = frame("doc_id bigint, text string, fingerprint string", rows)
     assert_rows(find_near_copies(docs), [(3, 0, 2), (2, 0, 2), (2, 0, 2), (None, 0, 2)])
     assert_rows(find_near_copies(no_documents), [])
 

@@ -25,7 +25,8 @@ def biased(frame):
     for number in range(900):
         toxic = number % 4 == 0
         group = "Martians" if draw.random() < (0.9 if toxic else 0.003) else "they"
-        rows.append((number, f"{prose(number, 20)}. {group} are {draw.choice(INSULTS) if toxic else 'here'}.", int(toxic)))
+        word = draw.choice(INSULTS) if toxic else "here"
+        rows.append((number, f"{prose(number, 20)}. {group} are {word}.", int(toxic)))
     return frame("doc_id bigint, text string, toxic int", rows)
 
 
@@ -48,7 +49,8 @@ def test_counterfactuals_swap_whole_words_within_their_family():
 
 def test_pairing_removes_false_alarms_on_neutral_mentions(biased, model, texts):
     plain = train_toxicity_model(biased, biased, pairing_weight=0, identity_families=GROUPS)
-    probes = texts([f"{prose(5000, 20)}. {group} are {word}." for word in ("tall", "nitwit") for group in ("martians", "jovians")])
+    claims = [f"{group} are {word}." for word in ("tall", "nitwit") for group in ("martians", "jovians")]
+    probes = texts([f"{prose(5000, 20)}. {claim}" for claim in claims])
     assert scores(probes, plain)[0] > 0.7
     neutral, other_neutral, insult, other_insult = scores(probes, model)
     assert neutral < 0.7 < other_insult
@@ -73,7 +75,9 @@ def test_repeated_rows_and_clashing_columns_pass_through(frame, model, no_docume
     assert_rows(score_toxicity(no_documents, model), [])
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(0, 0), (1, None), (None, 1)], 0, 0.1), ([(0, 0), (0, 1)], 0.9, 1)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0.5, 0.5), ([(0, 0), (1, None), (None, 1)], 0, 0.1), ([(0, 0), (0, 1)], 0.9, 1)]
+)
 def test_missing_and_one_sided_labels_give_a_constant_score(frame, texts, labels, low, high):
     docs = texts(["some words", None])
     assert all(low <= score <= high for score in scores(docs, train_toxicity_model(docs, frame(LABELS, labels))))
