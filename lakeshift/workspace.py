@@ -57,9 +57,14 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until this process ends."""
+    """A new shared folder that lasts until it is discarded, or else until this process ends."""
     folder = output_folder(spark, label)
-    atexit.register(discard, folder)
+
+    @atexit.register
+    def discard_if_left() -> None:
+        if folder in _own_folders:
+            discard(folder)
+
     return folder
 
 
