@@ -3,43 +3,34 @@
 A slot is a role of an element, with the text that fills it. The template tells which texts are fixed, which parts
 repeat, and what fills each slot across the host: links, a few recurring notices, or text that is new on each page.
 Where the template does not know an element, the page's own text stands in for the host's.
+
+The article is the box whose slots hold the most new text, from its headline up to the template's next own words.
 """
 
 import math
-import re
+from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import islice
 
+from lakeshift.llm.html_markup import HEADINGS, Markup, outward
 from lakeshift.llm.html_templates import Role, Template
-from lakeshift.llm.html_tokens import Element, Text, is_hidden, tokenize
-
-# Tags, and words in class names, ids and roles, by which markup declares what a part of a page is.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
-# Class names that tell what an element has or is about, not what it is.
-_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre th ul".split())
+from lakeshift.llm.html_tokens import Element, Text, tokenize
+
+_PROSE = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre th ul".split())
 _RECORD_TAGS = frozenset(["article", "div", "li"])
 
 _MAX_LINK_SHARE = 0.5
-_RECORD_DISCOUNT = 0.3
+_RECORD_DISCOUNT = 0.2
 _DECLARED_BONUS = 3
 _HEADLINE_BONUS = 2
+_MIN_CONTINUATION_WEIGHT = 0.25
 # A slot whose texts recur this many times as often as the article's holds rotating notices.
-_ROTATION = 5
-# On fewer pages, a paragraph that all of them have may be a quotation by chance.
-_PAGES_TO_FIX_A_PARAGRAPH = 8
-_MAX_ANCESTORS = 64
+_ROTATION_OF_BOXES, _ROTATION_OF_PROSE = 2, 5
+# A paragraph that fewer pages have, or a smaller share of them, may be a quotation by chance.
+_PAGES_TO_FIX_A_PARAGRAPH, _SHARE_TO_FIX_A_PARAGRAPH = 5, 0.9
 
 
 @dataclass
@@ -51,6 +42,10 @@ class _Slot:
     container: Element
     record: Element | None
 
+    @property
+    def tag(self) -> str:
+        return self.texts[0].parent.tag
+
     @property
     def is_menu(self) -> bool:
         return self.role.link_chars > _MAX_LINK_SHARE * self.role.chars
@@ -59,10 +54,10 @@ class _Slot:
     def recurrence(self) -> float:
         return self.role.chars / self.role.distinct_chars
 
-    @property
+    @cached_property
     def weight(self) -> float:
         """The geometric mean of its unlinked text here and of its new text on an average page."""
-        here = sum(len(text.text) - text.link_chars for text in self.texts)
+        here = sum(text.plain_chars for text in self.texts)
         return math.sqrt(here * self.role.distinct_chars / self.role.pages) * (_RECORD_DISCOUNT if self.record else 1)
 
 
@@ -70,60 +65,20 @@ def main_text(html: str, template: Template) -> str:
     """The blocks of a page's article in order, one per line."""
     tokens = tokenize(html)
     roles = template.match(tokens)
-    declared = {token: _declared_words(token) for token in tokens if isinstance(token, Element)}
-    slots = _slots(_outside_furniture(tokens, declared), tokens, roles)
+    markup = Markup(tokens, roles)
+    slots = _slots(markup.outside_furniture(), tokens, roles)
+    fixed = _fixed_texts(slots, roles)
+    slots = [replace(slot, texts=own) for slot in slots if (own := [text for text in slot.texts if text not in fixed])]
     if not (prose := [slot for slot in slots if not slot.is_menu]):
         return ""
-    body = _body(prose, declared)
-    lead = max((slot for slot in prose if slot.container is body), key=lambda slot: slot.weight)
-    article = _article(body, declared)
-
-    texts = [text for slot in slots for text in _data(slot, lead, roles)]
-    inside = [text for text in texts if article.start < text.start < article.stop]
-    inside += _heading_before(article, texts) if all(text.parent.tag != "h1" for text in inside) else []
-    return "\n".join(text.text for text in sorted(inside, key=lambda text: text.start))
-
+    lead = _lead(prose, markup)
+    data = sorted((text for slot in slots for text in _data(slot, lead)), key=lambda text: text.start)
+    boxes = _with_continuations(markup.article_around(lead.container), prose, lead)
+    article = _from_headline(data, boxes, lead)
+    return "\n".join(text.text for text in _without_labelled_parts(article, fixed, lead, boxes[-1]))
 
-def _declared_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in _HEADINGS or element.tag in ("thead", "tr"):
-        return {element.tag}
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {element.tag, *(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names)))}
 
-
-def _outside_furniture(tokens: Sequence[Element | Text], declared: dict[Element, set[str]]) -> Iterator[Text]:
-    """The texts in no part that declares itself furniture, and the headline in an article's own header.
-
-    A form or a named box that holds a headline or the main element, and most of the page's text, only wraps it.
-    """
-    chars_before, anchors_before = [0], [0]
-    for token in tokens:
-        is_text = isinstance(token, Text)
-        chars_before.append(chars_before[-1] + (len(token.text) - token.link_chars if is_text else 0))
-        anchors_before.append(anchors_before[-1] + (not is_text and token.tag in ("h1", "main")))
-
-    def wraps_page(element: Element) -> bool:
-        return (
-            (element.tag == "form" or element.tag not in _FURNITURE_TAGS)
-            and anchors_before[element.stop] > anchors_before[element.start]
-            and 2 * (chars_before[element.stop] - chars_before[element.start]) > chars_before[-1]
-        )
-
-    position = 0
-    while position < len(tokens):
-        token, position = tokens[position], position + 1
-        if isinstance(token, Text):
-            yield token
-            continue
-        kinds = declared[token] & _FURNITURE_WORDS | {token.tag} & _FURNITURE_TAGS
-        if (kinds or is_hidden(token.attributes)) and not wraps_page(token):
-            if kinds == {"header"} and any(declared[outer] & _ARTICLE_WORDS for outer in _outward(token)):
-                inner = tokens[position : token.stop]
-                yield from (text for text in inner if isinstance(text, Text) and text.parent.tag in _HEADINGS)
-            position = token.stop
-
-
-def _slots(texts: Iterator[Text], tokens: Sequence[Element | Text], roles: dict[int, Role]) -> list[_Slot]:
+def _slots(texts: Iterable[Text], tokens: Sequence[Element | Text], roles: dict[int, Role]) -> list[_Slot]:
     by_role: dict[int, list[Text]] = defaultdict(list)
     for text in texts:
         by_role[text.parent.id].append(text)
@@ -135,7 +90,7 @@ def _slots(texts: Iterator[Text], tokens: Sequence[Element | Text], roles: dict[
     slots = []
     for role, own in by_role.items():
         record = None
-        for container in _outward(own[0].parent):
+        for container in outward(own[0].parent):
             if not repeats(container) and container.tag not in _PROSE:
                 break
             if container.tag in _RECORD_TAGS and repeats(container) and container.stop - container.start > 3:
@@ -149,66 +104,102 @@ def _slots(texts: Iterator[Text], tokens: Sequence[Element | Text], roles: dict[
     return slots
 
 
-def _body(slots: list[_Slot], declared: dict[Element, set[str]]) -> Element:
-    """The container with the weightiest slots; of equal ones, the first on the page."""
+def _fixed_texts(slots: list[_Slot], roles: dict[int, Role]) -> set[Text]:
+    """The texts that the template itself writes.
+
+    Pages that are copies of each other share every text, so they count as one witness. The slot with the most
+    different text tells how many copies there are.
+    """
+    richest = max(slots, key=lambda slot: (not slot.is_menu, slot.role.distinct_chars), default=None)
+
+    def is_fixed(text: Role, slot: _Slot) -> bool:
+        if 2 * text.pages <= slot.role.pages or text.pages < 2 * richest.recurrence:
+            return False
+        is_everywhere = text.pages >= max(_PAGES_TO_FIX_A_PARAGRAPH, _SHARE_TO_FIX_A_PARAGRAPH * richest.role.pages)
+        return text.class_no == slot.role.class_no or is_everywhere
+
+    return {text for slot in slots for text in slot.texts if text.id in roles and is_fixed(roles[text.id], slot)}
+
+
+def _lead(slots: list[_Slot], markup: Markup) -> _Slot:
+    """The running text: the weightiest slot of the weightiest container. Of equal ones, the first on the page."""
     weights: Counter[Element] = Counter()
     for slot in slots:
         weights[slot.container] += slot.weight
-    for container in {slot.container for slot in slots if slot.texts[0].parent.tag == "h1"}:
+    for container in {slot.container for slot in slots if slot.tag == "h1"}:
         weights[container] *= _HEADLINE_BONUS
-    for container in weights:
-        if any(declared[outer] & _CONTENT_WORDS for outer in _outward(container)):
-            weights[container] *= _DECLARED_BONUS
-    return max(weights, key=weights.get)
-
-
-def _article(body: Element, declared: dict[Element, set[str]]) -> Element:
-    """The article element around the body; without one, the body and the boxes right around it named as articles."""
-    article = body
-    for outer in _outward(body):
-        if outer.tag == "article":
-            return outer
-        if outer is article.parent and declared[outer] & _ARTICLE_WORDS:
-            article = outer
-    return article
+    for container in filter(markup.is_content, weights):
+        weights[container] *= _DECLARED_BONUS
+    return max(slots, key=lambda slot: (weights[slot.container], slot.weight))
 
 
-def _data(slot: _Slot, lead: _Slot, roles: dict[int, Role]) -> list[Text]:
-    """A slot's texts without menus, notices, the template's own words, and records that follow the article."""
+def _data(slot: _Slot, lead: _Slot) -> list[Text]:
+    """A slot's texts without menus, notices, and records that follow the article."""
     if slot is not lead:
-        is_headline = slot.texts[0].parent.tag == "h1"
+        rotation = _ROTATION_OF_BOXES if slot.tag == "div" else _ROTATION_OF_PROSE
+        is_notice = slot.recurrence > rotation * lead.recurrence and 2 * slot.role.pages > lead.role.pages
         is_comment = slot.record and not lead.record and slot.texts[0].start > lead.texts[-1].start
-        is_notice = slot.recurrence > _ROTATION * lead.recurrence and 2 * slot.role.pages > lead.role.pages
-        if is_comment or is_notice or slot.is_menu and not is_headline:
+        if is_comment or is_notice or slot.is_menu and slot.tag != "h1":
             return []
-
-    def is_fixed(text: Text) -> bool:
-        # Pages that are copies of each other share every text, so they count as one witness.
-        pages = roles[text.id].pages if text.id in roles else 0
-        if 2 * pages <= lead.role.pages or pages < 2 * lead.recurrence:
-            return False
-        return roles[text.id].class_no == slot.role.class_no or pages >= _PAGES_TO_FIX_A_PARAGRAPH
-
-    def is_link_box(text: Text) -> bool:
-        return text.parent.tag in ("body", "div") and text.link_chars > _MAX_LINK_SHARE * len(text.text)
-
-    return [text for text in slot.texts if not is_fixed(text) and not is_link_box(text)]
-
-
-def _heading_before(article: Element, texts: list[Text]) -> list[Text]:
-    """The last unlinked headline before the article, and the paragraphs beside it that lead up to the article."""
-    before = [text for text in texts if text.start < article.start]
+    may_be_link_box = slot.tag in ("body", "div")
+    return [text for text in slot.texts if not (may_be_link_box and text.link_chars > _MAX_LINK_SHARE * len(text.text))]
+
+
+def _with_continuations(box: Element, slots: list[_Slot], lead: _Slot) -> list[Element]:
+    """A box of running text and its like under the same headline, as where a layout breaks an article for adverts."""
+    if not any(slot.tag == "h1" and slot.container is box.parent and box.parent.parent for slot in slots):
+        return [box]
+    alike = {
+        slot.container
+        for slot in slots
+        if slot.container.parent is box.parent
+        and (slot.container.tag, slot.container.attributes) == (box.tag, box.attributes)
+        and slot.tag == lead.tag
+        and slot.weight >= _MIN_CONTINUATION_WEIGHT * lead.weight
+        and not slot.record
+    }
+    return sorted(alike | {box}, key=lambda each: each.start)
+
+
+def _from_headline(texts: list[Text], boxes: list[Element], lead: _Slot) -> list[Text]:
+    """The texts in the boxes. If their headline stands before them, also that and the paragraphs that lead on."""
+    starts, first = [box.start for box in boxes], boxes[0]
+    inside = [text for text in texts if first.start < text.start < boxes[bisect(starts, text.start) - 1].stop]
+    if headline := next((text for text in inside if text.parent.tag == "h1"), None):
+        begin = min(headline.start, lead.texts[0].start)
+        return [text for text in inside if text.start >= begin or text.parent.tag in _PROSE]
+
+    before = [text for text in texts if text.start < first.start]
+    close_by = [text for text in before if first.parent in islice(outward(text.parent), 3)]
     headlines = [text for text in before if text.parent.tag == "h1" and not text.link_chars]
-    if not headlines:
-        return []
-    headline = max(headlines, key=lambda text: text.start).parent
-    beside = (text for text in before if text.parent.parent is headline.parent and text.parent.tag in _PROSE)
-    return [text for text in beside if text.start > headline.start]
-
-
-def _outward(element: Element | None) -> Iterator[Element]:
-    """An element and its nearest ancestors; unclosed tags can nest a broken page thousands deep."""
-    for _ in range(_MAX_ANCESTORS):
-        if element:
-            yield element
-            element = element.parent
+    if not (headlines := headlines or [text for text in close_by if text.parent.tag == "h2"]):
+        return inside
+    headline = headlines[-1]
+    leading = (text for text in before if text.start > headline.start and text.parent.tag in _PROSE)
+    holder = headline.parent.parent
+    is_inner = holder.parent is not None
+    return [headline, *(text for text in leading if holder in islice(outward(text.parent), 2 + is_inner)), *inside]
+
+
+def _without_labelled_parts(texts: list[Text], fixed: set[Text], lead: _Slot, last_box: Element) -> list[Text]:
+    """Drop the inner boxes that the template labels, and all that follow its first words after the running text."""
+    labels = [text for text in fixed if text.parent.tag not in ("td", "th")]
+    if not labels:
+        return texts
+    last = max(lead.texts[-1].start, last_box.start)
+    end = min((label.start for label in labels if label.start > last), default=math.inf)
+    essential = {lead.texts[0], *(text for text in texts if text.parent.tag == "h1")}
+    frame = {outer for text in essential for outer in outward(text.parent)}
+    labelled = {_box_of(label) for label in labels} - frame
+
+    def belongs(text: Text) -> bool:
+        if text.parent.id == lead.texts[0].parent.id or _box_of(text) in frame:
+            return True
+        return text.start < end and labelled.isdisjoint(outward(text.parent))
+
+    return list(filter(belongs, texts))
+
+
+def _box_of(text: Text) -> Element | None:
+    """The nearest element around a text that is no paragraph, heading, list or the like."""
+    return next((outer for outer in outward(text.parent) if outer.tag not in _PROSE), None)

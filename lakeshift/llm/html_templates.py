@@ -65,7 +65,8 @@ class Template:
         """The roles, by token id, of the classes that are valid on a page.
 
         Each instance of a valid class has all its tokens in order, and lies between two neighbouring tokens of
-        the instance around it. Tokens that share a vector by chance fail this, and count as data.
+        the instance around it. Tokens that share a vector by chance fail this, and count as data. Those that
+        every page has once are no such chance: where a page reorders them, each is a class of its own.
         """
         roles = [(token.id, self._roles[token.id]) for token in tokens if token.id in self._roles]
         # The unfinished instances from the outermost on, each with the rank that it waits for.
@@ -83,6 +84,7 @@ class Template:
             if role.rank + 1 < role.class_size:
                 waiting[role.class_no] = role.rank + 1
         invalid.update(waiting)
+        invalid.difference_update(role.class_no for token, role in roles[:1] if token == _ROOT)
         return {token: role for token, role in roles if role.class_no not in invalid}
 
 

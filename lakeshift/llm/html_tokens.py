@@ -60,6 +60,10 @@ class Text:
     start: int
     id: int = 0
 
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 def tokenize(html: str) -> list[Element | Text]:
     """The tokens of a page in order, starting with its root. Broken markup is read about as a browser reads it."""

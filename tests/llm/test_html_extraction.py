@@ -32,6 +32,8 @@ DECLARED_LAYOUTS = {
         <div class="post post-{number}"><h1>{title}</h1><div class="text">{body}</div>
         <div class="ad">{advert}</div></div>
         <div class="sidebar"><p>{notice}</p></div><div class="comments">{comments}</div></div>""",
+    "without article": """<nav>{menu}</nav><main><header><h1>{title}</h1></header><section>{body}</section></main>
+        <aside><p>{notice}</p></aside>""",
     "wrapped": """<form id="all"><table><tr><td>{menu}<td><h1>{title}</h1>{body}
         <td class="ads">{advert}</table></form>""",
 }
@@ -41,6 +43,17 @@ UNDECLARED_LAYOUTS = {
         <div class="u"><p>{advert}</p></div>""",
     "bare": """<div><div>{menu}</div><div><p>{notice}</p><p>Call us</p></div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div></div>""",
+    "broken up": """<div>{menu}</div><div><h1>{title}</h1><div>{opening}</div><div class="z"><p>{advert}</p></div>
+        <div>{ending}</div></div><div><p>{notice}</p></div>""",
+    "closed by a heading": """<div class="m"><h1>{title}</h1>{body}<h3>What readers say</h3>
+        <div class="n"><p>{advert}</p></div></div><div class="o">{notice}</div>""",
+    "tabled": """<table><tr><td>{menu}</td><td><h2>{title}</h2>{body}</td><td><p>{notice}</p><p>{advert}</p></td></tr>
+        <tr><td>{comments}</td></tr></table>""",
+    "labelled advert": """<div class="a"><h1>{title}</h1>{opening}<div class="b"><b>Paid</b><p>{advert}</p></div>
+        {ending}</div><div class="d">{notice}</div>""",
+    "second-level title": """<div class="a"><h1>The site</h1>{menu}</div><div class="b"><h2>{title}</h2>
+        <div class="d">{body}</div></div><div class="e">{notice}</div>""",
+    "title in the header": """<div class="page-header"><h1>{title}</h1></div><div class="a">{body}</div>""",
     "flat": """<h1>{title}</h1><div class="k">{rotating}</div>{body}<p>All rights are ours.</p>
         <ul>{menu}</ul>{comments}""",
 }
@@ -58,6 +71,8 @@ def page(layout: str, number: int) -> tuple[str, str]:
         "rotating": prose(-2 - number % 2, 12),
         "advert": prose(draw.random(), 12),
         "body": "".join(f"<p>{text}</p>\n" for text in paragraphs),
+        "opening": "".join(f"<p>{text}" for text in paragraphs[: len(paragraphs) // 2]),
+        "ending": "".join(f"<p>{text}" for text in paragraphs[len(paragraphs) // 2 :]),
         "comments": "".join(
             comment.format(prose(draw.random(), 2), prose(draw.random(), 25)) for _ in range(draw.randint(0, 5))
         ),
