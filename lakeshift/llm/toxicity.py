@@ -26,7 +26,7 @@ from lakeshift.llm.identity_terms import IDENTITY_FAMILIES, IdentitySwapper
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 7)
 # The chi-squared statistic that an unrelated term exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _SPARSITY = 1.0
