@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeshift.llm import arrays, bpe_cuts
 
 _NO_MERGE = np.iinfo(np.uint64).max
-_IDS_PER_CHUNK = 1 << 20
+_IDS_PER_CHUNK = 1 << 16
 
 
 @dataclass(frozen=True)
