@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result in the shared folder for the next."""
-    docs = read_dataset(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = workspace.materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``<sf_dir>/documents.parquet``.
+
+    Each result is stored in the shared folder until the next one is, and the last until this process ends.
+    """
+    docs, earlier = read_dataset(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = workspace.scratch_folder(spark, name)
+        docs = workspace.materialize(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            workspace.discard(earlier)
+        earlier = folder
     return docs

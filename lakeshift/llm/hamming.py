@@ -5,8 +5,9 @@ that lie within the radius differ by at most the radius in total. A tile holds f
 the same counts, its *profile*, and two tiles are compared only if their profiles are that close; an equi-join on
 the neighbouring profiles finds them, so the other pairs of tiles are never listed.
 
-More fingerprints get more segments, which keeps the tiles of a profile few and the work per fingerprint nearly
-level. The links do not depend on the number of segments or on the size of the tiles.
+More fingerprints get more segments, which keeps a profile to about one tile. At a radius of 3, a tile then meets
+some 60 others among a million fingerprints, and some 600 among a billion. The links do not depend on the number of
+segments or on the size of the tiles.
 """
 
 import math
