@@ -63,13 +63,15 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
 
     A null, empty or blank text is only its end mark, which counts as a byte. Repeated rows stay repeated.
     """
-    # A worker keeps one copy of the model, whose size is fixed, and with it the costs that earlier tasks met.
-    shared = docs.sparkSession.sparkContext.broadcast(CostCache(model))
+    # The model's size is fixed. Only its arrays are sent, since executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast({"arrays": vars(model)})
 
     def score(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value between tasks, and with it the costs that they met.
+        costs = shared.value.setdefault("costs", CostCache(ContextMixer(**shared.value["arrays"])))
         texts = _as_read(texts)
         histories = arrays.histories(texts, _BYTES_AT_A_TIME)
-        bits = sum(arrays.sum_runs(shared.value.cost(history), lengths) for history, lengths in histories)
+        bits = sum(arrays.sum_runs(costs.cost(history), lengths) for history, lengths in histories)
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / pc.binary_length(texts).to_numpy())
 
     scored = docs.withColumn("score", arrays.map_texts(score, "score double, bits_per_byte double", "text"))
