@@ -47,13 +47,13 @@ def lake_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of every sound table, each with the month partition of its file."""
     current = snapshots.read_current(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), partition_month="Month")
-    return _reported(current).select(*VERSION, "partition_month", *DEAL_COLUMNS)
+    return reported(current).select(*VERSION, "partition_month", *DEAL_COLUMNS)
 
 
 def lake_rows_at_version(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """The rows of every table that can still be read whole at a version."""
     earlier = snapshots.read_at_version(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), version)
-    return _reported(earlier).select(*TABLE, *DEAL_COLUMNS)
+    return reported(earlier).select(*TABLE, *DEAL_COLUMNS)
 
 
 def lake_rows_at_time(
@@ -61,7 +61,7 @@ def lake_rows_at_time(
 ) -> DataFrame:
     """The rows of every table that can still be read whole as it stood at an instant."""
     earlier = snapshots.read_at_time(*read_datasets(spark, data_dir, "lake_log", "lake_rows"), instant)
-    return _reported(earlier).select(*VERSION, *DEAL_COLUMNS)
+    return reported(earlier).select(*VERSION, *DEAL_COLUMNS)
 
 
 def lake_table_previews(spark: SparkSession, data_dir: str, rows_per_table: int = 10) -> DataFrame:
@@ -141,7 +141,7 @@ def lake_vacuum_plan(
 ) -> DataFrame:
     """The files that a vacuum with the default retention may delete."""
     lines, items = read_datasets(spark, data_dir, "lake_log", "lake_listing")
-    return _reported(storage_use.vacuum_plan(lines, items, now, DEFAULT_RETENTION))
+    return reported(storage_use.vacuum_plan(lines, items, now, DEFAULT_RETENTION))
 
 
 def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def import_logged_tables(spark: SparkSession, data_dir: str, target_root: str |
     """Copy every table that can be read whole into new lakes, as ``local_<name>``, and report on each."""
     inputs = read_datasets(spark, data_dir, "lake_log", "lake_listing", "lake_rows")
     report = import_tables(*inputs, target_root or workspace.output_folder(spark, "imported-lakes"), "local_")
-    return _reported(snapshots.Findings(report.drop("reason"), report.withColumnRenamed("reason", "refusal")))
+    return reported(snapshots.Findings(report.drop("reason"), report.withColumnRenamed("reason", "refusal")))
 
 
 def imported_rows(
@@ -187,7 +187,7 @@ def imported_rows(
     return read_rows(files, schema, labels)
 
 
-def _reported(findings: snapshots.Findings) -> DataFrame:
+def reported(findings: snapshots.Findings) -> DataFrame:
     """Store the list of refused tables, so that none goes missing unnoticed, and return the rows."""
     folder = workspace.output_folder(findings.rows.sparkSession, "refused-tables")
     findings.refused.write.json(folder)

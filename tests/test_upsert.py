@@ -65,6 +65,15 @@ def test_a_rewrite_sorts_its_files_so_that_narrow_changes_leave_most_of_them_alo
     assert_rows(table.read(), [(n, int(any(n in keys for keys in changes))) for n in range(1000)])
 
 
+def test_an_upsert_takes_few_jobs(spark, lake, frame):
+    table, context = lake.table("t"), spark.sparkContext
+    table.create(spark.range(0, 40, 1, 4).withColumn("v", F.lit(0)))
+    context.setJobGroup(table.path, "One upsert")
+    upsert(table, frame("id bigint, v int, seq int", [(3, 1, 1), (33, 1, 1), (50, 1, 1)]), ["id"], ["seq"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(table.path)) <= 9
+
+
 def test_one_changed_key_costs_one_file_of_a_partition(spark, lake, frame):
     table, rows = lake.table("t"), [(n, f"{n % 3}.parquet") for n in range(12)]
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
