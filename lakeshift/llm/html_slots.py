@@ -74,7 +74,7 @@ def main_text(html: str, template: Template) -> str:
     lead = _lead(prose, markup)
     data = sorted((text for slot in slots for text in _data(slot, lead)), key=lambda text: text.start)
     boxes = _with_continuations(markup.article_around(lead.container), prose, lead)
-    article = _from_headline(data, boxes, lead)
+    article = _from_headline(data, boxes, lead, roles)
     return "\n".join(text.text for text in _without_labelled_parts(article, fixed, lead, boxes[-1]))
 
 
@@ -161,7 +161,7 @@ def _with_continuations(box: Element, slots: list[_Slot], lead: _Slot) -> list[E
     return sorted(alike | {box}, key=lambda each: each.start)
 
 
-def _from_headline(texts: list[Text], boxes: list[Element], lead: _Slot) -> list[Text]:
+def _from_headline(texts: list[Text], boxes: list[Element], lead: _Slot, roles: dict[int, Role]) -> list[Text]:
     """The texts in the boxes. If their headline stands before them, also that and the paragraphs that lead on."""
     starts, first = [box.start for box in boxes], boxes[0]
     inside = [text for text in texts if first.start < text.start < boxes[bisect(starts, text.start) - 1].stop]
@@ -175,10 +175,16 @@ def _from_headline(texts: list[Text], boxes: list[Element], lead: _Slot) -> list
     if not (headlines := headlines or [text for text in close_by if text.parent.tag == "h2"]):
         return inside
     headline = headlines[-1]
-    leading = (text for text in before if text.start > headline.start and text.parent.tag in _PROSE)
     holder = headline.parent.parent
-    is_inner = holder.parent is not None
-    return [headline, *(text for text in leading if holder in islice(outward(text.parent), 2 + is_inner)), *inside]
+
+    def leads_on(box: Element) -> bool:
+        """Whether it is the headline's own box, or one that the template puts between headline and article."""
+        if holder.parent and box.parent is holder is first.parent and box.id in roles and first.id in roles:
+            return roles[box.id].class_no == roles[first.id].class_no and roles[box.id].rank < roles[first.id].rank
+        return box is holder
+
+    leading = (text for text in before if text.start > headline.start and text.parent.tag in _PROSE)
+    return [headline, *(text for text in leading if leads_on(text.parent.parent)), *inside]
 
 
 def _without_labelled_parts(texts: list[Text], fixed: set[Text], lead: _Slot, last_box: Element) -> list[Text]:
