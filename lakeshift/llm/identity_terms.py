@@ -23,7 +23,8 @@ class IdentitySwapper:
     """Rewrites the identity terms of a text, as whole words in any case."""
 
     def __init__(self, families: Sequence[Sequence[str]] = IDENTITY_FAMILIES, swaps: int = 3) -> None:
-        self.terms = sorted({term.lower() for family in families for term in family})
+        self.terms = sorted({term.lower() for _, *groups in families for term in groups})
+        self.neutral_words = [neutral for neutral, *_ in families]
         self._swaps = swaps
         self._places = {term.lower(): (family, place) for family in families for place, term in enumerate(family[1:])}
         self._word = re.compile(r"[^\W\d_]+")

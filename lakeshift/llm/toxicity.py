@@ -70,7 +70,9 @@ def train_toxicity_model(
     """
     examples = _sample(docs, labels, max_examples)
     swapper = IdentitySwapper(identity_families)
-    terms = pa.array(sorted({*_telling_terms(examples, max_terms), *swapper.terms}), pa.string())
+    # If the words for no group had weights, all of a family could turn toxic together without changing any pair.
+    neutral = {term for _, forms in _terms(pa.array([" ".join(swapper.neutral_words)])) for term in forms.to_pylist()}
+    terms = pa.array(sorted({*_telling_terms(examples, max_terms), *swapper.terms} - neutral), pa.string())
 
     def describe(texts: pa.Array) -> pa.Array:
         changes = [_changes(text, swapper.counterfactuals(text), terms) for text in texts.to_pylist()]

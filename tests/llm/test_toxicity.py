@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def biased(frame):
-    """Most insults name one group, and harmless texts hardly ever do."""
+    """Most insults name one group, and harmless texts hardly ever do. Some use a word that occurs only once."""
     draw, rows = random.Random(0), []
     for number in range(900):
         toxic = number % 4 == 0
         group = "Martians" if draw.random() < (0.9 if toxic else 0.003) else "they"
-        word = draw.choice(INSULTS) if toxic else "here"
+        rare_insult = "".join(draw.choices(string.ascii_lowercase, k=8))
+        word = draw.choice([*INSULTS, rare_insult]) if toxic else "here"
         rows.append((number, f"{prose(number, 20)}. {group} are {word}.", int(toxic)))
     return frame("doc_id bigint, text string, toxic int", rows)
 
