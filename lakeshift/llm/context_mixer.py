@@ -2,14 +2,14 @@
 
 Each bit is predicted in three steps:
 
-1. For every context order, a hash of the preceding bytes and the bits of this byte so far picks a counter of
+1. For every context order, the preceding bytes and the bits of this byte so far have their own exact counts of
    zeros and ones, whose log-odds are one input.
 2. A gate picks a set of weights, by the longest context seen before and by how often it was seen. The weighted
    sum of the inputs is squashed into a probability.
 3. An adaptive map refines that probability by what followed when it was last predicted for such a bit.
 
 The unit of work is a *gram*: a byte together with the bytes of its longest context, as one number. Equal grams
-get equal predictions, so a stretch of text is reduced to its distinct grams first.
+get equal predictions, so text is reduced to its distinct grams first, and all counts of bits follow from theirs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 
 from lakeshift.llm import arrays
 
@@ -33,8 +32,9 @@ _MAX_LOGIT = 12
 _KNOTS = np.arange(-_MAX_LOGIT, _MAX_LOGIT + 2)
 _MAP_MEMORY = 500
 _MIN_PROBABILITY = 1e-6
-_FIRST_STRETCH_GRAMS = 64
-_MAX_STRETCH_GRAMS = 1 << 20
+_MIN_STEPS = 64
+_STRETCH_GRAMS = 1 << 20
+_PLACES = np.arange(7, -1, -1)
 _CACHE_BITS = 21
 
 
@@ -50,19 +50,42 @@ class _Prediction(NamedTuple):
     refined: np.ndarray
 
 
+class OrderCounts(NamedTuple):
+    """One order's sorted keys, each a full context and a byte, and how often all keys before each occurred."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, grams: np.ndarray, repeats: np.ndarray) -> Self:
+        keys, counts = _add_up(grams & arrays.last_bytes(order + 1), repeats)
+        return cls(keys.view(np.int64), arrays.offsets_of(counts))
+
+    def zeros_and_ones(self, keys: np.ndarray) -> np.ndarray:
+        """The counts before each bit of the keys. Bytes that begin alike are neighbours, so each bit splits a range."""
+        keys = keys.view(np.int64)[:, None]
+        edges = np.hstack([keys & ~0xFF, (keys >> _PLACES | 1) << _PLACES, (keys | 0xFF) + 1])
+        low, *middles, high = self.totals[self.keys.searchsorted(edges)].T
+        counts = np.empty((2, 8, len(keys)), np.float32)
+        for number, (middle, is_one) in enumerate(zip(middles, (keys >> _PLACES & 1).T == 1)):
+            counts[0, number], counts[1, number] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.reshape(2, -1)
+
+
 @dataclass
 class ContextMixer:
-    """Counters of zeros and ones by slot, weights by order and gate, and the map by partial byte and logit."""
+    """Counts by order, weights by order and gate, and the map by partial byte and logit."""
 
-    counts: np.ndarray
+    counts: list[OrderCounts]
     weights: np.ndarray
     refinements: np.ndarray
 
     @classmethod
-    def blank(cls, table_bits: int) -> Self:
-        """A model that takes every bit for a coin toss."""
+    def untrained(cls, counts: list[OrderCounts]) -> Self:
+        """A model that trusts all orders alike and refines nothing."""
         return cls(
-            np.zeros((1 << table_bits, 2), np.float32),
+            counts,
             np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32),
             np.tile(_squash(_KNOTS), 256).astype(np.float32),
         )
@@ -78,38 +101,28 @@ class ContextMixer:
         return costs
 
     def learn(self, grams: np.ndarray, repeats: np.ndarray) -> None:
-        """Learn from the next stretch of text, given as its distinct grams and how often each occurs.
+        """Learn, step by step, from distinct grams that are among the counts and from how often each occurs.
 
-        Weights and map learn from predictions made before the stretch is counted, so they come to trust each
-        order as far as it predicts text that is new to it.
+        Weights and map learn from predictions that leave the predicted byte out of the counts, so they come to
+        trust each order as far as it predicts a byte that is new to it.
         """
         repeats = repeats.astype(np.float32)
-        stride = len(grams) // GRAMS_AT_A_TIME + 1
-        batches = [(grams[first::stride], repeats[first::stride]) for first in range(stride)]
-        for some, times in batches:
-            step, per_bit = self._predict(some), np.tile(times, 8)
+        stride = min(max(len(grams) // GRAMS_AT_A_TIME + 1, _MIN_STEPS), len(grams))
+        for first in range(stride):
+            step, per_bit = self._predict(grams[first::stride], leave_out=True), np.tile(repeats[first::stride], 8)
             self._adapt_weights(step, per_bit)
             self._adapt_map(step, per_bit)
-        for some, times in batches:
-            bits, _, slots = self._contexts(some)
-            np.add.at(self.counts.reshape(-1), (2 * slots + bits).reshape(-1), np.tile(times, 8 * len(ORDERS)))
-
-    def _contexts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All first bits, then all second bits and so on; the partial byte before each; and its slot per order."""
-        marked, places = (grams & np.uint64(0xFF)).view(np.int64) | 0x100, np.arange(7, -1, -1)[:, None]
-        bits, partial_bytes = marked >> places & 1, marked >> places + 1
-        table_bits = len(self.counts).bit_length() - 1
-        contexts = [grams & arrays.last_bytes(order + 1) | np.uint64(0xFF) for order in ORDERS]
-        hashes = np.stack([arrays.bucket_of(context, salt, table_bits) for salt, context in enumerate(contexts)])
-        return bits.reshape(-1), partial_bytes.reshape(-1), (hashes[:, None] ^ partial_bytes).reshape(len(ORDERS), -1)
-
-    def _predict(self, grams: np.ndarray) -> _Prediction:
-        bits, partial_bytes, slots = self._contexts(grams)
-        counts = self.counts.take(slots, axis=0)
-        zeros, ones = counts[..., 0], counts[..., 1]
+
+    def _predict(self, grams: np.ndarray, leave_out: bool = False) -> _Prediction:
+        """All first bits, then all second bits and so on."""
+        marked, places = (grams & np.uint64(0xFF)).view(np.int64) | 0x100, _PLACES[:, None]
+        bits, partial_bytes = (marked >> places & 1).reshape(-1), (marked >> places + 1).reshape(-1)
+        by_order = [self.counts[order].zeros_and_ones(grams & arrays.last_bytes(order + 1)) for order in ORDERS]
+        zeros, ones = np.stack(by_order, axis=1)
+        if leave_out:
+            zeros, ones = zeros - (bits == 0), ones - (bits == 1)
         inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
-        # No context can have been seen more often than a shorter one; where it seems so, hashes have collided.
         seen = zeros + ones
         depth, rarest = np.zeros(len(bits), np.int64), seen[0]
         for order, times in enumerate(seen):
@@ -140,29 +153,23 @@ class ContextMixer:
 
 
 def stretches(histories: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut all of a text into stretches to learn from. They grow with what is known, up to a bound on memory."""
-    grams, repeats, wanted = np.empty(0, np.uint64), np.empty(0, np.int64), _FIRST_STRETCH_GRAMS
+    """Cut all of a text into stretches that fit in memory, each as its distinct grams and how often they occur."""
+    grams, repeats = np.empty(0, np.uint64), np.empty(0, np.int64)
     for history in histories:
-        while len(history):
-            piece, history = np.split(history, [max(wanted, repeats.sum())])
-            new_grams, new_repeats = np.unique(piece & GRAM, return_counts=True)
-            grams, repeats = np.append(grams, new_grams), np.append(repeats, new_repeats)
-            order = np.argsort(grams, kind="stable")
-            grams = grams[order]
-            firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-            grams, repeats = grams[firsts], np.add.reduceat(repeats[order], firsts)
-            if len(grams) >= wanted:
-                yield grams, repeats
-                grams, repeats, wanted = grams[:0], repeats[:0], min(4 * wanted, _MAX_STRETCH_GRAMS)
+        new_grams, new_repeats = np.unique(history & GRAM, return_counts=True)
+        grams, repeats = _add_up(np.append(grams, new_grams), np.append(repeats, new_repeats))
+        if len(grams) >= _STRETCH_GRAMS:
+            yield grams, repeats
+            grams, repeats = grams[:0], repeats[:0]
     if len(grams):
         yield grams, repeats
 
 
 class CostCache:
-    """The costs of a model that no longer learns, remembered for the last gram that hashed to each place."""
+    """The costs of some sorted grams, and NaN for others, remembered for the last gram that hashed to each place."""
 
-    def __init__(self, model: ContextMixer) -> None:
-        self._model = model
+    def __init__(self, grams: np.ndarray, costs: np.ndarray) -> None:
+        self._grams, self._costs = grams, costs
         self._entries: np.ndarray | None = None
 
     def cost(self, history: np.ndarray) -> np.ndarray:
@@ -171,15 +178,31 @@ class CostCache:
         grams = history & GRAM
         found = self._entries.take(self._place(grams))
         missed = np.flatnonzero(found["gram"] != grams)
-        codes, distinct = pd.factorize(grams[missed])
-        new = np.rec.fromarrays([distinct, self._model.cost(distinct)], self._entries.dtype)
+        distinct, codes = np.unique(grams[missed], return_inverse=True)
+        new = np.rec.fromarrays([distinct, self._search(distinct)], self._entries.dtype)
         self._entries[self._place(distinct)] = new
         found["cost"][missed] = new["cost"][codes]
         return found["cost"]
 
+    def _search(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self._grams):
+            return np.full(len(grams), np.nan)
+        at = self._grams.searchsorted(grams).clip(max=len(self._grams) - 1)
+        return np.where(self._grams[at] == grams, self._costs[at], np.nan)
+
     def _place(self, grams: np.ndarray) -> np.ndarray:
         return arrays.bucket_of(grams, len(ORDERS), _CACHE_BITS)
 
 
+def _add_up(keys: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of the repeats of each."""
+    if not len(keys):
+        return keys, repeats
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(repeats[order], firsts)
+
+
 def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))

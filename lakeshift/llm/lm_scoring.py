@@ -1,113 +1,193 @@
 """Score texts by how well a context-mixing model, trained on a corpus, predicts their bytes.
 
-Every task trains a model online on its own texts. Spark then adds up the counters of all tasks and averages their
-weights and maps, so the model has learned from every byte and still has a fixed size. It stays as it is while it
-scores, so that a text's score depends neither on its neighbours nor on where it is stored.
+The counts grow with the corpus, so they stay a table, with one row for each distinct gram. Grams whose contexts end
+in the same three bytes go to the same *shard*, which thus holds all their counts of order three and up; a larger
+table has more shards. The lower orders travel to every task, as the alphabet bounds their size. Each shard learns
+weights and a map online, and Spark averages them. The model stays as it is while it scores, so that a text's score
+depends neither on its neighbours nor on where it is stored.
 
 The model reads a text as its words with A to Z lower-cased, joined by one space and ended by a line break.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift import workspace
+from lakeshift.functions.names import column
 from lakeshift.llm import arrays
-from lakeshift.llm.context_mixer import ContextMixer, CostCache, stretches
+from lakeshift.llm.context_mixer import GRAM, ORDERS, ContextMixer, CostCache, OrderCounts, stretches
 from lakeshift.llm.documents import text_of
 
-TABLE_BITS = 22
+FREQUENT_GRAMS = 1 << 21
+GRAMS_PER_SHARD = 1 << 19
 
+_SHARD_ORDER = 3
 _BYTES_AT_A_TIME = 1 << 17
-_STRIPE_VALUES = 2048
-_STRIPES_PER_BATCH = 128
-_STRIPES = "stripe int, values binary"
+_ROWS_PER_BATCH = 1 << 16
+_GRAMS = "gram long, repeats long"
+# Multiples of a power of two add up exactly, so a score does not depend on the order in which its costs arrive.
+_COST_UNIT = 2.0**-26
 
 
-def train_context_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
+@dataclass(frozen=True)
+class ByteModel:
+    """The stored ``repeats`` of every ``gram``, the counts of the low orders, and the learned weights and map."""
+
+    grams: DataFrame
+    shards: int
+    low_orders: Broadcast
+    weights: np.ndarray
+    refinements: np.ndarray
+
+
+def train_context_mixer(docs: DataFrame, grams_per_shard: int = GRAMS_PER_SHARD) -> ByteModel:
     """Learn from the whole ``text`` of every row; repeated rows count each time.
 
-    The model has two to the power of ``table_bits`` counters of eight bytes. Without rows it stays blank, and
-    spends eight bits on every byte.
+    Every context keeps its own counts, however rare it is, and a task holds about ``grams_per_shard`` grams. Without
+    rows the model stays blank, and spends eight bits on every byte.
     """
-    if table_bits < 8:
-        raise ValueError("The table needs at least 8 bits")
+    if grams_per_shard < 1:
+        raise ValueError("A shard needs at least one gram")
 
-    def train_on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, learned = ContextMixer.blank(table_bits), 0
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (_as_read(chunk) for batch in batches for chunk in arrays.chunks(batch["text"]))
         for grams, repeats in stretches(history for chunk in chunks for history, _ in arrays.histories(chunk)):
-            model.learn(grams, repeats)
-            learned += int(repeats.sum())
-        if learned:
-            yield from _as_stripes([model.counts, learned * model.weights, learned * model.refinements, [learned]])
-
-    shards = docs.select(text_of().alias("text")).mapInArrow(train_on_shard, _STRIPES)
-    merged = shards.repartition("stripe").mapInArrow(_add_stripes, _STRIPES).toArrow()
-    model = ContextMixer.blank(table_bits)
-    if not len(merged):
-        return model
-    values = _stripe_values(merged.sort_by("stripe")["values"].combine_chunks()).reshape(-1)
-    ends = np.cumsum([model.counts.size, model.weights.size, model.refinements.size])
-    counts, weights, refinements, (learned, *_) = np.split(values, ends)
-    return ContextMixer(counts.reshape(-1, 2), weights.reshape(model.weights.shape) / learned, refinements / learned)
-
-
-def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
+            yield from pa.table({"gram": grams.view(np.int64), "repeats": repeats}).to_batches(_ROWS_PER_BATCH)
+
+    total = F.sum("repeats").alias("repeats")
+    counted = docs.select(text_of().alias("text")).mapInArrow(count_grams, _GRAMS).groupBy("gram").agg(total)
+    stored, size = workspace.materialize_measured(counted, F.count("*").alias("grams"), total)
+    endings = stored.groupBy(F.col("gram").bitwiseAND(int(arrays.last_bytes(_SHARD_ORDER))).alias("gram")).agg(total)
+    short = _sorted_grams(endings.toArrow().to_batches())
+    # Only arrays are sent, since executors need not have this package.
+    low_orders = docs.sparkSession.sparkContext.broadcast(
+        [tuple(OrderCounts.of(order, *short)) for order in ORDERS[:_SHARD_ORDER]]
+    )
+    blank, shards = ContextMixer.untrained([]), size["grams"] // grams_per_shard + 1
+    if not size["grams"]:
+        return ByteModel(stored, shards, low_orders, blank.weights, blank.refinements)
+
+    def learn_from_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, repeats = _sorted_grams(list(batches))
+        mixer = ContextMixer.untrained(_shard_counts(low_orders, grams, repeats))
+        mixer.learn(grams, repeats)
+        values = np.append(mixer.weights, mixer.refinements).astype(float) * repeats.sum()
+        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+    learned = stored.repartition(shards, _shard_key()).mapInArrow(learn_from_shard, "place long, value double")
+    sums = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    weights, refinements = np.split((sums / size["repeats"]).astype(np.float32), [blank.weights.size])
+    return ByteModel(stored, shards, low_orders, weights.reshape(blank.weights.shape), refinements)
+
+
+def score_texts(
+    docs: DataFrame, model: ByteModel, frequent_grams: int = FREQUENT_GRAMS, keep_text: bool = True
+) -> DataFrame:
     """Add ``score``, the log10 probability of the whole ``text``, and ``bits_per_byte``.
 
-    A null, empty or blank text is only its end mark, which counts as a byte. Repeated rows stay repeated.
+    A null, empty or blank text is only its end mark, which counts as a byte. Repeated rows stay repeated. The costs
+    of at most ``frequent_grams`` grams travel to the tasks and all others are asked of their shards, which gives
+    the same result. Without ``keep_text`` the texts are dropped, and so are neither stored nor shuffled.
     """
-    # The model's size is fixed. Only its arrays are sent, since executors need not have this package.
-    shared = docs.sparkSession.sparkContext.broadcast({"arrays": vars(model)})
+    shared = docs.sparkSession.sparkContext.broadcast({"arrays": _frequent_costs(model, frequent_grams)})
 
-    def score(texts: pa.Array) -> pa.Array:
+    def look_up(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value between tasks, and with it the costs that they met.
-        costs = shared.value.setdefault("costs", CostCache(ContextMixer(**shared.value["arrays"])))
+        frequent = shared.value.setdefault("costs", CostCache(*shared.value["arrays"]))
         texts = _as_read(texts)
-        histories = arrays.histories(texts, _BYTES_AT_A_TIME)
-        bits = sum(arrays.sum_runs(costs.cost(history), lengths) for history, lengths in histories)
-        return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / pc.binary_length(texts).to_numpy())
-
-    scored = docs.withColumn("score", arrays.map_texts(score, "score double, bits_per_byte double", "text"))
-    return scored.withColumns({name: F.col("score")[name] for name in ("score", "bits_per_byte")})
+        bits, rare_rows, rare_grams = np.zeros(len(texts)), [], []
+        for history, lengths in arrays.histories(texts, _BYTES_AT_A_TIME):
+            costs = frequent.cost(history)
+            rare = np.flatnonzero(np.isnan(costs))
+            costs[rare] = 0
+            bits += arrays.sum_runs(costs, lengths)
+            rare_rows.append(np.cumsum(lengths).searchsorted(rare, "right"))
+            rare_grams.append((history[rare] & GRAM).view(np.int64))
+        rare = arrays.lists_by_row(np.concatenate(rare_rows), pa.array(np.concatenate(rare_grams)), len(texts))
+        return arrays.structs(bytes=pc.binary_length(texts).cast(pa.int64()), bits=bits, rare=rare)
+
+    dropped = ("score", "bits_per_byte", *([] if keep_text else ["text"]))
+    others = [column(name) for name in docs.columns if name.lower() not in dropped]
+    scanned = workspace.materialize(
+        docs.select(
+            F.monotonically_increasing_id().alias("row_no"),
+            # The placeholder keeps the struct from being empty, which Parquet cannot store.
+            F.struct(*others, F.lit(0).alias("score")).alias("row"),
+            arrays.map_texts(look_up, "bytes long, bits double, rare array<long>", "text").alias("found"),
+        ).select("row_no", "row", "found.*")
+    )
+    rare = _costs(model, scanned.select("row_no", F.explode("rare").alias("gram")))
+    of_rare = rare.groupBy("row_no").agg(F.sum("cost").alias("rare_bits"))
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    row = F.col("row").withField("score", -bits * math.log10(2)).withField("bits_per_byte", bits / F.col("bytes"))
+    scored = scanned.join(of_rare.hint("merge"), "row_no", "left").select(row.alias("row")).select("row.*")
+    shape = (docs if keep_text else docs.drop("text")).withColumns({"score": F.lit(0), "bits_per_byte": F.lit(0)})
+    return scored.select(*map(column, shape.columns))
+
+
+def _frequent_costs(model: ByteModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``limit`` of the most frequent grams, sorted, and their costs. A histogram saves sorting the table."""
+    level = F.floor(8 * F.log2("repeats"))
+    too_rare, taken = -1, 0
+    for each, grams in sorted(model.grams.groupBy(level).count().collect(), reverse=True):
+        if (taken := taken + grams) > limit:
+            too_rare = each
+            break
+    frequent = model.grams.where(level > too_rare).select(F.col("gram").alias("row_no"), "gram")
+    costs = _costs(model, frequent).toArrow().sort_by("row_no")
+    return costs["row_no"].to_numpy().view(np.uint64), costs["cost"].to_numpy()
+
+
+def _costs(model: ByteModel, asked: DataFrame) -> DataFrame:
+    """For each ``row_no`` and ``gram``, that ``row_no`` and the gram's ``cost`` in bits."""
+    low_orders, weights, refinements = model.low_orders, model.weights, model.refinements
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, mixer = [], None
+        for batch in batches:
+            first = batch["row_no"].null_count
+            if first:
+                counted.append(batch[:first])
+            if first < len(batch):
+                mixer = mixer or ContextMixer(_shard_counts(low_orders, *_sorted_grams(counted)), weights, refinements)
+                grams, codes = np.unique(batch["gram"][first:].to_numpy().view(np.uint64), return_inverse=True)
+                costs = np.round(mixer.cost(grams) / _COST_UNIT) * _COST_UNIT
+                yield pa.record_batch({"row_no": batch["row_no"][first:], "cost": costs[codes]})
+
+    tasks = max(model.shards, asked.sparkSession.sparkContext.defaultParallelism)
+    together = model.grams.unionByName(asked, allowMissingColumns=True).repartition(tasks, _shard_key())
+    # A task gets its counts first, so the questions can stream past them, equal ones together.
+    in_order = together.sortWithinPartitions(F.when(F.col("row_no").isNull(), -1).otherwise(F.col("gram")))
+    return in_order.mapInArrow(answer, "row_no long, cost double")
+
+
+def _shard_key() -> Column:
+    return F.shiftright("gram", 8).bitwiseAND(int(arrays.last_bytes(_SHARD_ORDER)))
+
+
+def _shard_counts(low_orders: Broadcast, grams: np.ndarray, repeats: np.ndarray) -> list[OrderCounts]:
+    own = [OrderCounts.of(order, grams, repeats) for order in ORDERS[_SHARD_ORDER:]]
+    return [*(OrderCounts(*counts) for counts in low_orders.value), *own]
+
+
+def _sorted_grams(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    grams, repeats = (
+        np.concatenate([np.empty(0, np.int64), *(batch[name].to_numpy() for batch in batches)])
+        for name in ("gram", "repeats")
+    )
+    order = np.argsort(grams)
+    return grams[order].view(np.uint64), repeats[order]
 
 
 def _as_read(texts: pa.Array) -> pa.Array:
     rows, words = arrays.split_words(pc.ascii_lower(texts))
     joined = pc.binary_join(arrays.lists_by_row(rows, words, len(texts)), " ")
     return pc.binary_join_element_wise(joined, "\n", "")
-
-
-def _as_stripes(parts: list[ArrayLike]) -> Iterator[pa.RecordBatch]:
-    """Arrays laid end to end and cut into numbered stripes, so that many tasks can share the adding."""
-    flat, step = [np.ravel(part) for part in parts], _STRIPES_PER_BATCH * _STRIPE_VALUES
-    flat.append(np.zeros(-sum(map(len, flat)) % _STRIPE_VALUES))
-    *starts, end = arrays.offsets_of(list(map(len, flat)))
-    for first in range(0, end, step):
-        pieces = [part[max(first - start, 0) : max(first + step - start, 0)] for part, start in zip(flat, starts)]
-        values = np.concatenate(pieces, dtype=np.float32).reshape(-1, _STRIPE_VALUES)
-        yield _stripe_batch(first // _STRIPE_VALUES + np.arange(len(values)), values)
-
-
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for stripe, values in zip(batch["stripe"].to_pylist(), _stripe_values(batch["values"])):
-            sums[stripe] = np.add(sums.get(stripe, 0), values, dtype=np.float64)
-    if sums:
-        yield _stripe_batch(np.array(list(sums)), np.array(list(sums.values()), np.float32))
-
-
-def _stripe_batch(stripes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    packed = arrays.pack(values.reshape(-1), np.arange(len(stripes) + 1) * values[0].nbytes, pa.binary())
-    return pa.record_batch({"stripe": stripes.astype(np.int32), "values": packed})
-
-
-def _stripe_values(stripes: pa.Array) -> np.ndarray:
-    return arrays.unpack(stripes)[0].view(np.float32).reshape(-1, _STRIPE_VALUES)

@@ -93,7 +93,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     unigrams = count_unigrams(training)
     # Each model scores in a scan of its own, so that a task never holds both.
-    mixed = score_texts(docs, train_context_mixer(training)).drop("held_out", "text").dropDuplicates(["doc_id"])
+    mixed = score_texts(docs, train_context_mixer(training), keep_text=False)
+    mixed = mixed.drop("held_out").dropDuplicates(["doc_id"])
     scored = score_unigrams(docs, unigrams).join(mixed.hint("merge"), "doc_id")
     return scored.select(
         F.col("doc_id.id").alias("doc_id"),

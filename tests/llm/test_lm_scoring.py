@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -7,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from lakeshift.llm import arrays, duckdb_sql, queries
-from lakeshift.llm.context_mixer import GRAM, ORDERS, ContextMixer
-from lakeshift.llm.lm_scoring import score_texts, train_context_mixer
+from lakeshift.llm.context_mixer import GRAM, ORDERS, ContextMixer, OrderCounts
+from lakeshift.llm.lm_scoring import ByteModel, score_texts, train_context_mixer
 from lakeshift.llm.unigrams import count_unigrams, score_unigrams
 from lakeshift.sources.parquet import read_dataset
 from tests.helpers import assert_matches_sql, assert_rows
@@ -21,9 +22,25 @@ def grams_of(text: str) -> np.ndarray:
     return next(arrays.histories(pa.array([text]), 10**8))[0] & GRAM
 
 
+def in_memory(stored: ByteModel) -> ContextMixer:
+    grams, repeats = (values.to_numpy() for values in stored.grams.toArrow().columns)
+    counts = [OrderCounts.of(order, grams.view(np.uint64), repeats) for order in ORDERS]
+    return ContextMixer(counts, stored.weights, stored.refinements)
+
+
+def noise(seed: int, length: int) -> str:
+    """Random characters, made up for the tests."""
+    return "".join(random.Random(seed).choices("0123456789!#$%&()*+,-./:;<=>?@[]", k=length))
+
+
+@pytest.fixture(scope="module")
+def stored(texts) -> ByteModel:
+    return train_context_mixer(texts(CORPUS).repartition(3))
+
+
 @pytest.fixture(scope="module")
-def model(texts) -> ContextMixer:
-    return train_context_mixer(texts(CORPUS).repartition(3), table_bits=18)
+def model(stored) -> ContextMixer:
+    return in_memory(stored)
 
 
 @pytest.mark.parametrize("context", ["", "kalo m", "never seen"])
@@ -33,39 +50,73 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
 
 
 def test_every_bit_of_every_task_is_counted(texts, model):
-    assert model.counts.sum(dtype=np.float64) == 8 * len(ORDERS) * sum(len(text) + 1 for text in CORPUS)
-    assert np.array_equal(train_context_mixer(texts(CORPUS).coalesce(1), table_bits=18).counts, model.counts)
+    assert [counts.totals[-1] for counts in model.counts] == len(ORDERS) * [sum(len(text) + 1 for text in CORPUS)]
+    np.testing.assert_equal(vars(in_memory(train_context_mixer(texts(CORPUS).coalesce(1)))), vars(model))
+
+
+def test_each_context_has_its_own_counts_among_millions_of_others(texts):
+    corpus = [*CORPUS[:5], *(noise(number, 100_000) for number in range(5))]
+    model = in_memory(train_context_mixer(texts(corpus)))
+    seen = np.concatenate([grams_of(text + "\n") for text in corpus])
+    asked = grams_of(" ".join([CORPUS[0][:40], corpus[-1][:40], noise(99, 40), prose(1, 5, "cc")]))
+    for order, counts in zip(ORDERS, model.counts):
+        keys, wanted = (grams & arrays.last_bytes(order + 1) for grams in (seen, asked))
+        near = keys[np.isin(keys >> 8, wanted >> 8)].tolist()
+        tally = Counter((place, key >> place) for key in near for place in range(8))
+        expected = [
+            [tally[place, key >> place & ~1 | bit] for place in range(7, -1, -1) for key in wanted.tolist()]
+            for bit in (0, 1)
+        ]
+        assert counts.zeros_and_ones(wanted).tolist() == expected
+
+
+def test_unseen_contexts_borrow_nothing_from_seen_ones(texts):
+    model = train_context_mixer(texts([noise(number, 100_000) for number in range(5)]))
+    # No letter was seen, so the order of the letters cannot matter.
+    shuffled = ["a" + "".join(random.Random(number).sample("bcdefghijklm", 12)) for number in range(20)]
+    scores = [row.score for row in score_texts(texts(shuffled), model).collect()]
+    assert scores == pytest.approx(20 * scores[:1], rel=1e-6)
+
+
+@pytest.mark.parametrize("frequent_grams", [0, 500, 10**6])
+def test_scores_from_shards_are_those_of_the_whole_model(texts, frequent_grams):
+    sharded = train_context_mixer(texts(CORPUS), grams_per_shard=500)
+    samples = [CORPUS[0], prose(999), prose(999), prose(1, 60, "cc"), noise(1, 200_000), ""]
+    expected = [in_memory(sharded).cost(grams_of(text + "\n")).mean() for text in samples]
+    scored = score_texts(texts(samples), sharded, frequent_grams, keep_text=False).orderBy("doc_id")
+    assert sharded.shards > 1 and "text" not in scored.columns
+    np.testing.assert_allclose([row.bits_per_byte for row in scored.collect()], expected, rtol=1e-6)
 
 
 def test_learned_weights_predict_new_text_better_than_any_one_order_or_their_mean(model):
-    grams, blank = grams_of(prose(999, 2000)), ContextMixer.blank(8)
+    grams, blank = grams_of(prose(999, 2000)), ContextMixer.untrained([])
     choices = np.eye(len(ORDERS), dtype=np.float32)
     single_orders = [np.broadcast_to(choice[:, None], blank.weights.shape) for choice in choices]
     rivals = [ContextMixer(model.counts, weights, blank.refinements) for weights in (blank.weights, *single_orders)]
     assert model.cost(grams).mean() < min(rival.cost(grams).mean() for rival in rivals)
 
 
-def test_familiar_text_costs_fewer_bits_than_scrambled_or_foreign_text(texts, model):
+def test_familiar_text_costs_fewer_bits_than_scrambled_or_foreign_text(texts, stored):
     familiar = prose(999)
     # Deliberately corrupted, made up for the test.
     scrambled = "".join(random.Random(0).sample(familiar, len(familiar)))
-    found = score_texts(texts([familiar, scrambled, prose(999, 60, "cc")]), model).orderBy("doc_id").collect()
+    found = score_texts(texts([familiar, scrambled, prose(999, 60, "cc")]), stored).orderBy("doc_id").collect()
     assert found[0].bits_per_byte < 2 and found[1].bits_per_byte > 4 and found[2].bits_per_byte > 6
 
 
-def test_a_score_is_the_cost_of_all_bytes_of_the_text_as_read(texts, model):
+def test_a_score_is_the_cost_of_all_bytes_of_the_text_as_read(texts, stored, model):
     samples = [*AWKWARD_TEXTS, "a", "KA  lo\nmi", prose(1, 2000) * 500]
     expected = []
     for number, text in enumerate(samples):
         costs = model.cost(grams_of(b" ".join((text or "").encode().lower().split()).decode() + "\n")[:30_000])
         expected.append((number, -costs.sum() * math.log10(2), costs.mean()))
-    *found, longest = score_texts(texts(samples), model).drop("text").orderBy("doc_id").collect()
+    *found, longest = score_texts(texts(samples), stored).drop("text").orderBy("doc_id").collect()
     np.testing.assert_allclose(found, expected[:-1], rtol=1e-5)
     assert math.isclose(longest.score, expected[-1][1] * len(samples[-1]) / 30_000, rel_tol=0.02)
 
 
 def test_a_model_without_training_spends_eight_bits_on_a_byte(frame, no_documents):
-    blank = train_context_mixer(no_documents, table_bits=8)
+    blank = train_context_mixer(no_documents)
     docs = frame("score string, text string, bits_per_byte int", [("x", "abc", None)])
     assert_rows(score_texts(docs, blank), [(-32 * math.log10(2), "abc", 8.0)])
     assert_rows(score_texts(no_documents, blank), [])
