@@ -1,16 +1,18 @@
 """Extract the main text of web pages by the templates of their hosts.
 
 Pages are read twice, once to deduce the templates and once to fill them, and are not shuffled while all templates
-together are small enough to broadcast.
+together are small enough to broadcast. Hosts with several layouts are read again for each level of them, and
+the list of their pages in narrower layouts has to be that small too.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift import workspace
 from lakeshift.llm.documents import text_of
 from lakeshift.llm.html_slots import main_text
-from lakeshift.llm.html_templates import Template, deduce_templates, host_of
+from lakeshift.llm.html_templates import Template, deduce_templates, host_of, narrowest_layouts, page_key
 from lakeshift.operators.lookup import Lookup
 
 
@@ -29,13 +31,32 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     @F.arrow_udf("string")
     def fill_slots(documents: pa.Array, classes: pa.Array) -> pa.Array:
         classes = classes.dictionary_encode(null_encoding="encode")
-        known = [Template(text) for text in classes.dictionary.to_pylist()]
-        texts = (main_text(html.as_py(), known[number]) for html, number in zip(documents, classes.indices.to_pylist()))
+        known = [list(map(Template, (lines or "").split("\n"))) for lines in classes.dictionary.to_pylist()]
+        numbers = classes.indices.to_pylist()
+        texts = (main_text(html.as_py(), *known[number]) for html, number in zip(documents, numbers))
         return pa.array(texts, pa.string(), size=len(documents))
 
     templates = deduce_templates(pages) if templates is None else templates
-    by_host = Lookup.of(templates.select("host", F.to_json("classes").alias("classes")), ["host"])
-    paired = by_host.join(pages.select(host_of().alias("host"), F.struct("*").alias("page")), "left")
+    paired = _with_templates(pages, workspace.materialize(templates.withColumn("classes", F.to_json("classes"))))
     filled = paired.select("page", fill_slots.asNondeterministic()(text_of("page.html"), "classes").alias("text"))
     extracted = filled.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each row as ``page``, with the ``classes`` of its layouts from the widest on, as one line of JSON each."""
+    narrower = templates.where(F.col("marker").isNotNull())
+    classes = Lookup.of_stored(templates.select("layout", "classes"), ["layout"])
+    if narrower.isEmpty():
+        return classes.join(pages.select(host_of().alias("layout"), F.struct("*").alias("page")), "left")
+
+    keyed = pages.select(host_of().alias("host"), page_key().alias("page"), F.struct("*").alias("row"))
+    placed = Lookup.of(narrowest_layouts(pages, narrower), ["host", "page"]).join(keyed, "left")
+    placed = placed.select(F.coalesce("layout", "host").alias("layout"), F.col("row").alias("page"))
+
+    steps = F.split("layout", "/")
+    path = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
+    on_path = classes.join(templates.select(F.col("layout").alias("last"), F.posexplode(path).alias("depth", "layout")))
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct("depth", "classes")))["classes"], "\n")
+    chains = on_path.groupBy("last").agg(lines).toDF("layout", "classes")
+    return Lookup.of(chains, ["layout"]).join(placed, "left")

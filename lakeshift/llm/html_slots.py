@@ -16,10 +16,11 @@ from functools import cached_property
 from itertools import islice
 
 from lakeshift.llm.html_markup import HEADINGS, Markup, outward
-from lakeshift.llm.html_templates import Role, Template
+from lakeshift.llm.html_templates import MIN_PAGES, Role, Template
 from lakeshift.llm.html_tokens import Element, Text, tokenize
 
 _PROSE = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre th ul".split())
+_PROSE_AND_TABLES = _PROSE | frozenset("colgroup table tbody td tfoot thead tr".split())
 _RECORD_TAGS = frozenset(["article", "div", "li"])
 
 _MAX_LINK_SHARE = 0.5
@@ -42,6 +43,10 @@ class _Slot:
     container: Element
     record: Element | None
 
+    @property
+    def id(self) -> int:
+        return self.texts[0].parent.id
+
     @property
     def tag(self) -> str:
         return self.texts[0].parent.tag
@@ -61,21 +66,49 @@ class _Slot:
         return math.sqrt(here * self.role.distinct_chars / self.role.pages) * (_RECORD_DISCOUNT if self.record else 1)
 
 
-def main_text(html: str, template: Template) -> str:
-    """The blocks of a page's article in order, one per line."""
+def main_text(html: str, template: Template, *narrower: Template) -> str:
+    """The blocks of a page's article in order, one per line, by its host's template and those of narrower layouts.
+
+    Where two templates know the same running text, each removes the furniture that it knows. Where they differ the
+    narrower is right. One whose pages are mere copies of each other never overrules a wider one.
+    """
     tokens = tokenize(html)
     roles = template.match(tokens)
+    lead, article = _article(tokens, roles)
+    for layout in narrower:
+        is_known = lead is not None and lead.id in roles
+        if is_known and _adds_only_content(tokens, roles, lead.container):
+            break
+        own_roles = layout.match(tokens)
+        own_lead, own = _article(tokens, own_roles)
+        if is_known and not (own_lead and own_lead.role.pages >= MIN_PAGES * own_lead.recurrence):
+            break
+        if is_known and own_lead.id == lead.id:
+            kept = set(article)
+            own = [text for text in own if text in kept or text.parent.id not in roles]
+        roles, lead, article = own_roles, own_lead, own
+    return "\n".join(text.text for text in article)
+
+
+def _adds_only_content(tokens: Sequence[Element | Text], roles: dict[int, Role], box: Element) -> bool:
+    """Whether all elements that a template lacks are quotations, lists, tables or the like in the article's box."""
+    unknown = (token for token in tokens if isinstance(token, Element) and token.id not in roles)
+    return all(element.tag in _PROSE_AND_TABLES and box.start < element.start < box.stop for element in unknown)
+
+
+def _article(tokens: Sequence[Element | Text], roles: dict[int, Role]) -> tuple[_Slot | None, list[Text]]:
+    """The slot of the running text and the article's blocks, as one template sees them."""
     markup = Markup(tokens, roles)
     slots = _slots(markup.outside_furniture(), tokens, roles)
     fixed = _fixed_texts(slots, roles)
     slots = [replace(slot, texts=own) for slot in slots if (own := [text for text in slot.texts if text not in fixed])]
     if not (prose := [slot for slot in slots if not slot.is_menu]):
-        return ""
+        return None, []
     lead = _lead(prose, markup)
     data = sorted((text for slot in slots for text in _data(slot, lead)), key=lambda text: text.start)
     boxes = _with_continuations(markup.article_around(lead.container), prose, lead)
     article = _from_headline(data, boxes, lead, roles)
-    return "\n".join(text.text for text in _without_labelled_parts(article, fixed, lead, boxes[-1]))
+    return lead, _without_labelled_parts(article, fixed, lead, boxes[-1])
 
 
 def _slots(texts: Iterable[Text], tokens: Sequence[Element | Text], roles: dict[int, Role]) -> list[_Slot]:

@@ -7,6 +7,9 @@ another, are the template; what lies between their tokens is data.
 
 A vector is never built. Spark adds up a hash of each page and count instead, which every task can do for its own
 pages first, so a host with a third of all pages is no hotter than any other.
+
+A host may have many layouts. An element that recurs, but is too rare for the host's template, is a *marker*: the
+pages that have it get a narrower template of their own, deduced in the same way, until no marker is left.
 """
 
 import json
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeshift import workspace
 from lakeshift.llm import arrays
 from lakeshift.llm.html_tokens import Element, Text, tokenize
+from lakeshift.operators.joins import union_all
 from lakeshift.operators.lookup import Lookup
 
 MIN_PAGES = 3
@@ -29,10 +33,11 @@ _ROOT = 0
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)"
 _OCCURRENCE_FIELDS = ("token", "slot", "position", "count", "length", "link_chars")
 _TEXT_TOTALS = ("chars", "distinct_chars", "link_chars")
+_MARKER = ("marker_pages", "marker")
 
 
 class Role(NamedTuple):
-    """A token of a template, with the text that fills it on all of the host's pages if it is an element."""
+    """A token of a template, with the text that fills it on all of the layout's pages if it is an element."""
 
     class_no: int
     rank: int
@@ -45,7 +50,7 @@ class Role(NamedTuple):
 
 
 class Template:
-    """One host's classes, ready to be laid over its pages."""
+    """One layout's classes, ready to be laid over its pages."""
 
     def __init__(self, classes_json: str | None) -> None:
         self._roles = {
@@ -93,40 +98,109 @@ def host_of(url: Column | str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def page_key() -> Column:
+    """A hash of ``url`` and ``html``, which repeated rows share."""
+    return F.xxhash64("url", "html")
+
+
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """From the ``url`` and ``html`` of all pages, each ``host`` with its equivalence ``classes``.
+    """From the ``url`` and ``html`` of all pages, each ``layout`` of each ``host`` with its equivalence ``classes``.
 
-    A class must occur on ``min_pages`` pages and on a share ``min_share`` of the host's, so a template has at most
+    A class must occur on ``min_pages`` pages and on a share ``min_share`` of the layout's, so a template has at most
     ``1 / min_share`` times the tokens of an average page. It must hold an element: texts that only go with each
     other are a shared passage, not layout. Pages without a host have no template.
+
+    The widest layout is all of a host's pages, and bears its name. Pages with rarer elements go on to the narrower
+    layout ``<layout>/<marker>``, where ``marker`` is the most frequent of those and occurs on ``marker_pages``
+    pages. That layout has less than ``min_share`` of the wider one's pages, so there are few levels. The wider
+    template is then deduced again from the pages that stay, since layouts may use one element for different things.
     """
+    if not 0 <= min_share <= 1:
+        raise ValueError("The share must lie between 0 and 1")
+    is_frequent, is_element = F.col("pages") >= min_share * F.col("layout_pages"), F.col("token") == F.col("slot")
+    hosted, levels = _hosted(pages), []
+    members = hosted.withColumn("layout", F.col("host"))
+    origins = [members.select("layout", *[F.lit(0).cast("long").alias(name) for name in _MARKER]).limit(0)]
+    while True:
+        tokens, recurring = _recurring_tokens(members, min_pages)
+        classes = _classes(recurring.where(is_frequent), tokens)
+        rare = recurring.where(is_element & ~is_frequent).select("layout", "pages", "token")
+        markers = Lookup.of(rare.toDF("layout", *_MARKER), ["layout", "marker"])
+        if markers.rows.isEmpty():
+            templates = union_all([*levels, classes]).join(union_all(origins), "layout", "left")
+            return templates.select(F.substring_index("layout", "/", 1).alias("host"), "*")
+
+        mixed = Lookup.of(markers.rows.select("layout").distinct(), ["layout"]).join(members)
+        marked = markers.join(_elements(mixed))
+        best = marked.groupBy("host", "page", "layout").agg(F.max(F.struct(*_MARKER)).alias("by"))
+        narrower = F.concat_ws("/", "layout", "by.marker").alias("narrower")
+        moved = Lookup.of(best.select("host", "page", narrower, "by.*"), ["host", "page"])
+        origins.append(moved.rows.select(F.col("narrower").alias("layout"), *_MARKER).distinct())
+        members = moved.join(hosted).select("host", "page", "html", F.col("narrower").alias("layout"))
+
+        # The pages that stay have no marker, so all their recurring elements fit in the template.
+        tokens, recurring = _recurring_tokens(moved.join(mixed, "left").where(F.col("narrower").isNull()), min_pages)
+        own = _classes(recurring.where(is_frequent | is_element), tokens).withColumnRenamed("classes", "own")
+        both = classes.join(own, "layout", "left")
+        levels.append(both.select("layout", F.coalesce("own", "classes").alias("classes")))
+
+
+def narrowest_layouts(pages: DataFrame, narrower: DataFrame) -> DataFrame:
+    """The ``host``, ``page`` key and last ``layout`` of each page whose markers lead to one of the given templates."""
+    markers = Lookup.of(narrower.select("host", "layout", *_MARKER), ["host", "marker"])
+    mixed = Lookup.of(markers.rows.select("host").distinct(), ["host"]).join(_hosted(pages))
+    in_order = F.sort_array(F.collect_set(F.struct(*_MARKER, "layout")), asc=False)
+    found = markers.join(_elements(mixed)).groupBy("host", "page").agg(in_order.alias("steps"))
+
+    def descend(layout: Column, step: Column) -> Column:
+        return F.when(step["layout"] == F.concat_ws("/", layout, step["marker"]), step["layout"]).otherwise(layout)
+
+    return found.select("host", "page", F.aggregate("steps", F.col("host"), descend).alias("layout"))
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(host_of().alias("host"), page_key().alias("page"), "html").where(F.col("host") != "")
+
+
+def _elements(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by one row for each distinct element, as a possible ``marker``."""
+
+    def element_ids(documents: pa.Array) -> pa.Array:
+        ids = ({token.id for token in tokenize(html) if isinstance(token, Element)} for html in documents.to_pylist())
+        return pa.array(list(map(list, ids)), pa.list_(pa.int64()))
+
+    listed = pages.withColumn("ids", arrays.map_texts(element_ids, "array<long>", "html"))
+    return listed.withColumn("marker", F.explode("ids")).drop("html", "ids")
+
+
+def _recurring_tokens(pages: DataFrame, min_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The statistics of all tokens, and of those on ``min_pages`` pages together with their ``layout_pages``."""
     tokens = workspace.materialize(_token_statistics(pages, min_pages))
-    hosts = tokens.where(F.col("token") == _ROOT).select("host", F.col("pages").alias("host_pages"))
-    counted = Lookup.of_stored(hosts, ["host"]).join(tokens.where(F.col("pages") >= min_pages))
-    frequent = counted.where(F.col("pages") >= min_share * F.col("host_pages")).drop(*_TEXT_TOTALS)
-    slots = tokens.groupBy("host", F.col("slot").alias("token")).agg(*[F.sum(n).alias(n) for n in _TEXT_TOTALS])
+    sizes = tokens.where(F.col("token") == _ROOT).select("layout", F.col("pages").alias("layout_pages"))
+    return tokens, Lookup.of_stored(sizes, ["layout"]).join(tokens.where(F.col("pages") >= min_pages))
+
 
+def _classes(frequent: DataFrame, tokens: DataFrame) -> DataFrame:
+    slots = tokens.groupBy("layout", F.col("slot").alias("token")).agg(*[F.sum(n).alias(n) for n in _TEXT_TOTALS])
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", *_TEXT_TOTALS)))
     classes = (
-        frequent.join(slots, ["host", "token"], "left")
-        .groupBy("host", "vector", "pages", "occurrences")
+        frequent.drop(*_TEXT_TOTALS)
+        .join(slots, ["layout", "token"], "left")
+        .groupBy("layout", "vector", "pages", "occurrences")
         .agg(in_order.alias("tokens"), F.bool_or(F.col("token") == F.col("slot")).alias("has_element"))
         .where("has_element")
     )
-    return classes.groupBy("host").agg(
+    return classes.groupBy("layout").agg(
         F.sort_array(F.collect_list(F.struct("pages", "occurrences", "tokens")), asc=False).alias("classes")
     )
 
 
 def _token_statistics(pages: DataFrame, min_pages: int) -> DataFrame:
-    """One row per host and element or recurring text. All other texts only add to the totals of their slot."""
+    """One row per layout and element or recurring text. All other texts only add to the totals of their slot."""
     fields = ", ".join(f"{name} long" for name in _OCCURRENCE_FIELDS)
-    hosted = pages.select(host_of().alias("host"), "url", "html").where(F.col("host") != "")
-    found = hosted.select(
-        "host",
-        F.xxhash64("url", "html").alias("page"),
-        arrays.map_texts(_occurrences, f"array<struct<{fields}>>", "html").alias("tokens"),
-    ).select("host", "page", F.inline("tokens"))
+    found = pages.select(
+        "layout", "page", arrays.map_texts(_occurrences, f"array<struct<{fields}>>", "html").alias("tokens")
+    ).select("layout", "page", F.inline("tokens"))
 
     of_token = {
         "vector": F.sum(F.shiftrightunsigned(F.xxhash64("page", "count"), 36)),
@@ -135,10 +209,10 @@ def _token_statistics(pages: DataFrame, min_pages: int) -> DataFrame:
         "position": F.sum("position"),
     }
     of_text = zip(_TEXT_TOTALS, (F.sum(F.col("count") * F.col("length")), F.max("length"), F.sum("link_chars")))
-    tokens = found.groupBy("host", "slot", "token").agg(*[x.alias(name) for name, x in (*of_token.items(), *of_text)])
+    tokens = found.groupBy("layout", "slot", "token").agg(*[x.alias(name) for name, x in (*of_token.items(), *of_text)])
 
     stays = (F.col("token") == F.col("slot")) | (F.col("pages") >= min_pages)
-    return tokens.groupBy("host", "slot", F.when(stays, F.col("token")).otherwise(F.col("slot")).alias("token")).agg(
+    return tokens.groupBy("layout", "slot", F.when(stays, F.col("token")).otherwise(F.col("slot")).alias("token")).agg(
         *[F.max(F.when(stays, F.col(name))).alias(name) for name in of_token],
         *[F.sum(name).alias(name) for name in _TEXT_TOTALS],
     )

@@ -4,6 +4,7 @@ import html
 import json
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -21,6 +22,7 @@ from tests.helpers import assert_rows
 from tests.llm.samples import prose
 
 PAGES = "page_id bigint, url string, html string"
+ARTICLES = "url string, html string, article string"
 NO_TEMPLATE = Template(None)
 SOUP = "<p> </p> <div> </div> <li> <td> <tr> <h1> <a\thref> </a> <nav> <!-- --> < > & x y".split(" ")
 
@@ -130,6 +132,46 @@ def test_templates_find_the_article_where_markup_declares_nothing(frame, monkeyp
     assert_rows(extracted.select("url", "text"), [(url, article) for url, _, article in pages])
 
 
+def wrong_pages(frame, pages: list[tuple[str, str, str]], templates=None) -> list[str]:
+    extracted = extract_main_text(frame(ARTICLES, pages), templates).collect()
+    assert sorted(row.url for row in extracted) == sorted(url for url, _, _ in pages)
+    return sorted(row.url for row in extracted if row.text != row.article)
+
+
+def test_a_layout_on_a_twentieth_of_a_host_has_its_own_template(frame):
+    made = {name: [page(layout, n) for n in range(600)] for name, layout in UNDECLARED_LAYOUTS.items()}
+    # The last pairs use the same elements for different things.
+    pairs = [*pairwise([*made, "opaque"]), ("title in the header", "labelled advert")]
+    pairs += [("opaque", "second-level title"), ("second-level title", "opaque")]
+    small = [(f"https://{few}.{most}.example/{n}", *made[few][n]) for few, most in pairs for n in range(30)]
+    large = [(f"https://{few}.{most}.example/{n}", *made[most][n]) for few, most in pairs for n in range(30, 600)]
+    assert wrong_pages(frame, small + large) == []
+
+
+def test_a_host_may_have_only_small_layouts_or_small_ones_within_small_ones(frame):
+    def site(numbers: range) -> list[tuple[str, str, str]]:
+        opaque, bare, closed = (UNDECLARED_LAYOUTS[name] for name in ("opaque", "bare", "closed by a heading"))
+        parts = [("many", f'<div class="{skin}">{opaque}</div>', 1) for skin in "abcdefghijkl"]
+        parts += [("nested", f'<div class="s">{inner}</div>', times) for inner, times in ((opaque, 1), (closed, 10))]
+        return [
+            (f"https://{host}.example/{part}/{time}/{n}", *page(layout, 100 * time + n))
+            for part, (host, layout, times) in enumerate([*parts, ("nested", bare, 110)])
+            for time in range(times)
+            for n in numbers
+        ]
+
+    templates = deduce_templates(frame(ARTICLES, site(range(20))))
+    assert wrong_pages(frame, 2 * site(range(15, 25)), templates) == []
+
+
+def test_rare_quotations_and_copies_with_a_rare_box_keep_their_articles(frame):
+    layout, quote = UNDECLARED_LAYOUTS["opaque"], prose(-7, 20)
+    quoting = layout.replace("{body}", f"{{body}}<blockquote>{quote}</blockquote>")
+    pages = [page(layout, n) for n in range(200)] + 4 * [page(layout + '<div class="player"></div>', 300)]
+    pages += [(markup, f"{article}\n{quote}") for markup, article in (page(quoting, n) for n in range(200, 206))]
+    assert wrong_pages(frame, [(f"https://a.example/{n}", *each) for n, each in enumerate(pages)]) == []
+
+
 def test_tokens_with_one_occurrence_vector_form_a_class(frame):
     item = "<dt>Name</dt><dd>{}</dd>"
     pages = [f"<h1>Our list</h1><dl>{''.join(item.format(prose(9 * n + k)) for k in range(n))}</dl>" for n in range(5)]
