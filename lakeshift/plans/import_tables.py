@@ -21,8 +21,8 @@ from lakeshift.lake.table import utc_now
 from lakeshift.logs.actions import FILE, TABLE, last_metadata, live_files, store_actions, validate_logs
 from lakeshift.logs.listing import with_storage
 from lakeshift.operators.lookup import Lookup
-from lakeshift.session import session_settings
 from lakeshift.sources.file_tree import spread
+from lakeshift.sources.parquet_groups import write_groups
 
 # The types that a log may give a partition column. Any other counts as text.
 _PARTITION_TYPE = (
@@ -56,14 +56,12 @@ def import_tables(
     rows = Lookup.of_stored(placed.select(*FILE, "_place"), FILE).join(stored_rows).drop(*FILE)
 
     with workspace.staging_folder(target_root) as staging:
-        # Each partition costs a file however few rows it has, so even a small import should use every core.
-        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            rows.hint("rebalance", "_place").write.partitionBy("_place").parquet(staging)
+        drafts = write_groups(rows, "_place", staging)
         load = LOAD_PREFIX + staging.rpartition("-")[2]
-        partitions = spread(placed.select(*_TARGET, "values", "_place"), "_place").distinct()
-        counted = StructType([*sound.select(TABLE).schema, *StructType.fromDDL("num_files bigint, num_rows bigint")])
-        moved = partitions.mapInArrow(partial(_move_partitions, staging, target_root, load), counted)
-        totals = [F.sum(name).alias(name) for name in ("num_files", "num_rows")]
+        partitions = spread(drafts.join(placed.select(*_TARGET, "values", "_place").distinct(), "_place"), "source")
+        counted = StructType([*sound.select(TABLE).schema, *StructType.fromDDL("num_rows bigint")])
+        moved = partitions.mapInArrow(partial(_move_partitions, target_root, load), counted)
+        totals = [F.count("*").alias("num_files"), F.sum("num_rows").alias("num_rows")]
         loads = workspace.materialize(sound.join(moved.groupBy(*TABLE).agg(*totals), TABLE, "left").fillna(0))
         commit = partial(_commit_tables, target_root, load, rows.drop("_place").schema, epoch_ms(utc_now()))
         spread(loads, *TABLE).mapInArrow(commit, "tables bigint").write.format("noop").mode("append").save()
@@ -122,24 +120,18 @@ def _ledger(target_root: str, table: dict) -> Ledger:
     return Ledger(f"{target_root}/{table['lake_id']}/Tables/{folder_name(table['target_name'])}")
 
 
-def _move_partitions(
-    staging: str, target_root: str, load: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Move whatever is still staged, and count what the target then holds. Safe to repeat after a lost task."""
+def _move_partitions(target_root: str, load: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each staged file into its partition, and count its rows there. Safe to repeat after a lost task."""
     for batch in batches:
-        files, rows = [], []
-        for partition in batch.to_pylist():
-            names = [field["name"] for field in partition["partition_fields"]]
-            folders = partition_folders(zip(names, partition["values"]))
-            source = f"{staging}/_place={partition['_place']}"
-            target = "/".join([_ledger(target_root, partition).data_folder, load, *folders])
-            for name in storage.parquet_files(source):
-                storage.move(f"{source}/{name}", f"{target}/{name}")
-            counts = [storage.parquet_row_count(f"{target}/{name}") for name in storage.parquet_files(target)]
-            files.append(len(counts))
-            rows.append(sum(counts))
-        counted = batch.select(TABLE).append_column("num_files", pa.array(files, pa.int64()))
-        yield counted.append_column("num_rows", pa.array(rows, pa.int64()))
+        rows = []
+        for file in batch.to_pylist():
+            names = [field["name"] for field in file["partition_fields"]]
+            source, folders = file["source"], partition_folders(zip(names, file["values"]))
+            target = "/".join([_ledger(target_root, file).data_folder, load, *folders, source.rpartition("/")[2]])
+            if storage.exists(source):
+                storage.move(source, target)
+            rows.append(storage.parquet_row_count(target))
+        yield batch.select(TABLE).append_column("num_rows", pa.array(rows, pa.int64()))
 
 
 def _commit_tables(
