@@ -89,3 +89,26 @@ def test_a_large_group_is_shared_among_tasks_and_written_in_row_groups(spark, tm
 def test_rows_with_nothing_but_their_key_are_refused(frame, tmp_path):
     with pytest.raises(ValueError, match="no column"):
         parquet_groups.write_groups(frame("k string", [("a",)]), "k", f"file://{tmp_path}")
+
+
+def test_an_import_stages_no_folder_for_each_table(spark, frame, tmp_path, staged_folders):
+    sizes = {f"t{number}": 1 + number % 3 for number in range(64)}
+    rows = frame(f"{FILE}, v long", [(1, name, "a", 0) for name, size in sizes.items() for _ in range(size)])
+    report = import_rows(dict.fromkeys(sizes, [metadata(("v", "long")), add("a")]), rows, tmp_path)
+    assert_rows(report.select("table_name", "num_rows"), sizes.items())
+    assert 0 < len(staged_folders) <= len(sizes) / 4
+
+
+def test_the_files_of_a_lost_write_task_are_not_imported(spark, frame, tmp_path, monkeypatch):
+    write = parquet_groups._write_groups
+
+    def write_twice(*arguments):
+        *settings, batches = arguments
+        batches = list(batches)
+        list(write(*settings, batches))
+        return write(*settings, batches)
+
+    monkeypatch.setattr(parquet_groups, "_write_groups", write_twice)
+    rows = frame(f"{FILE}, v long", [(1, "t", "a", 5)] * 3)
+    assert import_rows({"t": [metadata(("v", "long")), add("a")]}, rows, tmp_path).first().num_rows == 3
+    assert_rows(Lake(spark, tmp_path / "1").table("t").read(), [(5,)] * 3)
